@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from quayside.chain.legs import block_day
 from quayside.chain.normalize import script_rows, transaction_rows, wallet_rows, witness_rows
 from quayside.chain.schema import CHAIN_TXS, SCRIPTS, TRANSACTIONS, WALLETS, WITNESSES
+from quayside.operators.skew import spread_by_key
 from quayside.sources.batch_store import BatchStore
 from quayside.streaming.file_ingest import Feed, FileIngest
 
@@ -61,10 +62,11 @@ def backfill_transactions(spark: SparkSession, pattern: str, target: str) -> Bat
     return ingest.store
 
 
-def store_transactions(raw: DataFrame, target: str) -> BatchStore:
-    """Append raw transactions that do not come as daily files to the four tables, as one batch."""
-    store = BatchStore(raw.sparkSession, target, (feed.spec for feed in FEEDS.values()))
-    tables = {name: feed.spec.merged(feed.transform(raw)) for name, feed in FEEDS.items()}
-    by_day = tables[TRANSACTIONS.name].withColumn("day", block_day()).hint("rebalance", "day")
-    store.append({**tables, TRANSACTIONS.name: by_day})
+def store_transactions(raw: DataFrame, target: str, tables: Sequence[str] = tuple(FEEDS)) -> BatchStore:
+    """Append raw transactions that do not come as daily files to the tables, as one batch."""
+    store = BatchStore(raw.sparkSession, target, (FEEDS[table].spec for table in tables))
+    batch = {table: FEEDS[table].rows(raw) for table in tables}
+    if TRANSACTIONS.name in batch:
+        batch[TRANSACTIONS.name] = spread_by_key(batch[TRANSACTIONS.name].withColumn("day", block_day()), ["day"])
+    store.append(batch)
     return store

@@ -16,7 +16,7 @@ def legs(transactions: DataFrame, side: str, *fields: str, keep: Sequence[Column
     """One row per leg of one side. Only the named fields are read, which spares the bulky scripts."""
     zipped = F.arrays_zip(*(F.col(f"{side}.{name}").alias(name) for name in fields))
     # What is kept is computed before the unnesting, so once per transaction.
-    return transactions.select(*keep, zipped.alias("_legs")).select("*", F.inline("_legs")).drop("_legs")
+    return transactions.select(*keep, side).select("*", F.inline(zipped)).drop(side)
 
 
 def units(value: str = "value") -> Column:
@@ -35,6 +35,7 @@ def block_day() -> Column:
 
 
 def hash_key(name: str) -> Column:
-    """A transaction hash with its ASCII letters, and no others, in lower case."""
+    """A transaction hash with its ASCII letters, and no others, in lower case; '' for null."""
     is_ascii = F.octet_length(name) == F.length(name)
-    return F.when(is_ascii, F.lower(name)).otherwise(F.translate(name, string.ascii_uppercase, string.ascii_lowercase))
+    letter_by_letter = F.translate(name, string.ascii_uppercase, string.ascii_lowercase)
+    return F.coalesce(F.when(is_ascii, F.lower(name)), letter_by_letter, F.lit(""))

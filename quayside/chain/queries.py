@@ -16,12 +16,13 @@ from quayside.plans.spec import TableSpec
 from quayside.sources.tables import read_source, read_table, write_table
 
 
-def _raw(spark: SparkSession, folder: str) -> DataFrame:
+def read_transactions(spark: SparkSession, folder: str) -> DataFrame:
+    """The raw transactions of a folder of tables."""
     return read_source(spark, folder, CHAIN_TXS)
 
 
 def _merged(spark: SparkSession, folder: str, spec: TableSpec) -> DataFrame:
-    return spec.merged(FEEDS[spec.name].transform(_raw(spark, folder)))
+    return FEEDS[spec.name].rows(read_transactions(spark, folder))
 
 
 def _stored(spark: SparkSession, folder: str, spec: TableSpec) -> DataFrame:
@@ -30,13 +31,15 @@ def _stored(spark: SparkSession, folder: str, spec: TableSpec) -> DataFrame:
     return read_table(spark, path, spec)
 
 
-def _names(spark: SparkSession, folder: str) -> list[str]:
+def read_opcode_names(spark: SparkSession, folder: str) -> list[str]:
+    """The opcode names of a folder of tables."""
     return scripts.opcode_names(read_source(spark, folder, OPCODES))
 
 
 def normalize_transactions(spark: SparkSession, folder: str) -> DataFrame:
     """Build the transactions table."""
-    return audit.readable_transactions(_stored(spark, folder, TRANSACTIONS))
+    store = store_transactions(read_transactions(spark, folder), scratch_folder(spark, "chain"), [TRANSACTIONS.name])
+    return audit.readable_transactions(store.read(TRANSACTIONS.name))
 
 
 def wallet_totals(spark: SparkSession, folder: str) -> DataFrame:
@@ -56,7 +59,7 @@ def witness_dictionary(spark: SparkSession, folder: str) -> DataFrame:
 
 def resolved_legs(spark: SparkSession, folder: str) -> DataFrame:
     """Build all four tables, and get every leg's address, script and witness back from their ids."""
-    store = store_transactions(_raw(spark, folder), scratch_folder(spark, "chain"))
+    store = store_transactions(read_transactions(spark, folder), scratch_folder(spark, "chain"))
     tables = (store.stored_rows(spec.name) for spec in (TRANSACTIONS, WALLETS, SCRIPTS, WITNESSES))
     return normalize.resolve_legs(*tables)
 
@@ -64,7 +67,7 @@ def resolved_legs(spark: SparkSession, folder: str) -> DataFrame:
 def table_size_report(spark: SparkSession, folder: str) -> DataFrame:
     """How many rows the merged transactions, wallets and scripts tables have."""
     merged = {spec.name: _merged(spark, folder, spec) for spec in (WALLETS, SCRIPTS)}
-    return audit.table_sizes({TRANSACTIONS.name: _raw(spark, folder), **merged})
+    return audit.table_sizes({TRANSACTIONS.name: read_transactions(spark, folder), **merged})
 
 
 def top_balances(spark: SparkSession, folder: str) -> DataFrame:
@@ -74,41 +77,41 @@ def top_balances(spark: SparkSession, folder: str) -> DataFrame:
 
 def disassemble_scripts(spark: SparkSession, folder: str) -> DataFrame:
     """The number of operations and the readable tokens of every distinct script."""
-    return scripts.disassemble(_merged(spark, folder, SCRIPTS), _names(spark, folder)).drop("operations")
+    return scripts.disassemble(_merged(spark, folder, SCRIPTS), read_opcode_names(spark, folder)).drop("operations")
 
 
 def opcode_usage(spark: SparkSession, folder: str) -> DataFrame:
     """How much each opcode is used in the distinct scripts."""
-    return scripts.opcode_usage(_merged(spark, folder, SCRIPTS), _names(spark, folder))
+    return scripts.opcode_usage(_merged(spark, folder, SCRIPTS), read_opcode_names(spark, folder))
 
 
 def script_templates(spark: SparkSession, folder: str) -> DataFrame:
     """Outputs and value locked by each sequence of opcodes, per year."""
-    return scripts.script_templates(_raw(spark, folder))
+    return scripts.script_templates(read_transactions(spark, folder))
 
 
 def latest_transactions(spark: SparkSession, folder: str) -> DataFrame:
     """The newest row of each transaction."""
-    return spending.latest_transactions(_raw(spark, folder))
+    return spending.latest_transactions(read_transactions(spark, folder))
 
 
 def unspent_outputs(spark: SparkSession, folder: str) -> DataFrame:
     """The outputs that nothing has spent."""
-    return spending.unspent_outputs(_raw(spark, folder))
+    return spending.unspent_outputs(read_transactions(spark, folder))
 
 
 def coin_spend_depth(spark: SparkSession, folder: str) -> DataFrame:
     """How many transactions lie between each one and the nearest minting of coins."""
-    return spending.spend_depths(_raw(spark, folder))
+    return spending.spend_depths(read_transactions(spark, folder))
 
 
 def address_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """Addresses grouped into likely wallets."""
-    return spending.address_clusters(_raw(spark, folder))
+    return spending.address_clusters(read_transactions(spark, folder))
 
 
 def date_spellings(spark: SparkSession, folder: str) -> DataFrame:
     """Each distinct text in the ``date`` column, the instant that it names if any, and how often it occurs."""
-    texts = _raw(spark, folder).groupBy(or_empty("date").alias("raw_date")).agg(F.count("*").alias("transactions"))
+    texts = read_transactions(spark, folder).groupBy(or_empty("date").alias("raw_date")).agg(F.count("*").alias("transactions"))
     parsed = texts.withColumn("parsed", parse_instant("raw_date"))
     return parsed.select("raw_date", "parsed", F.unix_seconds("parsed").alias("epoch_seconds"), "transactions")

@@ -1,10 +1,9 @@
 """Follow coins from the outputs that hold them to the inputs that spend them. All take raw transactions."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.chain.legs import hash_key, legs
-from quayside.functions.text import filled
 from quayside.operators.graph import connected_components, distances_to_roots
 from quayside.operators.skew import key_parts, salted_join
 from quayside.plans.scratch import Scratch
@@ -21,23 +20,28 @@ def latest_transactions(raw: DataFrame) -> DataFrame:
 def unspent_outputs(raw: DataFrame) -> DataFrame:
     """The distinct outputs that no input names: ``hash``, ``output_index``, ``address`` and ``value``."""
     keys = ["hash", "output_index"]
-    outputs = legs(raw, "outputs", "index", "address", "value", keep=[hash_key("hash").alias("hash")]).select(
-        "hash", F.col("index").alias("output_index"), filled("address"), F.expr("coalesce(value, 0) AS value")
-    )
-    spent = legs(raw, "inputs", "spent_transaction_hash", "spent_output_index").select(
-        hash_key("spent_transaction_hash").alias("hash"), F.col("spent_output_index").alias("output_index")
-    )
-    outputs = outputs.dropna(subset=keys)
-    return salted_join(outputs, spent.dropna().distinct(), keys, key_parts(outputs, keys), "left_anti").distinct()
+    named = raw.where("hash IS NOT NULL").withColumn("hash", hash_key("hash"))
+
+    def outputs(*fields: str) -> DataFrame:
+        indexed = legs(named, "outputs", "index", *fields, keep=["hash"]).where("index IS NOT NULL")
+        return indexed.withColumnRenamed("index", "output_index")
 
+    spends = legs(raw, "inputs", "spent_transaction_hash", "spent_output_index").dropna()
+    spent = spends.select(hash_key("spent_transaction_hash"), "spent_output_index").toDF(*keys).distinct()
+    held = outputs("address", "value").fillna({"address": "", "value": 0.0})
+    return salted_join(held, spent, keys, key_parts(outputs(), keys), "left_anti").distinct()
 
-def spend_depths(raw: DataFrame) -> DataFrame:
-    """Per transaction: the fewest spending steps back to a minting of coins, as ``depth``; null if there is none."""
+
+def spend_depths(raw: DataFrame, is_origin: Column | str = "is_coinbase") -> DataFrame:
+    """Per transaction: the fewest spending steps back to an origin, as ``depth``; null if none can be reached.
+
+    The origins are the transactions that mint coins, unless another condition is given.
+    """
     named = raw.where("hash != ''").withColumn("node", hash_key("hash"))
     links = legs(named, "inputs", "spent_transaction_hash", keep=["node"]).select(
         "node", hash_key("spent_transaction_hash").alias("parent")
     )
-    distances = distances_to_roots(links, named.where("is_coinbase").select("node"))
+    distances = distances_to_roots(links, named.where(is_origin).select("node"))
     with_unreached = distances.union(named.selectExpr("node", "NULL"))
     return with_unreached.groupBy(F.col("node").alias("hash")).agg(F.min("distance").cast("int").alias("depth"))
 

@@ -17,6 +17,18 @@ def _folded(text: str) -> str:
     return f"translate({text}, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
 
 
+def in_largest_unit(number: str, base: int, units: list[str]) -> str:
+    """A number with two decimals and its unit, by whole-number arithmetic."""
+    cases = []
+    for power, unit in reversed(list(enumerate(units))):
+        hundredths = f"((200 * {number} + {base**power}) // {2 * base**power})"
+        text = f"printf('%d.%02d{unit}', {hundredths} // 100, {hundredths} % 100)"
+        cases.append(f"WHEN {number} >= {base**power} THEN {text}" if power else f"ELSE {text}")
+    return f"CASE {' '.join(cases)} END"
+
+
+QUANTITY_UNITS = ["", " thousand", " million", " billion", " trillion"]
+
 BLOCK_DAY = "DATE '1970-01-01' + floor(coalesce(epoch(block_timestamp), 0) / 86400)::INT"
 
 LEGS = f"""
@@ -33,7 +45,7 @@ LEGS = f"""
 """
 
 # Each step takes one operation off the front of what is left of a script.
-_OPERATIONS = """
+OPERATIONS = """
     walk(script_hex, place, opcode, data, rest) AS (
         SELECT DISTINCT script_hex, 0, NULL::INT, NULL::VARCHAR, script_hex FROM legs
         UNION ALL
@@ -44,8 +56,8 @@ _OPERATIONS = """
                 least(length(rest), IF(op <= 75, op, ('0x0' || digits[7:8] || digits[5:6] || digits[3:4] || digits[:2])::BIGINT)) AS size
             FROM walk WHERE rest <> ''))
 """
-_OPCODE_NAME = "IF(opcode BETWEEN 1 AND 75, '', coalesce(code, 'OP_UNKNOWN_' || opcode))"
-_WITH_NAMES = "LEFT JOIN opcodes ON hex = printf('%02x', opcode)"
+OPCODE_NAME = "IF(opcode BETWEEN 1 AND 75, '', coalesce(code, 'OP_UNKNOWN_' || opcode))"
+WITH_NAMES = "LEFT JOIN opcodes ON hex = printf('%02x', opcode)"
 
 NORMALIZED_TRANSACTIONS = f"""
     SELECT {_digest("hash")} AS hash, {_digest("block_hash")} AS block_hash, coalesce(COLUMNS(['block_number', 'index']), 0),
@@ -86,14 +98,8 @@ TABLE_SIZES = f"""
     counts AS (
         SELECT 'transactions' AS table_name, count(*) AS row_count FROM chain_txs
         UNION ALL SELECT 'wallets', count(DISTINCT address) FROM legs
-        UNION ALL SELECT 'scripts', count(DISTINCT script_hex) FROM legs),
-    scaled AS (
-        SELECT *, least(4, (length(row_count::VARCHAR) - 1) // 3) AS power, (1000 ** power)::BIGINT AS unit,
-            (200 * row_count + unit) // (2 * unit) AS hundredths
-        FROM counts)
-    SELECT table_name, row_count, printf('%d.%02d', hundredths // 100, hundredths % 100)
-        || ['', ' thousand', ' million', ' billion', ' trillion'][power + 1] AS readable
-    FROM scaled
+        UNION ALL SELECT 'scripts', count(DISTINCT script_hex) FROM legs)
+    SELECT table_name, row_count, {in_largest_unit("row_count", 1000, QUANTITY_UNITS)} AS readable FROM counts
 """
 
 TOP_BALANCES = f"""
@@ -108,21 +114,21 @@ TOP_BALANCES = f"""
 """
 
 DISASSEMBLED_SCRIPTS = f"""
-    WITH RECURSIVE {LEGS}, {_OPERATIONS}
+    WITH RECURSIVE {LEGS}, {OPERATIONS}
     SELECT script_hex, count(opcode)::INT AS op_count,
-        coalesce(string_agg({_OPCODE_NAME} || data, ' ' ORDER BY place), '') AS tokens
-    FROM walk {_WITH_NAMES} GROUP BY script_hex
+        coalesce(string_agg({OPCODE_NAME} || data, ' ' ORDER BY place), '') AS tokens
+    FROM walk {WITH_NAMES} GROUP BY script_hex
 """
 
 OPCODE_USAGE = f"""
-    WITH RECURSIVE {LEGS}, {_OPERATIONS}
-    SELECT opcode, {_OPCODE_NAME} AS name, count(*) AS uses, count(DISTINCT script_hex) AS scripts,
+    WITH RECURSIVE {LEGS}, {OPERATIONS}
+    SELECT opcode, {OPCODE_NAME} AS name, count(*) AS uses, count(DISTINCT script_hex) AS scripts,
         sum(length(data) // 2)::BIGINT AS data_bytes
-    FROM walk {_WITH_NAMES} WHERE place > 0 GROUP BY ALL
+    FROM walk {WITH_NAMES} WHERE place > 0 GROUP BY ALL
 """
 
 SCRIPT_TEMPLATES = f"""
-    WITH RECURSIVE {LEGS}, {_OPERATIONS},
+    WITH RECURSIVE {LEGS}, {OPERATIONS},
     templates AS (
         SELECT script_hex, coalesce(string_agg(printf('%02x', opcode), '' ORDER BY place), '') AS template
         FROM walk GROUP BY script_hex)
@@ -145,18 +151,26 @@ UNSPENT_OUTPUTS = f"""
         FROM legs i WHERE {_folded("i.spent_transaction_hash")} = {_folded("o.hash")} AND i.spent_output_index = o.index)
 """
 
-SPEND_DEPTHS = f"""
-    WITH RECURSIVE {LEGS},
-    links AS (
-        SELECT DISTINCT {_folded("hash")} AS child, {_folded("spent_transaction_hash")} AS parent FROM legs WHERE hash <> ''),
-    reached(hash, depth) USING KEY (hash) AS (
-        SELECT DISTINCT {_folded("hash")}, 0 FROM chain_txs WHERE is_coinbase AND hash <> ''
-        UNION ALL
-        SELECT DISTINCT child, depth + 1 FROM reached JOIN links ON parent = hash
-        WHERE child NOT IN (SELECT hash FROM recurring.reached))
-    SELECT hash, depth
-    FROM (SELECT DISTINCT {_folded("hash")} AS hash FROM chain_txs WHERE hash <> '') LEFT JOIN reached USING (hash)
-"""
+
+def spend_depths(is_origin: str) -> str:
+    """Breadth-first search from the transactions that meet a condition."""
+    return f"""
+        WITH RECURSIVE {LEGS},
+        links AS (
+            SELECT DISTINCT {_folded("hash")} AS child, {_folded("spent_transaction_hash")} AS parent
+            FROM legs WHERE hash <> ''),
+        reached(hash, depth) USING KEY (hash) AS (
+            SELECT DISTINCT {_folded("hash")}, 0 FROM chain_txs WHERE {is_origin} AND hash <> ''
+            UNION ALL
+            SELECT DISTINCT child, depth + 1 FROM reached JOIN links ON parent = hash
+            WHERE child NOT IN (SELECT hash FROM recurring.reached))
+        SELECT hash, depth
+        FROM (SELECT DISTINCT {_folded("hash")} AS hash FROM chain_txs WHERE hash <> '')
+        LEFT JOIN reached USING (hash)
+    """
+
+
+SPEND_DEPTHS = spend_depths("is_coinbase")
 
 ADDRESS_CLUSTERS = """
     WITH RECURSIVE spenders AS MATERIALIZED (

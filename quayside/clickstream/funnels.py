@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quayside.clickstream.schema import on_page
+from quayside.clickstream.schema import basket_value, on_page
 from quayside.clickstream.sessions import DURATION_LEVELS
 from quayside.functions.dates import seconds_between
 from quayside.operators.funnel import window_funnel
@@ -88,10 +88,9 @@ def fast_clickers(hits: DataFrame, seconds: int = 10) -> DataFrame:
 
 def campaign_funnel(hits: DataFrame, seconds: int = FUNNEL_SECONDS) -> DataFrame:
     """Sessions, funnel counts and revenue in cents, by the campaign of each session's first hit."""
-    basket_value = F.expr("aggregate(zip_with(products.price, products.quantity, (p, q) -> p * q), 0L, (a, b) -> a + b)")
     totals = {
         "landing": Total(F.max, F.struct(-F.unix_seconds("timestamp"), "utm_medium", "utm_source")),
-        "revenue": Total(F.sum, F.when(on_page("purchase"), basket_value).otherwise(0)),
+        "revenue": Total(F.sum, F.when(on_page("purchase"), basket_value()).otherwise(0)),
     }
     sessions = funnel_depths(hits, ["sessionid"], seconds, totals)
     return sessions.groupBy("landing.utm_medium", "landing.utm_source").agg(

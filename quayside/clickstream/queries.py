@@ -15,179 +15,180 @@ from quayside.sources.tables import between_days, read_source, source_path
 REPORT_DAY = dt.date(2017, 1, 1)
 
 
-def _hits(spark: SparkSession, folder: str) -> DataFrame:
+def read_hits(spark: SparkSession, folder: str) -> DataFrame:
+    """The raw hits of a folder of tables."""
     return read_source(spark, folder, PAGE_HITS)
 
 
 def traffic_overview(spark: SparkSession, folder: str) -> DataFrame:
     """Date range, hits, and estimated users and sessions."""
-    return traffic.overview(_hits(spark, folder))
+    return traffic.overview(read_hits(spark, folder))
 
 
 def traffic_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Hits, time range and the estimated number of distinct values of each id."""
-    return traffic.profile(_hits(spark, folder))
+    return traffic.profile(read_hits(spark, folder))
 
 
 def hits_by_page_type(spark: SparkSession, folder: str) -> DataFrame:
     """Hits on each type of page."""
-    return traffic.hits_by(_hits(spark, folder), "path1")
+    return traffic.hits_by(read_hits(spark, folder), "path1")
 
 
 def hits_by_device(spark: SparkSession, folder: str) -> DataFrame:
     """Hits from each type of device."""
-    return traffic.hits_by(_hits(spark, folder), "device_type")
+    return traffic.hits_by(read_hits(spark, folder), "device_type")
 
 
 def page_type_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Hits, a sample subpage, and estimated subpages and users of each type of page."""
-    return traffic.page_type_profile(_hits(spark, folder))
+    return traffic.page_type_profile(read_hits(spark, folder))
 
 
 def top_referrers(spark: SparkSession, folder: str) -> DataFrame:
     """The 30 referrer domains with the most hits."""
-    return selection.top_k(traffic.hits_by(_hits(spark, folder), "ref_domain"), "hits", ["ref_domain"], 30)
+    return selection.top_k(traffic.hits_by(read_hits(spark, folder), "ref_domain"), "hits", ["ref_domain"], 30)
 
 
 def purchased_categories(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 categories with the most purchased lines."""
-    return traffic.purchased_categories(_hits(spark, folder))
+    return traffic.purchased_categories(read_hits(spark, folder))
 
 
 def category_sales(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 categories with the most distinct purchases."""
-    return traffic.category_sales(_hits(spark, folder))
+    return traffic.category_sales(read_hits(spark, folder))
 
 
 def purchases_by_weekday(spark: SparkSession, folder: str) -> DataFrame:
     """Purchases on each day of the week."""
-    return traffic.purchases_by_weekday(_hits(spark, folder))
+    return traffic.purchases_by_weekday(read_hits(spark, folder))
 
 
 def active_users(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated users on the report day, since a week before it and since 30 days before it."""
-    return traffic.active_users(_hits(spark, folder), REPORT_DAY)
+    return traffic.active_users(read_hits(spark, folder), REPORT_DAY)
 
 
 def rolling_active_users(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated daily, weekly and monthly active users for every day."""
-    return traffic.rolling_active_users(_hits(spark, folder))
+    return traffic.rolling_active_users(read_hits(spark, folder))
 
 
 def sampled_users(spark: SparkSession, folder: str) -> DataFrame:
     """Hits and sessions of a repeatable tenth of the users."""
-    sample = selection.sample_by_key(_hits(spark, folder), "userid", 0.1)
+    sample = selection.sample_by_key(read_hits(spark, folder), "userid", 0.1)
     return sample.groupBy("userid").agg(F.count("*").alias("hits"), F.count_distinct("sessionid").alias("sessions"))
 
 
 def first_buying_session_trace(spark: SparkSession, folder: str) -> DataFrame:
     """The hits of the buying session with the smallest id, in time order."""
-    hits = _hits(spark, folder)
+    hits = read_hits(spark, folder)
     return sessions.session_trace(hits, hits.where(on_page("purchase")).agg(F.min("sessionid")).first()[0])
 
 
 def session_event_context(spark: SparkSession, folder: str) -> DataFrame:
     """Every hit with its place in the session, the session's size and order id, and its time on the page."""
-    return sessions.event_context(_hits(spark, folder))
+    return sessions.event_context(read_hits(spark, folder))
 
 
 def time_on_page_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated percentiles of the time spent on each type of page."""
-    return sessions.time_on_page_quantiles(_hits(spark, folder))
+    return sessions.time_on_page_quantiles(read_hits(spark, folder))
 
 
 def session_entry_exit(spark: SparkSession, folder: str) -> DataFrame:
     """First page, last page and hits of every session."""
-    return sessions.entry_and_exit(_hits(spark, folder))
+    return sessions.entry_and_exit(read_hits(spark, folder))
 
 
 def top_exit_pages(spark: SparkSession, folder: str) -> DataFrame:
     """The ten pages on which the most sessions end."""
-    return sessions.top_exit_pages(_hits(spark, folder))
+    return sessions.top_exit_pages(read_hits(spark, folder))
 
 
 def peak_concurrent_sessions(spark: SparkSession, folder: str) -> DataFrame:
     """The most sessions ever open at once, and when."""
-    return sessions.peak_sessions(_hits(spark, folder))
+    return sessions.peak_sessions(read_hits(spark, folder))
 
 
 def hourly_peak_sessions(spark: SparkSession, folder: str) -> DataFrame:
     """For three days from the report day, the peak overlap among the sessions that start in each hour."""
-    days = between_days(_hits(spark, folder), "date", REPORT_DAY, REPORT_DAY + dt.timedelta(2))
+    days = between_days(read_hits(spark, folder), "date", REPORT_DAY, REPORT_DAY + dt.timedelta(2))
     return sessions.hourly_peak_sessions(days)
 
 
 def checkout_times(spark: SparkSession, folder: str) -> DataFrame:
     """First checkout and first purchase of each session that has either."""
-    return funnels.checkout_times(_hits(spark, folder))
+    return funnels.checkout_times(read_hits(spark, folder))
 
 
 def checkout_duration_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Percentiles of the time from first checkout to first purchase."""
-    return funnels.checkout_duration_quantiles(_hits(spark, folder))
+    return funnels.checkout_duration_quantiles(read_hits(spark, folder))
 
 
 def purchase_before_checkout(spark: SparkSession, folder: str) -> DataFrame:
     """Sessions that buy before they check out."""
-    return funnels.purchase_before_checkout(_hits(spark, folder))
+    return funnels.purchase_before_checkout(read_hits(spark, folder))
 
 
 def purchase_before_checkout_trace(spark: SparkSession, folder: str) -> DataFrame:
     """All hits of the sessions that buy before they check out."""
-    hits = _hits(spark, folder)
+    hits = read_hits(spark, folder)
     return sessions.trace_sessions(hits, funnels.purchase_before_checkout(hits))
 
 
 def repeat_checkout_sessions(spark: SparkSession, folder: str) -> DataFrame:
     """Sessions that go back from checkout to a product before they buy."""
-    return funnels.repeat_checkout_sessions(_hits(spark, folder))
+    return funnels.repeat_checkout_sessions(read_hits(spark, folder))
 
 
 def repeat_checkout_trace(spark: SparkSession, folder: str) -> DataFrame:
     """All hits of the sessions of under 20 hits that go back from checkout to a product before they buy."""
-    hits = _hits(spark, folder)
+    hits = read_hits(spark, folder)
     return sessions.trace_sessions(hits, funnels.repeat_checkout_sessions(hits, fewer_hits_than=20))
 
 
 def fast_clicker_trace(spark: SparkSession, folder: str) -> DataFrame:
     """All hits of the sessions that complete the purchase funnel within ten seconds."""
-    hits = _hits(spark, folder)
+    hits = read_hits(spark, folder)
     return sessions.trace_sessions(hits, funnels.fast_clickers(hits))
 
 
 def browse_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Quartiles of the moves from category to product per user, for buyers and for others."""
-    return funnels.browse_quantiles(_hits(spark, folder))
+    return funnels.browse_quantiles(read_hits(spark, folder))
 
 
 def purchase_funnel(spark: SparkSession, folder: str) -> DataFrame:
     """Users who reach each step of the purchase funnel within five minutes."""
-    return funnels.purchase_funnel(_hits(spark, folder))
+    return funnels.purchase_funnel(read_hits(spark, folder))
 
 
 def campaign_funnel(spark: SparkSession, folder: str) -> DataFrame:
     """Funnel counts and revenue of sessions, by the campaign on which they landed."""
-    return funnels.campaign_funnel(_hits(spark, folder))
+    return funnels.campaign_funnel(read_hits(spark, folder))
 
 
 def cohort_user_retention(spark: SparkSession, folder: str) -> DataFrame:
     """On which of four days each user of the report day was active."""
-    return cohorts.as_digits(cohorts.cohort_retention(_hits(spark, folder), REPORT_DAY, days=4))
+    return cohorts.as_digits(cohorts.cohort_retention(read_hits(spark, folder), REPORT_DAY, days=4))
 
 
 def user_retention_from(spark: SparkSession, folder: str) -> DataFrame:
     """Eight days of retention from the report day, for every user seen in eleven."""
-    return cohorts.as_digits(cohorts.user_retention(_hits(spark, folder), REPORT_DAY, days=8, seen_within=11))
+    return cohorts.as_digits(cohorts.user_retention(read_hits(spark, folder), REPORT_DAY, days=8, seen_within=11))
 
 
 def retention_curve(spark: SparkSession, folder: str) -> DataFrame:
     """How many of the report day's users are active on each of eight days."""
-    return cohorts.retention_curve(_hits(spark, folder), REPORT_DAY)
+    return cohorts.retention_curve(read_hits(spark, folder), REPORT_DAY)
 
 
 def cohort_retention_matrix(spark: SparkSession, folder: str) -> DataFrame:
     """The eight-day retention curve of every day."""
-    return cohorts.retention_matrix(_hits(spark, folder))
+    return cohorts.retention_matrix(read_hits(spark, folder))
 
 
 def hits_table_load(spark: SparkSession, folder: str) -> DataFrame:

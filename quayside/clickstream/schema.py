@@ -42,3 +42,9 @@ def url(hit: str | None = None) -> Column:
     """Page type and subpage of a hit, or of a struct column that holds one."""
     prefix = f"{hit}." if hit else ""
     return F.concat(f"{prefix}path1", F.lit("/"), f"{prefix}path2")
+
+
+def basket_value() -> Column:
+    """Price times quantity, in cents, over the products of a hit."""
+    lines = "zip_with(products.price, products.quantity, (price, quantity) -> price * quantity)"
+    return F.expr(f"aggregate({lines}, 0L, (total, line) -> total + line)")

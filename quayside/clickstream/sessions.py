@@ -15,8 +15,10 @@ from quayside.operators.selection import top_k
 from quayside.operators.skew import key_parts, salted_join
 from quayside.operators.totals import Total
 from quayside.plans.layout import spread_by_range
+from quayside.plans.scratch import Scratch
 
 DURATION_LEVELS = (0.05, 0.2, 0.5, 0.95)
+MAX_BROADCAST_SESSIONS = 1_000_000
 
 
 def session_trace(hits: DataFrame, sessionid: int | None) -> DataFrame:
@@ -33,14 +35,15 @@ def event_context(hits: DataFrame) -> DataFrame:
 
     It is a daily report, so midnight cuts a session. The order id is the time of the first purchase in hex.
     """
-    keys = ["date", "sessionid"]
+    keys = ["sessionid", "date"]
     totals = {
         "events_count": Total(F.sum, F.lit(1)),
         "purchased_at": Total(F.min, F.when(on_page("purchase"), F.col("timestamp"))),
     }
     numbered = number_events(hits.select(*keys, *HIT_ORDER), keys, HIT_ORDER, key_parts(hits, keys), totals)
     return numbered.select(
-        *keys,
+        "date",
+        "sessionid",
         "eventnumber",
         F.expr("events_count - eventnumber + 1").alias("reversed_eventnumber"),
         "events_count",
@@ -60,10 +63,19 @@ def time_on_page_quantiles(hits: DataFrame, levels: Sequence[float] = DURATION_L
 
 
 def trace_sessions(hits: DataFrame, sessions: DataFrame) -> DataFrame:
-    """All hits of the given sessions, numbered in time order. The columns of ``sessions`` are their key."""
+    """All hits of the given sessions, numbered in time order. The columns of ``sessions`` are their ids.
+
+    The sessions are found and counted first. If they are few, the other hits are never shuffled.
+    """
     keys = sessions.columns
-    parts = key_parts(hits, keys)
-    chosen = salted_join(hits.select(*keys, *HIT_ORDER), sessions, keys, parts, "left_semi")
+    hits = hits.select(*keys, *HIT_ORDER)
+    found = Scratch(hits.sparkSession, "sessions").save(sessions)
+    if found.size <= MAX_BROADCAST_SESSIONS:
+        chosen = hits.join(F.broadcast(found.rows), keys, "left_semi")
+        parts = key_parts(chosen, keys)
+    else:
+        parts = key_parts(hits, keys)
+        chosen = salted_join(hits, found.rows, keys, parts, "left_semi")
     return number_events(chosen, keys, HIT_ORDER, parts).select(*keys, "eventnumber", "timestamp", url().alias("url"))
 
 
@@ -80,9 +92,9 @@ def top_exit_pages(hits: DataFrame, k: int = 10) -> DataFrame:
     return top_k(exits, "sessions", ["last_url"], k)
 
 
-def session_spans(hits: DataFrame) -> DataFrame:
-    """When each session is open: from its first hit, ``opened``, up to its last, ``closed``."""
-    return hits.groupBy("sessionid").agg(F.min("timestamp").alias("opened"), F.max("timestamp").alias("closed"))
+def session_spans(hits: DataFrame, *split_by: str) -> DataFrame:
+    """When each session, or each part of it, is open: from its first hit, ``opened``, to its last, ``closed``."""
+    return hits.groupBy("sessionid", *split_by).agg(F.min("timestamp").alias("opened"), F.max("timestamp").alias("closed"))
 
 
 def peak_sessions(hits: DataFrame) -> DataFrame:

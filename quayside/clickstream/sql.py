@@ -9,7 +9,7 @@ _URL = "path1 || '/' || path2"
 _LINES = "lines AS (SELECT sessionid, timestamp, path1, unnest(products, recursive := true) FROM page_hits)"
 
 
-def _funnel(keys: str, seconds: int) -> str:
+def funnel_depths(keys: str, seconds: int) -> str:
     """``depths``: from every product hit, take the earliest possible hit of each further step."""
     steps = [f"s1 AS (SELECT DISTINCT {keys}, epoch(timestamp) AS t1, epoch(timestamp) AS t FROM page_hits WHERE path1 = 'product')"]
     for step, page in enumerate(("basket", "checkout", "purchase"), start=2):
@@ -186,7 +186,7 @@ REPEAT_CHECKOUT_TRACE = _trace(
     f"({REPEAT_CHECKOUT_SESSIONS}) INTERSECT (SELECT userid, sessionid FROM page_hits GROUP BY ALL HAVING count(*) < 20)"
 )
 
-FAST_CLICKER_TRACE = _trace(f"WITH {_funnel('userid, sessionid', 10)} SELECT * FROM depths WHERE depth = 4")
+FAST_CLICKER_TRACE = _trace(f"WITH {funnel_depths('userid, sessionid', 10)} SELECT * FROM depths WHERE depth = 4")
 
 BROWSE_MOVES = """
     WITH pairs AS (
@@ -205,13 +205,13 @@ BROWSE_QUANTILES = f"""
 """
 
 PURCHASE_FUNNEL = f"""
-    WITH {_funnel("userid", 300)}
+    WITH {funnel_depths("userid", 300)}
     SELECT count(*) AS users_overall, {", ".join(f"count(*) FILTER (depth >= {k}) AS users_step{k}" for k in range(5))}
     FROM depths
 """
 
 CAMPAIGN_FUNNEL = f"""
-    WITH {_LINES}, {_funnel("sessionid", 300)},
+    WITH {_LINES}, {funnel_depths("sessionid", 300)},
     landings AS (
         SELECT DISTINCT ON (sessionid) sessionid, utm_medium, utm_source
         FROM page_hits ORDER BY sessionid, timestamp, utm_medium DESC, utm_source DESC),

@@ -10,6 +10,7 @@ from quayside.plans.combine import union_all
 from quayside.plans.conform import text_sql, type_sql
 from quayside.plans.layout import PARTITION, arrange
 from quayside.plans.spec import TableSpec, quoted
+from quayside.sources.filesystem import FileSystem
 from quayside.sources.tables import COMPRESSION, stored_schema
 
 TOTAL = "(total)"
@@ -56,6 +57,8 @@ class Database:
 
     def attach_table(self, spec: TableSpec, path: str) -> None:
         """Offer existing, unpartitioned Parquet files for reading. The spec says how they are to be dumped."""
+        if not FileSystem(self.spark, path).exists(path):
+            raise FileNotFoundError(path)
         self._define(spec, path, partitioned=False)
 
     def spec(self, table: str) -> TableSpec:

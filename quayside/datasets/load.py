@@ -59,14 +59,15 @@ def load_dataset(
     specs = dataset.definitions() if specs is None else specs
 
     files = list_files(spark, dataset.data_folder())
-    data = [[file for file in files if is_csv(file) and file.name.startswith(f"{spec.name}/")] for spec in specs]
-    all_data = {file for table_files in data for file in table_files}
+    data = {spec.name: [f for f in files if is_csv(f) and f.name.startswith(f"{spec.name}/")] for spec in specs}
+    all_data = {file for table_files in data.values() for file in table_files}
     ignored = _unread(spark, [file for file in files if file not in all_data], "ignored")
     if dry_run:
         return LoadResult(target, _report(name, [ignored, _unread(spark, sorted(all_data), "planned")]), 0, 0)
 
     # Everything is parsed before anything is dropped, so a load that cannot read leaves the database alone.
-    scans = concurrently(spark, (partial(scan_csv, spark, f, s.schema) for f, s in zip(data, specs, strict=True)))
+    reads = (partial(scan_csv, spark, data[spec.name], spec.schema, spec.limits) for spec in specs)
+    scans = concurrently(spark, reads)
     if clean:
         target.drop()
     target.create()

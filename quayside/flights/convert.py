@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from quayside.flights.reports import carrier, delay_share
 from quayside.flights.schema import FLIGHTS
+from quayside.operators.skew import spread_by_key
 from quayside.plans.combine import union_all
 from quayside.plans.scratch import Scratch
 from quayside.plans.spec import BIGINT, INT, STRING, optional
@@ -72,7 +73,7 @@ def convert_archives(
         _publish(spark, files, target, run)
 
     landed = list_files(spark, source)
-    tasks = task_count(spark, (file.size for file in landed))
+    tasks = task_count(spark, sum(file.work for file in landed))
     finished = _in_months(_converted_log(spark, files, target), first, last)
     pending = _in_months(_with_month(metadata_frame(spark, landed, _LISTING)), first, last)
     pending = pending.join(finished, "name", "left_anti").repartition(tasks, "name")
@@ -110,7 +111,7 @@ def monthly_summary(conversion: Conversion, first: Month = FIRST_MONTH, last: Mo
 def write_months(flights: DataFrame, target: str) -> None:
     """Write raw flights to a new folder by the year and month of their date. Large months are split."""
     dated = flights.withColumnsRenamed(_FILED).selectExpr("*", "year(flightdate) AS year", "month(flightdate) AS month")
-    _write_by_month(dated.hint("rebalance", "year", "month"), target)
+    _write_by_month(spread_by_key(dated, ["year", "month"]), target)
 
 
 def read_months(spark: SparkSession, target: str) -> DataFrame:

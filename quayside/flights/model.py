@@ -26,7 +26,7 @@ _FEATURES = {
 
 # A value is treated as if it also had this many flights of average punctuality.
 _PRIOR_FLIGHTS = 50
-_MAX_BROADCAST_EFFECTS = 100_000
+MAX_BROADCAST_EFFECTS = 100_000
 
 
 def departure_slots(flights: DataFrame) -> DataFrame:
@@ -65,7 +65,7 @@ class DelayModel:
             effects = self.counts.rows.where(F.col("feature") == name)
             effects = effects.select("value", (self._log_odds() - overall).alias("_effect"))
             keyed = scored.withColumn("value", F.expr(f"string({value})"))
-            if self.counts.size <= _MAX_BROADCAST_EFFECTS:
+            if self.counts.size <= MAX_BROADCAST_EFFECTS:
                 joined = keyed.join(F.broadcast(effects), "value", "left")
             else:
                 joined = look_up(keyed, effects, "value")

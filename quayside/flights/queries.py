@@ -14,105 +14,120 @@ from quayside.flights.model import DelayModel, departure_slots
 from quayside.flights.reports import REPORT_YEARS, carrier
 from quayside.flights.schema import AIRPORTS, CARRIERS, FLIGHT_ARCHIVES, FLIGHTS
 from quayside.functions.dates import date_literal
+from quayside.operators.skew import shuffle_tasks
 from quayside.plans.scratch import scratch_folder
 from quayside.sources.archives import infer_schema
 from quayside.sources.csv_export import export_csv, measure_export
 from quayside.sources.tables import read_source
 
 
-def _flights(spark: SparkSession, folder: str) -> DataFrame:
+def read_flights(spark: SparkSession, folder: str) -> DataFrame:
+    """The raw flights of a folder of tables."""
     return read_source(spark, folder, FLIGHTS)
 
 
 def avg_monthly_flights(spark: SparkSession, folder: str) -> DataFrame:
     """The mean number of flights per calendar month."""
-    return reports.monthly_average(_flights(spark, folder), "avg_flights")
+    return reports.monthly_average(read_flights(spark, folder), "avg_flights")
 
 
 def avg_monthly_delayed(spark: SparkSession, folder: str) -> DataFrame:
     """The mean monthly number of departures flagged as 15 or more minutes late."""
-    return reports.monthly_average(_flights(spark, folder).where("depdel15 = 1"), "avg_delayed")
+    return reports.monthly_average(read_flights(spark, folder).where("depdel15 = 1"), "avg_delayed")
 
 
 def flights_by_weekday(spark: SparkSession, folder: str) -> DataFrame:
     """Flights on each day of the week."""
-    return reports.count_by_weekday(_flights(spark, folder), "flights")
+    return reports.count_by_weekday(read_flights(spark, folder), "flights")
 
 
 def delays_by_weekday(spark: SparkSession, folder: str) -> DataFrame:
     """Delayed departures on each day of the week, 2000 to 2008."""
-    return reports.count_by_weekday(reports.delayed_in(_flights(spark, folder)), "delayed")
+    return reports.count_by_weekday(reports.delayed_in(read_flights(spark, folder)), "delayed")
 
 
 def top_delay_airports(spark: SparkSession, folder: str) -> DataFrame:
     """The ten origins with the most delayed departures, 2000 to 2008."""
-    return reports.most_frequent(reports.delayed_in(_flights(spark, folder)), ["origin"], "delayed")
+    return reports.most_frequent(reports.delayed_in(read_flights(spark, folder)), ["origin"], "delayed")
 
 
 def top_routes(spark: SparkSession, folder: str) -> DataFrame:
     """The ten busiest directed city pairs."""
-    return reports.most_frequent(_flights(spark, folder), ["origincityname", "destcityname"])
+    return reports.most_frequent(read_flights(spark, folder), ["origincityname", "destcityname"])
 
 
 def top_origin_cities(spark: SparkSession, folder: str) -> DataFrame:
     """The ten cities with the most departures."""
-    return reports.most_frequent(_flights(spark, folder), ["origincityname"])
+    return reports.most_frequent(read_flights(spark, folder), ["origincityname"])
+
+
+def delays_by_carrier(spark: SparkSession, folder: str, year: int = 2007) -> DataFrame:
+    """Delayed departures of each carrier in one year, most first."""
+    delayed = reports.delayed_in(read_flights(spark, folder), (year, year))
+    return delayed.groupBy(carrier()).agg(F.count("*").alias("delayed")).orderBy(F.desc("delayed"), "carrier")
+
+
+def flights_by_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Flights in each year."""
+    return read_flights(spark, folder).groupBy(F.year("flightdate").alias("year")).agg(F.count("*").alias("flights"))
 
 
 def carrier_delay_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Delays, flights and delayed share of each carrier that had a delay, in 2007 and in 2000 to 2008."""
-    flights = reports.by_period(_flights(spark, folder), {"2007": (2007, 2007), "2000-2008": REPORT_YEARS})
+    flights = reports.by_period(read_flights(spark, folder), {"2007": (2007, 2007), "2000-2008": REPORT_YEARS})
     shares = reports.delay_share(flights, "period", carrier())
     return shares.where("delayed > 0").select("period", "carrier", "delayed", "flights", "delayed_pct")
 
 
 def carrier_delay_pct(spark: SparkSession, folder: str) -> DataFrame:
     """Every carrier's delayed share, over all years and in 2000 to 2008."""
-    flights = reports.by_period(_flights(spark, folder), {"all": None, "2000-2008": REPORT_YEARS})
+    flights = reports.by_period(read_flights(spark, folder), {"all": None, "2000-2008": REPORT_YEARS})
     return reports.delay_share(flights, "period", carrier()).select("period", "carrier", "delayed_pct")
 
 
 def yearly_delay_pct(spark: SparkSession, folder: str) -> DataFrame:
     """Flights, delayed departures and delayed share of each year."""
-    return reports.delay_share(_flights(spark, folder), F.year("flightdate").alias("year")).orderBy("year")
+    return reports.delay_share(read_flights(spark, folder), F.year("flightdate").alias("year")).orderBy("year")
 
 
 def best_connected_cities(spark: SparkSession, folder: str) -> DataFrame:
     """The ten cities reached from the most others, in 2000 to 2010 and over all years."""
-    return reports.best_connected_cities(_flights(spark, folder), {"2000-2010": (2000, 2010), "all": None})
+    return reports.best_connected_cities(read_flights(spark, folder), {"2000-2010": (2000, 2010), "all": None})
 
 
 def carrier_scorecard(spark: SparkSession, folder: str) -> DataFrame:
     """Each carrier's years of service and rate of arrivals over 30 minutes late, before 2010."""
-    return reports.carrier_scorecard(_flights(spark, folder))
+    return reports.carrier_scorecard(read_flights(spark, folder))
 
 
 def airport_delay_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Name, position, traffic, destinations and delayed share of each origin."""
-    return reports.airport_delay_profile(_flights(spark, folder), read_source(spark, folder, AIRPORTS))
+    return reports.airport_delay_profile(read_flights(spark, folder), read_source(spark, folder, AIRPORTS))
 
 
 def flight_delay_model(spark: SparkSession, folder: str) -> DataFrame:
     """Learn the chance of a delay from the flights before 2008, and score the later ones."""
-    slots = departure_slots(_flights(spark, folder))
+    slots = departure_slots(read_flights(spark, folder))
     earlier = F.col("flightdate") < date_literal(dt.date(2008, 1, 1))
     return DelayModel.fit(slots.where(earlier)).score(slots.where(~earlier))
 
 
 def flights_schema_violations(spark: SparkSession, folder: str) -> DataFrame:
     """Per column, the raw values that need a default or break a limit of the declared table."""
-    return table.schema_violations(_flights(spark, folder), read_source(spark, folder, CARRIERS))
+    return table.schema_violations(read_flights(spark, folder), read_source(spark, folder, CARRIERS))
 
 
 def flights_schema_inference(spark: SparkSession, folder: str) -> DataFrame:
     """One schema for all monthly archives, inferred from every value in them."""
-    return infer_schema(read_source(spark, folder, FLIGHT_ARCHIVES).select("content"))
+    # Spark sizes scan tasks by compressed bytes, which would leave the unpacking to very few of them.
+    archives = read_source(spark, folder, FLIGHT_ARCHIVES).repartition(shuffle_tasks(spark), "file_name")
+    return infer_schema(archives)
 
 
 def flights_table_load(spark: SparkSession, folder: str) -> DataFrame:
     """Load raw flights into the declared table, and read back the columns that show what loading does."""
     target = scratch_folder(spark, "flights")
-    loaded = table.load_flights(_flights(spark, folder), read_source(spark, folder, CARRIERS), target)
+    loaded = table.load_flights(read_flights(spark, folder), read_source(spark, folder, CARRIERS), target)
     return loaded.accepted.select(
         "flightdate",
         *table.CALENDAR,
@@ -125,7 +140,7 @@ def flights_table_load(spark: SparkSession, folder: str) -> DataFrame:
 def flights_partition_scan(spark: SparkSession, folder: str, year: int = 2000, month: int = 1) -> DataFrame:
     """Store all flights by month, and count one month's without touching the others."""
     target = f"{scratch_folder(spark, 'months')}/flights"
-    convert.write_months(_flights(spark, folder), target)
+    convert.write_months(read_flights(spark, folder), target)
     return convert.read_month(spark, target, year, month).agg(
         F.lit(year).alias("year"), F.lit(month).alias("month"), F.count("*").alias("flights")
     )
@@ -135,7 +150,7 @@ def partitioned_csv_export(spark: SparkSession, folder: str) -> DataFrame:
     """Export all flights as gzip CSV per origin city, and measure each city's files."""
     target = scratch_folder(spark, "export")
     by_city = replace(FLIGHTS, partition_by="origincityname")
-    export_csv(_flights(spark, folder), target, by_city)
+    export_csv(read_flights(spark, folder), target, by_city)
     return measure_export(
         spark,
         target,

@@ -94,7 +94,7 @@ AIRPORT_DELAY_PROFILE = f"""
     FROM f LEFT JOIN directory ON code = origin GROUP BY ALL
 """
 
-_CHECKED_CELLS = """
+CHECKED_CELLS = """
     numbered AS MATERIALIZED (SELECT row_number() OVER () AS n, * EXCLUDE (year, quarter, month, dayofmonth, dayofweek) FROM flights),
     cells AS (
         SELECT * FROM (SELECT n, COLUMNS(* EXCLUDE (n))::VARCHAR FROM numbered)
@@ -113,11 +113,11 @@ _CHECKED_CELLS = """
 """
 
 SCHEMA_VIOLATIONS = f"""
-    WITH {_CHECKED_CELLS} SELECT column_name, rule, count(*) AS row_count FROM checked WHERE rule NOTNULL GROUP BY ALL
+    WITH {CHECKED_CELLS} SELECT column_name, rule, count(*) AS row_count FROM checked WHERE rule NOTNULL GROUP BY ALL
 """
 
 ACCEPTED_FLIGHTS = f"""
-    WITH {_CHECKED_CELLS}
+    WITH {CHECKED_CELLS}
     SELECT flightdate, year(flightdate)::INT AS year, quarter(flightdate)::INT AS quarter,
         month(flightdate)::INT AS month, day(flightdate)::INT AS dayofmonth, isodow(flightdate)::INT AS dayofweek,
         reporting_airline, enum_value,
@@ -140,3 +140,7 @@ EXPORT_BY_CITY = """
         coalesce(sum(depdelay), 0)::BIGINT AS depdelay_sum
     FROM flights GROUP BY partition_value
 """
+
+DELAYS_BY_CARRIER = f"WITH {_FLIGHTS} SELECT carrier, count(*) AS delayed FROM f WHERE late AND year = 2007 GROUP BY ALL"
+
+FLIGHTS_BY_YEAR = f"WITH {_FLIGHTS} SELECT year, count(*) AS flights FROM f GROUP BY ALL"

@@ -58,7 +58,7 @@ _KEPT = {column.name: column.dataType for column in FLIGHTS.schema if column.nam
 
 
 class LoadedFlights(NamedTuple):
-    """The stored table with its computed columns, and the raw rows that were refused, with a ``reason``."""
+    """The rows of the declared table, and the raw rows that break a limit, with their ``reason``."""
 
     accepted: DataFrame
     rejected: DataFrame
@@ -77,22 +77,26 @@ def declared_table(carriers: DataFrame) -> TableSpec:
     )
 
 
-def stored_form(raw: DataFrame, spec: TableSpec) -> DataFrame:
-    """Raw flights with the declared table's columns and defaults. Limits are not checked."""
-    return conform(raw.withColumns({copy: F.col(source) for copy, source in _NULLABLE_COPIES.items()}), spec.schema)
+def split_by_limits(raw: DataFrame, spec: TableSpec) -> LoadedFlights:
+    """What loading would accept, in its stored form, and what it would reject. Nothing is written."""
+    # The only default that can break a limit is that of the carrier.
+    checked = raw.fillna({"reporting_airline": ""})
+    refused = breaks_a_limit(spec.limits)
+    with_copies = checked.withColumns({copy: F.col(source) for copy, source in _NULLABLE_COPIES.items()})
+    return LoadedFlights(
+        conform(with_copies.where(~refused), spec.schema),
+        checked.where(refused).withColumn("reason", broken_limits(spec.limits)),
+    )
 
 
 def load_flights(raw: DataFrame, carriers: DataFrame, target: str) -> LoadedFlights:
     """Write raw flights to ``<target>/flights``, and those that break a limit to ``<target>/rejected``."""
     spark, spec = raw.sparkSession, declared_table(carriers)
-    # The only default that can break a limit is that of the carrier.
-    checked = raw.fillna({"reporting_airline": ""})
-    refused = breaks_a_limit(spec.limits)
-    rejected = checked.where(refused).withColumn("reason", broken_limits(spec.limits))
+    accepted, rejected = split_by_limits(raw, spec)
     concurrently(
         spark,
         [
-            partial(write_table, stored_form(checked.where(~refused), spec), f"{target}/flights", spec),
+            partial(write_table, accepted, f"{target}/flights", spec),
             partial(rejected.hint("rebalance").write.parquet, f"{target}/rejected", compression=COMPRESSION),
         ],
     )
@@ -102,7 +106,7 @@ def load_flights(raw: DataFrame, carriers: DataFrame, target: str) -> LoadedFlig
 
 
 def schema_violations(raw: DataFrame, carriers: DataFrame) -> DataFrame:
-    """Per column and rule, how many raw values are 'missing' or break a limit. It takes one scan."""
+    """Per column and rule, how many raw values are 'missing' or break a limit."""
     missing = [Limit(column, "missing", f"{column} IS NULL") for column in _KEPT]
     return count_violations(raw, [*missing, *declared_table(carriers).limits])
 

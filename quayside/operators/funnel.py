@@ -23,31 +23,31 @@ def window_funnel(
     tk at most ``seconds`` after t1; 0 without a first step. Slices of time overlap by the window, so every
     chain lies within one, and the slices of a busy key are evaluated independently.
     """
-    if seconds < 0:
-        raise ValueError("the window cannot be negative")
+    if not steps or seconds < 0:
+        raise ValueError("a funnel needs at least one step and a window that is not negative")
     totals = totals or {}
-    sliced = timelines(events, keys, time, steps, totals, overlap=seconds)
+    symbols = [F.when(condition, step) for step, condition in enumerate(steps)]
+    sliced = timelines(events, keys, time, symbols, len(steps), totals, overlap=seconds)
     depths = sliced.withColumn("depth", F.expr(_depth_sql(len(steps), seconds)))
     return depths.groupBy(*keys).agg(F.max("depth").alias("depth"), *combined_totals(totals))
 
 
 def _depth_sql(steps: int, seconds: int) -> str:
-    """Walk a timeline, keeping for each step the latest start of a chain that has reached it."""
-    # A visit is second * steps + step, so an event that meets several steps gives one visit for each.
-    visits = ", ".join(
-        f"transform(filter({TIMELINE}, e -> getbit(e, {step}) = 1), e -> shiftright(e, {steps}) * {steps} + {step})"
-        for step in range(steps)
-    )
-    second = f"visit DIV {steps}"
-    starts = [f"IF(visit % {steps} = 0, {second}, starts[0])"] + [
-        f"IF(visit % {steps} = {step} AND {second} - starts[{step - 1}] <= {seconds},"
-        f" starts[{step - 1}], starts[{step}])"
+    """Walk a timeline, keeping for each step the latest first event of a chain that has reached it."""
+
+    def reach(step: int, start: str) -> str:
+        return f"array({', '.join(start if other == step else f'starts[{other}]' for other in range(steps))})"
+
+    # Events are second * steps + step, so the window is this many apart.
+    window = (seconds + 1) * steps
+    later_steps = " ".join(
+        f"WHEN {step} THEN IF(event - starts[{step - 1}] < {window}, {reach(step, f'starts[{step - 1}]')}, starts)"
         for step in range(1, steps)
-    ]
+    )
     return f"""
         aggregate(
-            sort_array(concat({visits})),
+            {TIMELINE},
             array_repeat(CAST(NULL AS bigint), {steps}),
-            (starts, visit) -> array({", ".join(starts)}),
+            (starts, event) -> CASE event % {steps} WHEN 0 THEN {reach(0, "event")} {later_steps} END,
             starts -> size(array_compact(starts)))
     """

@@ -57,9 +57,9 @@ def _number_in_slices(
 
     place = F.struct(*keys, _SLICE).alias(_PLACE)
     context = _slice_context(sliced, keys, order[0], totals).select(place, _CONTEXT)
+    numbered = _number_within(sliced.repartitionById(slices, _SLICE), [*keys, _SLICE], order, totals)
     # Only a key that crosses a cut has context, and one key at most crosses each: two rows per slice.
-    numbered = _number_within(sliced, [*keys, _SLICE], order, totals).select("*", place)
-    joined = numbered.join(F.broadcast(context), _PLACE, "left")
+    joined = numbered.select("*", place).join(F.broadcast(context), _PLACE, "left")
     corrected = {
         "eventnumber": F.col("eventnumber") + F.coalesce(f"{_CONTEXT}.earlier_events", F.lit(0)),
         "next_time": F.coalesce("next_time", f"{_CONTEXT}.next_time"),

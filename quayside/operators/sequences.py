@@ -10,6 +10,7 @@ from quayside.operators.timeline import SLICE, TIMELINE, timelines
 from quayside.operators.totals import Totals, combined_totals
 
 _MAX_MOVES = 1 << 16
+_BUSY_EVENTS = 64
 
 
 class Step(NamedTuple):
@@ -33,28 +34,29 @@ def sequence_count(
     Events that meet no condition are invisible. Within one second, events are ordered as their conditions
     are, and rows that meet the same conditions are one event.
 
-    Each slice of time is walked independently, once for every state that the match could be in when the
-    slice begins. A key's slices then only have to be chained, at one lookup each.
+    A busy slice of time is walked on its own, once for every state that the match could be in when the slice
+    begins. It then takes one lookup when the key's slices are chained, so that step stays small for any key.
     """
     totals = totals or {}
     moves = _moves(pattern, len(conditions))
-    symbols = 1 << len(conditions)
-    states = len(moves) // symbols
+    alphabet = 1 << len(conditions)
+    states = len(moves) // alphabet
+    met = sum(F.when(condition, 1 << bit).otherwise(0) for bit, condition in enumerate(conditions))
 
     # Progress is one number, matches * states + state, and a move is what an event adds to it.
-    move = f"get(array({', '.join(map(str, moves))}), int(progress % {states} * {symbols} + event % {symbols}))"
-    outcomes = f"""
-        transform(sequence(0L, {states - 1}L), state ->
-            aggregate({TIMELINE}, state, (progress, event) -> progress + {move}) - state)
+    move = f"array({', '.join(map(str, moves))})[int(progress % {states} * {alphabet} + event % {alphabet})]"
+    advance = f"(progress, event) -> progress + {move}"
+    outcomes = f"transform(sequence(0L, {states - 1}L), state -> aggregate({TIMELINE}, state, {advance}) - state)"
+    summary = f"""
+        CASE WHEN size({TIMELINE}) > {_BUSY_EVENTS} THEN struct({SLICE}, true AS busy, {outcomes} AS content)
+             WHEN size({TIMELINE}) > 0 THEN struct({SLICE}, false AS busy, {TIMELINE} AS content) END
     """
     chained = f"""
-        aggregate(sort_array(collect_list(_walk)), 0L,
-            (progress, walk) -> progress + get(walk.outcomes, int(progress % {states}))) DIV {states}
+        aggregate(sort_array(collect_list({summary})), 0L, (so_far, slice) ->
+            IF(slice.busy, so_far + slice.content[int(so_far % {states})], aggregate(slice.content, so_far, {advance})))
     """
-    walks = timelines(events, keys, time, conditions, totals).withColumn(
-        "_walk", F.expr(f"IF(size({TIMELINE}) > 0, struct({SLICE}, {outcomes} AS outcomes), NULL)")
-    )
-    return walks.groupBy(*keys).agg(F.expr(chained).alias("matches"), *combined_totals(totals))
+    sliced = timelines(events, keys, time, [F.nullif(met, F.lit(0))], alphabet, totals)
+    return sliced.groupBy(*keys).agg(F.expr(f"{chained} DIV {states} AS matches"), *combined_totals(totals))
 
 
 def sequence_match(

@@ -1,4 +1,8 @@
-"""Find the keys that would overload a task, and join without letting them."""
+"""Find the keys that would overload a task, and shuffle or join without letting them.
+
+Where a hot key is salted, the salt is the row's input partition. That separates identical rows too, and unlike
+a random number it is the same when a lost task is run again.
+"""
 
 import math
 from collections.abc import Sequence
@@ -8,9 +12,11 @@ from pyspark.sql import functions as F
 
 MIN_ROWS_SETTING = "spark.quayside.hotKey.minRows"
 
-_DEFAULT_MIN_ROWS = 100_000
+_DEFAULT_MIN_ROWS = 20_000
 _MIN_BUCKETS = 256
 _BUCKETS_PER_TASK = 8
+# Parts are hashed to tasks, so they must be small for the tasks to come out even.
+_PARTS_PER_THRESHOLD = 8
 _SALT = "_salt"
 
 
@@ -22,24 +28,38 @@ def shuffle_tasks(spark: SparkSession) -> int:
 def key_parts(rows: DataFrame, keys: Sequence[str], size: int | None = None) -> Column | None:
     """An expression for the number of parts that a row's key must be cut into; ``None`` if no key is hot.
 
-    A key is hot above half a task's fair share of the rows, and above ``spark.quayside.hotKey.minRows``.
-    Keys are counted by hash bucket, so the pass reads only the key columns, and what it shuffles and returns
-    is bounded by the number of tasks. The few keys that share a bucket with a hot one are cut too, which
-    does no harm. A known ``size`` of the input saves the pass when it is too small to matter.
+    A key is hot above half a task's fair share of the rows, and above ``spark.quayside.hotKey.minRows``, so
+    there are fewer than two per task. Keys are first counted by hash bucket, which reads only their columns and
+    shuffles next to nothing. Only if a bucket is too full are its keys counted one by one. A known ``size`` of
+    the input saves both passes when it is too small to matter.
     """
     spark = rows.sparkSession
     min_rows = int(spark.conf.get(MIN_ROWS_SETTING, str(_DEFAULT_MIN_ROWS)))
     if size is not None and size <= min_rows:
         return None
     tasks = shuffle_tasks(spark)
-    buckets = max(_MIN_BUCKETS, _BUCKETS_PER_TASK * tasks)
-    bucket = F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int")
-    counts = dict(rows.groupBy(bucket).count().collect())
-    part_rows = max(min_rows, sum(counts.values()) / (2 * tasks))
-    if max(counts.values(), default=0) <= part_rows:
+    key = F.xxhash64(*keys)
+    bucket = F.pmod(key, F.lit(max(_MIN_BUCKETS, _BUCKETS_PER_TASK * tasks)))
+    per_bucket = dict(rows.groupBy(bucket).count().collect())
+    threshold = max(min_rows, sum(per_bucket.values()) / (2 * tasks))
+    too_full = [index for index, count in per_bucket.items() if count > threshold]
+    if not too_full:
         return None
-    parts = ",".join(str(math.ceil(counts.get(index, 1) / part_rows)) for index in range(buckets))
-    return F.get(F.split(F.lit(parts), ",").cast("array<int>"), bucket)
+
+    hot = rows.where(bucket.isin(too_full)).groupBy(key).count().where(F.col("count") > threshold).collect()
+    # The map is searched from the front, so the hottest keys go first.
+    parts = {hashed: math.ceil(_PARTS_PER_THRESHOLD * count / threshold) for hashed, count in hot}
+    entries = ", ".join(f"{hashed}L, {parts[hashed]}" for hashed in sorted(parts, key=parts.get, reverse=True))
+    return F.when(key.isin(list(parts)), F.expr(f"map({entries})")[key]).otherwise(1) if parts else None
+
+
+def spread_by_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Bring the rows of each key to one task, or of a hot key to several, so that writing by key makes few files."""
+    parts = key_parts(rows, keys)
+    tasks = shuffle_tasks(rows.sparkSession)
+    if parts is None:
+        return rows.repartition(tasks, *keys)
+    return _salted(rows, parts).repartition(tasks, *keys, _SALT).drop(_SALT)
 
 
 def salted_join(
@@ -47,14 +67,17 @@ def salted_join(
 ) -> DataFrame:
     """An inner, left, semi or anti join in which each hot key of ``left`` is shared among ``parts`` tasks.
 
-    ``parts`` comes from ``key_parts``, and the keys must have the same types on both sides. Only the hot
-    keys' rows of ``right`` are copied. The salt is the input partition, which separates identical rows too
-    and is the same when a lost task is run again.
+    ``parts`` comes from ``key_parts``. Only the hot keys' rows of ``right`` are copied.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would return the copied rows")
     if parts is None:
         return left.join(right, list(keys), how)
-    salted = left.withColumn(_SALT, F.pmod(F.spark_partition_id(), parts))
+    if left.select(*keys).dtypes != right.select(*keys).dtypes:
+        raise TypeError("hot keys are recognised by their hash, so both sides need the same key types")
     copied = right.withColumn(_SALT, F.explode(F.sequence(F.lit(0), parts - 1)))
-    return salted.join(copied, [*keys, _SALT], how).drop(_SALT)
+    return _salted(left, parts).join(copied, [*keys, _SALT], how).drop(_SALT)
+
+
+def _salted(rows: DataFrame, parts: Column) -> DataFrame:
+    return rows.withColumn(_SALT, F.pmod(F.spark_partition_id(), parts))

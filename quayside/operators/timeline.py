@@ -1,6 +1,6 @@
 """Compact, bounded timelines of events, on which funnels and sequence patterns are evaluated.
 
-An event becomes one number: its second, followed by a bit for each condition that it meets. A timeline is the
+An event is one number, ``second * alphabet + symbol``, where the symbol says what happened. A timeline is the
 sorted set of these numbers for one key and one slice of time. The set is built before the shuffle and drops
 repeats, so its size is bounded by the seconds in a slice, however many rows the key has.
 """
@@ -16,35 +16,40 @@ from quayside.operators.totals import Totals, combined_totals, total_values
 SLICE = "_slice"
 TIMELINE = "_timeline"
 
-_MAX_CONDITIONS = 32
-
 
 def timelines(
-    events: DataFrame,
+    rows: DataFrame,
     keys: Sequence[str],
     time: str,
-    conditions: Sequence[Column],
+    symbols: Sequence[Column],
+    alphabet: int,
     totals: Totals,
     overlap: int = 0,
 ) -> DataFrame:
     """One row per key and slice, with its timeline and its share of the totals.
 
-    A timeline reaches ``overlap`` seconds into the next slice. Events that meet no condition are in no
-    timeline, but their keys still get a row and they count in the totals.
+    A row gives an event for each of ``symbols`` that is not null, and counts in the totals even if it gives
+    none. A timeline reaches ``overlap`` seconds into the next slice.
     """
-    if not 1 <= len(conditions) <= _MAX_CONDITIONS:
-        raise ValueError(f"need 1 to {_MAX_CONDITIONS} conditions, got {len(conditions)}")
     width = max(DAY, 4 * overlap)
-    met = sum(F.when(condition, 1 << bit).otherwise(0) for bit, condition in enumerate(conditions))
-    coded = events.select(*keys, F.unix_seconds(time).alias("_second"), met.alias("_met"), *total_values(totals))
+    names = [f"_symbol{place}" for place in range(len(symbols))]
+    timed = rows.select(
+        *keys,
+        F.floor(F.unix_seconds(time) / width).alias(SLICE),
+        F.pmod(F.unix_seconds(time), F.lit(width)).alias("_second"),
+        *(symbol.alias(name) for symbol, name in zip(symbols, names, strict=True)),
+        *total_values(totals),
+    )
 
+    events = [f"_second * {alphabet} + {name}" for name in names]
     if overlap:
-        shared = f"_met > 0 AND pmod(_second, {width}) < {overlap}"
-        coded = coded.selectExpr("*", f"explode(IF({shared}, array(0, 1), array(0))) AS _back")
-        coded = coded.withColumns({name: F.expr(f"IF(_back = 0, {name}, NULL)") for name in totals})
-    offset = f"(pmod(_second, {width}) + {'_back' if overlap else 0} * {width})"
-
-    event = f"IF(_met > 0, shiftleft({offset}, {len(conditions)}) | _met, NULL)"
-    return coded.groupBy(*keys, F.expr(f"_second - {offset}").alias(SLICE)).agg(
-        F.expr(f"sort_array(collect_set({event}))").alias(TIMELINE), *combined_totals(totals)
+        events += [f"IF(_second < {overlap}, {event} + {width * alphabet}L, NULL)" for event in events]
+    copies = timed.selectExpr("*", f"posexplode(array({', '.join(events)})) AS (_copy, _event)")
+    copies = copies.where("_copy = 0 OR _event IS NOT NULL").withColumns(
+        {
+            SLICE: F.expr(f"IF(_copy < {len(symbols)}, {SLICE}, {SLICE} - 1)"),
+            **{name: F.expr(f"IF(_copy = 0, {name}, NULL)") for name in totals},
+        }
     )
+    timeline = F.sort_array(F.collect_set("_event")).alias(TIMELINE)
+    return copies.groupBy(*keys, SLICE).agg(timeline, *combined_totals(totals))

@@ -6,8 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from quayside.plans.combine import union_all
 from quayside.plans.spec import Limit, quoted
 
+_LIMITS_PER_SCAN = 48
+
 # The value that stands for "missing" in a column that may not be null.
 _DEFAULTS = (
     (T.NumericType, "0"),
@@ -69,19 +72,28 @@ def breaks_a_limit(limits: Sequence[Limit]) -> Column:
 
 
 def broken_limits(limits: Sequence[Limit]) -> Column:
-    """The limits that the row breaks, as text such as 'origin: too_long; airtime: negative'."""
-    reasons = (f"IF({limit.broken_if}, {text_sql(f'{limit.column}: {limit.rule}')}, NULL)" for limit in limits)
+    """The limits that the row breaks, as text such as 'airtime: negative; origin: too_long'."""
+    reasons = (f"IF({limit.broken_if}, {text_sql(f'{limit.column}: {limit.rule}')}, NULL)" for limit in sorted(limits))
     return F.expr(f"concat_ws('; ', {', '.join(reasons) or 'NULL'})")
 
 
 def count_violations(rows: DataFrame, limits: Sequence[Limit]) -> DataFrame:
-    """``column_name``, ``rule`` and ``row_count`` of every limit that some row breaks."""
-    counts = ", ".join(
-        f"struct({text_sql(limit.column)} AS column_name, {text_sql(limit.rule)} AS rule, "
-        f"count_if({limit.broken_if}) AS row_count)"
-        for limit in limits
-    )
-    return rows.selectExpr(f"array({counts}) AS counts").select(F.inline("counts")).where("row_count > 0")
+    """``column_name``, ``rule`` and ``row_count`` of every limit that some row breaks.
+
+    Spark generates no code for very wide rows, so columns are checked a few at a time. Each is still read once.
+    """
+
+    def counted(some: Sequence[Limit]) -> DataFrame:
+        counts = ", ".join(
+            f"struct({text_sql(limit.column)} AS column_name, {text_sql(limit.rule)} AS rule, "
+            f"count(IF({limit.broken_if}, 1, NULL)) AS row_count)"
+            for limit in some
+        )
+        return rows.selectExpr(f"array({counts}) AS counts")
+
+    by_column = sorted(limits)
+    groups = (by_column[first : first + _LIMITS_PER_SCAN] for first in range(0, len(limits), _LIMITS_PER_SCAN))
+    return union_all(map(counted, groups)).select(F.inline("counts")).where("row_count > 0")
 
 
 def text_sql(text: str) -> str:

@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 
 from quayside.sources.filesystem import FileSystem
 
+# Readers can only split a file between row groups, and one task may have written much of the data.
+_SMALL_ROW_GROUPS = {"parquet.block.size": 16 << 20}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a single-process session may go without one."""
@@ -47,7 +50,7 @@ class Scratch:
         path = f"{self._folder}/{uuid.uuid4().hex}"
         seen = Observation()
         named = (measure.alias(name) for name, measure in measures.items())
-        rows.observe(seen, F.count("*").alias("_size"), *named).write.parquet(path)
+        rows.observe(seen, F.count("*").alias("_size"), *named).write.options(**_SMALL_ROW_GROUPS).parquet(path)
         measured = dict(seen.get)
         return Saved(rows.sparkSession.read.schema(rows.schema).parquet(path), measured.pop("_size"), measured)
 

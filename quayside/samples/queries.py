@@ -3,9 +3,24 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quayside.plans.layout import PARTITION
+from quayside.plans.scratch import scratch_folder
 from quayside.samples import models
-from quayside.samples.schema import FLOWER_MEASUREMENTS, FLOWER_SAMPLES, WINE_MEASUREMENTS, WINE_SAMPLES
-from quayside.sources.tables import read_source
+from quayside.samples.schema import FLOWER_MEASUREMENTS, FLOWER_SAMPLES, WEATHER_OBS, WINE_MEASUREMENTS, WINE_SAMPLES
+from quayside.sources.tables import read_source, read_table, write_table
+
+
+def monthly_weather(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the weather readings by month and station, in the shared scratch folder, and sum up each month."""
+    path = f"{scratch_folder(spark, 'weather')}/{WEATHER_OBS.name}"
+    write_table(read_source(spark, folder, WEATHER_OBS), path, WEATHER_OBS)
+    months = read_table(spark, path, WEATHER_OBS).groupBy(F.col(PARTITION).cast("int").alias("month"))
+    return months.agg(
+        F.count("*").alias("readings"),
+        F.count_distinct("station_id").alias("stations"),
+        F.min("min_temperature").alias("coldest"),
+        F.max("max_temperature").alias("warmest"),
+    )
 
 
 def wine_class_model(spark: SparkSession, folder: str) -> DataFrame:

@@ -4,6 +4,7 @@
 ``path``. Tasks unpack them as streams. Its other columns are passed through to the results.
 """
 
+import io
 import lzma
 import struct
 import zipfile
@@ -32,7 +33,10 @@ _VERDICT = optional(status=STRING, records=BIGINT, detail=STRING)
 _VALUE_COUNTS = optional(column_name=STRING, value=STRING, times=BIGINT)
 
 # What the standard library raises on the different kinds of damage to an archive.
-_DAMAGE = (zipfile.BadZipFile, zlib.error, lzma.LZMAError, struct.error, EOFError, RuntimeError, ValueError)
+_DAMAGE = (
+    *(zipfile.BadZipFile, zlib.error, lzma.LZMAError, struct.error),
+    *(EOFError, OSError, OverflowError, RuntimeError, ValueError),
+)
 
 _WHOLE_NUMBER = "-?(?:0|[1-9][0-9]{0,17})"
 
@@ -100,11 +104,8 @@ def infer_schema(archives: DataFrame) -> DataFrame:
 
 @contextmanager
 def _opened(archive: dict) -> Iterator[zipfile.ZipFile]:
-    with pa.BufferReader(archive["content"]) if "content" in archive else open_file(archive["path"]) as file:
-        with zipfile.ZipFile(file) as zipped:
-            if not all(0 <= member.header_offset < file.size() for member in zipped.infolist()):
-                raise zipfile.BadZipFile("a member lies outside the archive")
-            yield zipped
+    with io.BytesIO(archive["content"]) if "content" in archive else open_file(archive["path"]) as file:
+        yield zipfile.ZipFile(file)
 
 
 def _csv_members(zipped: zipfile.ZipFile) -> list[zipfile.ZipInfo]:

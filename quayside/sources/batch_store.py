@@ -15,6 +15,7 @@ import time
 from collections.abc import Iterable, Mapping
 from dataclasses import replace
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -30,6 +31,16 @@ _MAX_FILE_BYTES = 256 << 20
 _MIN_FILE_BYTES = 4 << 20
 
 
+class Batch(NamedTuple):
+    """One attempt at writing: the folder of its generation, and its name."""
+
+    home: str
+    name: str
+
+    def folder(self, table: str) -> str:
+        return f"{self.home}/{table}/batch={self.name}"
+
+
 class BatchStore:
     """The tables ``specs`` under the folder ``root``."""
 
@@ -38,8 +49,6 @@ class BatchStore:
         self.specs = {spec.name: spec for spec in specs}
         self._files = FileSystem(spark, root)
         self._root = self._files.qualify(root)
-        names = (name for name in self._files.names(root) if name.startswith(_GENERATION))
-        self.generation = max((int(name.removeprefix(_GENERATION)) for name in names), default=0)
 
     def read(self, table: str) -> DataFrame:
         """The table, fully merged and with its computed columns."""
@@ -48,16 +57,21 @@ class BatchStore:
 
     def stored_rows(self, table: str) -> DataFrame:
         """The committed rows as they are stored, which for a merging table means partial rows."""
-        return self._scan(table, self._live_folders(table, self._commits()))
+        return self._scan(table, self._live(table))
 
     def data_files(self, table: str) -> list[RawFile]:
         """The files that a read of the table opens."""
-        folders = self._live_folders(table, self._commits())
-        return [f for folder in folders for f in list_files(self.spark, folder) if f.name.endswith(".parquet")]
+        files = (file for batch in self._live(table) for file in list_files(self.spark, batch.folder(table)))
+        return [file for file in files if file.name.endswith(".parquet")]
+
+    def generation(self) -> int:
+        """How often the store has been reset."""
+        names = (name for name in self._files.names(self._root) if name.startswith(_GENERATION))
+        return max((int(name.removeprefix(_GENERATION)) for name in names), default=0)
 
     def last_batch(self) -> int:
         """The number of the newest committed batch; -1 if there is none."""
-        return max(map(_number, self._commits()), default=-1)
+        return max(map(_number, self._files.names(f"{self._home()}/commits")), default=-1)
 
     def append(self, tables: Mapping[str, DataFrame], number: int | None = None) -> None:
         """Add one batch to some tables. A ``number`` that is committed already makes this do nothing."""
@@ -67,77 +81,72 @@ class BatchStore:
         concurrently(self.spark, (partial(self.write, batch, table, rows) for table, rows in tables.items()))
         self.commit(batch)
 
-    def begin(self, number: int | None = None) -> str:
+    def begin(self, number: int | None = None) -> Batch:
         """Name a new attempt at a batch, by default the next one, for ``write`` and ``commit``."""
-        return _new_name(self.last_batch() + 1 if number is None else number)
+        return Batch(self._home(), _new_name(self.last_batch() + 1 if number is None else number))
 
-    def write(self, batch: str, table: str, rows: DataFrame) -> None:
+    def write(self, batch: Batch, table: str, rows: DataFrame) -> None:
         """Write one table's share of a batch. Each file is sorted, but rows are not shuffled between them."""
-        write_table(rows, self._folder(table, batch), self.specs[table], shuffle=False)
+        write_table(rows, batch.folder(table), self.specs[table], shuffle=False)
 
-    def commit(self, batch: str) -> None:
+    def commit(self, batch: Batch) -> None:
         """Make everything that was written for the batch visible at once."""
-        self._files.write_text(f"{self._home}/commits/{batch}", "")
+        self._files.write_text(f"{batch.home}/commits/{batch.name}", "")
 
     def compact(self, table: str, partition_by: str | None = None) -> None:
         """Rewrite a table as few large files, merged and sorted throughout.
 
         ``partition_by`` gives folders to a table whose batches are too small to deserve them.
         """
-        spec = self.specs[table]
-        commits = self._commits()
-        folders = self._live_folders(table, commits)
-        if not folders:
+        spec, live = self.specs[table], self._live(table)
+        if not live:
             return
-        name = _new_name(_number(commits[-1]))
+        compacted = Batch(live[-1].home, _new_name(_number(live[-1].name)))
         layout = replace(spec, partition_by=spec.partition_by or partition_by)
-        rows = spec.merged(self._scan(table, folders))
-        write_table(rows, self._folder(table, name), layout, files=self._compacted_file_count(table))
-        self._files.write_text(f"{self._home}/compactions/{table}/{name}", "")
+        rows = spec.merged(self._scan(table, live))
+        write_table(rows, compacted.folder(table), layout, files=self._compacted_file_count(table))
+        self._files.write_text(f"{compacted.home}/compactions/{table}/{compacted.name}", "")
 
     def reset(self) -> None:
         """Go on with empty tables. The earlier generation stays where it is, unread."""
-        self.generation += 1
-        self._files.make_folder(self._home)
+        self._files.make_folder(f"{self._root}/{_GENERATION}{self.generation() + 1}")
 
     def unused_folders(self) -> list[str]:
         """What no new reader opens: earlier generations, compacted batches and uncommitted attempts.
 
         The list is meant for a retention job, and is only safe to act on while nothing writes.
         """
-        unused = [f"{self._root}/{_GENERATION}{earlier}" for earlier in range(self.generation)]
+        home = self._home()
+        unused = [f"{self._root}/{_GENERATION}{earlier}" for earlier in range(self.generation())]
         for table in self.specs:
-            written = (f"{self._home}/{table}/{name}" for name in self._files.names(f"{self._home}/{table}"))
-            unused += sorted(set(written) - set(self._live_folders(table, self._commits())))
+            written = {f"{home}/{table}/{name}" for name in self._files.names(f"{home}/{table}")}
+            unused += sorted(written - {batch.folder(table) for batch in self._live(table)})
         return [folder for folder in unused if self._files.exists(folder)]
 
-    @property
     def _home(self) -> str:
-        return f"{self._root}/{_GENERATION}{self.generation}"
-
-    def _folder(self, table: str, batch: str) -> str:
-        return f"{self._home}/{table}/batch={batch}"
-
-    def _commits(self) -> list[str]:
-        return self._files.names(f"{self._home}/commits")
+        return f"{self._root}/{_GENERATION}{self.generation()}"
 
-    def _live_folders(self, table: str, commits: list[str]) -> list[str]:
-        compacted = self._files.names(f"{self._home}/compactions/{table}")[-1:]
+    def _live(self, table: str) -> list[Batch]:
+        """The table's newest compaction and the committed batches after it, in order."""
+        home = self._home()
+        compacted = self._files.names(f"{home}/compactions/{table}")[-1:]
         covered = max(map(_number, compacted), default=-1)
-        live = compacted + [batch for batch in commits if _number(batch) > covered]
-        written = set(self._files.names(f"{self._home}/{table}"))
-        return [self._folder(table, batch) for batch in live if f"batch={batch}" in written]
+        later = [name for name in self._files.names(f"{home}/commits") if _number(name) > covered]
+        written = set(self._files.names(f"{home}/{table}"))
+        return [Batch(home, name) for name in compacted + later if f"batch={name}" in written]
 
-    def _scan(self, table: str, folders: list[str]) -> DataFrame:
+    def _scan(self, table: str, batches: list[Batch]) -> DataFrame:
         spec = self.specs[table]
-        schema = stored_schema(spec)
-        if not folders:
-            return metadata_frame(self.spark, [], schema)
-        options = {"basePath": f"{self._home}/{table}"} if spec.partition_by else {"recursiveFileLookup": True}
-        return self.spark.read.schema(schema).options(**options).parquet(*map(literally, folders)).drop("batch")
+        if not batches:
+            return metadata_frame(self.spark, [], stored_schema(spec))
+        reader = self.spark.read.schema(stored_schema(spec))
+        folders = [literally(batch.folder(table)) for batch in batches]
+        if spec.partition_by:
+            return reader.option("basePath", f"{batches[0].home}/{table}").parquet(*folders).drop("batch")
+        return reader.parquet(*folders, recursiveFileLookup=True)
 
     def _compacted_file_count(self, table: str) -> int:
-        """Large files, but for a small table enough of them to use every core, and never more than before."""
+        """Large files, but for a small table enough to use every core, and never more than before."""
         sizes = [file.size for file in self.data_files(table)]
         per_core = sum(sizes) / self.spark.sparkContext.defaultParallelism
         file_bytes = min(_MAX_FILE_BYTES, max(_MIN_FILE_BYTES, per_core))

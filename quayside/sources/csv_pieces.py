@@ -6,7 +6,6 @@ in each block of a file, and a running sum over the blocks tells where each bloc
 Gzip cannot be entered in the middle; such a file is one piece, which is streamed.
 """
 
-import io
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -21,37 +20,39 @@ from quayside.sources.raw_files import RawFile, each_row, metadata_frame, open_f
 PIECE_BYTES_SETTING = "spark.quayside.csv.pieceBytes"
 
 _DEFAULT_PIECE_BYTES = 32 << 20
-_PIECE = {"path": STRING, "name": STRING, "start": BIGINT, "end": BIGINT}
+_PIECE = {"path": STRING, "name": STRING, "offset": BIGINT, "start": BIGINT, "end": BIGINT}
 _BLOCK = optional(**_PIECE, quotes=BIGINT, cut_if_even=BIGINT, cut_if_odd=BIGINT)
 
 
 def split_into_pieces(spark: SparkSession, files: Sequence[RawFile]) -> DataFrame:
-    """Byte ranges ``(path, name, start, end)`` of whole records that cover the files, spread over tasks."""
+    """Byte ranges ``(path, name, start, end)`` of whole records that cover the files, with equal work per task."""
     piece_bytes = int(spark.conf.get(PIECE_BYTES_SETTING, str(_DEFAULT_PIECE_BYTES)))
-    large = {file for file in files if file.size > piece_bytes and not file.name.endswith(".gz")}
-    pieces = _whole(spark, [file for file in files if file not in large])
+    small, large, work = [], [], 0
+    for file in files:
+        can_be_cut = file.size > piece_bytes and not file.name.endswith(".gz")
+        # The offset that puts the middle of the file's bytes at the middle of its share of the work.
+        offset = work + (file.work - file.size) // 2
+        (large if can_be_cut else small).append((file.path, file.name, offset, 0, file.size))
+        work += file.work
+    tasks = task_count(spark, work)
+
+    def spread(pieces: DataFrame) -> DataFrame:
+        middle = F.col("offset") + (F.col("start") + F.col("end")) / 2
+        return pieces.repartitionById(tasks, (middle * tasks / (work + 1)).cast("int"))
+
+    pieces = metadata_frame(spark, small, optional(**_PIECE))
     if large:
-        tasks = task_count(spark, (file.size for file in large))
-        pieces = pieces.union(_cut(_whole(spark, sorted(large)), piece_bytes, tasks))
-    return pieces.repartition(task_count(spark, (file.size for file in files)), "name", "start")
+        blocks = spread(_blocks(metadata_frame(spark, large, optional(**_PIECE)), piece_bytes))
+        pieces = pieces.union(_cut(blocks.mapInArrow(_count_quotes, _BLOCK)))
+    return spread(pieces)
 
 
-def open_piece(path: str, start: int, end: int) -> io.BufferedReader:
-    """A stream of the bytes from ``start`` up to ``end``."""
-    return io.BufferedReader(open_file(path).get_stream(start, end - start))
+def _blocks(files: DataFrame, block_bytes: int) -> DataFrame:
+    starts = files.withColumn("start", F.expr(f"explode(sequence(0L, `end` - 1, {block_bytes}L))"))
+    return starts.withColumn("end", F.least("end", F.col("start") + block_bytes))
 
 
-def _whole(spark: SparkSession, files: Sequence[RawFile]) -> DataFrame:
-    return metadata_frame(spark, ((file.path, file.name, 0, file.size) for file in files), optional(**_PIECE))
-
-
-def _cut(files: DataFrame, block_bytes: int, tasks: int) -> DataFrame:
-    blocks = (
-        files.withColumn("start", F.expr(f"explode(sequence(0L, `end` - 1, {block_bytes}L))"))
-        .withColumn("end", F.least("end", F.col("start") + block_bytes))
-        .repartition(tasks, "name", "start")
-        .mapInArrow(_count_quotes, _BLOCK)
-    )
+def _cut(blocks: DataFrame) -> DataFrame:
     in_order = Window.partitionBy("path").orderBy("start")
     earlier_quotes = F.sum("quotes").over(in_order) - F.col("quotes")
     cut = (
@@ -60,14 +61,14 @@ def _cut(files: DataFrame, block_bytes: int, tasks: int) -> DataFrame:
         .otherwise(F.col("cut_if_odd"))
     )
     size = F.max("end").over(Window.partitionBy("path"))
-    cuts = blocks.select("path", "name", cut.alias("start"), size.alias("size")).where("start IS NOT NULL")
-    return cuts.select("path", "name", "start", F.coalesce(F.lead("start").over(in_order), "size").alias("end"))
+    cuts = blocks.withColumns({"start": cut, "end": size}).where("start IS NOT NULL")
+    return cuts.withColumn("end", F.coalesce(F.lead("start").over(in_order), "end")).select(*_PIECE)
 
 
 def _count_quotes(blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Count each block's quotes, and find its first record for either parity of the quotes before it."""
     for block in each_row(blocks):
-        with open_piece(block["path"], block["start"], block["end"]) as stream:
+        with open_file(block["path"], block["start"], block["end"]) as stream:
             data = np.frombuffer(stream.read(), np.uint8)
         quotes, line_ends = np.flatnonzero(data == ord('"')), np.flatnonzero(data == ord("\n"))
         parity = np.searchsorted(quotes, line_ends) % 2

@@ -6,14 +6,15 @@ binding by each file's own header, and a verdict on the file as a whole.
 
 import csv
 import io
+import re
 from collections.abc import Iterable, Iterator, Sequence
 
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyarrow import csv as arrow_csv
 
-# Also the longest record that is sure to be read.
 _BLOCK_BYTES = 8 << 20
+_MAX_RECORD_BYTES = 256 << 20
 
 
 class MalformedCsv(ValueError):
@@ -36,31 +37,54 @@ def text_batches(
 ) -> Iterator[pa.RecordBatch]:
     """The records that follow the header, as text. An empty field is null, but a quoted one is ''.
 
-    Only ``wanted`` columns are kept, in that order; those that the header lacks are null. Blank lines are
-    no records, unless there is only one column.
+    Only ``wanted`` columns are kept, in that order; those that the header lacks are null.
     """
-    if not stream.peek(1):
-        return
-    if not header:
-        raise MalformedCsv("the header is blank")
     columns = list(header if wanted is None else wanted) or list(header[:1])
-    try:
-        with arrow_csv.open_csv(
-            stream,
-            arrow_csv.ReadOptions(column_names=header, block_size=_BLOCK_BYTES, use_threads=False),
-            arrow_csv.ParseOptions(newlines_in_values=True, ignore_empty_lines=len(header) > 1),
-            arrow_csv.ConvertOptions(
-                column_types=dict.fromkeys(columns, pa.string()),
-                include_columns=columns,
-                include_missing_columns=True,
-                null_values=[""],
-                strings_can_be_null=True,
-                quoted_strings_can_be_null=False,
-            ),
-        ) as reader:
-            yield from reader
-    except pa.ArrowInvalid as error:
-        raise MalformedCsv(str(error)) from error
+    parsing = arrow_csv.ParseOptions(newlines_in_values=True, ignore_empty_lines=False)
+    as_text = arrow_csv.ConvertOptions(
+        column_types=dict.fromkeys(columns, pa.string()),
+        include_columns=columns,
+        include_missing_columns=True,
+        null_values=[""],
+        strings_can_be_null=True,
+        quoted_strings_can_be_null=False,
+    )
+    for block in _whole_records(stream):
+        if not header or (len(header) > 1 and _has_blank_line(block)):
+            raise MalformedCsv("a line is blank")
+        reading = arrow_csv.ReadOptions(column_names=header, block_size=len(block) + 1, use_threads=False, skip_rows=1)
+        try:
+            yield from arrow_csv.read_csv(pa.py_buffer(block), reading, parsing, as_text).to_batches()
+        except pa.ArrowInvalid as error:
+            raise MalformedCsv(str(error)) from error
+
+
+def _whole_records(stream: io.BufferedIOBase) -> Iterator[bytes]:
+    """Blocks that end at a line break outside quotes.
+
+    Each starts with an extra line break, lest Arrow take the first bytes of a text for a byte order mark.
+    """
+    while start := stream.read(_BLOCK_BYTES):
+        parts, quotes, size = [b"\n", start], start.count(b'"'), 0
+        while (quotes % 2 or not parts[-1].endswith(b"\n")) and (line := stream.readline(_BLOCK_BYTES)):
+            parts.append(line)
+            quotes += line.count(b'"')
+            if (size := size + len(line)) > _MAX_RECORD_BYTES:
+                raise MalformedCsv("a record never ends")
+        if quotes % 2:
+            raise MalformedCsv("a quote is never closed")
+        yield b"".join(parts)
+
+
+def _has_blank_line(block: bytes) -> bool:
+    """A blank line is a record of one field, but Arrow would give it as many as it needs."""
+    quotes = position = 0
+    for blank in re.finditer(rb"\n\r?\n", block):
+        quotes += block.count(b'"', position, blank.start())
+        position = blank.start()
+        if quotes % 2 == 0:
+            return True
+    return False
 
 
 def typed(batch: pa.RecordBatch, schema: pa.Schema) -> list[pa.Array]:
@@ -80,6 +104,8 @@ def _convert(text: pa.Array, column: pa.Field) -> pa.Array:
             values = _tidied(text, column.type).cast(column.type)
     except pa.ArrowInvalid as error:
         raise MalformedCsv(f"{column.name}: {error}") from error
+    if pa.types.is_integer(column.type) and b"x" in text.buffers()[-1].to_pybytes().lower():
+        raise MalformedCsv(f"{column.name}: a number is not decimal")
     if pa.types.is_floating(column.type):
         infinite = text.filter(pc.is_inf(values))
         if len(infinite) and pc.any(pc.match_substring_regex(infinite, "[0-9]")).as_py():

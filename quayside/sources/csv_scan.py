@@ -18,18 +18,19 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from quayside.plans.conform import conform, text_sql
+from quayside.plans.conform import broken_limits, conform, text_sql
 from quayside.plans.scratch import Scratch
-from quayside.plans.spec import STRING, optional, quoted
-from quayside.sources.csv_pieces import open_piece, split_into_pieces
+from quayside.plans.spec import STRING, Limit, optional, quoted
+from quayside.sources.csv_pieces import split_into_pieces
 from quayside.sources.csv_records import MalformedCsv, read_header, rebatched, text_batches, typed, with_constants
-from quayside.sources.raw_files import RawFile, each_row, list_files, metadata_frame
+from quayside.sources.raw_files import RawFile, each_row, list_files, metadata_frame, open_file
 
 _log = logging.getLogger(__name__)
 
 FILE = "_file"
 
 _ERROR = "_error"
+_PROVENANCE = optional(**{FILE: STRING, _ERROR: STRING})
 _DAMAGE = (MalformedCsv, gzip.BadGzipFile, EOFError, zlib.error)
 
 
@@ -56,15 +57,19 @@ def scan_csv_folder(spark: SparkSession, folder: str, schema: T.StructType) -> C
     return scan_csv(spark, list(filter(is_csv, list_files(spark, folder))), schema)
 
 
-def scan_csv(spark: SparkSession, files: Sequence[RawFile], schema: T.StructType) -> CsvScan:
+def scan_csv(
+    spark: SparkSession, files: Sequence[RawFile], schema: T.StructType, limits: Sequence[Limit] = ()
+) -> CsvScan:
     """Read files of which some may be bad. A bad file gives no rows at all and does not stop the others.
 
     A file is bad if its gzip is broken, its header names an unknown column, a record has another number of
-    fields than the header, or a value does not fit its type. That is known only after its last record, so
-    records are parsed once into the shared folder, and those of bad files are left behind there.
+    fields than the header, or a value does not fit its type or the ``limits``. That is known only after its
+    last record, so records are parsed once into the shared folder, and those of bad files are left there.
     """
+    records = conform(_records(spark, files, schema, schema.names), T.StructType([*schema, *_PROVENANCE]))
+    records = records.withColumn(_ERROR, F.coalesce(_ERROR, F.nullif(broken_limits(limits), F.lit(""))))
     bad_files = F.collect_set(F.when(F.isnotnull(_ERROR), F.col(FILE)))
-    parsed = Scratch(spark, "csv").save(_records(spark, files, schema, schema.names), bad_files=bad_files)
+    parsed = Scratch(spark, "csv").save(records, bad_files=bad_files)
     failed = parsed.measures["bad_files"]
     for name in failed:
         _log.warning("left out %s; see the scan's report for the reason", name)
@@ -93,7 +98,7 @@ def read_csv(
     columns = schema.names if columns is None else list(columns)
     problem = F.concat_ws(": ", FILE, _ERROR)
     records = _records(spark, files, schema, columns).where(F.assert_true(F.isnull(_ERROR), problem).isNull())
-    return conform(records, T.StructType([*(schema[name] for name in columns), T.StructField(FILE, STRING)]))
+    return conform(records, T.StructType([*(schema[name] for name in columns), _PROVENANCE[FILE]]))
 
 
 def _records(spark: SparkSession, files: Sequence[RawFile], schema: T.StructType, columns: list[str]) -> DataFrame:
@@ -130,10 +135,10 @@ def _parse_pieces(
 
 
 def _text_of(piece: dict, known: frozenset[str], wanted: list[str]) -> Iterator[pa.RecordBatch]:
-    with open_piece(piece["path"], piece["start"], piece["end"]) as raw:
+    with open_file(piece["path"], piece["start"], piece["end"]) as raw:
         stream: io.BufferedIOBase = gzip.GzipFile(fileobj=raw) if piece["name"].endswith(".gz") else raw
         if piece["start"]:
-            with open_piece(piece["path"], 0, piece["start"]) as head:
+            with open_file(piece["path"], 0, piece["start"]) as head:
                 header = read_header(head)
         else:
             header = read_header(stream)

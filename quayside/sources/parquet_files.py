@@ -82,16 +82,14 @@ def _read_alike(
 
 
 def scan_pattern(spark: SparkSession, pattern: str, schema: T.StructType | None = None) -> DataFrame:
-    """Read all files that match a ``PathPattern``, as ``read_files`` does.
+    """Read all files that match a ``PathPattern``, as ``read_files`` does. No match is an error.
 
     Without a schema, that of the last path is used, which in a layout by date is the newest file.
     """
     paths = PathPattern(spark, pattern).files()
-    if schema is None:
-        if not paths:
-            raise FileNotFoundError(f"no file to take a schema from: {pattern}")
-        schema = sample_schema(paths[-1])
-    return read_files(spark, read_footers(spark, paths), schema)
+    if not paths:
+        raise FileNotFoundError(f"no file matches {pattern}")
+    return read_files(spark, read_footers(spark, paths), sample_schema(paths[-1]) if schema is None else schema)
 
 
 def file_inventory(spark: SparkSession, pattern: str) -> DataFrame:

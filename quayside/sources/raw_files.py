@@ -4,9 +4,10 @@ Spark's ``binaryFile`` source passes over empty and hidden files and holds each
 Arrow's file systems see every file and stream it.
 """
 
+import io
 import math
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -19,11 +20,17 @@ from quayside.sources.filesystem import FileSystem
 
 _QUALIFIED_PATH = re.compile(r"(\w+):(?://([^/]*))?(.*)", re.DOTALL)
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+_BUFFER_BYTES = 1 << 20
 
-# Compressed text grows about tenfold, so a task takes fewer bytes than in a Parquet scan.
-_TASK_BYTES = 32 << 20
-_MIN_TASK_BYTES = 1 << 20
-_OPEN_COST_BYTES = 16 << 10
+# Work is measured in bytes of text.
+_MAX_TASK_WORK = 128 << 20
+_MIN_TASK_WORK = 1 << 20
+_WORK_PER_FILE = 16 << 10
+_COMPRESSION_RATIO = 5
+
+
+class StorageError(Exception):
+    """The storage failed. Unlike damaged content, this should fail the task, so that Spark tries again."""
 
 
 class RawFile(NamedTuple):
@@ -33,6 +40,11 @@ class RawFile(NamedTuple):
     name: str
     size: int
 
+    @property
+    def work(self) -> int:
+        """About how much it takes to parse the file."""
+        return _WORK_PER_FILE + self.size * (_COMPRESSION_RATIO if self.name.endswith((".gz", ".zip")) else 1)
+
 
 def arrow_location(path: str) -> tuple[arrow_fs.FileSystem, str]:
     """Arrow's file system for a qualified Hadoop path, and the path within it."""
@@ -43,10 +55,45 @@ def arrow_location(path: str) -> tuple[arrow_fs.FileSystem, str]:
     return files, root.rstrip("/") + inner
 
 
-def open_file(path: str) -> pa.NativeFile:
-    """Open a qualified path for reading at any offset."""
-    files, inner = arrow_location(path)
-    return files.open_input_file(inner)
+def open_file(path: str, start: int = 0, end: int | None = None) -> io.BufferedReader:
+    """Open a qualified path, or the bytes of it from ``start`` up to ``end``. Failures raise ``StorageError``."""
+    return io.BufferedReader(_ByteRange(path, start, end), _BUFFER_BYTES)
+
+
+class _ByteRange(io.RawIOBase):
+    def __init__(self, path: str, start: int, end: int | None):
+        files, inner = arrow_location(path)
+        self._file = self._from_storage(files.open_input_file, inner)
+        self._start = start
+        self._size = (self._file.size() if end is None else end) - start
+        self._position = 0
+
+    def readable(self) -> bool:
+        return True
+
+    def seekable(self) -> bool:
+        return True
+
+    def seek(self, offset: int, whence: int = io.SEEK_SET) -> int:
+        position = offset + (0, self._position, self._size)[whence]
+        if position < 0:
+            raise OSError("seek before the start")
+        self._position = position
+        return position
+
+    def readinto(self, buffer: memoryview) -> int:
+        wanted = min(len(buffer), self._size - self._position)
+        data = self._from_storage(self._file.read_at, wanted, self._start + self._position) if wanted > 0 else b""
+        buffer[: len(data)] = data
+        self._position += len(data)
+        return len(data)
+
+    @staticmethod
+    def _from_storage(call: Callable, *arguments):
+        try:
+            return call(*arguments)
+        except OSError as error:
+            raise StorageError(str(error)) from error
 
 
 def list_files(spark: SparkSession, folder: str) -> list[RawFile]:
@@ -58,11 +105,10 @@ def list_files(spark: SparkSession, folder: str) -> list[RawFile]:
     return sorted(RawFile(f"{folder}/{name}", name, size) for name, size in sizes.items())
 
 
-def task_count(spark: SparkSession, sizes: Iterable[int]) -> int:
-    """How many tasks should share files of these sizes: all cores if it pays, more if the bytes need it."""
-    cost = sum(size + _OPEN_COST_BYTES for size in sizes)
-    busy_cores = min(spark.sparkContext.defaultParallelism, math.ceil(cost / _MIN_TASK_BYTES))
-    return max(1, busy_cores, math.ceil(cost / _TASK_BYTES))
+def task_count(spark: SparkSession, work: int) -> int:
+    """How many tasks should share this much ``RawFile.work``: all cores if it pays, and more if it needs them."""
+    busy_cores = min(spark.sparkContext.defaultParallelism, math.ceil(work / _MIN_TASK_WORK))
+    return max(1, busy_cores, math.ceil(work / _MAX_TASK_WORK))
 
 
 def metadata_frame(spark: SparkSession, entries: Iterable[tuple], schema: T.StructType) -> DataFrame:

@@ -49,5 +49,5 @@ def start_batches(
     Progress is recorded per generation of the store, so resetting the tables also starts the stream afresh.
     """
     trigger = {"processingTime": f"{poll_seconds} seconds"} if poll_seconds else {"availableNow": True}
-    location = f"{checkpoint}/generation-{store.generation}"
+    location = f"{checkpoint}/generation-{store.generation()}"
     return stream.writeStream.foreachBatch(handle).trigger(**trigger).start(checkpointLocation=location)

@@ -1,7 +1,8 @@
 """Ingest Parquet files into several tables exactly once, with retries and a log of every attempt."""
 
+import datetime as dt
 import time
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from functools import partial
 from typing import NamedTuple
 
@@ -11,35 +12,14 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from quayside.plans.combine import concurrently
-from quayside.plans.spec import BIGINT, BINARY, INT, STRING, TIMESTAMP, TableSpec, optional, required
-from quayside.sources.batch_store import BatchStore
+from quayside.plans.spec import BIGINT, BINARY, STRING, TIMESTAMP, TableSpec, optional
+from quayside.sources.batch_store import Batch, BatchStore
 from quayside.sources.parquet_files import SOURCE_FILE, Footer, read_files, read_footers
 from quayside.sources.patterns import PathPattern, path_of_uri
-from quayside.sources.raw_files import metadata_frame
 from quayside.streaming.fan_out import Transform, start_batches
-
-PROCESSED = "processed"
-RETRYING = "retrying"
-FAILED = "failed"
-
-INGEST_LOG = TableSpec(
-    "ingest_log",
-    required(
-        path=STRING,
-        target=STRING,
-        status=STRING,
-        attempt=INT,
-        read_rows=BIGINT,
-        produced_rows=BIGINT,
-        error=STRING,
-        logged_at=TIMESTAMP,
-        duration_ms=BIGINT,
-    ),
-    sort_by=("path", "attempt", "target"),
-)
+from quayside.streaming.ingest_log import FAILED, INGEST_LOG, PROCESSED, RETRYING, BatchLog
 
 _ARRIVALS = optional(path=STRING, modificationTime=TIMESTAMP, length=BIGINT, content=BINARY)
-_ERROR_LENGTH = 2_000
 
 
 class Feed(NamedTuple):
@@ -49,14 +29,9 @@ class Feed(NamedTuple):
     transform: Transform
     yields: str = "1"
 
-
-class _Attempt(NamedTuple):
-    path: str
-    status: str
-    number: int
-    error: str
-    started: float
-    ended: float
+    def rows(self, source: DataFrame) -> DataFrame:
+        """What the source rows add to the table, merged among themselves."""
+        return self.spec.merged(self.transform(source))
 
 
 class FileIngest:
@@ -64,8 +39,8 @@ class FileIngest:
 
     The log is committed together with the data, and a file that it shows as processed is never taken again.
     So a replayed batch, a repeated backfill, and a stream that follows a backfill all add nothing twice.
-    An unreadable file is tried ``retries`` more times, ``retry_seconds`` apart, and then marked as failed;
-    a later backfill tries it again.
+    An unreadable file is tried ``retries`` more times, ``retry_seconds`` apart, and then marked as failed.
+    The stream leaves it at that; a backfill tries it again.
     """
 
     def __init__(
@@ -80,7 +55,7 @@ class FileIngest:
         self.store = BatchStore(spark, target, [*(feed.spec for feed in feeds), INGEST_LOG])
         self._spark = spark
         self._schema = schema
-        self._feeds = feeds
+        self._feeds = {feed.spec.name: feed for feed in feeds}
         self._retries = retries
         self._retry_seconds = retry_seconds
 
@@ -103,131 +78,115 @@ class FileIngest:
         )
 
         def take(batch: DataFrame, _: int) -> None:
-            self.ingest([row.path for row in batch.collect() if wanted.matches(row.path)])
+            paths = [row.path for row in batch.collect()]
+            if len(paths) < files_per_batch:
+                # Spark marks a file that is still empty as seen without naming it, so a short batch may hide one.
+                paths = wanted.files()
+            self._take_new(list(filter(wanted.matches, paths)), files_per_batch, settled=(PROCESSED, FAILED))
 
         return start_batches(arrivals.select("path"), self.store, take, checkpoint, poll_seconds)
 
     def backfill(self, pattern: str, files_per_batch: int = 1_000) -> None:
         """Take the files that match a ``PathPattern`` now, without a stream."""
-        paths = PathPattern(self._spark, pattern).files()
-        for first in range(0, len(paths), files_per_batch):
-            self.ingest(paths[first : first + files_per_batch])
-
-    def ingest(self, paths: Sequence[str]) -> None:
-        """Take those of the qualified paths that are new, as one batch.
+        self._take_new(PathPattern(self._spark, pattern).files(), files_per_batch, settled=(PROCESSED,))
 
-        Footers are checked first, which finds cut files cheaply. Only if the batch still fails is every file
-        read on its own. If none of them is to blame, the failure is logged and raised.
-        """
-        started = time.time()
-        attempts: list[_Attempt] = []
-        files = self._readable(self._unprocessed(paths), attempts, thorough=False)
-        while files or attempts:
-            try:
-                return self._commit(files, attempts, started)
-            except Exception as error:
-                sound = self._readable([file.path for file in files], attempts, thorough=True)
-                if len(sound) == len(files):
-                    self._commit([], attempts + _next(attempts, files, RETRYING, started, str(error)), started)
-                    raise
-                files = sound
-
-    def log(self, since: str | None = None) -> DataFrame:
-        """One row per attempt and target, newest first, optionally from a time (as text) on."""
+    def log(self, since: dt.datetime | None = None) -> DataFrame:
+        """One row per attempt and target, newest first, optionally from a given time on."""
         log = self.store.read(INGEST_LOG.name)
         if since is not None:
-            log = log.where(F.col("logged_at") >= F.lit(since).cast("timestamp"))
+            log = log.where(F.col("logged_at") >= since)
         return log.orderBy(F.desc("logged_at"), "path", "target")
 
     def file_status(self) -> DataFrame:
-        """Per ``path``: the ``status`` and ``error`` of its last attempt, and how many ``attempts`` it took."""
-        log = self.store.read(INGEST_LOG.name)
-        last = log.groupBy("path").agg(F.max(F.struct("logged_at", "attempt", "status", "error")).alias("last"))
-        return last.select("path", "last.status", "last.error", F.col("last.attempt").alias("attempts"))
+        """Per ``path``: the ``status`` and ``error`` of its last attempt, and the ``attempts`` in that batch."""
+        last = F.max(F.struct("logged_at", "attempt", "status", "error")).alias("last")
+        files = self.store.read(INGEST_LOG.name).groupBy("path").agg(last)
+        return files.selectExpr("path", "last.status", "last.error", "last.attempt AS attempts")
 
     def reset(self) -> None:
         """Start again with empty tables, an empty log and no progress. Stop the stream first."""
         self.store.reset()
 
-    def _unprocessed(self, paths: Sequence[str]) -> list[str]:
-        if self.store.last_batch() < 0:
-            return sorted(set(paths))
-        log = self.store.stored_rows(INGEST_LOG.name)
-        done = log.where((F.col("status") == PROCESSED) & F.col("path").isin(*paths)).select("path")
-        return sorted(set(paths) - {row.path for row in done.collect()})
+    def _take_new(self, paths: list[str], files_per_batch: int, settled: tuple[str, ...]) -> None:
+        """Take those of the files that have none of the ``settled`` statuses in the log."""
+        if paths and self.store.last_batch() >= 0:
+            log = self.store.stored_rows(INGEST_LOG.name)
+            entries = log.where(F.col("status").isin(*settled) & F.col("path").between(min(paths), max(paths)))
+            paths = sorted(set(paths) - {row.path for row in entries.select("path").collect()})
+        for first in range(0, len(paths), files_per_batch):
+            self._take_batch(paths[first : first + files_per_batch])
+
+    def _take_batch(self, paths: Sequence[str]) -> None:
+        """Footers are checked first, which finds cut files cheaply. Only if writing still fails is every file
+        read through on its own. If none of them is to blame, the failure is logged and raised."""
+        log = BatchLog(list(self._feeds))
+        files = self._readable(paths, log, thorough=False)
+        while True:
+            batch = self.store.begin()
+            try:
+                self._write_tables(batch, files, log)
+                break
+            except Exception as error:
+                sound = self._readable([file.path for file in files], log, thorough=True)
+                if len(sound) == len(files):
+                    for file in files:
+                        log.add(file.path, RETRYING, _without_stack(error))
+                    self._commit(self.store.begin(), log)
+                    raise
+                files = sound
+        self._commit(batch, log)
 
-    def _readable(self, paths: Sequence[str], attempts: list[_Attempt], thorough: bool) -> list[Footer]:
-        """The files that can be read, at once or on a retry. Failed tries are added to ``attempts``."""
+    def _readable(self, paths: Sequence[str], log: BatchLog, thorough: bool) -> list[Footer]:
+        """The files that can be read, at once or on a retry."""
         readable = []
         for tries_left in range(self._retries, -1, -1):
-            started = time.time()
+            log.start_attempt()
             files = read_footers(self._spark, paths)
             if thorough:
                 files = concurrently(self._spark, (partial(self._read_through, file) for file in files))
             readable += [file for file in files if not file.error]
-            bad = [file for file in files if file.error]
-            attempts += _next(attempts, bad, RETRYING if tries_left else FAILED, started)
-            paths = [file.path for file in bad]
+            errors = {file.path: file.error for file in files if file.error}
+            for path, error in errors.items():
+                log.add(path, RETRYING if tries_left else FAILED, error)
+            paths = list(errors)
             if not (paths and tries_left):
                 break
             time.sleep(self._retry_seconds)
         return readable
 
     def _read_through(self, file: Footer) -> Footer:
+        if file.error:
+            return file
         try:
             read_files(self._spark, [file], self._schema).write.save(format="noop", mode="append")
         except Exception as error:
             if "FAILED_READ_FILE" not in str(error):
                 raise
-            return file._replace(error=str(error))
+            return file._replace(error=_without_stack(error))
         return file
 
-    def _commit(self, files: Sequence[Footer], attempts: Sequence[_Attempt], started: float) -> None:
-        batch = self.store.begin()
-        produced = self._write_tables(batch, files) if files else {}
-        read_rows = {file.path: file.row_count for file in files}
-        entries = [
-            (
-                attempt.path,
-                feed.spec.name,
-                attempt.status,
-                attempt.number,
-                read_rows[attempt.path] if attempt.status == PROCESSED else 0,
-                produced.get((attempt.path, feed.spec.name), 0) if attempt.status == PROCESSED else 0,
-                attempt.error[:_ERROR_LENGTH],
-                int(attempt.ended * 1e6),
-                max(0, int((attempt.ended - attempt.started) * 1e3)),
-            )
-            for attempt in [*attempts, *_next(attempts, files, PROCESSED, started)]
-            for feed in self._feeds
-        ]
-        self.store.write(batch, INGEST_LOG.name, metadata_frame(self._spark, entries, INGEST_LOG.schema).coalesce(1))
-        self.store.commit(batch)
-
-    def _write_tables(self, batch: str, files: Sequence[Footer]) -> Mapping[tuple[str, str], int]:
+    def _write_tables(self, batch: Batch, files: Sequence[Footer], log: BatchLog) -> None:
         """Write all tables side by side, and count what each file yields for each of them."""
+        if not files:
+            return
+        log.start_attempt()
         rows = read_files(self._spark, files, self._schema)
 
-        def write(feed: Feed) -> None:
-            self.store.write(batch, feed.spec.name, feed.spec.merged(feed.transform(rows)))
-
-        sums = (F.expr(f"sum({feed.yields})").alias(feed.spec.name) for feed in self._feeds)
-        jobs = [rows.groupBy(SOURCE_FILE).agg(*sums).collect, *(partial(write, feed) for feed in self._feeds)]
-        counts = concurrently(self._spark, jobs)[0]
-        return {
-            (path_of_uri(row[SOURCE_FILE]), feed.spec.name): row[feed.spec.name]
-            for row in counts
-            for feed in self._feeds
-        }
-
-
-def _next(
-    earlier: Sequence[_Attempt], files: Sequence[Footer], status: str, started: float, error: str = ""
-) -> list[_Attempt]:
-    """The attempt on each file that has just ended."""
-    numbers = {attempt.path: attempt.number for attempt in earlier}
-    ended = time.time()
-    return [
-        _Attempt(file.path, status, numbers.get(file.path, 0) + 1, file.error or error, started, ended)
-        for file in files
-    ]
+        def write(table: str) -> None:
+            self.store.write(batch, table, self._feeds[table].rows(rows))
+
+        sums = (F.expr(f"sum({feed.yields})").alias(table) for table, feed in self._feeds.items())
+        count = rows.groupBy(SOURCE_FILE).agg(*sums).collect
+        *_, counts = concurrently(self._spark, [*(partial(write, table) for table in self._feeds), count])
+        produced = {path_of_uri(row[SOURCE_FILE]): row.asDict() for row in counts}
+        for file in files:
+            log.add(file.path, PROCESSED, read_rows=file.row_count, produced=produced.get(file.path))
+
+    def _commit(self, batch: Batch, log: BatchLog) -> None:
+        self.store.write(batch, INGEST_LOG.name, log.rows(self._spark))
+        self.store.commit(batch)
+
+
+def _without_stack(error: Exception) -> str:
+    """An error's message, less the JVM stack trace that Spark appends."""
+    return str(error).partition("\n\tat ")[0] or type(error).__name__

@@ -1,5 +1,47 @@
 """Fixtures that all tests share."""
 
-from tests.fixtures import data_folder, hot_keys, spark
+import pytest
 
-__all__ = ["data_folder", "hot_keys", "spark"]
+from quayside.operators.skew import MIN_ROWS_SETTING
+from quayside.session import build_session
+from tests.odd_tables import write_odd_tables
+from tests.support import sample_folder, setting
+
+
+@pytest.fixture(scope="session")
+def spark(tmp_path_factory):
+    session = build_session(
+        "quayside-tests",
+        "local[*]",
+        {
+            "spark.sql.shuffle.partitions": "8",
+            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+            # Far from UTC and off the full hour, so that any reliance on the session's zone shows.
+            "spark.sql.session.timeZone": "Pacific/Marquesas",
+        },
+    )
+    session.sparkContext.setLogLevel("OFF")
+    return session
+
+
+@pytest.fixture(scope="session")
+def sample_tables():
+    return sample_folder("sf0.01")
+
+
+@pytest.fixture(scope="session")
+def odd_tables(tmp_path_factory):
+    return write_odd_tables(tmp_path_factory.mktemp("odd"))
+
+
+@pytest.fixture(params=["sample", "odd"])
+def tables(request):
+    """Each folder of tables in turn."""
+    return request.getfixturevalue(f"{request.param}_tables")
+
+
+@pytest.fixture
+def hot_keys(spark):
+    """Make small inputs take the ways that are meant for hot keys, with joins that really shuffle."""
+    with setting(spark, MIN_ROWS_SETTING, "1"), setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        yield
