@@ -16,7 +16,7 @@ from quayside.sources.batch_store import BatchStore
 
 def table_sizes(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Each table's ``row_count``, also in ``readable`` form."""
-    counts = (rows.agg(F.lit(name).alias("table_name"), F.count("*").alias("row_count")) for name, rows in tables.items())
+    counts = (rows.selectExpr(f"'{name}' AS table_name", "count(*) AS row_count") for name, rows in tables.items())
     return union_all(counts).withColumn("readable", readable_quantity("row_count"))
 
 
@@ -30,7 +30,9 @@ def table_totals(store: BatchStore) -> DataFrame:
         WITNESSES.name: (store.read(WITNESSES.name), "1", "length(bin)"),
     }
     return union_all(
-        rows.selectExpr(f"'{name}' AS table_name", f"coalesce(sum({each}), 0) AS row_count", f"coalesce(sum({total}), 0) AS total")
+        rows.selectExpr(
+            f"'{name}' AS table_name", f"coalesce(sum({each}), 0) AS row_count", f"coalesce(sum({total}), 0) AS total"
+        )
         for name, (rows, each, total) in controls.items()
     )
 

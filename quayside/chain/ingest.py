@@ -70,3 +70,8 @@ def store_transactions(raw: DataFrame, target: str, tables: Sequence[str] = tupl
         batch[TRANSACTIONS.name] = spread_by_key(batch[TRANSACTIONS.name].withColumn("day", block_day()), ["day"])
     store.append(batch)
     return store
+
+
+def compact(store: BatchStore, table: str) -> None:
+    """Merge a table's batches. Wallets, scripts and witnesses get 32 partitions by id, each sorted by id."""
+    store.compact(table, partition_by=None if table == TRANSACTIONS.name else "pmod(id, 32)")

@@ -112,6 +112,7 @@ def address_clusters(spark: SparkSession, folder: str) -> DataFrame:
 
 def date_spellings(spark: SparkSession, folder: str) -> DataFrame:
     """Each distinct text in the ``date`` column, the instant that it names if any, and how often it occurs."""
-    texts = read_transactions(spark, folder).groupBy(or_empty("date").alias("raw_date")).agg(F.count("*").alias("transactions"))
+    raw = read_transactions(spark, folder)
+    texts = raw.groupBy(or_empty("date").alias("raw_date")).agg(F.count("*").alias("transactions"))
     parsed = texts.withColumn("parsed", parse_instant("raw_date"))
     return parsed.select("raw_date", "parsed", F.unix_seconds("parsed").alias("epoch_seconds"), "transactions")

@@ -95,7 +95,9 @@ _UNITS = T.DecimalType(28, 0)
 # own totals.
 WALLETS = TableSpec(
     "wallets",
-    required(id=BIGINT, address=STRING, input_units=_UNITS, input_count=BIGINT, output_units=_UNITS, output_count=BIGINT),
+    required(
+        id=BIGINT, address=STRING, input_units=_UNITS, input_count=BIGINT, output_units=_UNITS, output_count=BIGINT
+    ),
     sort_by=("id",),
     aliases={f"{side}_value": f"double({side}_units) / {UNITS_PER_COIN}" for side in ("input", "output")},
     merge_by=("id", "address"),

@@ -70,8 +70,10 @@ def opcode_usage(scripts: DataFrame, names: Sequence[str]) -> DataFrame:
     # Each script names its own distinct opcodes, so no script has to be shuffled for a distinct count.
     counts = """
         inline(concat(
-            transform(operations, op -> struct(op.opcode AS opcode, 1 AS uses, 0 AS scripts, length(op.data) AS data_bytes)),
-            transform(array_distinct(operations.opcode), op -> struct(op AS opcode, 0 AS uses, 1 AS scripts, 0 AS data_bytes))))
+            transform(operations, op ->
+                struct(op.opcode AS opcode, 1 AS uses, 0 AS scripts, length(op.data) AS data_bytes)),
+            transform(array_distinct(operations.opcode), code ->
+                struct(code AS opcode, 0 AS uses, 1 AS scripts, 0 AS data_bytes))))
     """
     measures = ("uses", "scripts", "data_bytes")
     per_opcode = scripts.select(operations("bin").alias("operations")).selectExpr(counts).groupBy("opcode")
@@ -90,7 +92,11 @@ def script_templates(raw: DataFrame) -> DataFrame:
     return (
         per_script.withColumn("operations", operations("bin"))
         .groupBy("year", template)
-        .agg(F.sum("outputs").alias("outputs"), F.count("*").alias("scripts"), coins(F.sum("units")).alias("total_value"))
+        .agg(
+            F.sum("outputs").alias("outputs"),
+            F.count("*").alias("scripts"),
+            coins(F.sum("units")).alias("total_value"),
+        )
     )
 
 

@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from quayside.chain.legs import hash_key, legs
 from quayside.operators.graph import connected_components, distances_to_roots
+from quayside.operators.lookup import look_up
 from quayside.operators.skew import key_parts, salted_join
-from quayside.plans.scratch import Scratch
+from quayside.plans.scratch import Scratch, materialize
 
 
 def latest_transactions(raw: DataFrame) -> DataFrame:
@@ -37,13 +38,17 @@ def spend_depths(raw: DataFrame, is_origin: Column | str = "is_coinbase") -> Dat
 
     The origins are the transactions that mint coins, unless another condition is given.
     """
-    named = raw.where("hash != ''").withColumn("node", hash_key("hash"))
-    links = legs(named, "inputs", "spent_transaction_hash", keep=["node"]).select(
-        "node", hash_key("spent_transaction_hash").alias("parent")
-    )
-    distances = distances_to_roots(links, named.where(is_origin).select("node"))
-    with_unreached = distances.union(named.selectExpr("node", "NULL"))
-    return with_unreached.groupBy(F.col("node").alias("hash")).agg(F.min("distance").cast("int").alias("depth"))
+    named = raw.where("hash != ''").withColumn("hash", hash_key("hash"))
+    # Every pass of the search shuffles the links, so they hold short numbers in place of the hashes.
+    distinct = named.groupBy("hash").agg(F.bool_or(is_origin).alias("is_origin"))
+    nodes = materialize(distinct.withColumn("node", F.monotonically_increasing_id()), "transactions")
+
+    spends = legs(named, "inputs", "spent_transaction_hash", keep=["hash"])
+    spends = spends.select("hash", hash_key("spent_transaction_hash").alias("spent"))
+    links = look_up(spends, nodes.select("hash", "node"), "hash")
+    links = look_up(links, nodes.selectExpr("hash AS spent", "node AS parent"), "spent", skew_of=spends)
+    distances = distances_to_roots(links.select("node", "parent"), nodes.where("is_origin").select("node"))
+    return nodes.join(distances, "node", "left").selectExpr("hash", "int(distance) AS depth")
 
 
 def address_clusters(raw: DataFrame) -> DataFrame:

@@ -34,7 +34,8 @@ BLOCK_DAY = "DATE '1970-01-01' + floor(coalesce(epoch(block_timestamp), 0) / 864
 LEGS = f"""
     legs AS (
         SELECT * REPLACE (coalesce(address, '') AS address, coalesce(value, 0) AS value, coalesce(type, '') AS type,
-            {_bytes("script_hex")} AS script_hex, [{_bytes("item")} FOR item IN coalesce(txinwitness, [])] AS txinwitness),
+            {_bytes("script_hex")} AS script_hex,
+            [{_bytes("item")} FOR item IN coalesce(txinwitness, [])] AS txinwitness),
             round(coalesce(value, 0) * 1e8)::BIGINT AS units
         FROM (
             SELECT hash, {BLOCK_DAY} AS day, 'i' AS side, generate_subscripts(inputs, 1)::INT AS place,
@@ -51,22 +52,27 @@ OPERATIONS = """
         UNION ALL
         SELECT script_hex, place + 1, op, substr(rest, 3 + 2 * width, 2 * size), substr(rest, 3 + 2 * (width + size))
         FROM (
-            SELECT *, ('0x' || rest[:2])::INT AS op, CASE op WHEN 76 THEN 1 WHEN 77 THEN 2 WHEN 78 THEN 4 ELSE 0 END AS width,
+            SELECT *, ('0x' || rest[:2])::INT AS op,
+                CASE op WHEN 76 THEN 1 WHEN 77 THEN 2 WHEN 78 THEN 4 ELSE 0 END AS width,
                 substr(rest, 3, 2 * width) AS digits,
-                least(length(rest), IF(op <= 75, op, ('0x0' || digits[7:8] || digits[5:6] || digits[3:4] || digits[:2])::BIGINT)) AS size
+                ('0x0' || digits[7:8] || digits[5:6] || digits[3:4] || digits[:2])::BIGINT AS declared,
+                least(length(rest), IF(op <= 75, op, declared)) AS size
             FROM walk WHERE rest <> ''))
 """
 OPCODE_NAME = "IF(opcode BETWEEN 1 AND 75, '', coalesce(code, 'OP_UNKNOWN_' || opcode))"
 WITH_NAMES = "LEFT JOIN opcodes ON hex = printf('%02x', opcode)"
 
 NORMALIZED_TRANSACTIONS = f"""
-    SELECT {_digest("hash")} AS hash, {_digest("block_hash")} AS block_hash, coalesce(COLUMNS(['block_number', 'index']), 0),
+    SELECT {_digest("hash")} AS hash, {_digest("block_hash")} AS block_hash,
+        coalesce(COLUMNS(['block_number', 'index']), 0),
         coalesce(block_timestamp, to_timestamp(0)) AS block_timestamp, {BLOCK_DAY} AS date,
-        coalesce(lock_time, 0) AS lock_time, coalesce(version, 0) AS version, coalesce(is_coinbase, false) AS is_coinbase,
+        coalesce(lock_time, 0) AS lock_time, coalesce(version, 0) AS version,
+        coalesce(is_coinbase, false) AS is_coinbase,
         coalesce(COLUMNS(['size', 'virtual_size']), 0), coalesce(input_value, 0) AS input_value,
         coalesce(COLUMNS(['output_value', 'fee']), 0), coalesce(last_modified, to_timestamp(0)) AS last_modified,
         coalesce(len(inputs), 0)::INT AS input_count, coalesce(len(outputs), 0)::INT AS output_count,
-        len([1 FOR a IN list_concat([i.address FOR i IN inputs], [o.address FOR o IN outputs], []) IF coalesce(a, '') = ''])::INT
+        len([1 FOR a IN list_concat([i.address FOR i IN inputs], [o.address FOR o IN outputs], [])
+            IF coalesce(a, '') = ''])::INT
             AS zero_addresses,
         coalesce(list_sum([len(i.txinwitness) FOR i IN inputs]), 0)::INT AS witness_ids
     FROM chain_txs
@@ -79,7 +85,9 @@ WALLET_TOTALS = f"""
     FROM legs GROUP BY address
 """
 
-SCRIPT_DICTIONARY = f"WITH {LEGS} SELECT DISTINCT script_hex AS bin_hex, (length(script_hex) // 2)::INT AS bytes FROM legs"
+SCRIPT_DICTIONARY = f"""
+    WITH {LEGS} SELECT DISTINCT script_hex AS bin_hex, (length(script_hex) // 2)::INT AS bytes FROM legs
+"""
 
 WITNESS_DICTIONARY = f"""
     WITH {LEGS}
@@ -108,7 +116,8 @@ TOP_BALANCES = f"""
         SELECT address, sum(IF(side = 'i', units, 0))::BIGINT AS input_units,
             sum(IF(side = 'o', units, 0))::BIGINT AS output_units, input_units - output_units AS d, -d AS balance
         FROM legs GROUP BY address)
-    SELECT 'd' AS ranking, (row_number() OVER (ORDER BY d DESC, address))::INT AS place, * FROM totals QUALIFY place <= 100
+    SELECT 'd' AS ranking, (row_number() OVER (ORDER BY d DESC, address))::INT AS place, *
+    FROM totals QUALIFY place <= 100
     UNION ALL
     SELECT 'balance', (row_number() OVER (ORDER BY d, address))::INT AS place, * FROM totals QUALIFY place <= 100
 """
@@ -148,7 +157,8 @@ UNSPENT_OUTPUTS = f"""
     SELECT DISTINCT {_folded("o.hash")} AS hash, index AS output_index, address, value
     FROM legs o
     WHERE side = 'o' AND o.hash NOTNULL AND index NOTNULL AND NOT EXISTS (
-        FROM legs i WHERE {_folded("i.spent_transaction_hash")} = {_folded("o.hash")} AND i.spent_output_index = o.index)
+        FROM legs i
+        WHERE {_folded("i.spent_transaction_hash")} = {_folded("o.hash")} AND i.spent_output_index = o.index)
 """
 
 
@@ -174,7 +184,8 @@ SPEND_DEPTHS = spend_depths("is_coinbase")
 
 ADDRESS_CLUSTERS = """
     WITH RECURSIVE spenders AS MATERIALIZED (
-        SELECT DISTINCT * FROM (SELECT tx, unnest(inputs).address AS address FROM (SELECT row_number() OVER () AS tx, inputs FROM chain_txs))
+        SELECT DISTINCT * FROM (
+            SELECT tx, unnest(inputs).address AS address FROM (SELECT row_number() OVER () AS tx, * FROM chain_txs))
         WHERE address <> ''),
     labels(address, cluster) USING KEY (address) AS (
         SELECT DISTINCT address, address FROM spenders
@@ -187,7 +198,9 @@ ADDRESS_CLUSTERS = """
 """
 
 DATE_SPELLINGS = r"""
-    WITH texts AS (SELECT coalesce(date, '') AS raw_date, trim(raw_date, ' ') AS t, count(*) AS transactions FROM chain_txs GROUP BY 1)
+    WITH texts AS (
+        SELECT coalesce(date, '') AS raw_date, trim(raw_date, ' ') AS t, count(*) AS transactions
+        FROM chain_txs GROUP BY 1)
     SELECT raw_date, CASE
             WHEN regexp_full_match(t, '\d{10}') THEN to_timestamp(TRY_CAST(t AS BIGINT))
             WHEN regexp_full_match(t, '\d{8}|\d{4}-\d\d-\d\d|\d{4}/\d\d/\d\d')

@@ -85,10 +85,9 @@ def misdeclared_transactions(spark: SparkSession, folder: str) -> DataFrame:
 def id_collisions(spark: SparkSession, folder: str) -> DataFrame:
     """Per id table: its distinct ``entries``, and how many of them share their id with an earlier one."""
     raw = read_transactions(spark, folder)
+    counts = ("count(*) AS entries", "count(*) - count(DISTINCT id) AS collisions")
     return union_all(
-        FEEDS[spec.name]
-        .rows(raw)
-        .selectExpr(f"'{spec.name}' AS table_name", "count(*) AS entries", "count(*) - count(DISTINCT id) AS collisions")
+        FEEDS[spec.name].rows(raw).selectExpr(f"'{spec.name}' AS table_name", *counts)
         for spec in (WALLETS, SCRIPTS, WITNESSES)
     )
 

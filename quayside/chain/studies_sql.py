@@ -35,7 +35,9 @@ _DECLARED = """
             AS wrong_values
     FROM chain_txs GROUP BY 1
 """
-MISDECLARED_TRANSACTIONS = " UNION ALL ".join(_DECLARED.format(day=BLOCK_DAY, side=side) for side in ("input", "output"))
+MISDECLARED_TRANSACTIONS = f"""
+    {_DECLARED.format(day=BLOCK_DAY, side="input")} UNION ALL {_DECLARED.format(day=BLOCK_DAY, side="output")}
+"""
 
 # Among a few million values, a 64-bit hash is all but sure to have no collision.
 ID_COLLISIONS = f"""
@@ -73,7 +75,9 @@ TRANSACTION_PARTIES = """
         FROM chain_txs)
 """
 
-_BUSIEST_PAYER = "SELECT address FROM legs WHERE side = 'i' AND address <> '' GROUP BY 1 ORDER BY count(*) DESC, 1 LIMIT 1"
+_BUSIEST_PAYER = """
+    SELECT address FROM legs WHERE side = 'i' AND address <> '' GROUP BY 1 ORDER BY count(*) DESC, 1 LIMIT 1
+"""
 DISTANCE_FROM_BUSIEST_PAYER = f"""
     SELECT depth, count(*) AS transactions
     FROM ({sql.spend_depths(f"({_BUSIEST_PAYER}) IN [i.address FOR i IN inputs]")}) GROUP BY ALL

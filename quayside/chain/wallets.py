@@ -6,9 +6,6 @@ from pyspark.sql import functions as F
 from quayside.chain.schema import WALLETS
 from quayside.operators.selection import top_k
 from quayside.plans.combine import union_all
-from quayside.sources.batch_store import BatchStore
-
-_ID_PARTITIONS = 32
 
 
 def in_coins(wallets: DataFrame, *keep: str) -> DataFrame:
@@ -24,11 +21,6 @@ def by_id(wallets: DataFrame) -> DataFrame:
     return WALLETS.with_aliases(wallets.groupBy("id").agg(*totals, addresses))
 
 
-def compact_by_id(store: BatchStore, table: str = WALLETS.name) -> None:
-    """Merge the partial rows of the wallets, scripts or witnesses into 32 partitions, each sorted by id."""
-    store.compact(table, partition_by=f"pmod(id, {_ID_PARTITIONS})")
-
-
 def top_balances(wallets: DataFrame, k: int = 100) -> DataFrame:
     """Two rankings of merged wallets, in units: by ``d``, spent minus received, and by ``balance``, the reverse."""
     totals = wallets.selectExpr("address", "bigint(input_units) AS input_units", "bigint(output_units) AS output_units")

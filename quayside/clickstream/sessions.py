@@ -82,7 +82,9 @@ def trace_sessions(hits: DataFrame, sessions: DataFrame) -> DataFrame:
 def entry_and_exit(hits: DataFrame) -> DataFrame:
     """First page, last page and number of hits of every session."""
     hit = F.struct(*HIT_ORDER)
-    ends = hits.groupBy("sessionid").agg(F.min(hit).alias("first"), F.max(hit).alias("last"), F.count("*").alias("hits"))
+    ends = hits.groupBy("sessionid").agg(
+        F.min(hit).alias("first"), F.max(hit).alias("last"), F.count("*").alias("hits")
+    )
     return ends.select("sessionid", url("first").alias("first_url"), url("last").alias("last_url"), "hits")
 
 
@@ -94,7 +96,8 @@ def top_exit_pages(hits: DataFrame, k: int = 10) -> DataFrame:
 
 def session_spans(hits: DataFrame, *split_by: str) -> DataFrame:
     """When each session, or each part of it, is open: from its first hit, ``opened``, to its last, ``closed``."""
-    return hits.groupBy("sessionid", *split_by).agg(F.min("timestamp").alias("opened"), F.max("timestamp").alias("closed"))
+    sessions = hits.groupBy("sessionid", *split_by)
+    return sessions.agg(F.min("timestamp").alias("opened"), F.max("timestamp").alias("closed"))
 
 
 def peak_sessions(hits: DataFrame) -> DataFrame:

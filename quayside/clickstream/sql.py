@@ -11,14 +11,17 @@ _LINES = "lines AS (SELECT sessionid, timestamp, path1, unnest(products, recursi
 
 def funnel_depths(keys: str, seconds: int) -> str:
     """``depths``: from every product hit, take the earliest possible hit of each further step."""
-    steps = [f"s1 AS (SELECT DISTINCT {keys}, epoch(timestamp) AS t1, epoch(timestamp) AS t FROM page_hits WHERE path1 = 'product')"]
+    starts = f"SELECT DISTINCT {keys}, epoch(timestamp) AS t1, t1 AS t FROM page_hits WHERE path1 = 'product'"
+    steps = [f"s1 AS ({starts})"]
     for step, page in enumerate(("basket", "checkout", "purchase"), start=2):
         steps.append(f"""s{step} AS (
             SELECT {keys}, t1, min(epoch(timestamp)) AS t FROM s{step - 1} JOIN page_hits USING ({keys})
             WHERE path1 = '{page}' AND epoch(timestamp) BETWEEN t AND t1 + {seconds} GROUP BY ALL)""")
     reached = " UNION ALL ".join(f"SELECT {keys}, {step} FROM s{step}" for step in range(1, 5))
     return f"""{", ".join(steps)},
-        depths AS (SELECT {keys}, max(d) AS depth FROM (SELECT {keys}, 0 AS d FROM page_hits UNION ALL {reached}) GROUP BY ALL)"""
+        depths AS (
+            SELECT {keys}, max(d) AS depth
+            FROM (SELECT {keys}, 0 AS d FROM page_hits UNION ALL {reached}) GROUP BY ALL)"""
 
 
 def _trace(sessions: str) -> str:
@@ -172,7 +175,9 @@ PURCHASE_BEFORE_CHECKOUT = """
 PURCHASE_BEFORE_CHECKOUT_TRACE = _trace(PURCHASE_BEFORE_CHECKOUT)
 
 # Within a second products come first, so only the step from checkout back to a product needs a later time.
-_NEXT_STEP = "SELECT userid, sessionid, min(timestamp) AS t FROM page_hits JOIN {} USING (userid, sessionid) WHERE {} GROUP BY ALL"
+_NEXT_STEP = """
+    SELECT userid, sessionid, min(timestamp) AS t FROM page_hits JOIN {} USING (userid, sessionid) WHERE {} GROUP BY ALL
+"""
 REPEAT_CHECKOUT_SESSIONS = f"""
     WITH a AS (SELECT userid, sessionid, min(timestamp) AS t FROM page_hits WHERE path1 = 'product' GROUP BY ALL),
     b AS ({_NEXT_STEP.format("a", "path1 = 'checkout' AND timestamp >= a.t")}),
@@ -182,9 +187,8 @@ REPEAT_CHECKOUT_SESSIONS = f"""
     SELECT userid, sessionid FROM e
 """
 
-REPEAT_CHECKOUT_TRACE = _trace(
-    f"({REPEAT_CHECKOUT_SESSIONS}) INTERSECT (SELECT userid, sessionid FROM page_hits GROUP BY ALL HAVING count(*) < 20)"
-)
+_SHORT_SESSIONS = "SELECT userid, sessionid FROM page_hits GROUP BY ALL HAVING count(*) < 20"
+REPEAT_CHECKOUT_TRACE = _trace(f"({REPEAT_CHECKOUT_SESSIONS}) INTERSECT ({_SHORT_SESSIONS})")
 
 FAST_CLICKER_TRACE = _trace(f"WITH {funnel_depths('userid, sessionid', 10)} SELECT * FROM depths WHERE depth = 4")
 

@@ -53,9 +53,8 @@ def nested_table_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     hits = _copy(spark, folder, [PAGE_HITS]).read(PAGE_HITS.name)
     of_hit = ["timestamp", "userid", "sessionid", "path1", "path2", "ref_domain"]
     lines = hits.select(*of_hit, F.posexplode_outer("products").alias("place", "product"))
-    return lines.selectExpr(
-        *of_hit, "place + 1 AS line", "product.id AS product_id", "product.price", "product.quantity", "product.category"
-    )
+    of_product = ["product.id AS product_id", "product.price", "product.quantity", "product.category"]
+    return lines.selectExpr(*of_hit, "place + 1 AS line", *of_product)
 
 
 def table_storage_stats(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,7 +9,7 @@ is simply added to it.
 import uuid
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.flights.reports import carrier, delay_share
@@ -23,14 +23,10 @@ from quayside.sources.filesystem import FileSystem
 from quayside.sources.raw_files import list_files, metadata_frame, task_count
 from quayside.sources.tables import COMPRESSION
 
-Month = tuple[int, int]
-
-FIRST_MONTH: Month = (1987, 1)
-LAST_MONTH: Month = (2024, 12)
 CONVERTED = "converted"
 
 # An archive's name ends in _<year>_<month>.zip, with any further text before the extension set off by _ or -.
-_MONTH_IN_NAME = r"_([0-9]{4})_([0-9]{1,2})(?:[_-][^/]*)?\.zip\z"
+_MONTH_IN_NAME = r"_([0-9]+)_([0-9]+)(?:[_-][^/]*)?\.zip\z"
 
 # The folders give ``year`` and ``month``, so the files keep the columns of those names under other ones.
 _FILED = {"year": "filed_year", "month": "filed_month"}
@@ -40,6 +36,29 @@ _LISTING = optional(path=STRING, name=STRING, size=BIGINT)
 _LOG = optional(name=STRING, archive_year=INT, archive_month=INT, status=STRING, records=BIGINT, detail=STRING)
 
 
+class Months(NamedTuple):
+    """An inclusive range of months, each given as (year, month)."""
+
+    first: tuple[int, int]
+    last: tuple[int, int]
+
+    def contain(self, year: str, month: str) -> Column:
+        """Whether two columns name a month of the range."""
+        return F.col(month).between(1, 12) & F.expr(f"12L * {year} + {month} - 1").between(*self._numbers())
+
+    def calendar(self, spark: SparkSession) -> DataFrame:
+        """One row for each ``year`` and ``month``."""
+        first, last = self._numbers()
+        months = spark.range(first, last + 1, numPartitions=1)
+        return months.selectExpr("int(id DIV 12) AS year", "int(id % 12 + 1) AS month")
+
+    def _numbers(self) -> list[int]:
+        return [12 * year + month - 1 for year, month in self]
+
+
+REPORTED_MONTHS = Months((1987, 1), (2024, 12))
+
+
 class Conversion(NamedTuple):
     """All converted ``flights``, and the ``archives`` of the month range, each with its ``status``
     ('converted', 'bad_archive', 'no_csv' or 'bad_csv'), its number of ``records`` and a ``detail``."""
@@ -61,9 +80,9 @@ class DelayReport(NamedTuple):
 
 
 def convert_archives(
-    spark: SparkSession, source: str, target: str, first: Month = FIRST_MONTH, last: Month = LAST_MONTH
+    spark: SparkSession, source: str, target: str, months: Months | None = REPORTED_MONTHS
 ) -> Conversion:
-    """Convert the archives of a range of months that are not converted yet.
+    """Convert the archives of a range of months, or with ``None`` of any, that are not converted yet.
 
     Bad archives are reported and looked at again by every run, since a good copy may have replaced them.
     """
@@ -74,8 +93,8 @@ def convert_archives(
 
     landed = list_files(spark, source)
     tasks = task_count(spark, sum(file.work for file in landed))
-    finished = _in_months(_converted_log(spark, files, target), first, last)
-    pending = _in_months(_with_month(metadata_frame(spark, landed, _LISTING)), first, last)
+    finished = _in_months(_converted_log(spark, files, target), months)
+    pending = _in_months(_with_month(metadata_frame(spark, landed, _LISTING)), months)
     pending = pending.join(finished, "name", "left_anti").repartition(tasks, "name")
     checked = Scratch(spark, "archives").save(
         check_archives(pending, FLIGHTS.schema), usable=F.count_if(F.col("status") == USABLE)
@@ -90,28 +109,26 @@ def convert_archives(
 
 def archives_to_delay_report(spark: SparkSession, source: str, target: str) -> DelayReport:
     """Convert all landed archives, of whatever month, and report delays from the monthly folders."""
-    conversion = convert_archives(spark, source, target, first=(0, 1), last=(9999, 12))
+    conversion = convert_archives(spark, source, target, months=None)
     return DelayReport(delay_share(conversion.flights, "year", carrier()), conversion.left_out)
 
 
-def monthly_summary(conversion: Conversion, first: Month = FIRST_MONTH, last: Month = LAST_MONTH) -> DataFrame:
+def monthly_summary(conversion: Conversion, months: Months = REPORTED_MONTHS) -> DataFrame:
     """For every month of the range, missing ones too: its archives by status, and what its folder holds."""
     statuses = (CONVERTED, BAD_ARCHIVE, NO_CSV, BAD_CSV)
-    calendar = conversion.flights.sparkSession.range(_index(*first), _index(*last) + 1, numPartitions=1)
-    months = calendar.selectExpr("int(id DIV 12) AS year", "int(id % 12 + 1) AS month")
     archives = conversion.archives.selectExpr(
         "archive_year AS year", "archive_month AS month", *(f"int(status = '{s}') AS {s}" for s in statuses)
     )
-    flights = conversion.flights.where(_index(F.col("year"), F.col("month")).between(_index(*first), _index(*last)))
-    written = flights.selectExpr("year", "month", "1 AS flights", "depdelay AS depdelay_sum")
+    written = conversion.flights.selectExpr("year", "month", "1 AS flights", "depdelay AS depdelay_sum")
+    facts = union_all([months.calendar(written.sparkSession), archives, written])
     sums = (F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in (*statuses, "flights", "depdelay_sum"))
-    return union_all([months, archives, written]).groupBy("year", "month").agg(*sums)
+    return facts.where(months.contain("year", "month")).groupBy("year", "month").agg(*sums)
 
 
 def write_months(flights: DataFrame, target: str) -> None:
     """Write raw flights to a new folder by the year and month of their date. Large months are split."""
-    dated = flights.withColumnsRenamed(_FILED).selectExpr("*", "year(flightdate) AS year", "month(flightdate) AS month")
-    _write_by_month(spread_by_key(dated, ["year", "month"]), target)
+    month = {"year": F.year("flightdate"), "month": F.month("flightdate")}
+    _write_by_month(spread_by_key(flights.withColumnsRenamed(_FILED).withColumns(month), list(month)), target)
 
 
 def read_months(spark: SparkSession, target: str) -> DataFrame:
@@ -129,19 +146,14 @@ def read_month(spark: SparkSession, target: str, year: int, month: int) -> DataF
     return spark.read.schema(_MONTHLY).option("basePath", target).parquet(folder)
 
 
-def _index(year, month):
-    """Months since the year 0, for numbers or columns."""
-    return year * 12 + month - 1
-
-
 def _with_month(listing: DataFrame) -> DataFrame:
+    """The files that are named like an archive, each with its month."""
     year, month = (F.regexp_extract("name", _MONTH_IN_NAME, group).try_cast("int") for group in (1, 2))
-    return listing.select("path", "name", year.alias("archive_year"), month.alias("archive_month"))
+    return listing.select("path", "name", year.alias("archive_year"), month.alias("archive_month")).dropna()
 
 
-def _in_months(archives: DataFrame, first: Month, last: Month) -> DataFrame:
-    month = F.col("archive_month")
-    return archives.where(month.between(1, 12) & _index(F.col("archive_year"), month).between(_index(*first), _index(*last)))
+def _in_months(archives: DataFrame, months: Months | None) -> DataFrame:
+    return archives.where(months.contain("archive_year", "archive_month")) if months else archives
 
 
 def _converted_log(spark: SparkSession, files: FileSystem, target: str) -> DataFrame:

@@ -14,7 +14,7 @@ from quayside.flights.model import DelayModel, departure_slots
 from quayside.flights.reports import REPORT_YEARS, carrier
 from quayside.flights.schema import AIRPORTS, CARRIERS, FLIGHT_ARCHIVES, FLIGHTS
 from quayside.functions.dates import date_literal
-from quayside.operators.skew import shuffle_tasks
+from quayside.plans.layout import use_all_cores
 from quayside.plans.scratch import scratch_folder
 from quayside.sources.archives import infer_schema
 from quayside.sources.csv_export import export_csv, measure_export
@@ -119,9 +119,7 @@ def flights_schema_violations(spark: SparkSession, folder: str) -> DataFrame:
 
 def flights_schema_inference(spark: SparkSession, folder: str) -> DataFrame:
     """One schema for all monthly archives, inferred from every value in them."""
-    # Spark sizes scan tasks by compressed bytes, which would leave the unpacking to very few of them.
-    archives = read_source(spark, folder, FLIGHT_ARCHIVES).repartition(shuffle_tasks(spark), "file_name")
-    return infer_schema(archives)
+    return infer_schema(use_all_cores(read_source(spark, folder, FLIGHT_ARCHIVES), "file_name"))
 
 
 def flights_table_load(spark: SparkSession, folder: str) -> DataFrame:

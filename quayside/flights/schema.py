@@ -2,30 +2,122 @@
 
 from quayside.plans.spec import BIGINT, BINARY, DATE, DOUBLE, INT, STRING, TableSpec, optional
 
-# The columns of a monthly flight file, in file order. Those marked with $ are text; all others but the date
-# are whole numbers.
-_ENDPOINT = "{0}airportid {0}airportseqid {0}citymarketid {0}$ {0}cityname$ {0}state$ {0}statefips$ {0}statename$ {0}wac"
-_LANDING = "{0}airport$ {0}airportid {0}airportseqid {0}wheelson {0}totalgtime {0}longestgtime {0}wheelsoff {0}tailnum$"
-_COLUMNS = f"""
-    year quarter month dayofmonth dayofweek flightdate
-    reporting_airline$ dot_id_reporting_airline iata_code_reporting_airline$
-    tail_number$ flight_number_reporting_airline$
-    {_ENDPOINT.format("origin")}
-    {_ENDPOINT.format("dest")}
-    crsdeptime deptime depdelay depdelayminutes depdel15 departuredelaygroups deptimeblk$
-    taxiout wheelsoff$ wheelson$ taxiin
-    crsarrtime arrtime arrdelay arrdelayminutes arrdel15 arrivaldelaygroups arrtimeblk$
-    cancelled cancellationcode$ diverted
-    crselapsedtime actualelapsedtime airtime flights distance distancegroup
-    carrierdelay weatherdelay nasdelay securitydelay lateaircraftdelay
-    firstdeptime totaladdgtime longestaddgtime
-    divairportlandings divreacheddest divactualelapsedtime divarrdelay divdistance
-    {" ".join(_LANDING.format(f"div{landing}") for landing in range(1, 6))}
-""".split()
-
-_TYPES = {column.rstrip("$"): STRING if column.endswith("$") else BIGINT for column in _COLUMNS}
-
-FLIGHTS = TableSpec("flights", optional(**_TYPES | {"flightdate": DATE}), sort_by=("flightdate", "reporting_airline"))
+# The columns of a monthly flight file, in file order.
+FLIGHTS = TableSpec(
+    "flights",
+    optional(
+        year=BIGINT,
+        quarter=BIGINT,
+        month=BIGINT,
+        dayofmonth=BIGINT,
+        dayofweek=BIGINT,
+        flightdate=DATE,
+        reporting_airline=STRING,
+        dot_id_reporting_airline=BIGINT,
+        iata_code_reporting_airline=STRING,
+        tail_number=STRING,
+        flight_number_reporting_airline=STRING,
+        originairportid=BIGINT,
+        originairportseqid=BIGINT,
+        origincitymarketid=BIGINT,
+        origin=STRING,
+        origincityname=STRING,
+        originstate=STRING,
+        originstatefips=STRING,
+        originstatename=STRING,
+        originwac=BIGINT,
+        destairportid=BIGINT,
+        destairportseqid=BIGINT,
+        destcitymarketid=BIGINT,
+        dest=STRING,
+        destcityname=STRING,
+        deststate=STRING,
+        deststatefips=STRING,
+        deststatename=STRING,
+        destwac=BIGINT,
+        crsdeptime=BIGINT,
+        deptime=BIGINT,
+        depdelay=BIGINT,
+        depdelayminutes=BIGINT,
+        depdel15=BIGINT,
+        departuredelaygroups=BIGINT,
+        deptimeblk=STRING,
+        taxiout=BIGINT,
+        wheelsoff=STRING,
+        wheelson=STRING,
+        taxiin=BIGINT,
+        crsarrtime=BIGINT,
+        arrtime=BIGINT,
+        arrdelay=BIGINT,
+        arrdelayminutes=BIGINT,
+        arrdel15=BIGINT,
+        arrivaldelaygroups=BIGINT,
+        arrtimeblk=STRING,
+        cancelled=BIGINT,
+        cancellationcode=STRING,
+        diverted=BIGINT,
+        crselapsedtime=BIGINT,
+        actualelapsedtime=BIGINT,
+        airtime=BIGINT,
+        flights=BIGINT,
+        distance=BIGINT,
+        distancegroup=BIGINT,
+        carrierdelay=BIGINT,
+        weatherdelay=BIGINT,
+        nasdelay=BIGINT,
+        securitydelay=BIGINT,
+        lateaircraftdelay=BIGINT,
+        firstdeptime=BIGINT,
+        totaladdgtime=BIGINT,
+        longestaddgtime=BIGINT,
+        divairportlandings=BIGINT,
+        divreacheddest=BIGINT,
+        divactualelapsedtime=BIGINT,
+        divarrdelay=BIGINT,
+        divdistance=BIGINT,
+        div1airport=STRING,
+        div1airportid=BIGINT,
+        div1airportseqid=BIGINT,
+        div1wheelson=BIGINT,
+        div1totalgtime=BIGINT,
+        div1longestgtime=BIGINT,
+        div1wheelsoff=BIGINT,
+        div1tailnum=STRING,
+        div2airport=STRING,
+        div2airportid=BIGINT,
+        div2airportseqid=BIGINT,
+        div2wheelson=BIGINT,
+        div2totalgtime=BIGINT,
+        div2longestgtime=BIGINT,
+        div2wheelsoff=BIGINT,
+        div2tailnum=STRING,
+        div3airport=STRING,
+        div3airportid=BIGINT,
+        div3airportseqid=BIGINT,
+        div3wheelson=BIGINT,
+        div3totalgtime=BIGINT,
+        div3longestgtime=BIGINT,
+        div3wheelsoff=BIGINT,
+        div3tailnum=STRING,
+        div4airport=STRING,
+        div4airportid=BIGINT,
+        div4airportseqid=BIGINT,
+        div4wheelson=BIGINT,
+        div4totalgtime=BIGINT,
+        div4longestgtime=BIGINT,
+        div4wheelsoff=BIGINT,
+        div4tailnum=STRING,
+        div5airport=STRING,
+        div5airportid=BIGINT,
+        div5airportseqid=BIGINT,
+        div5wheelson=BIGINT,
+        div5totalgtime=BIGINT,
+        div5longestgtime=BIGINT,
+        div5wheelsoff=BIGINT,
+        div5tailnum=STRING,
+    ),
+    sort_by=("flightdate", "reporting_airline"),
+)
 
 FLIGHT_ARCHIVES = TableSpec(
     "flight_archives", optional(file_name=STRING, archive_year=INT, archive_month=INT, content=BINARY)

@@ -79,7 +79,8 @@ CARRIER_SCORECARD = f"""
         FROM f
         WHERE dayofweek <= 5 AND year < 2010 AND NOT list_has_any([originstate, deststate], ['AK', 'HI', 'PR', 'VI'])
         GROUP BY ALL),
-    divided AS (SELECT *, 100 * flights_delayed // flights AS whole, 100 * flights_delayed % flights AS rest FROM totals)
+    divided AS (
+        SELECT *, 100 * flights_delayed // flights AS whole, 100 * flights_delayed % flights AS rest FROM totals)
     SELECT * EXCLUDE (whole, rest),
         (whole + (2 * rest > flights OR (2 * rest = flights AND whole % 2 = 1))::INT) / 100 AS rate,
         flights > 100000 AS major
@@ -95,7 +96,8 @@ AIRPORT_DELAY_PROFILE = f"""
 """
 
 CHECKED_CELLS = """
-    numbered AS MATERIALIZED (SELECT row_number() OVER () AS n, * EXCLUDE (year, quarter, month, dayofmonth, dayofweek) FROM flights),
+    numbered AS MATERIALIZED (
+        SELECT row_number() OVER () AS n, * EXCLUDE (year, quarter, month, dayofmonth, dayofweek) FROM flights),
     cells AS (
         SELECT * FROM (SELECT n, COLUMNS(* EXCLUDE (n))::VARCHAR FROM numbered)
         UNPIVOT INCLUDE NULLS (value FOR column_name IN (COLUMNS(* EXCLUDE (n))))),
@@ -141,6 +143,8 @@ EXPORT_BY_CITY = """
     FROM flights GROUP BY partition_value
 """
 
-DELAYS_BY_CARRIER = f"WITH {_FLIGHTS} SELECT carrier, count(*) AS delayed FROM f WHERE late AND year = 2007 GROUP BY ALL"
+DELAYS_BY_CARRIER = f"""
+    WITH {_FLIGHTS} SELECT carrier, count(*) AS delayed FROM f WHERE late AND year = 2007 GROUP BY ALL
+"""
 
 FLIGHTS_BY_YEAR = f"WITH {_FLIGHTS} SELECT year, count(*) AS flights FROM f GROUP BY ALL"

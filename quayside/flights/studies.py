@@ -42,7 +42,7 @@ def misfiled_calendars(spark: SparkSession, folder: str) -> DataFrame:
     return flights.groupBy("true_year").agg(F.expr(_FLIGHT_COUNT), *wrong).withColumnRenamed("true_year", "year")
 
 
-def load_preview(spark: SparkSession, folder: str) -> DataFrame:
+def load_outcomes(spark: SparkSession, folder: str) -> DataFrame:
     """How many flights a load would refuse for each ``reason``; those that it would accept have none."""
     spec = declared_table(read_source(spark, folder, CARRIERS))
     accepted, rejected = split_by_limits(read_flights(spark, folder), spec)

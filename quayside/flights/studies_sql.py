@@ -27,7 +27,7 @@ MISFILED_CALENDARS = f"""
 """
 
 # A missing airline becomes '', which is no carrier's code.
-LOAD_PREVIEW = f"""
+LOAD_OUTCOMES = f"""
     WITH {CHECKED_CELLS}
     SELECT reason, count(*) AS flights
     FROM (

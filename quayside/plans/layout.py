@@ -29,6 +29,13 @@ def spread_by_range(rows: DataFrame, order: Sequence[Column | str], ranges: int
     return marked.repartitionByRange(*count, *order, _ORIGIN).drop(_ORIGIN)
 
 
+def use_all_cores(rows: DataFrame, key: str) -> DataFrame:
+    """Spread a small scan whose rows each take much work, such as archives. A large one is not shuffled."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    # Spark cuts even a small table into a split per core, but splits within one row group are empty.
+    return rows.repartition(cores, key) if rows.rdd.getNumPartitions() < 2 * cores else rows
+
+
 def arrange(rows: DataFrame, spec: TableSpec, *, shuffle: bool = True, files: int | None = None) -> DataFrame:
     """The table's stored columns in its order, with ``partition_id`` added if it is partitioned.
 

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayside.plans.combine import concurrently
+from quayside.plans.scratch import Scratch
 
 _FEATURES = "_features"
 _INDEX = "_index"
@@ -37,29 +38,25 @@ def classify(training: DataFrame, unseen: DataFrame, label: str, measurements: S
     return scored.select(*unseen.columns, F.get(names, F.col(_INDEX).cast("int")).alias(predicted))
 
 
-def cluster(rows: DataFrame, measurements: Sequence[str], k: int, number_by: str, starts: int = 6) -> DataFrame:
+def cluster(rows: DataFrame, measurements: Sequence[str], k: int, number_by: str, starts: int = 4) -> DataFrame:
     """Add ``cluster``, from 0, by k-means. Clusters are numbered by their mean of the measurement ``number_by``.
 
     K-means can settle on a poor grouping, so it is started several times and the tightest result is kept.
     It runs on the distinct points, weighted by how often they occur.
     """
-    points = _with_features(rows.groupBy(*measurements).count(), measurements).select(_FEATURES, "count").persist()
-    try:
-        if points.count() == 0:
-            return rows.withColumn("cluster", F.lit(None).cast("int"))
-        learners = [
-            KMeans(k=k, seed=seed, featuresCol=_FEATURES, weightCol="count", predictionCol=_INDEX, tol=0.01)
-            for seed in range(starts)
-        ]
-        models = concurrently(rows.sparkSession, (partial(learner.fit, points) for learner in learners))
-    finally:
-        points.unpersist()
+    spark = rows.sparkSession
+    distinct = Scratch(spark, "points").save(rows.groupBy(*measurements).count())
+    if not distinct.size:
+        return rows.withColumn("cluster", F.lit(None).cast("int"))
+    points = _with_features(distinct.rows, measurements)
+    learner = partial(KMeans, k=k, featuresCol=_FEATURES, weightCol="count", predictionCol=_INDEX)
+    models = concurrently(spark, [partial(learner(seed=seed).fit, points) for seed in range(starts)])
 
     best = min(models, key=lambda model: model.summary.trainingCost)
     means = [center[measurements.index(number_by)] for center in best.clusterCenters()]
     in_order = sorted(range(len(means)), key=means.__getitem__)
-    number = F.array_position(F.lit(in_order), F.col(_INDEX)) - 1
-    return best.transform(_with_features(rows, measurements)).select(*rows.columns, number.cast("int").alias("cluster"))
+    number = (F.array_position(F.lit(in_order), F.col(_INDEX)) - 1).cast("int")
+    return best.transform(_with_features(rows, measurements)).select(*rows.columns, number.alias("cluster"))
 
 
 def _with_features(rows: DataFrame, measurements: Sequence[str]) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import types as T
 
 from quayside.functions.text import file_tag, or_empty
 from quayside.plans.layout import MAX_TAG_LENGTH, spread_by_range
-from quayside.plans.spec import TableSpec, quoted
+from quayside.plans.spec import BINARY, TableSpec, quoted
 from quayside.sources.csv_scan import is_csv, is_json_field, read_csv
 from quayside.sources.filesystem import FileSystem
 from quayside.sources.raw_files import RawFile, list_files
@@ -64,7 +64,9 @@ def measure_export(
     spark: SparkSession, folder: str, spec: TableSpec, columns: Sequence[str] = (), **measures: Column
 ) -> DataFrame:
     """Read an export back: ``partition_value``, ``tag``, ``row_count`` and further aggregates over ``columns``."""
-    needed = [name for name in spec.schema.names if name in columns or name.lower() in (spec.partition_by or "").lower()]
+    # Tasks hand over only the columns that are measured or that the partition expression may name.
+    expression = (spec.partition_by or "").lower()
+    needed = [name for name in spec.schema.names if name in columns or name.lower() in expression]
     records = read_csv(spark, list(filter(is_csv, list_files(spark, folder))), spec.schema, needed)
     measured = records.groupBy(partition_value(spec).alias("partition_value")).agg(
         F.count("*").alias("row_count"), *(measure.alias(name) for name, measure in measures.items())
@@ -82,7 +84,7 @@ def _file_stem(value: Column) -> Column:
 
 def _special_fields(schema: T.StructType) -> dict[str, Column]:
     """The columns that Spark's CSV writer cannot be given as they are."""
-    fields = {column.name: _json_field(column.name) for column in schema if is_json_field(column.dataType)}
+    fields = {column.name: _json_field(column) for column in schema if is_json_field(column.dataType)}
     if len(schema) == 1 and schema[0].nullable:
         # Such a record would be a blank line, which the writer drops without a word.
         name = schema[0].name
@@ -91,10 +93,11 @@ def _special_fields(schema: T.StructType) -> dict[str, Column]:
     return fields
 
 
-def _json_field(name: str) -> Column:
-    value = F.col(quoted(name))
-    in_brackets = F.to_json(F.array(value), _TIME_FORMATS)
-    return F.when(value.isNotNull(), F.regexp_extract(in_brackets, r"(?s)\A\[(.*)\]\z", 1))
+def _json_field(column: T.StructField) -> Column:
+    value = F.col(quoted(column.name))
+    if column.dataType != BINARY:
+        return F.to_json(value, _TIME_FORMATS)
+    return F.when(value.isNotNull(), F.btrim(F.to_json(F.array(value)), F.lit("[]")))
 
 
 def _final_names(parts: Sequence[RawFile], folder: str) -> Iterator[tuple[str, str]]:

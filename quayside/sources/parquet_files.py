@@ -1,7 +1,8 @@
 """Parquet files written by others: schemas that grew over time, nanosecond timestamps, damaged files."""
 
+import datetime as dt
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -9,7 +10,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 
 from quayside.plans.combine import union_all
 from quayside.plans.spec import BIGINT, STRING, TIMESTAMP, optional, quoted
@@ -18,27 +19,39 @@ from quayside.sources.raw_files import arrow_location, metadata_frame, open_file
 
 SOURCE_FILE = "source_file"
 
-# As in Spark's own file listing, a few files are not worth a job.
 _FOOTERS_PER_TASK = 64
-
-_INVENTORY = optional(path=STRING, modified=TIMESTAMP, row_count=BIGINT)
+_FOOTER = optional(
+    path=STRING, modified=TIMESTAMP, row_count=BIGINT, nanosecond_columns=T.ArrayType(STRING), error=STRING
+)
 
 
 class Footer(NamedTuple):
     """What a file says about itself, or in ``error`` why it could not be read."""
 
     path: str
-    modified_micros: int | None = None
+    modified: dt.datetime | None = None
     row_count: int | None = None
-    nanosecond_columns: frozenset[str] = frozenset()
+    nanosecond_columns: Sequence[str] = ()
     error: str = ""
 
 
 def read_footers(spark: SparkSession, paths: Sequence[str]) -> list[Footer]:
-    """The footers of the files, in order. No data page is read."""
+    """The footers of the files, sorted by path. As in Spark's own listing, a few files are not worth a job."""
     if len(paths) <= _FOOTERS_PER_TASK:
-        return [_read_footer(path) for path in paths]
-    return spark.sparkContext.parallelize(paths, len(paths) // _FOOTERS_PER_TASK).map(_read_footer).collect()
+        return [_read_footer(path) for path in sorted(paths)]
+    return sorted(Footer(*row) for row in _footer_table(spark, paths).collect())
+
+
+def _footer_table(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    output = to_arrow_schema(_FOOTER)
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            footers = [_read_footer(path)._asdict() for path in batch["path"].to_pylist()]
+            yield pa.RecordBatch.from_pylist(footers, output)
+
+    listed = metadata_frame(spark, zip(paths), optional(path=STRING))
+    return listed.repartition(1 + len(paths) // _FOOTERS_PER_TASK, "path").mapInArrow(read, _FOOTER)
 
 
 def _read_footer(path: str) -> Footer:
@@ -47,8 +60,8 @@ def _read_footer(path: str) -> Footer:
         footer = pq.read_metadata(inner, filesystem=files)
     except (OSError, pa.ArrowException) as error:
         return Footer(path, error=str(error))
-    nanoseconds = frozenset(c.path for c in footer.schema if "nanoseconds" in str(c.logical_type))
-    return Footer(path, files.get_file_info(inner).mtime_ns // 1000, footer.num_rows, nanoseconds)
+    nanoseconds = [column.path for column in footer.schema if "nanoseconds" in str(column.logical_type)]
+    return Footer(path, files.get_file_info(inner).mtime, footer.num_rows, nanoseconds)
 
 
 def sample_schema(path: str) -> T.StructType:
@@ -63,10 +76,10 @@ def read_files(spark: SparkSession, footers: Sequence[Footer], schema: T.StructT
     Columns and nested fields that a file lacks are null. Spark refuses nanosecond timestamps, so such
     columns are read as numbers and cut to microseconds.
     """
-    timestamps = {column.name for column in schema if column.dataType == TIMESTAMP}
+    timestamps = frozenset(column.name for column in schema if column.dataType == TIMESTAMP)
     groups = defaultdict(list)
     for footer in footers:
-        groups[footer.nanosecond_columns & timestamps].append(footer.path)
+        groups[timestamps.intersection(footer.nanosecond_columns)].append(footer.path)
     if not groups:
         return metadata_frame(spark, [], T.StructType([*schema, T.StructField(SOURCE_FILE, STRING)]))
     return union_all(_read_alike(spark, paths, schema, nanoseconds) for nanoseconds, paths in groups.items())
@@ -98,6 +111,5 @@ def file_inventory(spark: SparkSession, pattern: str) -> DataFrame:
     An unreadable file has neither time nor count.
     """
     paths = PathPattern(spark, pattern).files()
-    entries = ((file.path, file.modified_micros, file.row_count) for file in read_footers(spark, paths))
-    inventory = metadata_frame(spark, entries, _INVENTORY)
-    return inventory.withColumn("is_first", F.col("path") == min(paths, default=""))
+    is_first = F.col("path") == min(paths, default="")
+    return _footer_table(spark, paths).select("path", "modified", "row_count", is_first.alias("is_first"))

@@ -19,6 +19,9 @@ from quayside.sources.patterns import PathPattern, path_of_uri
 from quayside.streaming.fan_out import Transform, start_batches
 from quayside.streaming.ingest_log import FAILED, INGEST_LOG, PROCESSED, RETRYING, BatchLog
 
+# Every batch reads the log, which must therefore not grow by a file for each.
+BATCHES_PER_LOG_COMPACTION = 30
+
 _ARRIVALS = optional(path=STRING, modificationTime=TIMESTAMP, length=BIGINT, content=BINARY)
 
 
@@ -115,6 +118,8 @@ class FileIngest:
             paths = sorted(set(paths) - {row.path for row in entries.select("path").collect()})
         for first in range(0, len(paths), files_per_batch):
             self._take_batch(paths[first : first + files_per_batch])
+            if (self.store.last_batch() + 1) % BATCHES_PER_LOG_COMPACTION == 0:
+                self.store.compact(INGEST_LOG.name)
 
     def _take_batch(self, paths: Sequence[str]) -> None:
         """Footers are checked first, which finds cut files cheaply. Only if writing still fails is every file

@@ -35,7 +35,7 @@ LANDED = {
     "f_2001_3.zip": archive({"a.csv": HEADER}),
     "f_2001_4_cut.zip": GOOD[:-30],
     "f_2001_4_empty.zip": b"",
-    "f_2001_4_readme.zip": archive({"a.csv": HEADER, "b.html": "notes"}, zipfile.ZIP_STORED).replace(b"notes", b"nodes"),
+    "f_2001_4_readme.zip": archive({"a.csv": HEADER, "b": "notes"}, zipfile.ZIP_STORED).replace(b"notes", b"nodes"),
     "f_2001_4_both.zip": archive({"a.csv": HEADER + RECORDS}, zipfile.ZIP_STORED).replace(b"11,", b"11;"),
     "f_2001_5_none.zip": archive({"a.CSV": HEADER}),
     "f_2001_5_two.zip": archive({"a.csv": HEADER, "b.csv": HEADER}),
@@ -45,7 +45,7 @@ LANDED = {
     "f_2000_14.zip": GOOD,
     "notes.txt": b"",
 }
-RANGE = ((2001, 1), (2001, 6))
+RANGE = convert.Months((2001, 1), (2001, 6))
 SUMMARY = [
     (2001, 1, 0, 0, 0, 0, 0, 0),
     (2001, 2, 2, 0, 0, 0, 3, 7),
@@ -68,8 +68,8 @@ def source(tmp_path):
 @pytest.fixture
 def run(spark, tmp_path, source):
     def summary():
-        conversion = convert.convert_archives(spark, str(source), str(tmp_path / "months"), *RANGE)
-        return rows_of(convert.monthly_summary(conversion, *RANGE))
+        conversion = convert.convert_archives(spark, str(source), str(tmp_path / "months"), RANGE)
+        return rows_of(convert.monthly_summary(conversion, RANGE))
 
     return summary
 
@@ -116,12 +116,13 @@ def test_a_stop_at_any_step_is_made_good_by_the_next_run(spark, tmp_path, run, m
 
 def test_from_archives_to_report(spark, tmp_path, source):
     report = convert.archives_to_delay_report(spark, str(source), str(tmp_path / "months"))
-    assert rows_of(report.delays) == [(2001, "", 1, 0, 0), (2001, "A1", 2, 1, 50), (2002, "A1", 2, 1, 50)]
+    assert rows_of(report.delays) == sorted([(2001, "", 1, 0, 0), *((y, "A1", 2, 1, 50) for y in (2000, 2001, 2002))])
     assert report.left_out.where("detail != ''").count() == 8
 
 
 def test_no_damaged_byte_stops_a_task_or_changes_the_records(spark):
-    damaged = [GOOD[:at] + bytes([GOOD[at] ^ flip]) + GOOD[at + 1 :] for at in range(len(GOOD)) for flip in (1, 4, 6, 255)]
+    flips = [(at, bytes([GOOD[at] ^ bits])) for at in range(len(GOOD)) for bits in (1, 4, 6, 255)]
+    damaged = [GOOD[:at] + byte + GOOD[at + 1 :] for at, byte in flips]
     archives = spark.createDataFrame([(content,) for content in damaged], "content binary")
     verdicts = check_archives(archives, FLIGHTS.schema).select("status", "records").distinct()
     assert set(rows_of(verdicts)) <= {("usable", 2), ("bad_archive", 0), ("no_csv", 0)}

@@ -7,7 +7,7 @@ import datetime as dt
 import itertools
 import random
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -146,11 +146,10 @@ def test_sum_for_each_takes_uneven_arrays(spark):
 def test_cohort_curves(spark, days):
     dice = random.Random(days)
     visits = [(dice.randrange(12), dt.date(1969, 10, 1) + dt.timedelta(dice.randrange(200))) for _ in range(900)]
-    active = set(visits)
-    expected = [
-        (day, [sum((u, day) in active and (u, day + dt.timedelta(n)) in active for u in range(12)) for n in range(days)])
-        for day in sorted({day for _, day in visits})
-    ]
+    users = defaultdict(set)
+    for user, day in visits:
+        users[day].add(user)
+    expected = [(day, [len(users[day] & users[day + dt.timedelta(n)]) for n in range(days)]) for day in sorted(users)]
     assert rows_of(cohort_curves(spark.createDataFrame(visits, "u int, d date"), "u", "d", days)) == expected
 
 
@@ -165,7 +164,8 @@ def test_exact_quantiles_interpolate(spark):
 
 def test_numbering_a_hot_key_of_identical_rows(spark, hot_keys):
     dice = random.Random(5)
-    rows = [("hot", 5)] * 900 + [(dice.choice(["hot", None, *"abcdefghijklmnop"]), dice.randrange(9)) for _ in range(600)]
+    rows = [(dice.choice(["hot", None, *"abcdefghijklmnop"]), dice.randrange(9)) for _ in range(600)]
+    rows += [("hot", 5)] * 900
     rows += [(None, second) for second in range(400)]
     dice.shuffle(rows)
     events = spark.createDataFrame(rows, "key string, second int")

@@ -47,7 +47,8 @@ def test_time_buckets_are_utc_and_floor(spark):
 def test_hex(spark):
     nothing = [None, "", "abc", "0x", "é", " 1", "+1"]
     assert_maps(spark, "string", from_hex("x"), {"00fF": b"\0\xff"} | dict.fromkeys(nothing, b""))
-    assert_maps(spark, "string", digest_from_hex("x", 2), {"AbCd": b"\xab\xcd"} | dict.fromkeys([*nothing, "ab"], bytes(2)))
+    zeros = dict.fromkeys([*nothing, "ab", "abzz"], bytes(2))
+    assert_maps(spark, "string", digest_from_hex("x", 2), {"AbCd": b"\xab\xcd"} | zeros)
 
 
 def test_little_endian(spark):
@@ -60,14 +61,15 @@ def test_only_missing_values_have_id_zero(spark):
 
 
 def test_readable_numbers(spark):
-    quantities = {0: "0.00", 999: "999.00", 1_005: "1.01 thousand", 999_999: "1000.00 thousand", 6_000_000: "6.00 million"}
+    quantities = {0: "0.00", 999: "999.00", 1_005: "1.01 thousand", 999_999: "1000.00 thousand", 10**6: "1.00 million"}
     assert_maps(spark, "long", readable_quantity("x"), quantities | {2**63 - 1: "9223372.04 trillion"})
     sizes = {1: "1.00 B", 1_023: "1023.00 B", 1_536: "1.50 KiB", 2**30: "1.00 GiB", 2**51: "2048.00 TiB"}
     assert_maps(spark, "long", readable_size("x"), sizes)
 
 
 def test_text_bar(spark):
-    assert_maps(spark, "long", F.length(text_bar("x", 10, 900)), {0: 0, 21: 0, 22: 1, 99: 8, 899: 79, 900: 80, 10**12: 80})
+    lengths = {0: 0, 21: 0, 22: 1, 99: 8, 899: 79, 900: 80, 10**12: 80}
+    assert_maps(spark, "long", F.length(text_bar("x", 10, 900)), lengths)
 
 
 def test_file_tag(spark):

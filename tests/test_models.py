@@ -21,7 +21,9 @@ def test_held_out_wines_are_classified(spark, sample_tables):
     assert (scored["class"] == scored.predicted_class).mean() >= 0.85
 
 
-@pytest.mark.parametrize("labels, expected", [([-4, -4, 90, 90], [-4, 90]), ([7] * 4, [7, 7]), ([None] * 4, [None, None])])
+@pytest.mark.parametrize(
+    "labels, expected", [([-4, -4, 90, 90], [-4, 90]), ([7] * 4, [7, 7]), ([None] * 4, [None, None])]
+)
 def test_any_labels_and_a_constant_measurement(spark, labels, expected):
     training = spark.createDataFrame(zip(labels, [0.0, 1.0, 9.0, 10.0], [3.0] * 4), "kind int, x double, y double")
     unseen = spark.createDataFrame([(0.5, 3.0), (9.5, 3.0)], "x double, y double")
@@ -41,7 +43,9 @@ def test_flower_clusters_are_tighter_than_the_species(spark, sample_tables):
     assert cost("cluster") <= cost("species")
 
 
-@pytest.mark.parametrize("values, expected", [([], []), ([2.0, 2.0], [0, 0]), ([0.0] * 50 + [0.001, 0.002], [0] * 50 + [1, 2])])
+@pytest.mark.parametrize(
+    "values, expected", [([], []), ([2.0, 2.0], [0, 0]), ([0.0] * 50 + [0.001, 0.002], [0] * 50 + [1, 2])]
+)
 def test_clustering_few_distinct_points(spark, values, expected):
     points = spark.createDataFrame([(value,) for value in values], "x double")
     assert [number for _, number in rows_of(cluster(points, ["x"], k=3, number_by="x"))] == expected
@@ -54,7 +58,8 @@ def test_later_delays_are_ranked_well_above_chance(spark, sample_tables):
 
     ranked = slots.groupby("probability")[["flights", "delayed"]].sum()
     punctual = ranked.flights - ranked.delayed
-    area_under_curve = (ranked.delayed * (punctual.cumsum() - punctual / 2)).sum() / ranked.delayed.sum() / punctual.sum()
+    well_ordered_pairs = (ranked.delayed * (punctual.cumsum() - punctual / 2)).sum()
+    area_under_curve = well_ordered_pairs / (ranked.delayed.sum() * punctual.sum())
     assert area_under_curve >= 0.65
 
 

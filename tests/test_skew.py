@@ -1,5 +1,7 @@
 """With a third of all rows under one key, no task gets much more than its share."""
 
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -21,7 +23,7 @@ def skewed(spark, hot_keys):
 
 
 def assert_whole_and_even(rows):
-    sizes = [row[1] for row in rows.withColumn("task", F.spark_partition_id()).groupBy("task").agg(F.count(F.struct("*"))).collect()]
+    sizes = Counter(rows.withColumn("task", F.spark_partition_id()).toArrow()["task"].to_pylist()).values()
     assert sum(sizes) == ROWS
     assert max(sizes) < 0.22 * ROWS
 
@@ -73,7 +75,7 @@ def test_limit_by(skewed, n):
 
 def test_larger_samples_contain_smaller_ones(spark):
     keys = spark.range(20_000)
-    none, small, large, everything = ({row.id for row in sample_by_key(keys, "id", f).collect()} for f in (0, 0.1, 0.3, 1))
+    none, small, large, everything = (set(sample_by_key(keys, "id", f).collect()) for f in (0, 0.1, 0.3, 1))
     assert not none and small < large and len(everything) == 20_000
     assert len(small) == pytest.approx(2_000, rel=0.1)
 

@@ -145,7 +145,8 @@ def test_a_reset_empties_the_tables_for_every_reader(spark, tmp_path, store):
     ],
 )
 def test_path_patterns(spark, tmp_path, pattern, expected):
-    for name in ("b.bin", "d=2009-1/a.bin", "d=2009-1/x y/[%41].bin", "d=2010-1/a.bin", "d=2011-1/09.bin", "d=2011-1/9.bin"):
+    names = ["b.bin", "d=2009-1/a.bin", "d=2009-1/x y/[%41].bin", "d=2010-1/a.bin", "d=2011-1/09.bin", "d=2011-1/9.bin"]
+    for name in names:
         (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
         (tmp_path / name).touch()
     assert PathPattern(spark, f"{tmp_path}/{pattern}").files() == [f"file:{tmp_path}/{name}" for name in expected]
@@ -161,7 +162,8 @@ def test_files_of_different_ages_are_read_as_one_table(spark, tmp_path):
 
     rows = scan_pattern(spark, f"{tmp_path}/*.parquet").drop(SOURCE_FILE)
     assert all(column.nullable for column in rows.schema)
-    assert rows_of(rows.select(F.unix_micros("at"), "legs")) == [(1_500, None), (1_500, [(1, None)]), (2_500, [(2, "x")])]
+    expected = [(1_500, None), (1_500, [(1, None)]), (2_500, [(2, "x")])]
+    assert rows_of(rows.select(F.unix_micros("at"), "legs")) == expected
     with pytest.raises(FileNotFoundError):
         scan_pattern(spark, f"{tmp_path}/*.none")
 

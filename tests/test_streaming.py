@@ -15,9 +15,9 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from quayside.chain.ingest import FEEDS, backfill_transactions, chain_ingest, daily_files, stream_transactions
+from quayside.chain.ingest import FEEDS, backfill_transactions, chain_ingest, compact, daily_files, stream_transactions
 from quayside.chain.schema import CHAIN_TXS
-from quayside.chain.wallets import by_id, compact_by_id
+from quayside.chain.wallets import by_id
 from quayside.clickstream.schema import PAGE_HITS
 from quayside.clickstream.table import SessionTable
 from quayside.sources.batch_store import BatchStore
@@ -123,20 +123,23 @@ def test_a_file_that_is_still_arriving_is_taken_on_a_retry(export, monkeypatch):
     assert outcomes(ingest) == [("processed", 2, False)]
 
 
-def test_backfills_and_the_stream_share_their_progress(spark, export):
+def test_backfills_and_the_stream_share_their_progress(spark, export, monkeypatch):
+    monkeypatch.setattr("quayside.streaming.file_ingest.BATCHES_PER_LOG_COMPACTION", 2)
     paths = [export.deliver(day) for day in DAYS]
     for years in [(2009, 2015), (2009, 2015), (2010, 2023)]:
         store = backfill_transactions(spark, daily_files(export.source, years), export.target)
     export.assert_stored(paths[:3])
+    assert len(store.data_files("ingest_log")) == 1
 
     for table in ("wallets", "scripts"):
-        compact_by_id(store, table)
+        compact(store, table)
     stream_transactions(spark, export.pattern, export.checkpoint, export.target, poll_seconds=None).awaitTermination()
     export.assert_stored(paths)
     for file in parquet_files(f"{export.target}/generation-0/wallets"):
         ids = [id_ for (id_,) in stored_values([file], "id")]
         assert ids == sorted(ids)
-        assert file.parent.name.startswith("batch=") or {f"partition_id={id_ % 32}" for id_ in ids} == {file.parent.name}
+        if not file.parent.name.startswith("batch="):
+            assert {f"partition_id={id_ % 32}" for id_ in ids} == {file.parent.name}
 
 
 def test_a_polling_stream_runs_until_it_is_stopped(spark, export):
