@@ -5,6 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quayside.chain.ingest import day_of_file
 from quayside.chain.legs import coins, units
 from quayside.chain.schema import SCRIPTS, TRANSACTIONS, WALLETS, WITNESSES
 from quayside.chain.wallets import by_id
@@ -12,6 +13,8 @@ from quayside.functions.binary import to_hex
 from quayside.functions.text import readable_quantity
 from quayside.plans.combine import union_all
 from quayside.sources.batch_store import BatchStore
+from quayside.streaming.file_ingest import FileIngest
+from quayside.streaming.ingest_log import PROCESSED
 
 
 def table_sizes(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -49,6 +52,26 @@ def activity(transactions: DataFrame, period: Column) -> DataFrame:
     )
 
 
+def daily_reconciliation(store: BatchStore) -> DataFrame:
+    """Stored transactions and legs per ``day``, beside the ``wallet_legs`` that all days must add up to."""
+    days = activity(store.read(TRANSACTIONS.name), F.col("date").alias("day"))
+    wallet_legs = store.read(WALLETS.name).selectExpr("coalesce(sum(input_count + output_count), 0)").scalar()
+    return days.select("day", "transactions", "inputs", "outputs", wallet_legs.alias("wallet_legs"))
+
+
+def daily_outcomes(ingest: FileIngest) -> DataFrame:
+    """Each daily file's ``day``, ``status`` and ``error``, with the ``transactions`` stored for that day."""
+    files = ingest.file_status().withColumn("day", day_of_file())
+    stored = ingest.store.read(TRANSACTIONS.name).groupBy(F.col("date").alias("day")).count()
+    return files.join(stored, "day", "left").selectExpr("day", "status", "coalesce(count, 0) AS transactions", "error")
+
+
+def daily_log(ingest: FileIngest) -> DataFrame:
+    """The log of the successful attempts, by each file's ``day``."""
+    entry = ("target", "read_rows", "produced_rows", "error", "logged_at", "duration_ms")
+    return ingest.log().where(F.col("status") == PROCESSED).select(day_of_file().alias("day"), *entry)
+
+
 def readable_transactions(transactions: DataFrame) -> DataFrame:
     """Stored transactions with hashes in hex, and counts in place of their legs."""
     return transactions.select(
@@ -66,6 +89,14 @@ def readable_dictionary(dictionary: DataFrame) -> DataFrame:
     return dictionary.select(to_hex("bin").alias("bin_hex"), F.length("bin").alias("bytes"), "id")
 
 
+def dictionary_entries(store: BatchStore) -> DataFrame:
+    """Every stored script and witness item once: its ``dictionary``, its bytes in hex and its id."""
+    return union_all(
+        readable_dictionary(store.read(spec.name)).select(F.lit(spec.name).alias("dictionary"), "bin_hex", "id")
+        for spec in (SCRIPTS, WITNESSES)
+    )
+
+
 def field_coverage(raw: DataFrame, *keep: Column | str) -> DataFrame:
     """Per raw transaction, how much it has of the fields that older exports lack; null for an absent list."""
     witnesses = "coalesce(inputs.txinwitness, array())"

@@ -1,8 +1,12 @@
 """Totals per wallet, and who has moved the most."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from quayside.chain.legs import block_day
+from quayside.chain.normalize import wallet_rows
 from quayside.chain.schema import WALLETS
 from quayside.operators.selection import top_k
 from quayside.plans.combine import union_all
@@ -14,6 +18,17 @@ def in_coins(wallets: DataFrame, *keep: str) -> DataFrame:
     return WALLETS.with_aliases(wallets).select(*columns, *keep)
 
 
+def daily_totals(raw: DataFrame) -> DataFrame:
+    """Rows for the wallets table, one per address and ``day``."""
+    per_day = replace(WALLETS, merge_by=(*WALLETS.merge_by, "day"))
+    return per_day.merged(wallet_rows(raw.withColumn("day", block_day()), keep=("day",)))
+
+
+def fragmentation(stored: DataFrame) -> DataFrame:
+    """Each address's totals, and over how many ``stored_rows`` they are spread; compaction brings that to one."""
+    return in_coins(WALLETS.merged(stored, F.count("*").alias("stored_rows")), "stored_rows").drop("id")
+
+
 def by_id(wallets: DataFrame) -> DataFrame:
     """One row per wallet id, with its totals and the sorted set of its original ``addresses``."""
     totals = (F.sum(name).alias(name) for name in WALLETS.merge_with)

@@ -112,6 +112,11 @@ def peak_concurrent_sessions(spark: SparkSession, folder: str) -> DataFrame:
     return sessions.peak_sessions(read_hits(spark, folder))
 
 
+def peak_concurrency_time(spark: SparkSession, folder: str) -> DataFrame:
+    """The whole time span, and the instant within it at which the most sessions were open."""
+    return peak_concurrent_sessions(spark, folder).select("first_time", "last_time", "peak_time")
+
+
 def hourly_peak_sessions(spark: SparkSession, folder: str) -> DataFrame:
     """For three days from the report day, the peak overlap among the sessions that start in each hour."""
     days = between_days(read_hits(spark, folder), "date", REPORT_DAY, REPORT_DAY + dt.timedelta(2))
@@ -161,6 +166,16 @@ def browse_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     return funnels.browse_quantiles(read_hits(spark, folder))
 
 
+def buyer_browse_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Quartiles of the moves from category to product among users who have bought."""
+    return browse_quantiles(spark, folder).where("buyer").drop("buyer")
+
+
+def nonbuyer_browse_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Quartiles of the moves from category to product among users who have never bought."""
+    return browse_quantiles(spark, folder).where("NOT buyer").drop("buyer")
+
+
 def purchase_funnel(spark: SparkSession, folder: str) -> DataFrame:
     """Users who reach each step of the purchase funnel within five minutes."""
     return funnels.purchase_funnel(read_hits(spark, folder))

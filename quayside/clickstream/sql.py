@@ -249,3 +249,9 @@ MONTHLY_CONTENTS = """
         sum(len(products))::BIGINT AS product_lines, min(timestamp) AS first_time, max(timestamp) AS last_time
     FROM page_hits GROUP BY ALL
 """
+
+PEAK_CONCURRENCY_TIME = f"SELECT first_time, last_time, peak_time FROM ({PEAK_CONCURRENT_SESSIONS})"
+
+BUYER_BROWSE_QUANTILES = f"SELECT * EXCLUDE (buyer) FROM ({BROWSE_QUANTILES}) WHERE buyer"
+
+NONBUYER_BROWSE_QUANTILES = f"SELECT * EXCLUDE (buyer) FROM ({BROWSE_QUANTILES}) WHERE NOT buyer"

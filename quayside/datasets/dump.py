@@ -7,7 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import SparkSession
 
 from quayside.datasets.catalog import Database
-from quayside.datasets.repository import DatasetFolder
+from quayside.datasets.repository import DatasetFolder, database_name
 from quayside.plans.combine import concurrently
 from quayside.sources.csv_export import export_csv
 from quayside.sources.filesystem import FileSystem
@@ -41,7 +41,7 @@ def dump_dataset(
     one holds no stale file. An existing dataset is an error unless ``overwrite`` is set, in which case it is
     kept under ``<repository>/_replaced``.
     """
-    source = Database(spark, database or name)
+    source = Database(spark, database or database_name(name))
     tables = source.tables(table_pattern)
     if not tables:
         raise LookupError(f"database {source.name} has no table to dump (pattern: {table_pattern!r})")

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.datasets.catalog import Database
-from quayside.datasets.repository import DatasetFolder
+from quayside.datasets.repository import DatasetFolder, database_name, find_datasets
 from quayside.plans.combine import concurrently, union_all
 from quayside.plans.spec import BIGINT, STRING, TableSpec, optional
 from quayside.sources.csv_scan import CsvScan, is_csv, scan_csv
@@ -55,7 +55,7 @@ def load_dataset(
     dataset = DatasetFolder(spark, repository, name)
     if not dataset.exists():
         raise FileNotFoundError(f"no dataset {name!r} in {repository}")
-    target = Database(spark, database or name, location)
+    target = Database(spark, database or database_name(name), location)
     specs = dataset.definitions() if specs is None else specs
 
     files = list_files(spark, dataset.data_folder())
@@ -80,6 +80,17 @@ def load_dataset(
     return LoadResult(target, _report(name, [ignored, *(scan.report for scan in scans)]), succeeded, failed)
 
 
+def load_repository(spark: SparkSession, repository: str, prefix: str = "", **options) -> DataFrame:
+    """Load every dataset into a database of its own, and return one report on all files.
+
+    A database's name is ``prefix`` and the dataset's name. The other options are those of ``load_dataset``.
+    """
+    names = [dataset.name for dataset in find_datasets(spark, repository)]
+    loads = (partial(load_dataset, spark, name, repository, prefix + database_name(name), **options) for name in names)
+    no_files = _report("", [_unread(spark, [], "ignored")])
+    return union_all([no_files, *(result.report for result in concurrently(spark, loads))])
+
+
 def _fill(database: Database, spec: TableSpec, scan: CsvScan) -> None:
     database.create_table(spec)
     database.append(spec.name, scan.rows)

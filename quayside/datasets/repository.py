@@ -5,6 +5,7 @@
     <repository>/<dataset>/data/<table>/*.csv[.gz]      its rows
 """
 
+import re
 from collections.abc import Mapping
 
 import yaml
@@ -50,3 +51,8 @@ def find_datasets(spark: SparkSession, repository: str) -> list[DatasetFolder]:
     """All datasets of a repository, by name."""
     folders = (DatasetFolder(spark, repository, name) for name in FileSystem(spark, repository).names(repository))
     return [folder for folder in folders if folder.exists()]
+
+
+def database_name(dataset: str) -> str:
+    """A dataset's name as that of a database. Characters that the catalog refuses become '_' and their hex code."""
+    return re.sub(r"[^A-Za-z0-9_]", lambda refused: f"_{ord(refused[0]):x}", dataset)

@@ -1,12 +1,12 @@
 """Convert landed monthly ZIP archives of CSV to Parquet under ``year=/month=`` folders.
 
-A run builds its output in a hidden folder, marks it as ready, and only then moves it into place. A run that
-stops before the mark has published nothing; one that stops after it is completed by the next run. The log of
-converted archives appears last, so finished work is known per archive, and a late archive for a finished month
-is simply added to it.
+A run builds its output and its log in a hidden folder, marks them as ready, and only then moves the output into
+place. A run that stops before the mark has published nothing; one that stops after it is completed by the next
+run. Finished work is known per archive, so a late archive for a finished month is simply added to it.
 """
 
 import uuid
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,8 +19,9 @@ from quayside.plans.combine import union_all
 from quayside.plans.scratch import Scratch
 from quayside.plans.spec import BIGINT, INT, STRING, optional
 from quayside.sources.archives import BAD_ARCHIVE, BAD_CSV, NO_CSV, USABLE, check_archives, read_archives
+from quayside.sources.csv_pieces import shares_per_file
 from quayside.sources.filesystem import FileSystem
-from quayside.sources.raw_files import list_files, metadata_frame, task_count
+from quayside.sources.raw_files import RawFile, list_files, metadata_frame, task_count
 from quayside.sources.tables import COMPRESSION
 
 CONVERTED = "converted"
@@ -32,7 +33,7 @@ _MONTH_IN_NAME = r"_([0-9]+)_([0-9]+)(?:[_-][^/]*)?\.zip\z"
 _FILED = {"year": "filed_year", "month": "filed_month"}
 _MONTHLY = optional(**{_FILED.get(c.name, c.name): c.dataType for c in FLIGHTS.schema}, year=INT, month=INT)
 
-_LISTING = optional(path=STRING, name=STRING, size=BIGINT)
+_LISTING = optional(path=STRING, name=STRING, shares=INT)
 _LOG = optional(name=STRING, archive_year=INT, archive_month=INT, status=STRING, records=BIGINT, detail=STRING)
 
 
@@ -88,13 +89,13 @@ def convert_archives(
     """
     files = FileSystem(spark, target)
     target = files.qualify(target)
-    for run in files.names(f"{target}/_ready"):
+    for run in set(files.names(f"{target}/_ready")) - set(files.names(f"{target}/_published")):
         _publish(spark, files, target, run)
 
     landed = list_files(spark, source)
     tasks = task_count(spark, sum(file.work for file in landed))
     finished = _in_months(_converted_log(spark, files, target), months)
-    pending = _in_months(_with_month(metadata_frame(spark, landed, _LISTING)), months)
+    pending = _in_months(_archives_among(spark, landed), months)
     pending = pending.join(finished, "name", "left_anti").repartition(tasks, "name")
     checked = Scratch(spark, "archives").save(
         check_archives(pending, FLIGHTS.schema), usable=F.count_if(F.col("status") == USABLE)
@@ -146,10 +147,11 @@ def read_month(spark: SparkSession, target: str, year: int, month: int) -> DataF
     return spark.read.schema(_MONTHLY).option("basePath", target).parquet(folder)
 
 
-def _with_month(listing: DataFrame) -> DataFrame:
+def _archives_among(spark: SparkSession, landed: Sequence[RawFile]) -> DataFrame:
     """The files that are named like an archive, each with its month."""
+    entries = ((f.path, f.name, shares) for f, shares in zip(landed, shares_per_file(spark, landed), strict=True))
     year, month = (F.regexp_extract("name", _MONTH_IN_NAME, group).try_cast("int") for group in (1, 2))
-    return listing.select("path", "name", year.alias("archive_year"), month.alias("archive_month")).dropna()
+    return metadata_frame(spark, entries, _LISTING).withColumns({"archive_year": year, "archive_month": month}).dropna()
 
 
 def _in_months(archives: DataFrame, months: Months | None) -> DataFrame:
@@ -157,7 +159,7 @@ def _in_months(archives: DataFrame, months: Months | None) -> DataFrame:
 
 
 def _converted_log(spark: SparkSession, files: FileSystem, target: str) -> DataFrame:
-    logs = [f"{target}/_converted/{run}/log" for run in files.names(f"{target}/_converted")]
+    logs = [f"{target}/_runs/{run}/log" for run in files.names(f"{target}/_ready")]
     return spark.read.schema(_LOG).parquet(*logs) if logs else metadata_frame(spark, [], _LOG)
 
 
@@ -171,20 +173,20 @@ def _prepare(files: FileSystem, archives: DataFrame, target: str, tasks: int) ->
     Archives, not rows, are shuffled: each task gets neighbouring months, and writes as it unpacks.
     """
     month = ["archive_year", "archive_month"]
-    spread = archives.select("path", *month).repartitionByRange(tasks, *month, "path")
-    flights = read_archives(spread, FLIGHTS.schema).toDF(*_MONTHLY.names)
+    shares = archives.selectExpr("path", *month, "shares", "explode(sequence(0, shares - 1)) AS share")
+    ordinary = shares.where("shares = 1").repartitionByRange(tasks, *month, "path")
+    huge = shares.where("shares > 1").repartitionByRange(tasks, "path", "share")
     run = uuid.uuid4().hex
-    with files.staging(target) as staging:
-        _write_by_month(flights, f"{staging}/run/data")
-        archives.select(*_LOG.names).write.parquet(f"{staging}/run/log")
-        files.make_folder(f"{target}/_ready")
-        files.rename(f"{staging}/run", f"{target}/_ready/{run}")
+    flights = read_archives(huge.union(ordinary), FLIGHTS.schema).toDF(*_MONTHLY.names)
+    _write_by_month(flights, f"{target}/_runs/{run}/data")
+    archives.select(*_LOG.names).write.parquet(f"{target}/_runs/{run}/log")
+    files.write_text(f"{target}/_ready/{run}", "")
     return run
 
 
 def _publish(spark: SparkSession, files: FileSystem, target: str, run: str) -> None:
     """Move what is left of a ready run into place. A new month's folder appears in one step."""
-    data = f"{target}/_ready/{run}/data"
+    data = f"{target}/_runs/{run}/data"
     parts = [file.name for file in list_files(spark, data) if file.name.endswith(".parquet")]
     # Move the topmost of year folder, month folder and file that the target does not have yet.
     for depth in (1, 2, 3):
@@ -192,5 +194,4 @@ def _publish(spark: SparkSession, files: FileSystem, target: str, run: str) -> N
         absent = {entry for entry in entries if not files.exists(f"{target}/{entry}")}
         files.rename_all((f"{data}/{entry}", f"{target}/{entry}") for entry in absent)
         parts = [part for part in parts if "/".join(part.split("/")[:depth]) not in absent]
-    files.make_folder(f"{target}/_converted")
-    files.rename(f"{target}/_ready/{run}", f"{target}/_converted/{run}")
+    files.write_text(f"{target}/_published/{run}", "")

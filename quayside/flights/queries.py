@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from quayside.flights import convert, reports, table
 from quayside.flights.model import DelayModel, departure_slots
-from quayside.flights.reports import REPORT_YEARS, carrier
+from quayside.flights.reports import REPORT_YEARS, Years, carrier
 from quayside.flights.schema import AIRPORTS, CARRIERS, FLIGHT_ARCHIVES, FLIGHTS
 from quayside.functions.dates import date_literal
 from quayside.plans.layout import use_all_cores
@@ -85,6 +85,26 @@ def carrier_delay_pct(spark: SparkSession, folder: str) -> DataFrame:
     return reports.delay_share(flights, "period", carrier()).select("period", "carrier", "delayed_pct")
 
 
+def carriers_delayed_in_year(spark: SparkSession, folder: str, year: int = 2007) -> DataFrame:
+    """The carriers that had a delay in one year, ranked by their delayed share."""
+    return carriers_delayed_in_years(spark, folder, (year, year))
+
+
+def carriers_delayed_in_years(spark: SparkSession, folder: str, years: Years = REPORT_YEARS) -> DataFrame:
+    """The carriers that had a delay in a range of years, ranked by their delayed share."""
+    return reports.carrier_ranking(read_flights(spark, folder), years).where("delayed > 0")
+
+
+def all_time_carrier_ranking(spark: SparkSession, folder: str) -> DataFrame:
+    """All carriers, ranked by their delayed share over all years."""
+    return reports.carrier_ranking(read_flights(spark, folder), years=None)
+
+
+def years_with_delays(spark: SparkSession, folder: str) -> DataFrame:
+    """The delayed share of each year that had a delay."""
+    return yearly_delay_pct(spark, folder).where("delayed > 0").select("year", "delayed_pct")
+
+
 def yearly_delay_pct(spark: SparkSession, folder: str) -> DataFrame:
     """Flights, delayed departures and delayed share of each year."""
     return reports.delay_share(read_flights(spark, folder), F.year("flightdate").alias("year")).orderBy("year")
@@ -95,6 +115,12 @@ def best_connected_cities(spark: SparkSession, folder: str) -> DataFrame:
     return reports.best_connected_cities(read_flights(spark, folder), {"2000-2010": (2000, 2010), "all": None})
 
 
+def all_time_best_connected(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    """The cities reached from the most others over all years, best connected first."""
+    cities = reports.best_connected_cities(read_flights(spark, folder), {"all": None}, k).drop("period")
+    return cities.orderBy(F.desc("origin_cities"), "destcityname")
+
+
 def carrier_scorecard(spark: SparkSession, folder: str) -> DataFrame:
     """Each carrier's years of service and rate of arrivals over 30 minutes late, before 2010."""
     return reports.carrier_scorecard(read_flights(spark, folder))

@@ -69,6 +69,12 @@ def delay_share(flights: DataFrame, *groups: Column | str, minutes: int = DELAY_
     return counts.withColumn("delayed_pct", percent("delayed", "flights"))
 
 
+def carrier_ranking(flights: DataFrame, years: Years) -> DataFrame:
+    """The ``delay_share`` of every carrier in some years, worst first."""
+    shares = delay_share(flights.where(in_years("flightdate", years)), carrier())
+    return shares.orderBy(F.desc("delayed_pct"), "carrier")
+
+
 def by_period(flights: DataFrame, periods: Mapping[str, Years]) -> DataFrame:
     """Each flight once for every named ``period`` that it falls in, so that one scan serves them all."""
     within = {name: in_years("flightdate", years) for name, years in periods.items()}

@@ -148,3 +148,18 @@ DELAYS_BY_CARRIER = f"""
 """
 
 FLIGHTS_BY_YEAR = f"WITH {_FLIGHTS} SELECT year, count(*) AS flights FROM f GROUP BY ALL"
+
+_CARRIER_SHARES = f"""
+    WITH {_FLIGHTS} SELECT carrier, count(*) AS flights, {_DELAYED} AS delayed, 100 * delayed / count(*) AS delayed_pct
+    FROM f
+"""
+
+CARRIERS_DELAYED_IN_YEAR = f"{_CARRIER_SHARES} WHERE year = 2007 GROUP BY carrier HAVING delayed > 0"
+
+CARRIERS_DELAYED_IN_YEARS = f"{_CARRIER_SHARES} WHERE year BETWEEN 2000 AND 2008 GROUP BY carrier HAVING delayed > 0"
+
+ALL_TIME_CARRIER_RANKING = f"{_CARRIER_SHARES} GROUP BY carrier"
+
+YEARS_WITH_DELAYS = f"SELECT year, delayed_pct FROM ({YEARLY_DELAY_PCT}) WHERE delayed > 0"
+
+ALL_TIME_BEST_CONNECTED = f"SELECT destcityname, origin_cities FROM ({BEST_CONNECTED_CITIES}) WHERE period = 'all'"

@@ -6,27 +6,31 @@ from pyspark.sql import functions as F
 from quayside.operators.skew import key_parts, salted_join
 from quayside.plans.scratch import Saved, Scratch
 
+_PASSES_PER_HASH = 4
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label the nodes of undirected edges ``(a, b)``: one row per ``node``, with a ``component`` that is equal
     exactly for connected nodes. An edge from a node to itself adds that node.
 
     Each pass merges every node into the neighbour with the lowest hash, and goes on with the edges between the
-    merged nodes. Whatever the shape of the graph, that removes a constant share of its nodes on average, so
-    the number of passes is logarithmic (Bögeholz, Brand and Todor, "In-database connected component
-    analysis", 2020). A node that has no edge left drops out.
+    merged nodes. With a new hash function that removes a constant share of the nodes of any graph on average, so
+    the number of passes is logarithmic (Bögeholz, Brand and Todor, "In-database connected component analysis",
+    2020). Each function is kept for a few passes, which lets a star collapse in two.
     """
     scratch = Scratch(edges.sparkSession, "components")
     remaining = scratch.save(_undirected(edges))
     merges: list[Saved] = []
     while remaining.size or not merges:
-        merges.append(scratch.save(_merge_targets(remaining.rows, seed=len(merges))))
+        merges.append(scratch.save(_merge_targets(remaining.rows, seed=len(merges) // _PASSES_PER_HASH)))
         moved = remaining.rows
         for end in ("a", "b"):
             targets = merges[-1].rows.withColumnRenamed("node", end)
             joined = salted_join(moved, targets, [end], key_parts(remaining.rows, [end], remaining.size))
             moved = joined.drop(end).withColumnRenamed("component", end)
-        remaining = scratch.save(_undirected(moved.where("a != b")))
+        fewer = scratch.save(_undirected(moved.where("a != b")))
+        scratch.discard(remaining)
+        remaining = fewer
     return _follow_merges(merges)
 
 
@@ -73,6 +77,7 @@ def distances_to_roots(links: DataFrame, roots: DataFrame) -> DataFrame:
     while True:
         # Routes within a cycle would double in length without end; no shortest one outgrows the graph.
         extended = scratch.save(_shortest(_extend(routes).where(f"steps <= {longest}")), **progress)
+        scratch.discard(routes)
         if extended.measures == routes.measures or extended.size == extended.measures["reached"]:
             return extended.rows.where("via IS NULL").selectExpr("node", "steps AS distance")
         routes = extended

@@ -1,7 +1,7 @@
 """Find the keys that would overload a task, and shuffle or join without letting them.
 
-Where a hot key is salted, the salt is the row's input partition. That separates identical rows too, and unlike
-a random number it is the same when a lost task is run again.
+Where a hot key is salted, the salt is a hash of the row and of its input partition. The latter separates identical
+rows too, and unlike a random number both are the same when a lost task is run again.
 """
 
 import math
@@ -10,6 +10,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quayside.plans.spec import quoted
+
 MIN_ROWS_SETTING = "spark.quayside.hotKey.minRows"
 
 _DEFAULT_MIN_ROWS = 20_000
@@ -80,4 +82,6 @@ def salted_join(
 
 
 def _salted(rows: DataFrame, parts: Column) -> DataFrame:
-    return rows.withColumn(_SALT, F.pmod(F.spark_partition_id(), parts))
+    hashable = (quoted(name) for name, kind in rows.dtypes if "map<" not in kind)
+    salt = F.pmod(F.xxhash64(F.spark_partition_id(), *hashable), parts).cast("int")
+    return rows.withColumn(_SALT, F.when(parts > 1, salt).otherwise(0))

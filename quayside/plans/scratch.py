@@ -1,7 +1,6 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
 
 import tempfile
-import uuid
 from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -32,27 +31,36 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
 
 class Saved(NamedTuple):
-    """Rows read from their written copy, how many there are, and what was measured on them."""
+    """Rows read from their written copy, how many there are, what was measured on them, and where they lie."""
 
     rows: DataFrame
     size: int
     measures: dict[str, Any]
+    folder: str
 
 
 class Scratch:
     """Cuts lineage by writing rows as Parquet, which also gives the planner their true size."""
 
     def __init__(self, spark: SparkSession, purpose: str):
-        self._folder = scratch_folder(spark, purpose)
+        self._spark = spark
+        self._prefix = f"quayside-{purpose}"
+        self._parent = shared_folder(spark)
+        self._files = FileSystem(spark, self._parent)
 
     def save(self, rows: DataFrame, **measures: Column) -> Saved:
         """Compute the rows once. They are counted, and the aggregates ``measures`` taken, on their way out."""
-        path = f"{self._folder}/{uuid.uuid4().hex}"
+        folder = self._files.make_temporary(self._parent, self._prefix)
         seen = Observation()
         named = (measure.alias(name) for name, measure in measures.items())
-        rows.observe(seen, F.count("*").alias("_size"), *named).write.options(**_SMALL_ROW_GROUPS).parquet(path)
+        observed = rows.observe(seen, F.count("*").alias("_size"), *named)
+        observed.write.options(**_SMALL_ROW_GROUPS).parquet(folder, mode="append")
         measured = dict(seen.get)
-        return Saved(rows.sparkSession.read.schema(rows.schema).parquet(path), measured.pop("_size"), measured)
+        return Saved(self._spark.read.schema(rows.schema).parquet(folder), measured.pop("_size"), measured, folder)
+
+    def discard(self, saved: Saved) -> None:
+        """Free the space of one of this object's own results, once nothing will read it again."""
+        self._files.remove_own(saved.folder)
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:

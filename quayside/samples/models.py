@@ -38,7 +38,7 @@ def classify(training: DataFrame, unseen: DataFrame, label: str, measurements: S
     return scored.select(*unseen.columns, F.get(names, F.col(_INDEX).cast("int")).alias(predicted))
 
 
-def cluster(rows: DataFrame, measurements: Sequence[str], k: int, number_by: str, starts: int = 4) -> DataFrame:
+def cluster(rows: DataFrame, measurements: Sequence[str], k: int, number_by: str, starts: int = 3) -> DataFrame:
     """Add ``cluster``, from 0, by k-means. Clusters are numbered by their mean of the measurement ``number_by``.
 
     K-means can settle on a poor grouping, so it is started several times and the tightest result is kept.

@@ -60,8 +60,11 @@ def check_archives(archives: DataFrame, schema: T.StructType) -> DataFrame:
 
 
 def read_archives(archives: DataFrame, schema: T.StructType) -> DataFrame:
-    """The records of usable archives, bound to the schema by header name. Absent columns are null."""
-    passed = archives.drop("content", "path").schema
+    """The records of usable archives, bound to the schema by header name. Absent columns are null.
+
+    To divide a huge archive among tasks, list it once for each ``share`` out of its ``shares``.
+    """
+    passed = archives.drop("content", "path", "share", "shares").schema
     output = T.StructType([*schema, *passed]).toNullable()
     arrow_output = to_arrow_schema(output)
     as_text = to_arrow_schema(T.StructType([*optional(**dict.fromkeys(schema.names, STRING)), *passed]))
@@ -148,7 +151,7 @@ def _text_of(archive: dict, wanted: Sequence[str] | None) -> Iterator[pa.RecordB
         header = read_header(stream)
         if wanted is None and header:
             yield pa.record_batch([pa.array([], pa.string())] * len(header), names=header)
-        yield from text_batches(stream, header, wanted)
+        yield from text_batches(stream, header, wanted, archive.get("share", 0), archive.get("shares", 1))
 
 
 def _count_values(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -1,9 +1,11 @@
-"""Cut large plain CSV files at record boundaries, so that one huge file is parsed by many tasks.
+"""Divide CSV files among tasks, so that even one huge file is parsed by many.
 
 A line break may lie within quotes, which is why Spark reads such CSV one file per task. But in RFC 4180 a line
 break ends a record exactly if an even number of quotes precede it. So one cheap parallel pass counts the quotes
 in each block of a file, and a running sum over the blocks tells where each block's first record starts.
-Gzip cannot be entered in the middle; such a file is one piece, which is streamed.
+
+A compressed file cannot be entered in the middle. But unpacking is far cheaper than parsing and storing, so
+several tasks each unpack all of a huge one, and parse only their share of it.
 """
 
 from collections.abc import Iterator, Sequence
@@ -14,25 +16,40 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from quayside.plans.spec import BIGINT, STRING, optional
+from quayside.plans.spec import BIGINT, INT, STRING, optional
 from quayside.sources.raw_files import RawFile, each_row, metadata_frame, open_file, task_count
 
 PIECE_BYTES_SETTING = "spark.quayside.csv.pieceBytes"
 
 _DEFAULT_PIECE_BYTES = 32 << 20
-_PIECE = {"path": STRING, "name": STRING, "offset": BIGINT, "start": BIGINT, "end": BIGINT}
+# With more shares than this, a task would spend most of its time unpacking.
+_MAX_SHARES = 16
+
+_PIECE = {"path": STRING, "name": STRING, "offset": BIGINT, "start": BIGINT, "end": BIGINT, "share": INT, "shares": INT}
 _BLOCK = optional(**_PIECE, quotes=BIGINT, cut_if_even=BIGINT, cut_if_odd=BIGINT)
 
 
+def shares_per_file(spark: SparkSession, files: Sequence[RawFile]) -> list[int]:
+    """How many tasks should read each file, if it is compressed: one, unless it would outlast all the others."""
+    fair_work = max(_piece_bytes(spark), sum(file.work for file in files) // spark.sparkContext.defaultParallelism)
+    return [min(_MAX_SHARES, max(1, file.work // fair_work)) for file in files]
+
+
 def split_into_pieces(spark: SparkSession, files: Sequence[RawFile]) -> DataFrame:
-    """Byte ranges ``(path, name, start, end)`` of whole records that cover the files, with equal work per task."""
-    piece_bytes = int(spark.conf.get(PIECE_BYTES_SETTING, str(_DEFAULT_PIECE_BYTES)))
-    small, large, work = [], [], 0
-    for file in files:
-        can_be_cut = file.size > piece_bytes and not file.name.endswith(".gz")
-        # The offset that puts the middle of the file's bytes at the middle of its share of the work.
-        offset = work + (file.work - file.size) // 2
-        (large if can_be_cut else small).append((file.path, file.name, offset, 0, file.size))
+    """Pieces that hold every record once, spread so that tasks have equal work.
+
+    A piece is a ``share`` out of ``shares`` of the bytes from ``start`` to ``end`` of the file ``name`` at ``path``.
+    Its ``offset`` is where its file lies when the work of all files is laid end to end.
+    """
+    piece_bytes = _piece_bytes(spark)
+    whole, large, work = [], [], 0
+    for file, shares in zip(files, shares_per_file(spark, files), strict=True):
+        if file.size > piece_bytes and not file.name.endswith(".gz"):
+            large.append((file.path, file.name, work, 0, file.size, 0, 1))
+        else:
+            for share in range(shares):
+                middle = work + file.work * (2 * share + 1) // (2 * shares)
+                whole.append((file.path, file.name, middle - file.size // 2, 0, file.size, share, shares))
         work += file.work
     tasks = task_count(spark, work)
 
@@ -40,13 +57,17 @@ def split_into_pieces(spark: SparkSession, files: Sequence[RawFile]) -> DataFram
         middle = F.col("offset") + (F.col("start") + F.col("end")) / 2
         return pieces.repartitionById(tasks, (middle * tasks / (work + 1)).cast("int"))
 
-    pieces = metadata_frame(spark, small, optional(**_PIECE))
+    pieces = metadata_frame(spark, whole, optional(**_PIECE))
     if large:
         blocks = spread(_blocks(metadata_frame(spark, large, optional(**_PIECE)), piece_bytes))
         pieces = pieces.union(_cut(blocks.mapInArrow(_count_quotes, _BLOCK)))
     return spread(pieces)
 
 
+def _piece_bytes(spark: SparkSession) -> int:
+    return int(spark.conf.get(PIECE_BYTES_SETTING, str(_DEFAULT_PIECE_BYTES)))
+
+
 def _blocks(files: DataFrame, block_bytes: int) -> DataFrame:
     starts = files.withColumn("start", F.expr(f"explode(sequence(0L, `end` - 1, {block_bytes}L))"))
     return starts.withColumn("end", F.least("end", F.col("start") + block_bytes))

@@ -8,6 +8,7 @@ import csv
 import io
 import re
 from collections.abc import Iterable, Iterator, Sequence
+from itertools import islice
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -33,11 +34,16 @@ def read_header(stream: io.BufferedIOBase) -> list[str]:
 
 
 def text_batches(
-    stream: io.BufferedIOBase, header: Sequence[str], wanted: Sequence[str] | None = None
+    stream: io.BufferedIOBase,
+    header: Sequence[str],
+    wanted: Sequence[str] | None = None,
+    share: int = 0,
+    shares: int = 1,
 ) -> Iterator[pa.RecordBatch]:
     """The records that follow the header, as text. An empty field is null, but a quoted one is ''.
 
-    Only ``wanted`` columns are kept, in that order; those that the header lacks are null.
+    Only ``wanted`` columns are kept, in that order; those that the header lacks are null. If several tasks
+    read the same stream, each parses its ``share`` of the blocks, and together they return every record once.
     """
     columns = list(header if wanted is None else wanted) or list(header[:1])
     parsing = arrow_csv.ParseOptions(newlines_in_values=True, ignore_empty_lines=False)
@@ -49,7 +55,7 @@ def text_batches(
         strings_can_be_null=True,
         quoted_strings_can_be_null=False,
     )
-    for block in _whole_records(stream):
+    for block in islice(_whole_records(stream), share, None, shares):
         if not header or (len(header) > 1 and _has_blank_line(block)):
             raise MalformedCsv("a line is blank")
         reading = arrow_csv.ReadOptions(column_names=header, block_size=len(block) + 1, use_threads=False, skip_rows=1)

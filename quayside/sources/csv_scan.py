@@ -144,4 +144,4 @@ def _text_of(piece: dict, known: frozenset[str], wanted: list[str]) -> Iterator[
             header = read_header(stream)
         if unknown := set(header) - known:
             raise MalformedCsv(f"unknown columns: {', '.join(sorted(unknown))}")
-        yield from text_batches(stream, header, wanted)
+        yield from text_batches(stream, header, wanted, piece["share"], piece["shares"])

@@ -18,6 +18,7 @@ class FileSystem:
     def __init__(self, spark: SparkSession, path: str):
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._fs = self._path(path).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._made: set[str] = set()
 
     def qualify(self, path: str) -> str:
         """The absolute form of a path, with its scheme."""
@@ -74,9 +75,16 @@ class FileSystem:
         try:
             yield folder
         finally:
-            self._fs.delete(self._path(folder), True)
+            self.remove_own(folder)
+
+    def remove_own(self, folder: str) -> None:
+        """Remove a temporary or staging folder that this very object has made. Any other path is refused."""
+        if folder not in self._made:
+            raise PermissionError(f"{folder} was not made here")
+        self._fs.delete(self._path(folder), True)
 
     def _make_new(self, parent: str, prefix: str) -> str:
         folder = self.qualify(f"{parent}/{prefix}-{uuid.uuid4().hex}")
         self.make_folder(folder)
+        self._made.add(folder)
         return folder

@@ -106,6 +106,12 @@ class FileIngest:
         files = self.store.read(INGEST_LOG.name).groupBy("path").agg(last)
         return files.selectExpr("path", "last.status", "last.error", "last.attempt AS attempts")
 
+    def throughput(self, since: dt.datetime | None = None) -> DataFrame:
+        """Per ``target``: the rows read and produced, and the failed attempts, optionally from a given time on."""
+        sums = (F.sum(name).alias(name) for name in ("read_rows", "produced_rows"))
+        failures = F.count_if(F.col("status") != PROCESSED).alias("failed_attempts")
+        return self.log(since).groupBy("target").agg(*sums, failures)
+
     def reset(self) -> None:
         """Start again with empty tables, an empty log and no progress. Stop the stream first."""
         self.store.reset()

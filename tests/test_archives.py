@@ -12,9 +12,10 @@ from quayside.flights import convert
 from quayside.flights.queries import flights_schema_inference
 from quayside.flights.schema import FLIGHTS
 from quayside.sources.archives import check_archives, infer_schema
+from quayside.sources.csv_pieces import PIECE_BYTES_SETTING
 from quayside.sources.filesystem import FileSystem
 from tests.plain_readers import unpack_archives
-from tests.support import parquet_files, rows_of
+from tests.support import parquet_files, rows_of, setting
 
 HEADER = '"depdelay","iata_code_reporting_airline","flightdate","year"\n'
 RECORDS = '11,"A1",2001-02-03,1999\n,"A1",2001-02-04,2001\n'
@@ -98,22 +99,35 @@ def test_a_second_run_rewrites_nothing_but_takes_late_archives(tmp_path, source,
     assert first.items() < files().items()
 
 
-@pytest.mark.parametrize("stop_at", ["/_ready/", "/months/year=2001", "/_converted/"])
-def test_a_stop_at_any_step_is_made_good_by_the_next_run(spark, tmp_path, run, monkeypatch, stop_at):
-    rename = FileSystem.rename
+@pytest.mark.parametrize(
+    "step, stop_at", [("write_text", "/_ready/"), ("rename", "/year=2001"), ("write_text", "/_published/")]
+)
+def test_a_stop_at_any_step_is_made_good_by_the_next_run(spark, tmp_path, run, monkeypatch, step, stop_at):
+    original = getattr(FileSystem, step)
 
-    def stopping(self, source, target):
-        if stop_at in target:
+    def stopping(self, path, other):
+        if stop_at in path:
             raise OSError("stop")
-        rename(self, source, target)
+        original(self, path, other)
 
     with monkeypatch.context() as patch, pytest.raises(OSError, match="stop"):
-        patch.setattr(FileSystem, "rename", stopping)
+        patch.setattr(FileSystem, step, stopping)
         run()
     assert convert.read_months(spark, str(tmp_path / "months")).count() in (0, 3)
     assert run() == SUMMARY
 
 
+def test_a_huge_archive_is_shared_among_tasks(spark, tmp_path, source):
+    count = 200_000
+    text = "depdelay,tail_number\n" + "".join(f'{n},"\n{n:0120d}"\n' for n in range(count))
+    (source / "f_2001_1.zip").write_bytes(archive({"a.csv": text}))
+    with setting(spark, PIECE_BYTES_SETTING, "500000"):
+        conversion = convert.convert_archives(spark, str(source), str(tmp_path / "months"), RANGE)
+    january = (2001, 1, 1, 0, 0, 0, count, sum(range(count)))
+    assert rows_of(convert.monthly_summary(conversion, RANGE)) == [january, *SUMMARY[1:]]
+    assert len(parquet_files(tmp_path / "months/year=2001/month=1")) >= 3
+
+
 def test_from_archives_to_report(spark, tmp_path, source):
     report = convert.archives_to_delay_report(spark, str(source), str(tmp_path / "months"))
     assert rows_of(report.delays) == sorted([(2001, "", 1, 0, 0), *((y, "A1", 2, 1, 50) for y in (2000, 2001, 2002))])

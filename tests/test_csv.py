@@ -115,6 +115,16 @@ def test_a_large_file_is_cut_only_between_records(spark, tmp_path, piece_bytes):
     assert (rows_of(scan.rows.select("name", "n")), scan.failed) == (sorted(rows), 1)
 
 
+def test_a_huge_gzip_file_is_shared_among_tasks(spark, tmp_path):
+    count = 200_000
+    text = b"name,n\n" + b"".join(b'"\n%0120d",%d\n' % (n, n) for n in range(count))
+    files = list_files(spark, write_files(tmp_path, {"huge.csv.gz": gzip.compress(text, 1)}))
+    with setting(spark, PIECE_BYTES_SETTING, "1000000"):
+        rows = read_csv(spark, files, SCHEMA, ["n"]).withColumn("task", F.spark_partition_id()).toArrow()
+    assert sorted(rows["n"].to_pylist()) == list(range(count))
+    assert len(rows["task"].unique()) >= 3
+
+
 @pytest.mark.parametrize("compress", [False, True])
 def test_every_type_survives_an_export(spark, tmp_path, compress):
     schema = T.StructType.fromDDL(

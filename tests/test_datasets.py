@@ -7,7 +7,7 @@ import pytest
 
 from quayside.datasets.catalog import Database
 from quayside.datasets.dump import REPLACED, dump_dataset
-from quayside.datasets.load import load_dataset
+from quayside.datasets.load import load_dataset, load_repository
 from quayside.datasets.repository import DatasetFolder, find_datasets
 from quayside.plans.spec import DATE, INT, STRING, Limit, TableSpec, required
 from tests.support import parquet_files, rows_of, stored_values
@@ -89,6 +89,13 @@ def test_plain_loads_append_and_clean_loads_start_afresh(spark, tmp_path, reposi
     assert rows_of(database.row_counts()) == [("(total)", 5), ("tags", 2), ("visits", 3)]
 
 
+def test_a_whole_repository_loads_into_one_database_per_dataset(spark, repository, name):
+    DatasetFolder(spark, repository, "no data").write_definition(TAGS)
+    assert load_repository(spark, repository, prefix=f"{name}_").count() == 7
+    assert Database(spark, f"{name}_no_20data").tables() == ["tags"]
+    assert rows_of(Database(spark, f"{name}_{name}").read("visits")) == VISIT_ROWS
+
+
 def test_a_dry_run_creates_no_database(spark, repository, name):
     load_dataset(spark, name, repository, dry_run=True)
     assert not spark.catalog.databaseExists(name)

@@ -1,5 +1,7 @@
 """Every job over a folder of tables returns what its SQL statement says, on the sample data and on odd rows."""
 
+from functools import partial
+
 import pytest
 
 from quayside.chain import queries as chain
@@ -7,7 +9,7 @@ from quayside.chain import sql as chain_sql
 from quayside.chain import studies as chain_studies
 from quayside.chain import studies_sql as chain_studies_sql
 from quayside.clickstream import queries as clickstream
-from quayside.clickstream import sessions
+from quayside.clickstream import sessions, traffic
 from quayside.clickstream import sql as clickstream_sql
 from quayside.clickstream import studies as clickstream_studies
 from quayside.clickstream import studies_sql as clickstream_studies_sql
@@ -83,6 +85,25 @@ SPLIT_HOT_KEYS = [
     clickstream_studies.return_gaps,
 ]
 
+# The sort keys of the reports that promise an order; a minus means largest first.
+ORDERED = {
+    clickstream.category_sales: "-sales category",
+    clickstream.first_buying_session_trace: "timestamp path1 path2",
+    clickstream.purchased_categories: "-lines category",
+    clickstream.purchases_by_weekday: "week_day",
+    clickstream.top_exit_pages: "-sessions last_url",
+    clickstream.top_referrers: "-hits ref_domain",
+    flights.all_time_best_connected: "-origin_cities destcityname",
+    flights.carrier_scorecard: "-rate carrier",
+    flights.carriers_delayed_in_years: "-delayed_pct carrier",
+    flights.delays_by_weekday: "-delayed",
+    flights.flights_by_weekday: "-flights",
+    flights.top_delay_airports: "-delayed origin",
+    flights.top_routes: "-flights origincityname destcityname",
+    flights.yearly_delay_pct: "year",
+    flights_studies.days_by_delay: "-delay_minutes flightdate",
+}
+
 
 def each(jobs):
     return pytest.mark.parametrize("job", list(jobs), ids=lambda job: job.__name__)
@@ -99,6 +120,26 @@ def test_estimates_are_close(spark, tables, job):
     assert_matches_sql(job(spark, tables), statement, tables, estimated=estimated)
 
 
+@each(ORDERED)
+def test_order(spark, sample_tables, job):
+    rows, keys = job(spark, sample_tables).collect(), ORDERED[job].split()
+    assert rows == sorted(rows, key=lambda row: [-row[key[1:]] if key[0] == "-" else row[key] for key in keys])
+
+
+@pytest.mark.parametrize(
+    "report, statement",
+    [
+        (traffic.overview, clickstream_sql.EXACT_TRAFFIC_OVERVIEW),
+        (traffic.profile, clickstream_sql.EXACT_TRAFFIC_PROFILE),
+        (traffic.page_type_profile, clickstream_sql.EXACT_PAGE_TYPE_PROFILE),
+        (partial(traffic.active_users, anchor=clickstream.REPORT_DAY), clickstream_sql.EXACT_ACTIVE_USERS),
+    ],
+    ids=["overview", "profile", "page_type_profile", "active_users"],
+)
+def test_distinct_counts_can_be_exact(spark, odd_tables, report, statement):
+    assert_matches_sql(report(clickstream.read_hits(spark, odd_tables), exact=True), statement, odd_tables)
+
+
 @each(WITH_IDS)
 def test_id_tables(spark, tables, job):
     table = job(spark, tables)

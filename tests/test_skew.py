@@ -38,6 +38,13 @@ def test_spreading_by_key(skewed):
     assert_whole_and_even(spread_by_key(skewed, ["key"]))
 
 
+def test_a_task_that_is_run_again_sends_its_rows_the_same_way(skewed):
+    def destinations(rows):
+        return Counter(spread_by_key(rows, ["key"]).withColumn("task", F.spark_partition_id()).collect())
+
+    assert destinations(skewed) == destinations(skewed.sortWithinPartitions(F.desc("key")))
+
+
 def test_spreading_by_range(skewed):
     assert_whole_and_even(spread_by_range(skewed, ["key"]))
 

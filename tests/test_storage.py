@@ -180,3 +180,10 @@ def test_inventory_of_many_files(spark, tmp_path):
 def test_scratch_folders_are_new_and_shared(spark):
     first, second = scratch_folder(spark, "test"), scratch_folder(spark, "test")
     assert first != second and first.startswith(FileSystem(spark, first).qualify(shared_folder(spark)))
+
+
+def test_only_own_folders_can_be_removed(spark, tmp_path):
+    files = FileSystem(spark, str(tmp_path))
+    with files.staging(str(tmp_path)), pytest.raises(PermissionError):
+        files.remove_own(str(tmp_path))
+    assert list(tmp_path.iterdir()) == []
