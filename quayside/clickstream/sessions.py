@@ -16,6 +16,7 @@ from quayside.operators.skew import key_parts, salted_join
 from quayside.operators.totals import Total
 from quayside.plans.layout import spread_by_range
 from quayside.plans.scratch import Scratch
+from quayside.plans.sizing import tasks_for_rows
 
 DURATION_LEVELS = (0.05, 0.2, 0.5, 0.95)
 MAX_BROADCAST_SESSIONS = 1_000_000
@@ -27,7 +28,7 @@ def session_trace(hits: DataFrame, sessionid: int | None) -> DataFrame:
     session = hits.where(F.col("sessionid") == sessionid).select(
         "sessionid", "timestamp", *others, F.size("products").alias("product_count")
     )
-    return spread_by_range(session, HIT_ORDER).sortWithinPartitions(*HIT_ORDER)
+    return spread_by_range(session, HIT_ORDER, tasks_for_rows(session)).sortWithinPartitions(*HIT_ORDER)
 
 
 def event_context(hits: DataFrame) -> DataFrame:

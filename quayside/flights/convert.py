@@ -17,11 +17,12 @@ from quayside.flights.schema import FLIGHTS
 from quayside.operators.skew import spread_by_key
 from quayside.plans.combine import union_all
 from quayside.plans.scratch import Scratch
+from quayside.plans.sizing import task_count
 from quayside.plans.spec import BIGINT, INT, STRING, optional
 from quayside.sources.archives import BAD_ARCHIVE, BAD_CSV, NO_CSV, USABLE, check_archives, read_archives
 from quayside.sources.csv_pieces import shares_per_file
 from quayside.sources.filesystem import FileSystem
-from quayside.sources.raw_files import RawFile, list_files, metadata_frame, task_count
+from quayside.sources.raw_files import RawFile, list_files, metadata_frame
 from quayside.sources.tables import COMPRESSION
 
 CONVERTED = "converted"

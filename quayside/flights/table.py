@@ -14,6 +14,7 @@ from quayside.functions.text import filled
 from quayside.operators.lookup import small_dictionary
 from quayside.plans.combine import concurrently
 from quayside.plans.conform import breaks_a_limit, broken_limits, conform, count_violations, text_sql
+from quayside.plans.sizing import tasks_for_rows
 from quayside.plans.spec import BIGINT, Limit, TableSpec, optional, required
 from quayside.sources.tables import COMPRESSION, read_table, write_table
 
@@ -96,7 +97,7 @@ def load_flights(raw: DataFrame, carriers: DataFrame, target: str) -> LoadedFlig
     concurrently(
         spark,
         [
-            partial(write_table, accepted, f"{target}/flights", spec),
+            partial(write_table, accepted, f"{target}/flights", spec, tasks=tasks_for_rows(raw)),
             partial(rejected.hint("rebalance").write.parquet, f"{target}/rejected", compression=COMPRESSION),
         ],
     )

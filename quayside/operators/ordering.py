@@ -5,10 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quayside.operators.skew import shuffle_tasks
 from quayside.operators.totals import Totals
 from quayside.plans.layout import spread_by_range
 from quayside.plans.scratch import materialize
+from quayside.plans.sizing import shuffle_tasks
 
 _SLICE = "_slice"
 _PLACE = "_place"

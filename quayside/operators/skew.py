@@ -7,9 +7,10 @@ rows too, and unlike a random number both are the same when a lost task is run a
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quayside.plans.sizing import shuffle_tasks
 from quayside.plans.spec import quoted
 
 MIN_ROWS_SETTING = "spark.quayside.hotKey.minRows"
@@ -22,11 +23,6 @@ _PARTS_PER_THRESHOLD = 8
 _SALT = "_salt"
 
 
-def shuffle_tasks(spark: SparkSession) -> int:
-    """How many tasks share a shuffle."""
-    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-
-
 def key_parts(rows: DataFrame, keys: Sequence[str], size: int | None = None) -> Column | None:
     """An expression for the number of parts that a row's key must be cut into; ``None`` if no key is hot.
 

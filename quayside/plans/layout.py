@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quayside.functions.text import file_tag
+from quayside.plans.sizing import tasks_for_rows
 from quayside.plans.spec import TableSpec
 
 PARTITION = "partition_id"
@@ -17,8 +18,8 @@ MAX_TAG_LENGTH = 120
 _ORIGIN = "_origin"
 
 
-def spread_by_range(rows: DataFrame, order: Sequence[Column | str], ranges: int | None = None) -> DataFrame:
-    """Shuffle rows into ranges of similar size that follow each other in ``order``.
+def spread_by_range(rows: DataFrame, order: Sequence[Column | str], ranges: int | None) -> DataFrame:
+    """Shuffle rows into ranges of similar size that follow each other in ``order``. ``None`` lets Spark count.
 
     A range cannot end within a run of equal values, so the input partition is added as a last sort key.
     That cuts up even a huge run of identical rows, and unlike a random salt it is the same when a lost
@@ -36,11 +37,11 @@ def use_all_cores(rows: DataFrame, key: str) -> DataFrame:
     return rows.repartition(cores, key) if rows.rdd.getNumPartitions() < 2 * cores else rows
 
 
-def arrange(rows: DataFrame, spec: TableSpec, *, shuffle: bool = True, files: int | None = None) -> DataFrame:
+def arrange(rows: DataFrame, spec: TableSpec, *, shuffle: bool = True, tasks: int | None = None) -> DataFrame:
     """The table's stored columns in its order, with ``partition_id`` added if it is partitioned.
 
-    With ``shuffle``, files cover ranges that follow each other, and a large partition is written by many
-    tasks. Without, each task sorts what it has, which suits input that arrives grouped already.
+    With ``shuffle``, ``tasks`` cover ranges that follow each other, so a large partition is written by many.
+    Without, each task sorts what it has, which suits input that arrives grouped already.
     """
     rows = spec.stored_columns(rows)
     order = [F.expr(key) for key in spec.sort_by]
@@ -48,9 +49,10 @@ def arrange(rows: DataFrame, spec: TableSpec, *, shuffle: bool = True, files: in
         rows = rows.withColumn(PARTITION, _partition_id(rows, spec.partition_by))
         order.insert(0, F.col(PARTITION))
     if not order:
-        return rows.repartition(files) if files else rows
+        return rows.repartition(tasks) if tasks else rows
     if shuffle:
-        rows = spread_by_range(rows, order, files)
+        # Merged rows are costly to count, but being distinct they are sized well by their bytes.
+        rows = spread_by_range(rows, order, tasks or (None if spec.merge_by else tasks_for_rows(rows)))
     return rows.sortWithinPartitions(*order)
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from quayside.sources.filesystem import FileSystem
 
 # Readers can only split a file between row groups, and one task may have written much of the data.
-_SMALL_ROW_GROUPS = {"parquet.block.size": 16 << 20}
+_SMALL_ROW_GROUPS = {"parquet.block.size": 16 << 20, "parquet.block.row.count.limit": 250_000}
 
 
 def shared_folder(spark: SparkSession) -> str:

@@ -104,7 +104,7 @@ class BatchStore:
         compacted = Batch(live[-1].home, _new_name(_number(live[-1].name)))
         layout = replace(spec, partition_by=spec.partition_by or partition_by)
         rows = spec.merged(self._scan(table, live))
-        write_table(rows, compacted.folder(table), layout, files=self._compacted_file_count(table))
+        write_table(rows, compacted.folder(table), layout, tasks=self._compacted_file_count(table))
         self._files.write_text(f"{compacted.home}/compactions/{table}/{compacted.name}", "")
 
     def reset(self) -> None:

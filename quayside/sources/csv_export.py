@@ -12,6 +12,7 @@ from pyspark.sql import types as T
 
 from quayside.functions.text import file_tag, or_empty
 from quayside.plans.layout import MAX_TAG_LENGTH, spread_by_range
+from quayside.plans.sizing import tasks_for_rows
 from quayside.plans.spec import BINARY, TableSpec, quoted
 from quayside.sources.csv_scan import is_csv, is_json_field, read_csv
 from quayside.sources.filesystem import FileSystem
@@ -43,7 +44,7 @@ def export_csv(rows: DataFrame, folder: str, spec: TableSpec, compress: bool = T
     order = [F.expr(key) for key in spec.sort_by]
     keyed = spec.stored_columns(rows).withColumn(_VALUE, partition_value(spec))
     if spec.partition_by or order:
-        keyed = spread_by_range(keyed, [_VALUE, *order])
+        keyed = spread_by_range(keyed, [_VALUE, *order], tasks_for_rows(rows))
     written = Observation()
     named = keyed.observe(written, F.count("*").alias("rows")).withColumn(_STEM, _file_stem(F.col(_VALUE)))
     records = named.sortWithinPartitions(_STEM, *order).drop(_VALUE).withColumns(_special_fields(spec.schema))

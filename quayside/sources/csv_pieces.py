@@ -8,6 +8,7 @@ A compressed file cannot be entered in the middle. But unpacking is far cheaper
 several tasks each unpack all of a huge one, and parse only their share of it.
 """
 
+import math
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -16,8 +17,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from quayside.plans.sizing import task_count
 from quayside.plans.spec import BIGINT, INT, STRING, optional
-from quayside.sources.raw_files import RawFile, each_row, metadata_frame, open_file, task_count
+from quayside.sources.raw_files import RawFile, each_row, metadata_frame, open_file
 
 PIECE_BYTES_SETTING = "spark.quayside.csv.pieceBytes"
 
@@ -25,7 +27,7 @@ _DEFAULT_PIECE_BYTES = 32 << 20
 # With more shares than this, a task would spend most of its time unpacking.
 _MAX_SHARES = 16
 
-_PIECE = {"path": STRING, "name": STRING, "offset": BIGINT, "start": BIGINT, "end": BIGINT, "share": INT, "shares": INT}
+_PIECE = {"path": STRING, "name": STRING, "number": BIGINT, "start": BIGINT, "end": BIGINT, "share": INT, "shares": INT}
 _BLOCK = optional(**_PIECE, quotes=BIGINT, cut_if_even=BIGINT, cut_if_odd=BIGINT)
 
 
@@ -36,32 +38,32 @@ def shares_per_file(spark: SparkSession, files: Sequence[RawFile]) -> list[int]:
 
 
 def split_into_pieces(spark: SparkSession, files: Sequence[RawFile]) -> DataFrame:
-    """Pieces that hold every record once, spread so that tasks have equal work.
+    """Pieces that hold every record once, spread over tasks.
 
     A piece is a ``share`` out of ``shares`` of the bytes from ``start`` to ``end`` of the file ``name`` at ``path``.
-    Its ``offset`` is where its file lies when the work of all files is laid end to end.
+    Pieces are dealt out in turn by their ``number``, largest file first. So each task gets files of every size,
+    which keeps tasks even where sizes mislead, as they do for files of repeated rows.
     """
     piece_bytes = _piece_bytes(spark)
-    whole, large, work = [], [], 0
+    files = sorted(files, key=lambda file: -file.work)
+    whole, large, number = [], [], 0
     for file, shares in zip(files, shares_per_file(spark, files), strict=True):
         if file.size > piece_bytes and not file.name.endswith(".gz"):
-            large.append((file.path, file.name, work, 0, file.size, 0, 1))
+            large.append((file.path, file.name, number, 0, file.size, 0, 1))
+            number += math.ceil(file.size / piece_bytes)
         else:
-            for share in range(shares):
-                middle = work + file.work * (2 * share + 1) // (2 * shares)
-                whole.append((file.path, file.name, middle - file.size // 2, 0, file.size, share, shares))
-        work += file.work
-    tasks = task_count(spark, work)
+            whole += [(file.path, file.name, number + share, 0, file.size, share, shares) for share in range(shares)]
+            number += shares
+    tasks = max(1, min(number, task_count(spark, sum(file.work for file in files))))
 
-    def spread(pieces: DataFrame) -> DataFrame:
-        middle = F.col("offset") + (F.col("start") + F.col("end")) / 2
-        return pieces.repartitionById(tasks, (middle * tasks / (work + 1)).cast("int"))
+    def dealt(pieces: DataFrame) -> DataFrame:
+        return pieces.repartitionById(tasks, (F.col("number") % tasks).cast("int"))
 
     pieces = metadata_frame(spark, whole, optional(**_PIECE))
     if large:
-        blocks = spread(_blocks(metadata_frame(spark, large, optional(**_PIECE)), piece_bytes))
+        blocks = dealt(_blocks(metadata_frame(spark, large, optional(**_PIECE)), piece_bytes))
         pieces = pieces.union(_cut(blocks.mapInArrow(_count_quotes, _BLOCK)))
-    return spread(pieces)
+    return dealt(pieces)
 
 
 def _piece_bytes(spark: SparkSession) -> int:
@@ -70,7 +72,8 @@ def _piece_bytes(spark: SparkSession) -> int:
 
 def _blocks(files: DataFrame, block_bytes: int) -> DataFrame:
     starts = files.withColumn("start", F.expr(f"explode(sequence(0L, `end` - 1, {block_bytes}L))"))
-    return starts.withColumn("end", F.least("end", F.col("start") + block_bytes))
+    end, number = F.least("end", F.col("start") + block_bytes), F.expr(f"number + start DIV {block_bytes}")
+    return starts.withColumns({"end": end, "number": number})
 
 
 def _cut(blocks: DataFrame) -> DataFrame:

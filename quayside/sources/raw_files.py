@@ -5,7 +5,6 @@ Arrow's file systems see every file and stream it.
 """
 
 import io
-import math
 import re
 from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple
@@ -21,10 +20,6 @@ from quayside.sources.filesystem import FileSystem
 _QUALIFIED_PATH = re.compile(r"(\w+):(?://([^/]*))?(.*)", re.DOTALL)
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 _BUFFER_BYTES = 1 << 20
-
-# Work is measured in bytes of text.
-_MAX_TASK_WORK = 128 << 20
-_MIN_TASK_WORK = 1 << 20
 _WORK_PER_FILE = 16 << 10
 _COMPRESSION_RATIO = 5
 
@@ -42,7 +37,7 @@ class RawFile(NamedTuple):
 
     @property
     def work(self) -> int:
-        """About how much it takes to parse the file."""
+        """About how much it takes to parse the file, in bytes of text."""
         return _WORK_PER_FILE + self.size * (_COMPRESSION_RATIO if self.name.endswith((".gz", ".zip")) else 1)
 
 
@@ -105,12 +100,6 @@ def list_files(spark: SparkSession, folder: str) -> list[RawFile]:
     return sorted(RawFile(f"{folder}/{name}", name, size) for name, size in sizes.items())
 
 
-def task_count(spark: SparkSession, work: int) -> int:
-    """How many tasks should share this much ``RawFile.work``: all cores if it pays, and more if it needs them."""
-    busy_cores = min(spark.sparkContext.defaultParallelism, math.ceil(work / _MIN_TASK_WORK))
-    return max(1, busy_cores, math.ceil(work / _MAX_TASK_WORK))
-
-
 def metadata_frame(spark: SparkSession, entries: Iterable[tuple], schema: T.StructType) -> DataFrame:
     """A DataFrame of facts about files. It goes through Arrow, so reading it starts no Python worker."""
     rows = [dict(zip(schema.names, entry, strict=True)) for entry in entries]

@@ -25,10 +25,10 @@ def source_path(folder: str, spec: TableSpec) -> str:
 
 
 def write_table(
-    rows: DataFrame, path: str, spec: TableSpec, *, shuffle: bool = True, files: int | None = None
+    rows: DataFrame, path: str, spec: TableSpec, *, shuffle: bool = True, tasks: int | None = None
 ) -> None:
     """Write rows to a new folder, partitioned and sorted as declared. See ``arrange`` for the options."""
-    arranged = arrange(rows, spec, shuffle=shuffle, files=files)
+    arranged = arrange(rows, spec, shuffle=shuffle, tasks=tasks)
     arranged.write.parquet(path, partitionBy=PARTITION if spec.partition_by else None, compression=COMPRESSION)
 
 

@@ -45,3 +45,9 @@ def hot_keys(spark):
     """Make small inputs take the ways that are meant for hot keys, with joins that really shuffle."""
     with setting(spark, MIN_ROWS_SETTING, "1"), setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
         yield
+
+
+@pytest.fixture
+def many_tasks(monkeypatch):
+    """Make small inputs be written by several tasks."""
+    monkeypatch.setattr("quayside.plans.sizing.MAX_TASK_WORK", 100)

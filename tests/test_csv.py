@@ -142,12 +142,11 @@ def test_every_type_survives_an_export(spark, tmp_path, compress):
     assert copy.rows.orderBy("n").collect() == source.orderBy("n").collect()
 
 
-def test_files_are_named_by_tag_sorted_and_never_mixed(spark, tmp_path):
+def test_files_are_named_by_tag_sorted_and_never_mixed(spark, tmp_path, many_tasks):
     cities = ["a/b", "a_b", "O'x y", "", None, "山" * 200, "山" * 201] + ["hub"] * 7
     rows = [(city, n) for n in random.Random(1).sample(range(200), 200) for city in cities]
     spec = TableSpec("t", optional(city=STRING, n=INT), partition_by="city", sort_by=("n",))
-    with setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
-        export_csv(spark.createDataFrame(rows, spec.schema), str(tmp_path), spec)
+    export_csv(spark.createDataFrame(rows, spec.schema), str(tmp_path), spec)
 
     files = {}
     for path in sorted(path for path in tmp_path.iterdir() if not path.name.startswith(".")):

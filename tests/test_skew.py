@@ -9,7 +9,8 @@ from quayside.operators.lookup import look_up, small_dictionary, value_map
 from quayside.operators.ordering import number_events
 from quayside.operators.selection import limit_by, sample_by_key
 from quayside.operators.skew import key_parts, salted_join, spread_by_key
-from quayside.plans.layout import spread_by_range
+from quayside.plans.layout import arrange, spread_by_range
+from quayside.plans.spec import TableSpec
 from tests.support import plan_of, rows_of, setting
 
 ROWS = 96_000
@@ -46,7 +47,13 @@ def test_a_task_that_is_run_again_sends_its_rows_the_same_way(skewed):
 
 
 def test_spreading_by_range(skewed):
-    assert_whole_and_even(spread_by_range(skewed, ["key"]))
+    assert_whole_and_even(spread_by_range(skewed, ["key"], 8))
+
+
+def test_identical_rows_stay_apart_although_they_compress_to_nothing(spark):
+    keys = spark.range(1, ROWS + 1, numPartitions=48).selectExpr("IF(id % 3 = 0, 0, id) AS key")
+    rows = keys.selectExpr("key", *(f"xxhash64(key, {n}) AS noise{n}" for n in range(12)))
+    assert_whole_and_even(arrange(rows, TableSpec("t", rows.schema, sort_by=("key",))))
 
 
 def test_numbering(skewed):

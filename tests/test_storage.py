@@ -23,18 +23,12 @@ from quayside.sources.filesystem import FileSystem
 from quayside.sources.parquet_files import SOURCE_FILE, file_inventory, scan_pattern
 from quayside.sources.patterns import PathPattern
 from quayside.sources.tables import between_days, storage_stats
-from tests.support import parquet_files, plan_of, rows_of, setting, stored_values
+from tests.support import parquet_files, plan_of, rows_of, stored_values
 
 EVENTS = TableSpec("events", optional(key=STRING, n=BIGINT), partition_by="n % 2", sort_by=("n",))
 SUMS = TableSpec("sums", EVENTS.schema, sort_by=("key",), merge_by=("key",), merge_with={"n": "sum"})
 
 
-@pytest.fixture
-def many_tasks(spark):
-    with setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
-        yield
-
-
 @pytest.fixture
 def store(spark, tmp_path):
     return BatchStore(spark, str(tmp_path), [EVENTS, SUMS])
