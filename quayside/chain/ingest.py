@@ -72,6 +72,6 @@ def store_transactions(raw: DataFrame, target: str, tables: Sequence[str] = tupl
     return store
 
 
-def compact(store: BatchStore, table: str) -> None:
+def compact(store: BatchStore, table: str, recent_only: bool = False) -> None:
     """Merge a table's batches. Wallets, scripts and witnesses get 32 partitions by id, each sorted by id."""
-    store.compact(table, partition_by=None if table == TRANSACTIONS.name else "pmod(id, 32)")
+    store.compact(table, None if table == TRANSACTIONS.name else "pmod(id, 32)", recent_only)

@@ -43,7 +43,7 @@ def spend_depths(raw: DataFrame, is_origin: Column | str = "is_coinbase") -> Dat
     distinct = named.groupBy("hash").agg(F.bool_or(is_origin).alias("is_origin"))
     nodes = materialize(distinct.withColumn("node", F.monotonically_increasing_id()), "transactions")
 
-    spends = legs(named, "inputs", "spent_transaction_hash", keep=["hash"])
+    spends = legs(named, "inputs", "spent_transaction_hash", keep=["hash"]).where("spent_transaction_hash != ''")
     spends = spends.select("hash", hash_key("spent_transaction_hash").alias("spent"))
     links = look_up(spends, nodes.select("hash", "node"), "hash")
     links = look_up(links, nodes.selectExpr("hash AS spent", "node AS parent"), "spent", skew_of=spends)

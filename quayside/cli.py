@@ -89,11 +89,11 @@ def _backfill(spark: SparkSession, source: str, target: str, years: tuple[int, i
     return failed.count()
 
 
-def _compact(spark: SparkSession, target: str, tables: Sequence[str]) -> None:
+def _compact(spark: SparkSession, target: str, tables: Sequence[str], recent_only: bool) -> None:
     """Merge the batches of normalised tables into few sorted files."""
     store = ingest.chain_ingest(spark, target).store
     for table in tables:
-        ingest.compact(store, table)
+        ingest.compact(store, table, recent_only)
 
 
 def _report(spark: SparkSession, name: str, folder: str, output: str | None) -> None:
@@ -145,7 +145,10 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--poll-seconds", type=int, default=600, help="0 to stop once all files are taken")
 
     command(_backfill, "source", "target").add_argument("--years", type=int, nargs=2, metavar=("FIRST", "LAST"))
-    command(_compact, "target").add_argument("tables", nargs="+", choices=ingest.FEEDS)
+
+    compaction = command(_compact, "target")
+    compaction.add_argument("tables", nargs="+", choices=ingest.FEEDS)
+    compaction.add_argument("--recent-only", action="store_true", help="leave alone what is compacted already")
 
     names = command(_report).add_subparsers(dest="name", required=True, metavar="name")
     for name, function in reports().items():

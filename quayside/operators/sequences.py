@@ -10,6 +10,7 @@ from quayside.operators.timeline import SLICE, TIMELINE, timelines
 from quayside.operators.totals import Totals, combined_totals
 
 _MAX_MOVES = 1 << 16
+# A slice with more events than this is summarised; a quieter one is cheaper to pass on as it is.
 _BUSY_EVENTS = 64
 
 

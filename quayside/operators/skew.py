@@ -38,9 +38,11 @@ def key_parts(rows: DataFrame, keys: Sequence[str], size: int | None = None) ->
     tasks = shuffle_tasks(spark)
     key = F.xxhash64(*keys)
     bucket = F.pmod(key, F.lit(max(_MIN_BUCKETS, _BUCKETS_PER_TASK * tasks)))
-    per_bucket = dict(rows.groupBy(bucket).count().collect())
-    threshold = max(min_rows, sum(per_bucket.values()) / (2 * tasks))
-    too_full = [index for index, count in per_bucket.items() if count > threshold]
+    buckets = rows.groupBy(bucket.alias("index")).count()
+    threshold, too_full = buckets.selectExpr(
+        f"greatest({min_rows}, sum(count) / {2 * tasks}) AS threshold",
+        "filter(collect_list(struct(index, count)), bucket -> bucket.count > threshold).index",
+    ).first()
     if not too_full:
         return None
 

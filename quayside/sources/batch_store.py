@@ -2,9 +2,10 @@
 
 Every write goes to a folder with a new name and counts only once an empty marker file names it::
 
-    <root>/generation-<g>/<table>/batch=<number>-<token>/    data
-    <root>/generation-<g>/commits/<number>-<token>           the batch is complete, in every table
-    <root>/generation-<g>/compactions/<table>/<number>-<token>    stands for all batches up to that number
+    <root>/generation-<g>/
+        <table>/batch=<name>/                              data
+        commits/<number>-<time>                            this batch is complete, in every table
+        compactions/<table>/<last>-<time>-from-<first>     this folder stands for those batches
 
 Nothing is overwritten or deleted, so a stop at any point loses and doubles no row, and running readers keep
 their files. One process writes at a time.
@@ -27,6 +28,7 @@ from quayside.sources.raw_files import RawFile, list_files, metadata_frame
 from quayside.sources.tables import stored_schema, write_table
 
 _GENERATION = "generation-"
+_FROM = "-from-"
 _MAX_FILE_BYTES = 256 << 20
 _MIN_FILE_BYTES = 4 << 20
 
@@ -61,8 +63,7 @@ class BatchStore:
 
     def data_files(self, table: str) -> list[RawFile]:
         """The files that a read of the table opens."""
-        files = (file for batch in self._live(table) for file in list_files(self.spark, batch.folder(table)))
-        return [file for file in files if file.name.endswith(".parquet")]
+        return self._files_of(table, self._live(table))
 
     def generation(self) -> int:
         """How often the store has been reset."""
@@ -71,7 +72,7 @@ class BatchStore:
 
     def last_batch(self) -> int:
         """The number of the newest committed batch; -1 if there is none."""
-        return max(map(_number, self._files.names(f"{self._home()}/commits")), default=-1)
+        return max(map(_last, self._files.names(f"{self._home()}/commits")), default=-1)
 
     def append(self, tables: Mapping[str, DataFrame], number: int | None = None) -> None:
         """Add one batch to some tables. A ``number`` that is committed already makes this do nothing."""
@@ -93,19 +94,22 @@ class BatchStore:
         """Make everything that was written for the batch visible at once."""
         self._files.write_text(f"{batch.home}/commits/{batch.name}", "")
 
-    def compact(self, table: str, partition_by: str | None = None) -> None:
+    def compact(self, table: str, partition_by: str | None = None, recent_only: bool = False) -> None:
         """Rewrite a table as few large files, merged and sorted throughout.
 
-        ``partition_by`` gives folders to a table whose batches are too small to deserve them.
+        ``partition_by`` gives folders to a table whose batches are too small to deserve them. ``recent_only``
+        leaves alone what is compacted already, so that the cost follows the new data and not the whole table.
         """
-        spec, live = self.specs[table], self._live(table)
-        if not live:
+        spec = self.specs[table]
+        batches = [batch for batch in self._live(table) if not (recent_only and _FROM in batch.name)]
+        if not batches:
             return
-        compacted = Batch(live[-1].home, _new_name(_number(live[-1].name)))
+        name = f"{_new_name(_last(batches[-1].name))}{_FROM}{_first(batches[0].name)}"
+        compacted = Batch(batches[0].home, name)
         layout = replace(spec, partition_by=spec.partition_by or partition_by)
-        rows = spec.merged(self._scan(table, live))
-        write_table(rows, compacted.folder(table), layout, tasks=self._compacted_file_count(table))
-        self._files.write_text(f"{compacted.home}/compactions/{table}/{compacted.name}", "")
+        tasks = self._compacted_file_count(self._files_of(table, batches))
+        write_table(spec.merged(self._scan(table, batches)), compacted.folder(table), layout, tasks=tasks)
+        self._files.write_text(f"{compacted.home}/compactions/{table}/{name}", "")
 
     def reset(self) -> None:
         """Go on with empty tables. The earlier generation stays where it is, unread."""
@@ -127,11 +131,12 @@ class BatchStore:
         return f"{self._root}/{_GENERATION}{self.generation()}"
 
     def _live(self, table: str) -> list[Batch]:
-        """The table's newest compaction and the committed batches after it, in order."""
-        home = self._home()
-        compacted = self._files.names(f"{home}/compactions/{table}")[-1:]
-        covered = max(map(_number, compacted), default=-1)
-        later = [name for name in self._files.names(f"{home}/commits") if _number(name) > covered]
+        """The table's compactions that no later one includes, and the committed batches after them, in order."""
+        home, compacted = self._home(), []
+        for name in self._files.names(f"{home}/compactions/{table}"):
+            compacted = [earlier for earlier in compacted if _last(earlier) < _first(name)] + [name]
+        covered = max(map(_last, compacted), default=-1)
+        later = [name for name in self._files.names(f"{home}/commits") if _last(name) > covered]
         written = set(self._files.names(f"{home}/{table}"))
         return [Batch(home, name) for name in compacted + later if f"batch={name}" in written]
 
@@ -145,9 +150,13 @@ class BatchStore:
             return reader.option("basePath", f"{batches[0].home}/{table}").parquet(*folders).drop("batch")
         return reader.parquet(*folders, recursiveFileLookup=True)
 
-    def _compacted_file_count(self, table: str) -> int:
+    def _files_of(self, table: str, batches: list[Batch]) -> list[RawFile]:
+        files = (file for batch in batches for file in list_files(self.spark, batch.folder(table)))
+        return [file for file in files if file.name.endswith(".parquet")]
+
+    def _compacted_file_count(self, files: list[RawFile]) -> int:
         """Large files, but for a small table enough to use every core, and never more than before."""
-        sizes = [file.size for file in self.data_files(table)]
+        sizes = [file.size for file in files]
         per_core = sum(sizes) / self.spark.sparkContext.defaultParallelism
         file_bytes = min(_MAX_FILE_BYTES, max(_MIN_FILE_BYTES, per_core))
         return max(1, min(len(sizes), math.ceil(sum(sizes) / file_bytes)))
@@ -158,5 +167,10 @@ def _new_name(number: int) -> str:
     return f"{number:012d}-{time.time_ns():x}"
 
 
-def _number(batch: str) -> int:
-    return int(batch.partition("-")[0])
+def _first(name: str) -> int:
+    """The number of the first batch that a folder holds."""
+    return int(name.partition(_FROM)[2] or _last(name))
+
+
+def _last(name: str) -> int:
+    return int(name.partition("-")[0])

@@ -117,6 +117,20 @@ def test_compaction_neither_loses_nor_doubles_rows(spark, store, monkeypatch):
     assert (store.stored_rows("sums").count(), rows_of(store.read("sums"))) == (3, [("a", 10), ("b", 18)])
 
 
+def test_compacting_recent_batches_leaves_the_rest_alone(spark, store):
+    kept = []
+    for _ in range(3):
+        for n in (1, 2):
+            store.append(batch(spark, ("a", n)))
+        store.compact("sums", recent_only=True)
+        assert store.data_files("sums")[:-1] == kept
+        kept = store.data_files("sums")
+    store.append(batch(spark, ("a", 1)))
+    assert rows_of(store.stored_rows("sums")) == [("a", 1), ("a", 3), ("a", 3), ("a", 3)]
+    store.compact("sums")
+    assert rows_of(store.stored_rows("sums")) == [("a", 10)]
+
+
 def test_a_reset_empties_the_tables_for_every_reader(spark, tmp_path, store):
     other = BatchStore(spark, str(tmp_path), [SUMS])
     store.append(batch(spark, ("a", 1)))

@@ -5,6 +5,7 @@ The transactions and the damage to files are made up for the tests.
 
 import datetime as dt
 import random
+import threading
 import time
 from pathlib import Path
 
@@ -153,6 +154,24 @@ def test_a_polling_stream_runs_until_it_is_stopped(spark, export):
     export.assert_stored([first, second])
 
 
+def test_a_stream_that_is_stopped_within_a_batch_can_go_on(spark, export):
+    path, under_way = export.deliver(DAYS[0]), threading.Event()
+
+    def slowly(raw):
+        under_way.set()
+        return FEEDS["scripts"].transform(raw).where("reflect('java.lang.Thread', 'sleep', 100L) IS NOT NULL")
+
+    feeds = FEEDS | {"scripts": FEEDS["scripts"]._replace(transform=slowly)}
+    ingest = FileIngest(spark, export.target, CHAIN_TXS.schema, list(feeds.values()))
+    query = ingest.start(export.pattern, export.checkpoint)
+    assert under_way.wait(60)
+    time.sleep(0.5)
+    query.stop()
+    assert len({ingest.store.read(table).isEmpty() for table in FEEDS}) == 1
+    export.stream()
+    export.assert_stored([path])
+
+
 def test_the_log_and_a_reset(export):
     first = export.deliver(DAYS[0])
     export.stream()
