@@ -1,6 +1,7 @@
 """Standard dump and copy jobs, over a folder that holds raw tables as ``<name>.parquet``.
 
-They write to the cluster's shared scratch folder and return what they read back.
+They write to the cluster's shared scratch folder and return what they read back. Their databases get
+random names, and last as long as the session's catalog.
 """
 
 import uuid

@@ -1,12 +1,17 @@
 """Connected components and distances, by repeated joins that shorten paths as they go."""
 
+import itertools
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayside.operators.skew import key_parts, salted_join
+from quayside.plans.combine import union_all
 from quayside.plans.scratch import Saved, Scratch
 
-_PASSES_PER_HASH = 4
+PASSES_PER_HASH = 4
+PASSES_PER_CLEARING = 12
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -22,7 +27,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     remaining = scratch.save(_undirected(edges))
     merges: list[Saved] = []
     while remaining.size or not merges:
-        merges.append(scratch.save(_merge_targets(remaining.rows, seed=len(merges) // _PASSES_PER_HASH)))
+        merges.append(scratch.save(_merge_targets(remaining.rows, seed=len(merges) // PASSES_PER_HASH)))
         moved = remaining.rows
         for end in ("a", "b"):
             targets = merges[-1].rows.withColumnRenamed("node", end)
@@ -66,21 +71,26 @@ def distances_to_roots(links: DataFrame, roots: DataFrame) -> DataFrame:
     Nodes that reach no root are left out. The state is a table of routes ``(node, via, steps)``, where a null
     ``via`` means "to a root". Each pass gives every node its parents' best routes to a root. It also lets
     routes bypass any node that has only one way on, so that a chain of n links takes log n passes, not n.
+    Now and then the finished nodes are set aside, so that a few deep ones do not keep the whole graph in play.
     """
     scratch = Scratch(links.sparkSession, "distances")
-    done = F.when(F.isnull("via"), F.col("steps"))
-    progress = {"reached": F.count(done), "steps": F.sum(done)}
+    to_root = F.when(F.isnull("via"), F.col("steps"))
+    save = partial(scratch.save, reached=F.count(to_root), steps=F.sum(to_root))
     first = links.dropna().selectExpr("node", "parent AS via", "1L AS steps")
-    at_roots = roots.selectExpr("node", "NULL AS via", "0L AS steps")
-    routes = scratch.save(_shortest(first.union(at_roots)), **progress)
-    longest = routes.size
-    while True:
+    routes = save(_shortest(first.union(roots.selectExpr("node", "NULL", "0L"))))
+    longest, finished = routes.size, []
+    for passes in itertools.count(1):
         # Routes within a cycle would double in length without end; no shortest one outgrows the graph.
-        extended = scratch.save(_shortest(_extend(routes).where(f"steps <= {longest}")), **progress)
-        scratch.discard(routes)
-        if extended.measures == routes.measures or extended.size == extended.measures["reached"]:
-            return extended.rows.where("via IS NULL").selectExpr("node", "steps AS distance")
-        routes = extended
+        before, routes = routes, save(_shortest(_extend(routes).where(f"steps <= {longest}")))
+        scratch.discard(before)
+        if routes.measures == before.measures or routes.size == routes.measures["reached"]:
+            break
+        if passes % PASSES_PER_CLEARING == 0:
+            marked = scratch.save(_mark_needed(routes, final_up_to=passes + 1)).rows
+            scratch.discard(routes)
+            finished.append(marked.where("NOT needed"))
+            routes = save(marked.where("needed").drop("needed"))
+    return union_all([*finished, routes.rows]).where("via IS NULL").selectExpr("node", "steps AS distance")
 
 
 def _shortest(routes: DataFrame) -> DataFrame:
@@ -107,3 +117,13 @@ def _extend(routes: Saved) -> DataFrame:
     joined = salted_join(open_routes, onward.withColumnRenamed("node", "via"), ["via"], parts)
     extended = joined.selectExpr("node", extensions).where("route IS NOT NULL").select("node", "route.*")
     return extended.union(routes.rows.where("via IS NULL"))
+
+
+def _mark_needed(routes: Saved, final_up_to: int) -> DataFrame:
+    """Drop the open routes of nodes whose distance is final, and mark what the other open routes still need."""
+    distances, open_routes = routes.rows.where("via IS NULL"), routes.rows.where("via IS NOT NULL")
+    final = distances.where(F.col("steps") <= final_up_to).select("node")
+    still_open = salted_join(open_routes, final, ["node"], key_parts(open_routes, ["node"], routes.size), "left_anti")
+    touched = still_open.selectExpr("explode(array(node, via)) AS node", "true AS needed").distinct()
+    marked = distances.join(touched, "node", "left").fillna({"needed": False})
+    return marked.unionByName(still_open.withColumn("needed", F.lit(True)))

@@ -1,8 +1,4 @@
-"""Find the keys that would overload a task, and shuffle or join without letting them.
-
-Where a hot key is salted, the salt is a hash of the row and of its input partition. The latter separates identical
-rows too, and unlike a random number both are the same when a lost task is run again.
-"""
+"""Find the keys that would overload a task, and shuffle or join without letting them."""
 
 import math
 from collections.abc import Sequence
@@ -10,8 +6,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quayside.plans.layout import scatter
 from quayside.plans.sizing import shuffle_tasks
-from quayside.plans.spec import quoted
 
 MIN_ROWS_SETTING = "spark.quayside.hotKey.minRows"
 
@@ -80,6 +76,4 @@ def salted_join(
 
 
 def _salted(rows: DataFrame, parts: Column) -> DataFrame:
-    hashable = (quoted(name) for name, kind in rows.dtypes if "map<" not in kind)
-    salt = F.pmod(F.xxhash64(F.spark_partition_id(), *hashable), parts).cast("int")
-    return rows.withColumn(_SALT, F.when(parts > 1, salt).otherwise(0))
+    return rows.withColumn(_SALT, F.when(parts > 1, F.pmod(scatter(rows), parts).cast("int")).otherwise(0))

@@ -8,26 +8,36 @@ from pyspark.sql import types as T
 
 from quayside.functions.text import file_tag
 from quayside.plans.sizing import tasks_for_rows
-from quayside.plans.spec import TableSpec
+from quayside.plans.spec import TableSpec, quoted
 
 PARTITION = "partition_id"
 
 # Leaves room in a 255-byte file name for a prefix, a suffix and Spark's own escaping of '%'.
 MAX_TAG_LENGTH = 120
 
-_ORIGIN = "_origin"
+_TIE = "_tie"
+_TIES_PER_RANGE = 16
+_SCATTER_COLUMNS = 8
 
 
-def spread_by_range(rows: DataFrame, order: Sequence[Column | str], ranges: int | None) -> DataFrame:
-    """Shuffle rows into ranges of similar size that follow each other in ``order``. ``None`` lets Spark count.
+def scatter(rows: DataFrame) -> Column:
+    """A number that tells apart the rows of one key: a hash of a few columns and of the input partition.
 
-    A range cannot end within a run of equal values, so the input partition is added as a last sort key.
-    That cuts up even a huge run of identical rows, and unlike a random salt it is the same when a lost
-    task is run again.
+    The partition separates even identical rows. Unlike a random number, the result is the same when a lost task
+    is run again.
     """
-    marked = rows.withColumn(_ORIGIN, F.spark_partition_id())
-    count = () if ranges is None else (ranges,)
-    return marked.repartitionByRange(*count, *order, _ORIGIN).drop(_ORIGIN)
+    # No floats: their sums differ from run to run in the last digit.
+    exact = [column.name for column in rows.schema if isinstance(column.dataType, T.IntegralType | T.StringType)]
+    return F.xxhash64(F.spark_partition_id(), *map(quoted, exact[:_SCATTER_COLUMNS]))
+
+
+def spread_by_range(rows: DataFrame, order: Sequence[Column | str], ranges: int) -> DataFrame:
+    """Shuffle rows into ranges of similar size that follow each other in ``order``.
+
+    A range cannot end within a run of equal values, so a few bits of ``scatter`` are added as a last sort key.
+    """
+    tied = rows.withColumn(_TIE, F.pmod(scatter(rows), F.lit(_TIES_PER_RANGE * ranges)))
+    return tied.repartitionByRange(ranges, *order, _TIE).drop(_TIE)
 
 
 def use_all_cores(rows: DataFrame, key: str) -> DataFrame:
@@ -50,9 +60,11 @@ def arrange(rows: DataFrame, spec: TableSpec, *, shuffle: bool = True, tasks: in
         order.insert(0, F.col(PARTITION))
     if not order:
         return rows.repartition(tasks) if tasks else rows
-    if shuffle:
+    if shuffle and spec.merge_by and not tasks:
         # Merged rows are costly to count, but being distinct they are sized well by their bytes.
-        rows = spread_by_range(rows, order, tasks or (None if spec.merge_by else tasks_for_rows(rows)))
+        rows = rows.repartitionByRange(*order)
+    elif shuffle:
+        rows = spread_by_range(rows, order, tasks or tasks_for_rows(rows))
     return rows.sortWithinPartitions(*order)
 
 

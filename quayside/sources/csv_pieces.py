@@ -41,7 +41,7 @@ def split_into_pieces(spark: SparkSession, files: Sequence[RawFile]) -> DataFram
     """Pieces that hold every record once, spread over tasks.
 
     A piece is a ``share`` out of ``shares`` of the bytes from ``start`` to ``end`` of the file ``name`` at ``path``.
-    Pieces are dealt out in turn by their ``number``, largest file first. So each task gets files of every size,
+    Pieces are dealt out to and fro by their ``number``, largest file first. So each task gets files of every size,
     which keeps tasks even where sizes mislead, as they do for files of repeated rows.
     """
     piece_bytes = _piece_bytes(spark)
@@ -57,7 +57,8 @@ def split_into_pieces(spark: SparkSession, files: Sequence[RawFile]) -> DataFram
     tasks = max(1, min(number, task_count(spark, sum(file.work for file in files))))
 
     def dealt(pieces: DataFrame) -> DataFrame:
-        return pieces.repartitionById(tasks, (F.col("number") % tasks).cast("int"))
+        turn = (F.col("number") % (2 * tasks)).cast("int")
+        return pieces.repartitionById(tasks, F.least(turn, 2 * tasks - 1 - turn))
 
     pieces = metadata_frame(spark, whole, optional(**_PIECE))
     if large:

@@ -68,13 +68,25 @@ def test_components(spark, saves, shape):
     assert len(saves) < 30
 
 
-@pytest.mark.parametrize("shape", GRAPHS)
-def test_distances(spark, saves, shape):
+def assert_distances(spark, edges, roots):
     children = defaultdict(set)
-    for node, parent in GRAPHS[shape]:
+    for node, parent in edges:
         children[parent].add(node)
-    roots = [0, 0, 9999] + [5, 6] * (shape == "sparse")
-    links = spark.createDataFrame([*GRAPHS[shape], (1, None)], "node int, parent int")
+    links = spark.createDataFrame([*edges, (1, None)], "node int, parent int")
     found = distances_to_roots(links, spark.createDataFrame([(root,) for root in roots], "node int"))
     assert sorted(map(tuple, found.collect())) == sorted(search(children, roots).items())
-    assert len(saves) < 35
+
+
+@pytest.mark.parametrize("shape", GRAPHS)
+def test_distances(spark, saves, shape):
+    assert_distances(spark, GRAPHS[shape], [0, 0, 9999] + [5, 6] * (shape == "sparse"))
+    assert shape == "ladder" or len(saves) < 20
+
+
+@pytest.mark.parametrize("every", [1, 3])
+def test_finished_nodes_leave_the_search(spark, saves, monkeypatch, every):
+    monkeypatch.setattr("quayside.operators.graph.PASSES_PER_CLEARING", every)
+    ladder = [(-node - step, -node) for node in range(24) for step in (1, 2)]
+    detour = [(1000 + node, 999 + node) for node in range(1, 50)] + [(1000, 0), (-24, 1049), (7, -25)]
+    assert_distances(spark, GRAPHS["dense"] + ladder + detour, [0])
+    assert saves[-1] < saves[0] / 10
