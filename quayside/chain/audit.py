@@ -77,8 +77,21 @@ def readable_transactions(transactions: DataFrame) -> DataFrame:
     return transactions.select(
         to_hex("hash").alias("hash"),
         to_hex("block_hash").alias("block_hash"),
-        *("block_number", "index", "block_timestamp", "date", "lock_time", "version", "is_coinbase"),
-        *("size", "virtual_size", "input_value", "output_value", "fee", "last_modified", "input_count", "output_count"),
+        "block_number",
+        "index",
+        "block_timestamp",
+        "date",
+        "lock_time",
+        "version",
+        "is_coinbase",
+        "size",
+        "virtual_size",
+        "input_value",
+        "output_value",
+        "fee",
+        "last_modified",
+        "input_count",
+        "output_count",
         F.expr("size(filter(concat(inputs.address_id, outputs.address_id), id -> id = 0)) AS zero_addresses"),
         F.expr("size(flatten(inputs.witness_ids)) AS witness_ids"),
     )

@@ -85,7 +85,11 @@ def resolve_legs(transactions: DataFrame, wallets: DataFrame, scripts: DataFrame
         resolved = salted_join(resolved, dictionary, [key], parts, "left")
     return resolved.select(
         to_hex("hash").alias("hash"),
-        *("side", "place", "address", "type", "value"),
+        "side",
+        "place",
+        "address",
+        "type",
+        "value",
         to_hex("script").alias("script_hex"),
         "witness_items",
         filled("witness"),

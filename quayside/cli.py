@@ -13,6 +13,7 @@ from quayside.chain import queries as chain_queries
 from quayside.chain import studies as chain_studies
 from quayside.clickstream import queries as clickstream_queries
 from quayside.clickstream import studies as clickstream_studies
+from quayside.datasets import queries as dataset_queries
 from quayside.datasets.dump import dump_dataset
 from quayside.datasets.load import load_dataset
 from quayside.datasets.repository import find_datasets
@@ -23,9 +24,13 @@ from quayside.samples import queries as sample_queries
 from quayside.session import build_session
 
 _REPORT_MODULES = (
-    *(flight_queries, flight_studies),
-    *(clickstream_queries, clickstream_studies),
-    *(chain_queries, chain_studies),
+    flight_queries,
+    flight_studies,
+    clickstream_queries,
+    clickstream_studies,
+    chain_queries,
+    chain_studies,
+    dataset_queries,
     sample_queries,
 )
 

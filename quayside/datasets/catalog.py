@@ -2,6 +2,7 @@
 
 import re
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from quayside.plans.conform import text_sql, type_sql
 from quayside.plans.layout import PARTITION, arrange
 from quayside.plans.spec import TableSpec, quoted
 from quayside.sources.filesystem import FileSystem
-from quayside.sources.tables import COMPRESSION, stored_schema
+from quayside.sources.tables import COMPRESSION, source_path, stored_schema
 
 TOTAL = "(total)"
 
@@ -103,3 +104,12 @@ class Database:
             f" LOCATION {text_sql(path)}"
             f" TBLPROPERTIES ('{_SPEC_PROPERTY}' = '{spec.to_json().encode().hex()}')"
         )
+
+
+def attach_sources(spark: SparkSession, folder: str, specs: Sequence[TableSpec], location: str) -> Database:
+    """A new database that offers raw tables of the folder where they lie."""
+    database = Database(spark, f"sources_{uuid.uuid4().hex}", location)
+    database.create()
+    for spec in specs:
+        database.attach_table(spec, source_path(folder, spec))
+    return database

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.clickstream.schema import PAGE_HITS
-from quayside.datasets.catalog import Database
+from quayside.datasets.catalog import Database, attach_sources
 from quayside.datasets.dump import dump_dataset
 from quayside.datasets.load import load_dataset
 from quayside.flights.schema import AIRPORTS, FLIGHTS
@@ -21,16 +21,7 @@ from quayside.plans.scratch import scratch_folder
 from quayside.plans.spec import TableSpec
 from quayside.samples.schema import FLOWER_SAMPLES, WEATHER_OBS, WINE_SAMPLES
 from quayside.sources.csv_export import measure_export
-from quayside.sources.tables import read_source, source_path, storage_stats, write_table
-
-
-def attach_sources(spark: SparkSession, folder: str, specs: Sequence[TableSpec], location: str) -> Database:
-    """A new database that offers raw tables of the folder where they lie."""
-    database = Database(spark, f"sources_{uuid.uuid4().hex}", location)
-    database.create()
-    for spec in specs:
-        database.attach_table(spec, source_path(folder, spec))
-    return database
+from quayside.sources.tables import read_source, storage_stats, write_table
 
 
 def dataset_dump(spark: SparkSession, folder: str) -> DataFrame:

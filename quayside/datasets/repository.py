@@ -26,6 +26,7 @@ class DatasetFolder:
         self.path = f"{self._files.qualify(repository)}/{name}"
 
     def exists(self) -> bool:
+        """Whether the dataset's folder is there."""
         return self._files.is_folder(self.path)
 
     def data_folder(self, table: str = "") -> str:
@@ -33,17 +34,21 @@ class DatasetFolder:
         return f"{self.path}/data/{table}".rstrip("/")
 
     def manifest(self) -> dict:
+        """The manifest's entries; none if it is missing."""
         path = f"{self.path}/manifest.yaml"
         return (yaml.safe_load(self._files.read_text(path)) or {}) if self._files.exists(path) else {}
 
     def write_manifest(self, manifest: Mapping[str, object]) -> None:
+        """Add the manifest to a dataset that has none."""
         self._files.write_text(f"{self.path}/manifest.yaml", yaml.safe_dump(dict(manifest), sort_keys=False))
 
     def definitions(self) -> list[TableSpec]:
+        """The definitions of all tables, by name."""
         names = (name for name in self._files.names(f"{self.path}/ddl") if name.endswith(".json"))
         return [TableSpec.from_json(self._files.read_text(f"{self.path}/ddl/{name}")) for name in names]
 
     def write_definition(self, spec: TableSpec) -> None:
+        """Add a table's definition."""
         self._files.write_text(f"{self.path}/ddl/{spec.name}.json", spec.to_json() + "\n")
 
 

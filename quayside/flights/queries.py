@@ -155,9 +155,20 @@ def flights_table_load(spark: SparkSession, folder: str) -> DataFrame:
     return loaded.accepted.select(
         "flightdate",
         *table.CALENDAR,
-        *("reporting_airline", "enum_value", "tail_number", "flight_number_reporting_airline", "origin", "dest"),
-        *("depdelay", "arrdelay", "airtime", "cancellationcode"),
-        *("div2airport", "div2airportid", "div2airportnull", "div2airportidnull"),
+        "reporting_airline",
+        "enum_value",
+        "tail_number",
+        "flight_number_reporting_airline",
+        "origin",
+        "dest",
+        "depdelay",
+        "arrdelay",
+        "airtime",
+        "cancellationcode",
+        "div2airport",
+        "div2airportid",
+        "div2airportnull",
+        "div2airportidnull",
     )
 
 

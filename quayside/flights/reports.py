@@ -29,6 +29,7 @@ _OFFSHORE = ("AK", "HI", "PR", "VI")
 
 
 def is_delayed(minutes: int = DELAY_MINUTES) -> Column:
+    """Whether a flight left more than this many minutes late; null if that is unknown."""
     return F.col("depdelay") > minutes
 
 

@@ -24,7 +24,7 @@ def key_parts(rows: DataFrame, keys: Sequence[str], size: int | None = None) ->
 
     A key is hot above half a task's fair share of the rows, and above ``spark.quayside.hotKey.minRows``, so
     there are fewer than two per task. Keys are first counted by hash bucket, which reads only their columns and
-    shuffles next to nothing. Only if a bucket is too full are its keys counted one by one. A known ``size`` of
+    shuffles only counts. Only if a bucket is too full are its keys counted one by one. A known ``size`` of
     the input saves both passes when it is too small to matter.
     """
     spark = rows.sparkSession

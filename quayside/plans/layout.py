@@ -51,7 +51,7 @@ def arrange(rows: DataFrame, spec: TableSpec, *, shuffle: bool = True, tasks: in
     """The table's stored columns in its order, with ``partition_id`` added if it is partitioned.
 
     With ``shuffle``, ``tasks`` cover ranges that follow each other, so a large partition is written by many.
-    Without, each task sorts what it has, which suits input that arrives grouped already.
+    Without it, each task sorts what it has, which suits input that arrives grouped already.
     """
     rows = spec.stored_columns(rows)
     order = [F.expr(key) for key in spec.sort_by]

@@ -66,6 +66,7 @@ class TableSpec:
     merge_with: Mapping[str, str] = field(default_factory=dict)
 
     def renamed(self, name: str) -> TableSpec:
+        """The same definition for a table of another name."""
         return replace(self, name=name)
 
     def stored_columns(self, rows: DataFrame) -> DataFrame:

@@ -34,8 +34,15 @@ _VALUE_COUNTS = optional(column_name=STRING, value=STRING, times=BIGINT)
 
 # What the standard library raises on the different kinds of damage to an archive.
 _DAMAGE = (
-    *(zipfile.BadZipFile, zlib.error, lzma.LZMAError, struct.error),
-    *(EOFError, OSError, OverflowError, RuntimeError, ValueError),
+    zipfile.BadZipFile,
+    zlib.error,
+    lzma.LZMAError,
+    struct.error,
+    EOFError,
+    OSError,
+    OverflowError,
+    RuntimeError,
+    ValueError,
 )
 
 _WHOLE_NUMBER = "-?(?:0|[1-9][0-9]{0,17})"

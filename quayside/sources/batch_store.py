@@ -40,6 +40,7 @@ class Batch(NamedTuple):
     name: str
 
     def folder(self, table: str) -> str:
+        """Where the batch keeps its rows of a table."""
         return f"{self.home}/{table}/batch={self.name}"
 
 

@@ -44,6 +44,7 @@ class CsvScan(NamedTuple):
 
 
 def is_csv(file: RawFile) -> bool:
+    """Whether a file is named as plain or gzip CSV."""
     return file.name.endswith((".csv", ".csv.gz"))
 
 

@@ -25,9 +25,11 @@ class FileSystem:
         return self._fs.makeQualified(self._path(path)).toString()
 
     def exists(self, path: str) -> bool:
+        """Whether there is a file or folder at the path."""
         return self._fs.exists(self._path(path))
 
     def is_folder(self, path: str) -> bool:
+        """Whether there is a folder at the path."""
         return self._fs.isDirectory(self._path(path))
 
     def names(self, folder: str) -> list[str]:
@@ -38,6 +40,7 @@ class FileSystem:
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
     def read_text(self, path: str) -> str:
+        """The content of a small UTF-8 file."""
         with closing(self._fs.open(self._path(path))) as stream:
             return stream.readAllBytes().decode()
 
@@ -47,6 +50,7 @@ class FileSystem:
             stream.write(text.encode())
 
     def make_folder(self, path: str) -> None:
+        """Make a folder and its parents, unless they exist."""
         self._fs.mkdirs(self._path(path))
 
     def rename(self, source: str, target: str) -> None:
@@ -58,6 +62,7 @@ class FileSystem:
             raise OSError(f"could not move {source} to {target}")
 
     def rename_all(self, moves: Iterable[tuple[str, str]]) -> None:
+        """``rename`` each pair of source and target."""
         moves = list(moves)
         with ThreadPoolExecutor(min(_MAX_THREADS, 1 + len(moves) // _CALLS_PER_THREAD)) as pool:
             list(pool.map(lambda move: self.rename(*move), moves))

@@ -29,6 +29,7 @@ class PathPattern:
         self._regex = re.compile("".join(map(_as_regex, _WILDCARD.split(pattern))) + below, re.DOTALL)
 
     def matches(self, path: str) -> bool:
+        """Whether a qualified path fits the whole pattern."""
         return self._regex.fullmatch(path) is not None
 
     def files(self) -> list[str]:

@@ -23,6 +23,9 @@ _BUFFER_BYTES = 1 << 20
 _WORK_PER_FILE = 16 << 10
 _COMPRESSION_RATIO = 5
 
+# Connecting to a remote store takes network calls, so it is not repeated for every file.
+_connections: dict[str, tuple[arrow_fs.FileSystem, str]] = {}
+
 
 class StorageError(Exception):
     """The storage failed. Unlike damaged content, this should fail the task, so that Spark tries again."""
@@ -46,7 +49,10 @@ def arrow_location(path: str) -> tuple[arrow_fs.FileSystem, str]:
     scheme, authority, inner = _QUALIFIED_PATH.fullmatch(path).groups()
     if scheme == "file":
         return arrow_fs.LocalFileSystem(), inner
-    files, root = arrow_fs.FileSystem.from_uri(f"{_ARROW_SCHEMES.get(scheme, scheme)}://{authority}/")
+    store = f"{_ARROW_SCHEMES.get(scheme, scheme)}://{authority}/"
+    if store not in _connections:
+        _connections[store] = arrow_fs.FileSystem.from_uri(store)
+    files, root = _connections[store]
     return files, root.rstrip("/") + inner
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from quayside.sources.batch_store import BatchStore
+from quayside.sources.filesystem import FileSystem
 
 Transform = Callable[[DataFrame], DataFrame]
 
@@ -25,6 +26,9 @@ def fan_out(
 
     Batches are recognised by their number, so the store must be written by this stream alone.
     """
+    progress = _progress_folder(checkpoint, store)
+    if store.last_batch() >= 0 and not FileSystem(store.spark, progress).exists(progress):
+        raise ValueError("the tables hold batches of another checkpoint; new ones would be mistaken for replays")
 
     def append(batch: DataFrame, number: int) -> None:
         shared = batch.persist() if len(transforms) > 1 else batch
@@ -49,5 +53,9 @@ def start_batches(
     Progress is recorded per generation of the store, so resetting the tables also starts the stream afresh.
     """
     trigger = {"processingTime": f"{poll_seconds} seconds"} if poll_seconds else {"availableNow": True}
-    location = f"{checkpoint}/generation-{store.generation()}"
-    return stream.writeStream.foreachBatch(handle).trigger(**trigger).start(checkpointLocation=location)
+    writer = stream.writeStream.foreachBatch(handle).trigger(**trigger)
+    return writer.start(checkpointLocation=_progress_folder(checkpoint, store))
+
+
+def _progress_folder(checkpoint: str, store: BatchStore) -> str:
+    return f"{checkpoint}/generation-{store.generation()}"

@@ -56,4 +56,5 @@ class BatchLog:
         ]
 
     def rows(self, spark: SparkSession) -> DataFrame:
+        """The entries as rows of the log table."""
         return metadata_frame(spark, self._entries, INGEST_LOG.schema).coalesce(1)

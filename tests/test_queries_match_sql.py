@@ -51,6 +51,7 @@ EXACT = {
     chain.disassemble_scripts: chain_sql.DISASSEMBLED_SCRIPTS,
     chain.normalize_transactions: chain_sql.NORMALIZED_TRANSACTIONS,
     chain.table_size_report: chain_sql.TABLE_SIZES,
+    clickstream.hits_table_load: clickstream_sql.MONTHLY_CONTENTS,
     datasets.dataset_dump: datasets_sql.DUMPED_PARTITIONS,
     datasets.dataset_round_trip: datasets_sql.COPIED_WEATHER,
     datasets.nested_table_round_trip: datasets_sql.COPIED_PRODUCT_LINES,

@@ -1,6 +1,7 @@
 """With a third of all rows under one key, no task gets much more than its share."""
 
 from collections import Counter
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
@@ -46,6 +47,17 @@ def test_a_task_that_is_run_again_sends_its_rows_the_same_way(skewed):
     assert destinations(skewed) == destinations(skewed.sortWithinPartitions(F.desc("key")))
 
 
+@pytest.mark.parametrize("spread", [spread_by_key, partial(spread_by_range, ranges=8)], ids=["key", "range"])
+def test_no_row_is_lost_with_the_shuffle_files(spark, hot_keys, spread):
+    rows = spark.range(ROWS, numPartitions=16).selectExpr("IF(id % 3 = 0, 0, id) AS key", "id")
+    tasks, context = spread(rows.repartition(16, "id"), ["key"]).rdd, spark.sparkContext
+    before = context.runJob(tasks, list, [0, 2, 4, 6])
+    executor = context._jsc.sc().env()
+    executor.mapOutputTracker().removeOutputsOnExecutor(executor.executorId())
+    after = context.runJob(tasks, list, [1, 3, 5, 7])
+    assert sorted(row.id for row in before + after) == list(range(ROWS))
+
+
 def test_spreading_by_range(skewed):
     assert_whole_and_even(spread_by_range(skewed, ["key"], 8))
 

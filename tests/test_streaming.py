@@ -198,8 +198,11 @@ def test_any_stream_can_feed_several_tables(spark, export):
     paths = [export.deliver(day) for day in DAYS[:2]]
     stream = spark.readStream.schema(CHAIN_TXS.schema).option("maxFilesPerTrigger", 1).parquet(export.pattern)
     transforms = {name: feed.transform for name, feed in FEEDS.items()}
-    fan_out(stream, chain_ingest(spark, export.target).store, transforms, export.checkpoint).awaitTermination()
+    store = chain_ingest(spark, export.target).store
+    fan_out(stream, store, transforms, export.checkpoint).awaitTermination()
     export.assert_stored(paths)
+    with pytest.raises(ValueError, match="another checkpoint"):
+        fan_out(stream, store, transforms, f"{export.checkpoint}-other")
 
 
 def test_sessions_take_late_hits_and_survive_a_replay(spark, tmp_path, monkeypatch):
