@@ -96,17 +96,12 @@ def convert_archives(
     landed = list_files(spark, source)
     tasks = task_count(spark, sum(file.work for file in landed))
     finished = _in_months(_converted_log(spark, files, target), months)
-    pending = _in_months(_archives_among(spark, landed), months)
-    pending = pending.join(finished, "name", "left_anti").repartition(tasks, "name")
-    checked = Scratch(spark, "archives").save(
-        check_archives(pending, FLIGHTS.schema), usable=F.count_if(F.col("status") == USABLE)
-    )
-
-    archives = checked.rows.replace(USABLE, CONVERTED, "status")
-    if checked.measures["usable"]:
-        run = _prepare(files, archives.where(F.col("status") == CONVERTED), target, tasks)
-        _publish(spark, files, target, run)
-    return Conversion(read_months(spark, target), finished.union(archives.select(*_LOG.names)))
+    pending = _in_months(_archives_among(spark, landed), months).join(finished, "name", "left_anti")
+    good = F.col("status") == CONVERTED
+    checked = Scratch(spark, "archives").save(_check(pending, tasks), good=F.count_if(good))
+    if checked.measures["good"]:
+        _publish(spark, files, target, _prepare(files, checked.rows.where(good), target, tasks))
+    return Conversion(read_months(spark, target), finished.union(checked.rows.select(*_LOG.names)))
 
 
 def archives_to_delay_report(spark: SparkSession, source: str, target: str) -> DelayReport:
@@ -168,17 +163,34 @@ def _write_by_month(flights: DataFrame, target: str) -> None:
     flights.write.parquet(target, partitionBy=["year", "month"], compression=COMPRESSION)
 
 
+def _spread(archives: DataFrame, tasks: int) -> DataFrame:
+    """Give each task the archives of neighbouring months, or a share of a huge one."""
+    shares = archives.withColumn("share", F.expr("explode(sequence(0, shares - 1))"))
+    ordinary = shares.where("shares = 1").repartitionByRange(tasks, "archive_year", "archive_month", "path")
+    return shares.where("shares > 1").repartitionByRange(tasks, "path", "share").union(ordinary)
+
+
+def _check(archives: DataFrame, tasks: int) -> DataFrame:
+    """Each archive's entry for the log. It will be converted only if each of its shares is usable."""
+    objection = F.min(F.when(F.col("status") != USABLE, F.struct("status", "detail"))).alias("objection")
+    shares = check_archives(_spread(archives, tasks), FLIGHTS.schema)
+    verdicts = shares.groupBy(*archives.columns).agg(objection, F.sum("records").alias("records"))
+    return verdicts.selectExpr(
+        *archives.columns,
+        f"coalesce(objection.status, '{CONVERTED}') AS status",
+        "IF(objection IS NULL, records, 0) AS records",
+        "coalesce(objection.detail, '') AS detail",
+    )
+
+
 def _prepare(files: FileSystem, archives: DataFrame, target: str, tasks: int) -> str:
     """Build a run's data and log, mark them as ready, and return the run's name.
 
-    Archives, not rows, are shuffled: each task gets neighbouring months, and writes as it unpacks.
+    Archives, not rows, are shuffled: each task writes as it unpacks.
     """
-    month = ["archive_year", "archive_month"]
-    shares = archives.selectExpr("path", *month, "shares", "explode(sequence(0, shares - 1)) AS share")
-    ordinary = shares.where("shares = 1").repartitionByRange(tasks, *month, "path")
-    huge = shares.where("shares > 1").repartitionByRange(tasks, "path", "share")
     run = uuid.uuid4().hex
-    flights = read_archives(huge.union(ordinary), FLIGHTS.schema).toDF(*_MONTHLY.names)
+    spread = _spread(archives.select("path", "shares", "archive_year", "archive_month"), tasks)
+    flights = read_archives(spread, FLIGHTS.schema).toDF(*_MONTHLY.names)
     _write_by_month(flights, f"{target}/_runs/{run}/data")
     archives.select(*_LOG.names).write.parquet(f"{target}/_runs/{run}/log")
     files.write_text(f"{target}/_ready/{run}", "")

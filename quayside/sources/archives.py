@@ -1,7 +1,9 @@
 """ZIP archives that hold one CSV file each: check them, read their records, infer their schema.
 
 ``archives`` is a DataFrame with a row per archive, and either its bytes in ``content`` or its qualified
-``path``. Tasks unpack them as streams. Its other columns are passed through to the results.
+``path``. Tasks unpack them as streams. Its other columns are passed through to the results. To divide a
+huge archive among tasks, list it once for each ``share`` out of its ``shares``; each row then stands for that
+share of its records.
 """
 
 import io
@@ -67,10 +69,7 @@ def check_archives(archives: DataFrame, schema: T.StructType) -> DataFrame:
 
 
 def read_archives(archives: DataFrame, schema: T.StructType) -> DataFrame:
-    """The records of usable archives, bound to the schema by header name. Absent columns are null.
-
-    To divide a huge archive among tasks, list it once for each ``share`` out of its ``shares``.
-    """
+    """The records of usable archives, bound to the schema by header name. Absent columns are null."""
     passed = archives.drop("content", "path", "share", "shares").schema
     output = T.StructType([*schema, *passed]).toNullable()
     arrow_output = to_arrow_schema(output)
@@ -118,6 +117,10 @@ def _opened(archive: dict) -> Iterator[zipfile.ZipFile]:
         yield zipfile.ZipFile(file)
 
 
+def _share(archive: dict) -> tuple[int, int]:
+    return archive.get("share", 0), archive.get("shares", 1)
+
+
 def _csv_members(zipped: zipfile.ZipFile) -> list[zipfile.ZipInfo]:
     return [member for member in zipped.infolist() if member.filename.endswith(".csv")]
 
@@ -127,7 +130,7 @@ def _judge(archive: dict, columns: pa.Schema) -> tuple[str, int, str]:
         with _opened(archive) as zipped:
             members = _csv_members(zipped)
             if len(members) == 1:
-                status, records, detail = _judge_csv(zipped, members[0], columns)
+                status, records, detail = _judge_csv(zipped, members[0], columns, _share(archive))
             else:
                 status, records, detail = NO_CSV, 0, f"{len(members)} members end in .csv"
             # A member's checksum is compared at its end, which a usable CSV has been read to already.
@@ -140,11 +143,13 @@ def _judge(archive: dict, columns: pa.Schema) -> tuple[str, int, str]:
         return BAD_ARCHIVE, 0, str(error) or type(error).__name__
 
 
-def _judge_csv(zipped: zipfile.ZipFile, member: zipfile.ZipInfo, columns: pa.Schema) -> tuple[str, int, str]:
+def _judge_csv(
+    zipped: zipfile.ZipFile, member: zipfile.ZipInfo, columns: pa.Schema, share: tuple[int, int]
+) -> tuple[str, int, str]:
     records = 0
     try:
         with zipped.open(member) as stream:
-            for text in text_batches(stream, read_header(stream), columns.names or None):
+            for text in text_batches(stream, read_header(stream), columns.names or None, *share):
                 typed(text, columns)
                 records += text.num_rows
     except MalformedCsv as error:
@@ -158,7 +163,7 @@ def _text_of(archive: dict, wanted: Sequence[str] | None) -> Iterator[pa.RecordB
         header = read_header(stream)
         if wanted is None and header:
             yield pa.record_batch([pa.array([], pa.string())] * len(header), names=header)
-        yield from text_batches(stream, header, wanted, archive.get("share", 0), archive.get("shares", 1))
+        yield from text_batches(stream, header, wanted, *_share(archive))
 
 
 def _count_values(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

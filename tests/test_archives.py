@@ -121,9 +121,10 @@ def test_a_huge_archive_is_shared_among_tasks(spark, tmp_path, source):
     count = 200_000
     text = "depdelay,tail_number\n" + "".join(f'{n},"\n{n:0120d}"\n' for n in range(count))
     (source / "f_2001_1.zip").write_bytes(archive({"a.csv": text}))
+    (source / "f_2001_1_bad_end.zip").write_bytes(archive({"a.csv": text + "late,\n"}))
     with setting(spark, PIECE_BYTES_SETTING, "500000"):
         conversion = convert.convert_archives(spark, str(source), str(tmp_path / "months"), RANGE)
-    january = (2001, 1, 1, 0, 0, 0, count, sum(range(count)))
+    january = (2001, 1, 1, 0, 0, 1, count, sum(range(count)))
     assert rows_of(convert.monthly_summary(conversion, RANGE)) == [january, *SUMMARY[1:]]
     assert len(parquet_files(tmp_path / "months/year=2001/month=1")) >= 3
 

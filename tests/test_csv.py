@@ -4,6 +4,7 @@ import csv
 import datetime as dt
 import gzip
 import io
+import itertools
 import random
 from decimal import Decimal
 
@@ -142,6 +143,17 @@ def test_every_type_survives_an_export(spark, tmp_path, compress):
     assert copy.rows.orderBy("n").collect() == source.orderBy("n").collect()
 
 
+def test_every_short_text_of_awkward_characters_survives_an_export(spark, tmp_path):
+    awkward = '",\\\r\n\0\t #N\ufeff\u2028\x1a'
+    texts = ["".join(letters) for length in range(5) for letters in itertools.product(awkward, repeat=length)]
+    rows = [(text, n, [text], text) for n, text in enumerate([*texts, "long " * 10**6])]
+    spec = TableSpec("t", optional(first=STRING, n=INT, listed=T.ArrayType(STRING), last=STRING))
+    export_csv(spark.createDataFrame(rows, spec.schema), str(tmp_path), spec)
+    copy = scan_csv_folder(spark, str(tmp_path), spec.schema)
+    assert copy.report.where("error != ''").collect() == []
+    assert [row for row, got in zip(rows, copy.rows.orderBy("n").collect(), strict=True) if row != got][:5] == []
+
+
 def test_files_are_named_by_tag_sorted_and_never_mixed(spark, tmp_path, many_tasks):
     cities = ["a/b", "a_b", "O'x y", "", None, "山" * 200, "山" * 201] + ["hub"] * 7
     rows = [(city, n) for n in random.Random(1).sample(range(200), 200) for city in cities]

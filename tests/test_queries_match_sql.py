@@ -84,6 +84,7 @@ SPLIT_HOT_KEYS = [
     clickstream.session_event_context,
     clickstream_studies.orders_with_customer_totals,
     clickstream_studies.return_gaps,
+    flights.flights_partition_scan,
 ]
 
 # The sort keys of the reports that promise an order; a minus means largest first.
@@ -160,7 +161,10 @@ def test_storage_stats(spark, tables):
     assert all(row.files > 0 and row.bytes > 0 for row in stats.collect())
 
 
-def test_time_on_page_quantiles_have_the_right_rank(spark, tables):
+@pytest.mark.parametrize("split", [False, True], ids=["whole", "split"])
+def test_time_on_page_quantiles_have_the_right_rank(spark, tables, request, split):
+    if split:
+        request.getfixturevalue("hot_keys")
     times = run_sql(clickstream_sql.TIMES_ON_PAGE, tables).to_pandas().groupby("path1")["seconds"]
     result = clickstream.time_on_page_quantiles(spark, tables).collect()
     assert {row.path1: row.timed_hits for row in result} == times.size().to_dict()
