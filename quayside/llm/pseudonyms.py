@@ -135,9 +135,9 @@ def _phone(text: str, permute: Permute) -> str:
     """North American area and exchange codes start with 2 to 9. Elsewhere, the first two digits stay."""
     number = _digits_of(text)
     if text.startswith("+") and not text.startswith("+1"):
-        if not 8 <= len(number) <= 15:
-            raise ValueError("wrong length")
         kept, choices, region = 2, [digits] * (len(number) - 2), number[:2]
+    elif len(number) != 10 + text.startswith("+"):
+        raise ValueError("wrong length")
     else:
         kept, choices, region = len(number) - 10, [digits[2:], digits, digits] * 2 + [digits] * 4, "1"
     return _with_digits(text, [*number[:kept], *permute(f"phone {region}", number[kept:], choices)])
@@ -181,7 +181,7 @@ _KINDS = {
     "ipv4": (r"\d{1,3}(?:\.\d{1,3}){3}", _ipv4),
     "date": (r"\d{4}-\d\d-\d\d|\d\d\.\d\d\.\d{4}|\d\d/\d\d/\d{4}", _date),
     "ssn": (r"\d{3}-\d\d-\d{4}", _ssn),
-    "phone": (r"(?:\+1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}|\+1\d{10}|\+[2-9](?:[ -]?\d){7,14}", _phone),
+    "phone": (r"(?:\+1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}|\+\d(?:[ -]?\d){7,14}", _phone),
     "card": (r"\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5}", _card),
 }
 _ANY_KIND = "|".join(f"(?P<{kind}>{pattern})" for kind, (pattern, _) in _KINDS.items())
