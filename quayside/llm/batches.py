@@ -65,6 +65,23 @@ def run_starts(*keys: np.ndarray) -> np.ndarray:
     return np.flatnonzero(changed)
 
 
+def distinct_within(values: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For lists of these sizes laid end to end: each one's distinct values in order, and the new offsets."""
+    values, offsets = values.copy(), offsets_of(sizes)
+    for first, end in pairwise(offsets.tolist()):
+        values[first:end].sort()
+    kept = run_starts(owners_of(sizes), values)
+    return values[kept], np.searchsorted(kept, offsets)
+
+
+def sums_within(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """The sum of each list, also of an empty one. It does not depend on the lists around it."""
+    filled = np.flatnonzero(np.diff(offsets))
+    sums = np.zeros(len(offsets) - 1, values.dtype)
+    sums[filled] = np.add.reduceat(values, offsets[filled])
+    return sums
+
+
 def tally(arrays: Iterable[np.ndarray], name: str, limit: int = 1 << 22) -> Iterator[pa.RecordBatch]:
     """Count 64-bit keys before their shuffle, about ``limit`` at a time, as columns ``name`` and ``count``."""
 
