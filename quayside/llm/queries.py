@@ -5,14 +5,18 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.llm.corpus import read_table
+from quayside.llm.corpus import fold, read_table
 from quayside.llm.exact_dedup import exact_duplicates
+from quayside.llm.jaccard_join import JaccardJoin
+from quayside.llm.language_model import fit_language_model
 from quayside.llm.mixing import fit_mixture, marked_topic
 from quayside.llm.pseudonyms import pseudonymise
+from quayside.llm.repeats import remove_repeats
 from quayside.llm.segment_search import finite_vectors, top_k_search
 from quayside.llm.square_packing import pack_by_squares
 from quayside.llm.token_matrices import Layout, write_matrices
 from quayside.llm.tokens import tokenizer_file
+from quayside.llm.toxicity import ToxicityModel, class_prior, fit_toxicity
 from quayside.plans.scratch import scratch_folder
 
 # Spark hides the values of settings with "secret" in their name from its logs.
@@ -31,6 +35,43 @@ def exact_copies(spark: SparkSession, sf_dir: str) -> DataFrame:
     return exact_duplicates(read_table(spark, sf_dir, "documents"))
 
 
+def near_copy_components(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document with the smallest id that it reaches by links of 85% common four-word shingles."""
+    return JaccardJoin(read_table(spark, sf_dir, "documents"), words=4, threshold=0.85).components()
+
+
+def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What each document loses, and a digest of what it keeps, when all repeats of 200 bytes or more are removed."""
+    return remove_repeats(read_table(spark, sf_dir, "documents"), shortest=200).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The log10 probability of every document under a suffix tree learned from six sevenths of them."""
+    docs, held_out = read_table(spark, sf_dir, "documents"), fold(7) == 2
+    model = fit_language_model(docs.where(~held_out))
+    train_tokens = F.lit(model.train_tokens).cast("long").alias("train_tokens")
+    scores = model.score(docs).withColumn("held_out", held_out)
+    return scores.select("doc_id", "held_out", "n_tokens", "n_known", train_tokens, "base_score", "score")
+
+
+def toxicity_model(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
+    """A classifier from the documents that ``labels`` marks as toxic. The other labels only give the class prior."""
+    return fit_toxicity(docs, labels.where(F.col("toxic") == 1), class_prior(labels))
+
+
+def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The toxicity of every document, learned from the labels of four fifths of them."""
+    docs, held_out = read_table(spark, sf_dir, "documents"), fold(5) == 0
+    model = toxicity_model(docs, read_table(spark, sf_dir, "labels").where(~held_out))
+    return model.classify(docs).select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
 def pseudonymised_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document with its personal data replaced, under the key in ``spark.quayside.pseudonym.secret``."""
     key = spark.conf.get(KEY_SETTING, None)
