@@ -52,6 +52,10 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(self._definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        # The tokenizer splits its added tokens off first, which leaves the white space before them with the last word.
+        added = [token.content.encode()[0] for token in self._tokenizer.get_added_tokens_decoder().values()]
+        self._opens_word = ~is_space(np.arange(256, dtype=np.uint8))
+        self._opens_word[[*_WIDE_SPACE_STARTS, *added]] = False
         self._keys = np.zeros(CACHE_SLOTS, np.uint64)
         self._places = np.zeros((CACHE_SLOTS, 2), np.int32)
         self._ids, self._used = np.empty(CACHE_IDS, np.uint32), 0
@@ -63,7 +67,7 @@ class Encoder:
         return np.fromiter(chain.from_iterable(ids), np.uint32), offsets_of(np.fromiter(map(len, ids), np.int64))
 
     def _encode_by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        words = _spaced_words(texts)
+        words = _spaced_words(texts, self._opens_word)
         if self._used > CACHE_IDS:
             self._keys[:], self._ids, self._used = 0, np.empty(CACHE_IDS, np.uint32), 0
         hashes = words.hashes()
@@ -91,12 +95,11 @@ class Encoder:
         return np.column_stack([first + offsets[:-1], np.diff(offsets)])
 
 
-def _spaced_words(texts: pa.Array) -> Words:
-    """Cut texts, losing no byte, before each white space that is certainly followed by something else."""
+def _spaced_words(texts: pa.Array, opens_word: np.ndarray) -> Words:
+    """Cut texts, losing no byte, before each white space whose next byte certainly opens a word."""
     data, offsets = flat_bytes(texts)
-    space = is_space(data)
     cut = np.zeros(len(data) + 1, bool)
-    cut[:-2] = space[:-1] & ~space[1:] & ~np.isin(data[1:], _WIDE_SPACE_STARTS, kind="sort")
+    cut[:-2] = is_space(data[:-1]) & opens_word.take(data[1:])
     cut[offsets] = True
     bounds = np.flatnonzero(cut)
     return Words(data, bounds[:-1], np.diff(bounds), np.searchsorted(bounds, offsets))
