@@ -100,6 +100,7 @@ def _spaced_words(texts: pa.Array, opens_word: np.ndarray) -> Words:
     data, offsets = flat_bytes(texts)
     cut = np.zeros(len(data) + 1, bool)
     cut[:-2] = is_space(data[:-1]) & opens_word.take(data[1:])
+    cut[offsets - 1] = False
     cut[offsets] = True
     bounds = np.flatnonzero(cut)
     return Words(data, bounds[:-1], np.diff(bounds), np.searchsorted(bounds, offsets))
