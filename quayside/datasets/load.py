@@ -94,6 +94,7 @@ def load_repository(spark: SparkSession, repository: str, prefix: str = "", **op
 def _fill(database: Database, spec: TableSpec, scan: CsvScan) -> None:
     database.create_table(spec)
     database.append(spec.name, scan.rows)
+    scan.release()
 
 
 def _unread(spark: SparkSession, files: Sequence[RawFile], status: str) -> DataFrame:

@@ -1,16 +1,19 @@
 """Convert landed monthly ZIP archives of CSV to Parquet under ``year=/month=`` folders.
 
-A run builds its output and its log in a hidden folder, marks them as ready, and only then moves the output into
-place. A run that stops before the mark has published nothing; one that stops after it is completed by the next
-run. Finished work is known per archive, so a late archive for a finished month is simply added to it.
+A run parses each new archive once, into files of its own in a hidden folder. It keeps those of the good archives,
+marks them and its log as ready, and only then moves them into place. A run that stops before the mark has published
+nothing; one that stops after it is completed by the next run.
+Finished work is known per archive, so a late archive for a finished month is simply added to it.
 """
 
+import re
 import uuid
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from quayside.flights.reports import carrier, delay_share
 from quayside.flights.schema import FLIGHTS
@@ -18,23 +21,27 @@ from quayside.operators.skew import spread_by_key
 from quayside.plans.combine import union_all
 from quayside.plans.scratch import Scratch
 from quayside.plans.sizing import task_count
-from quayside.plans.spec import BIGINT, INT, STRING, optional
-from quayside.sources.archives import BAD_ARCHIVE, BAD_CSV, NO_CSV, USABLE, check_archives, read_archives
-from quayside.sources.csv_pieces import shares_per_file
+from quayside.plans.spec import BIGINT, DATE, DOUBLE, INT, STRING, optional, quoted
+from quayside.sources.archives import BAD_ARCHIVE, BAD_CSV, NO_CSV, infer_columns, parse_blocks, unpack
 from quayside.sources.filesystem import FileSystem
 from quayside.sources.raw_files import RawFile, list_files, metadata_frame
 from quayside.sources.tables import COMPRESSION
 
 CONVERTED = "converted"
+NO_MONTH = "no_month"
+OTHER_MONTH = "other_month"
 
-# An archive's name ends in _<year>_<month>.zip, with any further text before the extension set off by _ or -.
-_MONTH_IN_NAME = r"_([0-9]+)_([0-9]+)(?:[_-][^/]*)?\.zip\z"
+# An archive's name holds its year in four digits and then its month, as in flights_2020_1.zip or 2020-01-late.ZIP.
+_MONTH_IN_NAME = re.compile(r"(?<![0-9])([0-9]{4})[_-]([0-9]+)(?:[_.-][^/]*)?\.zip\Z", re.IGNORECASE)
 
 # The folders give ``year`` and ``month``, so the files keep the columns of those names under other ones.
 _FILED = {"year": "filed_year", "month": "filed_month"}
 _MONTHLY = optional(**{_FILED.get(c.name, c.name): c.dataType for c in FLIGHTS.schema}, year=INT, month=INT)
 
-_LISTING = optional(path=STRING, name=STRING, shares=INT)
+_ARCHIVE_MONTH = ("archive_year", "archive_month")
+_INFERRED_TYPES = {kind.simpleString(): kind for kind in (BIGINT, DOUBLE, DATE, STRING)}
+_LISTING = optional(path=STRING, name=STRING, size=BIGINT, number=INT, archive_year=INT, archive_month=INT)
+_OBJECTIONS = optional(number=INT, status=STRING, detail=STRING)
 _LOG = optional(name=STRING, archive_year=INT, archive_month=INT, status=STRING, records=BIGINT, detail=STRING)
 
 
@@ -62,8 +69,9 @@ REPORTED_MONTHS = Months((1987, 1), (2024, 12))
 
 
 class Conversion(NamedTuple):
-    """All converted ``flights``, and the ``archives`` of the month range, each with its ``status``
-    ('converted', 'bad_archive', 'no_csv' or 'bad_csv'), its number of ``records`` and a ``detail``."""
+    """All converted ``flights``, and all landed ``archives``, each with its number of ``records``, a ``detail``,
+    and its ``status``: 'converted', 'bad_archive', 'no_csv', 'bad_csv', 'no_month' if its name gives none, or
+    'other_month' if that is not in the range."""
 
     flights: DataFrame
     archives: DataFrame
@@ -71,7 +79,7 @@ class Conversion(NamedTuple):
     @property
     def left_out(self) -> DataFrame:
         """The archives that gave no rows because something is wrong with them."""
-        return self.archives.where(F.col("status") != CONVERTED)
+        return self.archives.where(~F.col("status").isin(CONVERTED, OTHER_MONTH))
 
 
 class DelayReport(NamedTuple):
@@ -86,6 +94,7 @@ def convert_archives(
 ) -> Conversion:
     """Convert the archives of a range of months, or with ``None`` of any, that are not converted yet.
 
+    Columns bind to those of the flights by name, in any case; an archive with any other column is a 'bad_csv'.
     Bad archives are reported and looked at again by every run, since a good copy may have replaced them.
     """
     files = FileSystem(spark, target)
@@ -93,15 +102,40 @@ def convert_archives(
     for run in set(files.names(f"{target}/_ready")) - set(files.names(f"{target}/_published")):
         _publish(spark, files, target, run)
 
-    landed = list_files(spark, source)
-    tasks = task_count(spark, sum(file.work for file in landed))
-    finished = _in_months(_converted_log(spark, files, target), months)
-    pending = _in_months(_archives_among(spark, landed), months).join(finished, "name", "left_anti")
-    good = F.col("status") == CONVERTED
-    checked = Scratch(spark, "archives").save(_check(pending, tasks), good=F.count_if(good))
-    if checked.measures["good"]:
-        _publish(spark, files, target, _prepare(files, checked.rows.where(good), target, tasks))
-    return Conversion(read_months(spark, target), finished.union(checked.rows.select(*_LOG.names)))
+    finished, (landed, tasks) = _converted_log(spark, files, target), _landed_archives(spark, source)
+    pending, passed_over = _split_by_month(landed.join(finished, "name", "left_anti"), months)
+    records = parse_blocks(unpack(pending.repartition(tasks)), FLIGHTS.schema)
+    columns = [F.col("record")[name].alias(_FILED.get(name, name)) for name in FLIGHTS.schema.names]
+    tried = _store(files, target, pending, records, columns, ("year", "month"))
+    return Conversion(read_months(spark, target), union_all([finished, tried, passed_over]))
+
+
+def convert_with_own_columns(spark: SparkSession, source: str, target: str) -> Conversion:
+    """Convert all landed archives to a new table that has every column of any of them, in lower case.
+
+    Types are inferred from all values, and empty values are null. The folders are ``archive_year=/archive_month=``, so
+    that columns named year and month keep their names. The archives are unpacked once, into the shared folder.
+    """
+    files, scratch = FileSystem(spark, target), Scratch(spark, "archives")
+    if files.exists(f"{target}/_ready") or files.names(target):
+        raise FileExistsError(f"{target} is not empty, and new archives may need other types than it has")
+    landed, tasks = _landed_archives(spark, source)
+    pending, passed_over = _split_by_month(landed, None)
+    blocks = scratch.save(unpack(pending.repartition(tasks)))
+    inferred = infer_columns(blocks.rows).orderBy("column_name").collect()
+    schema = optional(**{row.column_name: _INFERRED_TYPES[row.inferred_type] for row in inferred})
+
+    def stored(column: T.StructField) -> Column:
+        value = F.col("record")[column.name]
+        return (F.nullif(value, F.lit("")) if column.dataType == STRING else value).alias(column.name)
+
+    # Parquet needs a column even where no archive has one.
+    schema = schema if schema.names else optional(empty=STRING)
+    records = parse_blocks(blocks.rows, schema)
+    tried = _store(files, files.qualify(target), pending, records, list(map(stored, schema)), _ARCHIVE_MONTH)
+    scratch.discard(blocks)
+    layout = T.StructType([*schema, *(_LISTING[name] for name in _ARCHIVE_MONTH)])
+    return Conversion(read_months(spark, target, layout), tried.union(passed_over))
 
 
 def archives_to_delay_report(spark: SparkSession, source: str, target: str) -> DelayReport:
@@ -122,17 +156,35 @@ def monthly_summary(conversion: Conversion, months: Months = REPORTED_MONTHS) ->
     return facts.where(months.contain("year", "month")).groupBy("year", "month").agg(*sums)
 
 
+def yearly_column_profile(converted: DataFrame) -> DataFrame:
+    """Per ``year`` and column of a table with its own columns: its type, its ``filled`` values and their ``total``."""
+
+    def measured(column: T.StructField) -> Column:
+        value, kind = F.col(quoted(column.name)), column.dataType
+        total = F.sum(value.cast("double")) if isinstance(kind, T.NumericType) else F.lit(None)
+        return F.struct(
+            F.lit(column.name).alias("column_name"),
+            F.lit(kind.simpleString()).alias("stored_type"),
+            F.count(value).alias("filled"),
+            F.coalesce(total, F.lit(0.0)).alias("total"),
+        )
+
+    columns = F.array(*map(measured, converted.drop(*_ARCHIVE_MONTH).schema)).alias("columns")
+    return converted.groupBy(F.col("archive_year").alias("year")).agg(columns).select("year", F.inline("columns"))
+
+
 def write_months(flights: DataFrame, target: str) -> None:
     """Write raw flights to a new folder by the year and month of their date. Large months are split."""
     month = {"year": F.year("flightdate"), "month": F.month("flightdate")}
-    _write_by_month(spread_by_key(flights.withColumnsRenamed(_FILED).withColumns(month), list(month)), target)
+    spread = spread_by_key(flights.withColumnsRenamed(_FILED).withColumns(month), list(month))
+    spread.write.parquet(target, partitionBy=list(month), compression=COMPRESSION)
 
 
-def read_months(spark: SparkSession, target: str) -> DataFrame:
-    """All flights of a monthly layout, with ``year`` and ``month`` from the path."""
+def read_months(spark: SparkSession, target: str, schema: T.StructType = _MONTHLY) -> DataFrame:
+    """All flights of a monthly layout, with the year and month from the path."""
     if not FileSystem(spark, target).names(target):
-        return metadata_frame(spark, [], _MONTHLY)
-    return spark.read.schema(_MONTHLY).parquet(target)
+        return metadata_frame(spark, [], schema)
+    return spark.read.schema(schema).parquet(target)
 
 
 def read_month(spark: SparkSession, target: str, year: int, month: int) -> DataFrame:
@@ -143,15 +195,28 @@ def read_month(spark: SparkSession, target: str, year: int, month: int) -> DataF
     return spark.read.schema(_MONTHLY).option("basePath", target).parquet(folder)
 
 
-def _archives_among(spark: SparkSession, landed: Sequence[RawFile]) -> DataFrame:
-    """The files that are named like an archive, each with its month."""
-    entries = ((f.path, f.name, shares) for f, shares in zip(landed, shares_per_file(spark, landed), strict=True))
-    year, month = (F.regexp_extract("name", _MONTH_IN_NAME, group).try_cast("int") for group in (1, 2))
-    return metadata_frame(spark, entries, _LISTING).withColumns({"archive_year": year, "archive_month": month}).dropna()
+def _landed_archives(spark: SparkSession, source: str) -> tuple[DataFrame, int]:
+    """Every ZIP file below the folder, numbered, with the month in its name if any; and the tasks that they deserve."""
 
+    def month(file: RawFile) -> Sequence[int | None]:
+        found = _MONTH_IN_NAME.search(file.name)
+        return [int(part) for part in found.groups()] if found and len(found[2]) <= 2 else [None, None]
 
-def _in_months(archives: DataFrame, months: Months | None) -> DataFrame:
-    return archives.where(months.contain("archive_year", "archive_month")) if months else archives
+    zipped = [file for file in list_files(spark, source) if file.name.lower().endswith(".zip")]
+    listing = metadata_frame(spark, ((*file, number, *month(file)) for number, file in enumerate(zipped)), _LISTING)
+    return listing, task_count(spark, sum(file.work for file in zipped))
+
+
+def _split_by_month(archives: DataFrame, months: Months | None) -> tuple[DataFrame, DataFrame]:
+    """The archives of the range, and entries for the log on the others."""
+    named = F.isnotnull("archive_year")
+    wanted = named & months.contain(*_ARCHIVE_MONTH) if months else named
+    entry = {
+        "status": F.when(named, OTHER_MONTH).otherwise(NO_MONTH),
+        "records": F.lit(0).cast("long"),
+        "detail": F.when(named, "").otherwise("the name holds no year and month"),
+    }
+    return archives.where(wanted), archives.where(~wanted).withColumns(entry).select(*_LOG.names)
 
 
 def _converted_log(spark: SparkSession, files: FileSystem, target: str) -> DataFrame:
@@ -159,42 +224,56 @@ def _converted_log(spark: SparkSession, files: FileSystem, target: str) -> DataF
     return spark.read.schema(_LOG).parquet(*logs) if logs else metadata_frame(spark, [], _LOG)
 
 
-def _write_by_month(flights: DataFrame, target: str) -> None:
-    flights.write.parquet(target, partitionBy=["year", "month"], compression=COMPRESSION)
-
-
-def _spread(archives: DataFrame, tasks: int) -> DataFrame:
-    """Give each task the archives of neighbouring months, or a share of a huge one."""
-    shares = archives.withColumn("share", F.expr("explode(sequence(0, shares - 1))"))
-    ordinary = shares.where("shares = 1").repartitionByRange(tasks, "archive_year", "archive_month", "path")
-    return shares.where("shares > 1").repartitionByRange(tasks, "path", "share").union(ordinary)
-
-
-def _check(archives: DataFrame, tasks: int) -> DataFrame:
-    """Each archive's entry for the log. It will be converted only if each of its shares is usable."""
-    objection = F.min(F.when(F.col("status") != USABLE, F.struct("status", "detail"))).alias("objection")
-    shares = check_archives(_spread(archives, tasks), FLIGHTS.schema)
-    verdicts = shares.groupBy(*archives.columns).agg(objection, F.sum("records").alias("records"))
-    return verdicts.selectExpr(
-        *archives.columns,
-        f"coalesce(objection.status, '{CONVERTED}') AS status",
-        "IF(objection IS NULL, records, 0) AS records",
-        "coalesce(objection.detail, '') AS detail",
+def _store(
+    files: FileSystem, target: str, archives: DataFrame, records: DataFrame, columns: list[Column], keys: Sequence[str]
+) -> DataFrame:
+    """Write the records' ``columns`` into folders named by ``keys``, publish those of the archives without an
+    objection, and return every archive's entry for the log."""
+    spark, run, seen = archives.sparkSession, uuid.uuid4().hex, Observation()
+    # Files are moved by name, so the archives to leave behind must be known here. They are part of the listing.
+    objections = F.collect_set(F.when(F.isnotnull("objection"), F.struct("number", "objection.*"))).alias("objections")
+    folders = dict(zip([*keys, "archive_number"], [*_ARCHIVE_MONTH, "number"]))
+    rows = records.observe(seen, objections).where("objection IS NULL")
+    with files.staging(target) as staging:
+        placed = rows.select(*columns, *(F.col(source).alias(key) for key, source in folders.items()))
+        placed.write.parquet(staging, "append", list(folders), COMPRESSION)
+        found = seen.get["objections"]
+        written = spark.read.schema(placed.schema).parquet(staging).selectExpr("archive_number AS number")
+        log = Scratch(spark, "archives").save(_entries(archives, written, metadata_frame(spark, found, _OBJECTIONS)))
+        _gather(spark, files, staging, f"{target}/_runs/{run}/data", {objection.number for objection in found})
+    if log.size > len({objection.number for objection in found}):
+        log.rows.where(F.col("status") == CONVERTED).write.parquet(f"{target}/_runs/{run}/log")
+        files.write_text(f"{target}/_ready/{run}", "")
+        _publish(spark, files, target, run)
+    return log.rows
+
+
+def _entries(archives: DataFrame, written: DataFrame, objections: DataFrame) -> DataFrame:
+    first = objections.groupBy("number").agg(F.min(F.struct("status", "detail")).alias("objection"))
+    return (
+        archives.join(first, "number", "left")
+        .join(written.groupBy("number").count(), "number", "left")
+        .selectExpr(
+            "name",
+            *_ARCHIVE_MONTH,
+            f"coalesce(objection.status, '{CONVERTED}') AS status",
+            "IF(objection IS NULL, coalesce(count, 0), 0) AS records",
+            "coalesce(objection.detail, '') AS detail",
+        )
     )
 
 
-def _prepare(files: FileSystem, archives: DataFrame, target: str, tasks: int) -> str:
-    """Build a run's data and log, mark them as ready, and return the run's name.
-
-    Archives, not rows, are shuffled: each task writes as it unpacks.
-    """
-    run = uuid.uuid4().hex
-    spread = _spread(archives.select("path", "shares", "archive_year", "archive_month"), tasks)
-    flights = read_archives(spread, FLIGHTS.schema).toDF(*_MONTHLY.names)
-    _write_by_month(flights, f"{target}/_runs/{run}/data")
-    archives.select(*_LOG.names).write.parquet(f"{target}/_runs/{run}/log")
-    files.write_text(f"{target}/_ready/{run}", "")
-    return run
+def _gather(spark: SparkSession, files: FileSystem, staging: str, data: str, bad: set[int]) -> None:
+    """Move the files of all but the ``bad`` archives from their own folders to those of their months."""
+    moves = {}
+    for part in list_files(spark, staging):
+        if part.name.endswith(".parquet"):
+            month, archive, name = part.name.rsplit("/", 2)
+            if (number := int(archive.partition("=")[2])) not in bad:
+                moves[part.path] = f"{data}/{month}/{number}-{name}"
+    for folder in {path.rpartition("/")[0] for path in moves.values()}:
+        files.make_folder(folder)
+    files.rename_all(moves.items())
 
 
 def _publish(spark: SparkSession, files: FileSystem, target: str, run: str) -> None:

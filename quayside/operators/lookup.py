@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from quayside.operators.skew import key_parts, salted_join
 
+# A dictionary of short rows is broadcast up to this many entries.
+FEW_ENTRIES = 100_000
+
 
 def small_dictionary(rows: DataFrame, key: Column | str, value: Column | str, most: int) -> dict:
     """Fetch a table of at most ``most`` entries, to be used as a constant. A larger one is an error."""
@@ -30,6 +33,13 @@ def first_per_key(dictionary: DataFrame, key: str, prefer: Sequence[str], values
     return dictionary.groupBy(key).agg(first).select(key, *(f"_entry.{value}" for value in values))
 
 
+def join_dictionary(rows: DataFrame, dictionary: DataFrame, key: str, entries: int, how: str = "left") -> DataFrame:
+    """Join a dictionary whose ``entries`` have been counted: by broadcast if they are few, else with hot keys split."""
+    if entries <= FEW_ENTRIES:
+        return rows.join(F.broadcast(dictionary), key, how)
+    return salted_join(rows, dictionary, [key], key_parts(rows, [key]), how)
+
+
 def look_up(
     rows: DataFrame,
     dictionary: DataFrame,

@@ -1,9 +1,12 @@
-"""ZIP archives that hold one CSV file each: check them, read their records, infer their schema.
+"""ZIP archives that hold one CSV file each: unpack them once, then parse their records or infer their columns.
 
-``archives`` is a DataFrame with a row per archive, and either its bytes in ``content`` or its qualified
-``path``. Tasks unpack them as streams. Its other columns are passed through to the results. To divide a
-huge archive among tasks, list it once for each ``share`` out of its ``shares``; each row then stands for that
-share of its records.
+``archives`` is a DataFrame with a row per archive, and either its bytes in ``content`` or its qualified ``path`` and
+``size``. Its other columns are passed through to the results.
+
+What is wrong with an archive is known only after its last byte, so it travels with the records, as an ``objection``.
+Its ``status`` is the first that fits: 'bad_archive' unless it is an intact ZIP, checksums included; 'no_csv' unless
+exactly one member's name ends in .csv; 'bad_csv' if a record has another number of fields than the header, or a
+column or value does not fit the schema. Of several objections to one archive, the smallest counts.
 """
 
 import io
@@ -12,18 +15,28 @@ import struct
 import zipfile
 import zlib
 from collections import deque
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from quayside.plans.spec import BIGINT, STRING, optional
-from quayside.sources.csv_records import MalformedCsv, read_header, rebatched, text_batches, typed, with_constants
+from quayside.plans.sizing import shuffle_tasks
+from quayside.plans.spec import BIGINT, BINARY, STRING, optional
+from quayside.sources.csv_pieces import piece_bytes
+from quayside.sources.csv_records import (
+    MalformedCsv,
+    parse_block,
+    read_header,
+    rebatched,
+    record_blocks,
+    refuse_unknown,
+    typed,
+    with_constants,
+)
 from quayside.sources.raw_files import each_row, open_file
 
 USABLE = "usable"
@@ -31,8 +44,9 @@ BAD_ARCHIVE = "bad_archive"
 NO_CSV = "no_csv"
 BAD_CSV = "bad_csv"
 
-_VERDICT = optional(status=STRING, records=BIGINT, detail=STRING)
-_VALUE_COUNTS = optional(column_name=STRING, value=STRING, times=BIGINT)
+_OBJECTION = optional(status=STRING, detail=STRING)
+_BLOCK = optional(header=T.ArrayType(STRING), block=BINARY, objection=_OBJECTION)
+_VALUE_COUNTS = optional(column_name=STRING, value=STRING, archive=BIGINT, times=BIGINT)
 
 # What the standard library raises on the different kinds of damage to an archive.
 _DAMAGE = (
@@ -50,50 +64,84 @@ _DAMAGE = (
 _WHOLE_NUMBER = "-?(?:0|[1-9][0-9]{0,17})"
 
 
-def check_archives(archives: DataFrame, schema: T.StructType) -> DataFrame:
-    """Each archive's ``status``, its number of ``records`` if it is usable, and otherwise the ``detail``.
+def unpack(archives: DataFrame) -> DataFrame:
+    """Blocks of whole records, each with its ``header`` in lower case and a number for its ``archive``.
 
-    The status is the first that fits: 'bad_archive' unless it is an intact ZIP, checksums included; 'no_csv'
-    unless exactly one member's name ends in .csv; 'bad_csv' if a record has another number of fields than the
-    header or a value does not fit the schema; else 'usable'.
+    An archive is unpacked by one task, as a stream. The blocks of a large one are then spread over all tasks.
     """
-    output = T.StructType([*archives.drop("content").schema, *_VERDICT])
-    columns, arrow_output = to_arrow_schema(schema), to_arrow_schema(output)
+    numbered = archives.withColumn("archive", F.monotonically_increasing_id())
+    output = T.StructType([*numbered.drop("content", "path", "size").schema, *_BLOCK])
+    arrow_output = to_arrow_schema(output)
+
+    def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = (archive | part for archive in each_row(batches) for part in _parts(archive))
+        return rebatched(pa.RecordBatch.from_pylist([part], arrow_output) for part in parts)
 
-    def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for archive in each_row(batches):
-            verdict = dict(zip(_VERDICT.names, _judge(archive, columns), strict=True))
-            yield pa.RecordBatch.from_pylist([archive | verdict], arrow_output)
+    size = F.length("content") if "content" in archives.columns else F.col("size")
+    large = size > piece_bytes(archives.sparkSession)
+    of_large = numbered.where(large).withColumn("archive", -1 - F.col("archive")).mapInArrow(blocks, output)
+    spread = of_large.repartition(shuffle_tasks(archives.sparkSession))
+    return numbered.where(~large).mapInArrow(blocks, output).union(spread)
 
-    return archives.mapInArrow(lambda batches: rebatched(check(batches)), output)
 
+def parse_blocks(blocks: DataFrame, schema: T.StructType) -> DataFrame:
+    """Each record as ``record``, bound to the schema by name in any case. Absent columns are null.
 
-def read_archives(archives: DataFrame, schema: T.StructType) -> DataFrame:
-    """The records of usable archives, bound to the schema by header name. Absent columns are null."""
-    passed = archives.drop("content", "path", "share", "shares").schema
-    output = T.StructType([*schema, *passed]).toNullable()
+    A row with an ``objection`` stands for no record, and means that its archive's other rows must not be used.
+    """
+    passed = blocks.drop(*_BLOCK.names).schema
+    output = T.StructType([*optional(record=schema.toNullable(), objection=_OBJECTION), *passed])
     arrow_output = to_arrow_schema(output)
-    as_text = to_arrow_schema(T.StructType([*optional(**dict.fromkeys(schema.names, STRING)), *passed]))
+    fields = list(arrow_output.field("record").type)
+    columns = pa.schema(field.with_name(field.name.lower()) for field in fields)
 
-    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for archive in each_row(batches):
-            for text in _text_of(archive, schema.names):
-                yield with_constants(text.columns, text.num_rows, [archive[n] for n in passed.names], as_text)
+    def records(part: dict) -> list[tuple[pa.Array, dict | None]]:
+        objection = part["objection"]
+        if not objection:
+            try:
+                refuse_unknown(part["header"], columns.names)
+                texts = parse_block(part["block"], part["header"], columns.names)
+                return [(pa.StructArray.from_arrays(typed(text, columns), fields=fields), None) for text in texts]
+            except MalformedCsv as error:
+                objection = _objection(BAD_CSV, error)
+        return [(pa.nulls(1, pa.struct(fields)), objection)]
 
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for text in rebatched(unpack(batches)):
-            yield pa.RecordBatch.from_arrays(typed(text, arrow_output), schema=arrow_output)
+    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in each_row(batches):
+            for rows, objection in records(part):
+                yield with_constants([rows], len(rows), [objection, *map(part.get, passed.names)], arrow_output)
 
-    return archives.mapInArrow(read, output)
+    return blocks.mapInArrow(lambda batches: rebatched(parse(batches)), output)
+
+
+def check_archives(archives: DataFrame, schema: T.StructType) -> DataFrame:
+    """Without writing anything: each archive's ``status``, and its ``records`` if it is 'usable', else the ``detail``.
+
+    A usable archive without records is not listed.
+    """
+    rows = parse_blocks(unpack(archives), schema).drop("record")
+    per_archive = rows.groupBy(rows.drop("objection").columns)
+    verdicts = per_archive.agg(F.min("objection").alias("objection"), F.count("*").alias("records"))
+    return verdicts.select(
+        *rows.drop("objection", "archive").columns,
+        F.coalesce("objection.status", F.lit(USABLE)).alias("status"),
+        F.when(F.isnull("objection"), F.col("records")).otherwise(0).alias("records"),
+        F.coalesce("objection.detail", F.lit("")).alias("detail"),
+    )
 
 
 def infer_schema(archives: DataFrame) -> DataFrame:
+    """``infer_columns`` of the archives."""
+    return infer_columns(unpack(archives))
+
+
+def infer_columns(blocks: DataFrame) -> DataFrame:
     """Per ``column_name`` of the usable archives: ``inferred_type``, and counts of ``filled`` and ``blank`` values.
 
     The type is the first of bigint, double, date and string that fits every non-empty value; none is sampled.
     Numbers with a leading zero are codes, such as clock times, and stay text.
     """
-    values = archives.mapInArrow(_count_values, _VALUE_COUNTS)
+    values = blocks.select("archive", *_BLOCK.names).mapInArrow(_count_values, _VALUE_COUNTS)
     value = F.col("value")
     is_filled = F.coalesce(value != "", F.lit(False))
     is_date = value.rlike(r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z")
@@ -102,82 +150,68 @@ def infer_schema(archives: DataFrame) -> DataFrame:
         "double": value.rlike(rf"\A{_WHOLE_NUMBER}(?:\.[0-9]+)?\z"),
         "date": F.when(is_date, value.try_cast("date")).isNotNull(),
     }
-    columns = values.groupBy("column_name").agg(
+    per_archive = values.groupBy("archive", "column_name").agg(
         F.sum(F.when(is_filled, F.col("times")).otherwise(0)).alias("filled"),
         F.sum(F.when(is_filled, 0).otherwise(F.col("times"))).alias("blank"),
         *(F.bool_and(F.when(is_filled, fit)).alias(kind) for kind, fit in fits.items()),
     )
+    usable = F.bool_and(F.isnotnull("column_name")).over(Window.partitionBy("archive"))
+    columns = (
+        per_archive.withColumn("usable", usable)
+        .where("usable")
+        .groupBy("column_name")
+        .agg(*(F.sum(name).alias(name) for name in ("filled", "blank")), *(F.bool_and(k).alias(k) for k in fits))
+    )
     inferred = F.coalesce(*(F.when(F.col(kind), kind) for kind in fits), F.lit("string"))
     return columns.select("column_name", inferred.alias("inferred_type"), "filled", "blank")
 
 
-@contextmanager
-def _opened(archive: dict) -> Iterator[zipfile.ZipFile]:
-    with io.BytesIO(archive["content"]) if "content" in archive else open_file(archive["path"]) as file:
-        yield zipfile.ZipFile(file)
-
-
-def _share(archive: dict) -> tuple[int, int]:
-    return archive.get("share", 0), archive.get("shares", 1)
+def _objection(status: str, reason: Exception | str) -> dict:
+    return {"status": status, "detail": str(reason) or type(reason).__name__}
 
 
-def _csv_members(zipped: zipfile.ZipFile) -> list[zipfile.ZipInfo]:
-    return [member for member in zipped.infolist() if member.filename.endswith(".csv")]
-
-
-def _judge(archive: dict, columns: pa.Schema) -> tuple[str, int, str]:
+def _parts(archive: dict) -> Iterator[dict]:
+    """An archive's blocks and objections. A member's checksum is compared at its end, so each is read through."""
     try:
-        with _opened(archive) as zipped:
-            members = _csv_members(zipped)
-            if len(members) == 1:
-                status, records, detail = _judge_csv(zipped, members[0], columns, _share(archive))
-            else:
-                status, records, detail = NO_CSV, 0, f"{len(members)} members end in .csv"
-            # A member's checksum is compared at its end, which a usable CSV has been read to already.
+        with io.BytesIO(archive["content"]) if "content" in archive else open_file(archive["path"]) as file:
+            zipped = zipfile.ZipFile(file)
+            tables = [member for member in zipped.infolist() if member.filename.endswith(".csv")]
             for member in zipped.infolist():
-                if not (status == USABLE and member in members):
-                    with zipped.open(member) as stream:
-                        deque(iter(lambda: stream.read(1 << 20), b""), maxlen=0)
-            return status, records, detail
+                with zipped.open(member) as stream:
+                    if tables == [member]:
+                        yield from _csv_parts(stream)
+                    deque(iter(lambda: stream.read(1 << 20), b""), maxlen=0)
+            if len(tables) != 1:
+                yield {"objection": _objection(NO_CSV, f"{len(tables)} members end in .csv")}
     except _DAMAGE as error:
-        return BAD_ARCHIVE, 0, str(error) or type(error).__name__
+        yield {"objection": _objection(BAD_ARCHIVE, error)}
 
 
-def _judge_csv(
-    zipped: zipfile.ZipFile, member: zipfile.ZipInfo, columns: pa.Schema, share: tuple[int, int]
-) -> tuple[str, int, str]:
-    records = 0
+def _csv_parts(stream: io.BufferedIOBase) -> Iterator[dict]:
     try:
-        with zipped.open(member) as stream:
-            for text in text_batches(stream, read_header(stream), columns.names or None, *share):
-                typed(text, columns)
-                records += text.num_rows
+        header = [name.lower() for name in read_header(stream)]
+        for block in record_blocks(stream):
+            yield {"header": header, "block": block}
     except MalformedCsv as error:
-        return BAD_CSV, 0, str(error)
-    return USABLE, records, ""
-
-
-def _text_of(archive: dict, wanted: Sequence[str] | None) -> Iterator[pa.RecordBatch]:
-    """A usable archive's records as text. With all columns wanted, an empty batch first names them."""
-    with _opened(archive) as zipped, zipped.open(_csv_members(zipped)[0]) as stream:
-        header = read_header(stream)
-        if wanted is None and header:
-            yield pa.record_batch([pa.array([], pa.string())] * len(header), names=header)
-        yield from text_batches(stream, header, wanted, *_share(archive))
+        yield {"objection": _objection(BAD_CSV, error)}
 
 
 def _count_values(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Reduce records to distinct values with counts; most columns have few, so little is left to classify."""
-    usable = (archive for archive in each_row(batches) if _judge(archive, pa.schema([]))[0] == USABLE)
-    cells = (_cells(text) for archive in usable for text in _text_of(archive, None))
-    for batch in rebatched(cells):
-        counted = pa.table(batch).group_by(["column_name", "value"], use_threads=False).aggregate([("times", "sum")])
+    for batch in rebatched(map(_cells, each_row(batches))):
+        counted = pa.table(batch).group_by(_VALUE_COUNTS.names[:-1], use_threads=False).aggregate([("times", "sum")])
         yield from counted.rename_columns(_VALUE_COUNTS.names).to_batches()
 
 
-def _cells(text: pa.RecordBatch) -> pa.RecordBatch:
-    """One row per field. A batch without records gives one per column, which counts 0 times."""
-    rows = max(text.num_rows, 1)
-    names = pa.array(text.schema.names).take(np.repeat(np.arange(text.num_columns), rows))
-    values = pa.concat_arrays(text.columns) if text.num_rows else pa.nulls(len(names), pa.string())
-    return pa.record_batch([names, values, pa.repeat(min(text.num_rows, 1), len(names))], _VALUE_COUNTS.names)
+def _cells(part: dict) -> pa.RecordBatch:
+    """One row per field of a block, and one per column that counts 0 times. A column without a name is an objection."""
+    try:
+        texts = [] if part["objection"] else parse_block(part["block"], part["header"])
+        header = [None] if part["objection"] else part["header"]
+    except MalformedCsv:
+        texts, header = [], [None]
+    places = np.concatenate([np.repeat(np.arange(len(header)), rows) for rows in [1, *map(len, texts)]])
+    values = pa.concat_arrays([pa.nulls(len(header), pa.string()), *(c for text in texts for c in text.columns)])
+    times = (np.arange(len(places)) >= len(header)).astype(np.int64)
+    columns = [pa.array(header, pa.string()).take(places), values, np.full(len(places), part["archive"]), times]
+    return pa.record_batch(columns, _VALUE_COUNTS.names)

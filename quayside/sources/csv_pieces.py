@@ -1,83 +1,95 @@
-"""Divide CSV files among tasks, so that even one huge file is parsed by many.
+"""Find the boundaries between records in large CSV files, so that Spark can spread the pieces.
 
 A line break may lie within quotes, which is why Spark reads such CSV one file per task. But in RFC 4180 a line
 break ends a record exactly if an even number of quotes precede it. So one cheap parallel pass counts the quotes
-in each block of a file, and a running sum over the blocks tells where each block's first record starts.
+in each stretch of a file, and a running sum over the stretches tells where each one's first record starts.
 
-A compressed file cannot be entered in the middle. But unpacking is far cheaper than parsing and storing, so
-several tasks each unpack all of a huge one, and parse only their share of it.
+A gzip file cannot be entered in the middle. A large one is unpacked once, and its blocks of records are the pieces.
 """
 
-import math
+import gzip
+import zlib
 from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from quayside.plans.sizing import task_count
-from quayside.plans.spec import BIGINT, INT, STRING, optional
+from quayside.plans.combine import union_all
+from quayside.plans.sizing import MIN_TASK_WORK, task_count
+from quayside.plans.spec import BIGINT, BINARY, STRING, optional
+from quayside.sources.csv_records import MalformedCsv, read_header, record_blocks
 from quayside.sources.raw_files import RawFile, each_row, metadata_frame, open_file
 
 PIECE_BYTES_SETTING = "spark.quayside.csv.pieceBytes"
+DAMAGE = (MalformedCsv, gzip.BadGzipFile, EOFError, zlib.error)
 
 _DEFAULT_PIECE_BYTES = 32 << 20
-# With more shares than this, a task would spend most of its time unpacking.
-_MAX_SHARES = 16
 
-_PIECE = {"path": STRING, "name": STRING, "number": BIGINT, "start": BIGINT, "end": BIGINT, "share": INT, "shares": INT}
-_BLOCK = optional(**_PIECE, quotes=BIGINT, cut_if_even=BIGINT, cut_if_odd=BIGINT)
+_RANGE = {"path": STRING, "name": STRING, "start": BIGINT, "end": BIGINT}
+_COUNTED = optional(**_RANGE, quotes=BIGINT, cut_if_even=BIGINT, cut_if_odd=BIGINT)
+_UNPACKED = optional(name=STRING, header=T.ArrayType(STRING), block=BINARY, error=STRING)
 
 
-def shares_per_file(spark: SparkSession, files: Sequence[RawFile]) -> list[int]:
-    """How many tasks should read each file, if it is compressed: one, unless it would outlast all the others."""
-    fair_work = max(_piece_bytes(spark), sum(file.work for file in files) // spark.sparkContext.defaultParallelism)
-    return [min(_MAX_SHARES, max(1, file.work // fair_work)) for file in files]
+def piece_bytes(spark: SparkSession) -> int:
+    """The size above which a file is always parsed by several tasks."""
+    return int(spark.conf.get(PIECE_BYTES_SETTING, str(_DEFAULT_PIECE_BYTES)))
 
 
 def split_into_pieces(spark: SparkSession, files: Sequence[RawFile]) -> DataFrame:
-    """Pieces that hold every record once, spread over tasks.
-
-    A piece is a ``share`` out of ``shares`` of the bytes from ``start`` to ``end`` of the file ``name`` at ``path``.
-    Pieces are dealt out to and fro by their ``number``, largest file first. So each task gets files of every size,
-    which keeps tasks even where sizes mislead, as they do for files of repeated rows.
-    """
-    piece_bytes = _piece_bytes(spark)
-    files = sorted(files, key=lambda file: -file.work)
-    whole, large, number = [], [], 0
-    for file, shares in zip(files, shares_per_file(spark, files), strict=True):
-        if file.size > piece_bytes and not file.name.endswith(".gz"):
-            large.append((file.path, file.name, number, 0, file.size, 0, 1))
-            number += math.ceil(file.size / piece_bytes)
+    """Pieces for ``blocks_of`` that hold every record once, each with the ``name`` of its file."""
+    work = sum(file.work for file in files)
+    tasks = task_count(spark, work)
+    limit = min(piece_bytes(spark), max(MIN_TASK_WORK, work // tasks))
+
+    def whole(some: list[RawFile]) -> DataFrame:
+        return metadata_frame(spark, ((file.path, file.name, 0, file.size) for file in some), optional(**_RANGE))
+
+    pieces = [whole([file for file in files if file.size <= limit])]
+    if plain := [file for file in files if file.size > limit and not file.name.endswith(".gz")]:
+        pieces.append(_cut(_stretches(whole(plain), limit).repartition(tasks).mapInArrow(_count_quotes, _COUNTED)))
+    if packed := [file for file in files if file.size > limit and file.name.endswith(".gz")]:
+        pieces.append(whole(packed).mapInArrow(_unpack, _UNPACKED))
+    return union_all(pieces).repartition(tasks)
+
+
+def blocks_of(piece: dict) -> Iterator[tuple[list[str], bytes]]:
+    """A piece's blocks of records, each with the header of its file."""
+    if piece.get("error"):
+        raise MalformedCsv(piece["error"])
+    if piece.get("block"):
+        yield piece["header"], piece["block"]
+        return
+    with open_file(piece["path"], piece["start"], piece["end"]) as raw:
+        stream = gzip.GzipFile(fileobj=raw) if piece["name"].endswith(".gz") else raw
+        if piece["start"]:
+            with open_file(piece["path"], 0, piece["start"]) as head:
+                header = read_header(head)
         else:
-            whole += [(file.path, file.name, number + share, 0, file.size, share, shares) for share in range(shares)]
-            number += shares
-    tasks = max(1, min(number, task_count(spark, sum(file.work for file in files))))
-
-    def dealt(pieces: DataFrame) -> DataFrame:
-        turn = (F.col("number") % (2 * tasks)).cast("int")
-        return pieces.repartitionById(tasks, F.least(turn, 2 * tasks - 1 - turn))
+            header = read_header(stream)
+        for block in record_blocks(stream):
+            yield header, block
 
-    pieces = metadata_frame(spark, whole, optional(**_PIECE))
-    if large:
-        blocks = dealt(_blocks(metadata_frame(spark, large, optional(**_PIECE)), piece_bytes))
-        pieces = pieces.union(_cut(blocks.mapInArrow(_count_quotes, _BLOCK)))
-    return dealt(pieces)
 
-
-def _piece_bytes(spark: SparkSession) -> int:
-    return int(spark.conf.get(PIECE_BYTES_SETTING, str(_DEFAULT_PIECE_BYTES)))
+def _unpack(files: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    output = to_arrow_schema(_UNPACKED)
+    for file in each_row(files):
+        try:
+            for header, block in blocks_of(file):
+                yield pa.RecordBatch.from_pylist([file | {"header": header, "block": block}], output)
+        except DAMAGE as error:
+            yield pa.RecordBatch.from_pylist([file | {"error": str(error)}], output)
 
 
-def _blocks(files: DataFrame, block_bytes: int) -> DataFrame:
-    starts = files.withColumn("start", F.expr(f"explode(sequence(0L, `end` - 1, {block_bytes}L))"))
-    end, number = F.least("end", F.col("start") + block_bytes), F.expr(f"number + start DIV {block_bytes}")
-    return starts.withColumns({"end": end, "number": number})
+def _stretches(files: DataFrame, size: int) -> DataFrame:
+    starts = files.withColumn("start", F.expr(f"explode(sequence(0L, `end` - 1, {size}L))"))
+    return starts.withColumn("end", F.least("end", F.col("start") + size))
 
 
-def _cut(blocks: DataFrame) -> DataFrame:
+def _cut(stretches: DataFrame) -> DataFrame:
     in_order = Window.partitionBy("path").orderBy("start")
     earlier_quotes = F.sum("quotes").over(in_order) - F.col("quotes")
     cut = (
@@ -86,17 +98,17 @@ def _cut(blocks: DataFrame) -> DataFrame:
         .otherwise(F.col("cut_if_odd"))
     )
     size = F.max("end").over(Window.partitionBy("path"))
-    cuts = blocks.withColumns({"start": cut, "end": size}).where("start IS NOT NULL")
-    return cuts.withColumn("end", F.coalesce(F.lead("start").over(in_order), "end")).select(*_PIECE)
+    cuts = stretches.withColumns({"start": cut, "end": size}).where("start IS NOT NULL")
+    return cuts.withColumn("end", F.coalesce(F.lead("start").over(in_order), "end")).select(*_RANGE)
 
 
-def _count_quotes(blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Count each block's quotes, and find its first record for either parity of the quotes before it."""
-    for block in each_row(blocks):
-        with open_file(block["path"], block["start"], block["end"]) as stream:
+def _count_quotes(stretches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Count each stretch's quotes, and find its first record for either parity of the quotes before it."""
+    for stretch in each_row(stretches):
+        with open_file(stretch["path"], stretch["start"], stretch["end"]) as stream:
             data = np.frombuffer(stream.read(), np.uint8)
         quotes, line_ends = np.flatnonzero(data == ord('"')), np.flatnonzero(data == ord("\n"))
         parity = np.searchsorted(quotes, line_ends) % 2
         for name, ends in (("cut_if_even", line_ends[parity == 0]), ("cut_if_odd", line_ends[parity == 1])):
-            block[name] = block["start"] + int(ends[0]) + 1 if len(ends) else None
-        yield pa.RecordBatch.from_pylist([{**block, "quotes": len(quotes)}], to_arrow_schema(_BLOCK))
+            stretch[name] = stretch["start"] + int(ends[0]) + 1 if len(ends) else None
+        yield pa.RecordBatch.from_pylist([{**stretch, "quotes": len(quotes)}], to_arrow_schema(_COUNTED))

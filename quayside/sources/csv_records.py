@@ -4,48 +4,62 @@ Spark's CSV reader binds columns by position and passes over damage row by row.
 binding by each file's own header, and a verdict on the file as a whole.
 """
 
+import codecs
 import csv
 import io
 import re
 from collections.abc import Iterable, Iterator, Sequence
-from itertools import islice
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyarrow import csv as arrow_csv
 
-_BLOCK_BYTES = 4 << 20
-_MAX_RECORD_BYTES = 256 << 20
+BLOCK_BYTES = 4 << 20
+# Neither Arrow nor Spark can hold a value of twice this size.
+MAX_RECORD_BYTES = 1 << 30
+
+_QUOTE = ord('"')
+_BESIDE_QUOTES = list(b',\r\n"')
 
 
 class MalformedCsv(ValueError):
     """The content of a file is wrong, so reading it again would not help."""
 
 
+class RecordTooLarge(Exception):
+    """A record may be valid, but no task can hold it. That is no verdict on its file, so it fails the job."""
+
+
 def read_header(stream: io.BufferedIOBase) -> list[str]:
-    """Consume the header line and return its names. An empty stream has none."""
+    """Consume the whole header and return its names. An empty stream has none."""
+    record = _complete(stream.readline(BLOCK_BYTES).removeprefix(codecs.BOM_UTF8), stream)[1:]
     try:
-        names = next(csv.reader([stream.readline(_BLOCK_BYTES).decode("utf-8-sig")]))
+        return next(csv.reader([record.decode()]))
     except (UnicodeDecodeError, csv.Error) as error:
         raise MalformedCsv(f"unreadable header: {error}") from error
-    if len(set(names)) < len(names):
-        raise MalformedCsv("the header names a column twice")
-    return names
 
 
-def text_batches(
-    stream: io.BufferedIOBase,
-    header: Sequence[str],
-    wanted: Sequence[str] | None = None,
-    share: int = 0,
-    shares: int = 1,
-) -> Iterator[pa.RecordBatch]:
-    """The records that follow the header, as text. An empty field is null, but a quoted one is ''.
+def record_blocks(stream: io.BufferedIOBase) -> Iterator[bytes]:
+    """The rest of a stream, in blocks of whole records for ``parse_block``. There is always at least one."""
+    yield _complete(stream.read(BLOCK_BYTES), stream)
+    while start := stream.read(BLOCK_BYTES):
+        yield _complete(start, stream)
+
+
+def parse_block(block: bytes, header: Sequence[str], wanted: Sequence[str] | None = None) -> list[pa.RecordBatch]:
+    """A block's records as text. An empty field is null, but a quoted one is ''.
 
-    Only ``wanted`` columns are kept, in that order; those that the header lacks are null. If several tasks
-    read the same stream, each parses its ``share`` of the blocks, and together they return every record once.
+    Only ``wanted`` columns are kept, in that order; those that the header lacks are null.
     """
+    if len(set(header)) < len(header):
+        raise MalformedCsv("the header names a column twice")
+    if len(block) == 1:
+        return []
+    if not header or (len(header) > 1 and _has_blank_line(block)):
+        raise MalformedCsv("a line is blank")
     columns = list(header if wanted is None else wanted) or list(header[:1])
+    reading = arrow_csv.ReadOptions(column_names=header, block_size=len(block) + 1, use_threads=False, skip_rows=1)
     parsing = arrow_csv.ParseOptions(newlines_in_values=True, ignore_empty_lines=False)
     as_text = arrow_csv.ConvertOptions(
         column_types=dict.fromkeys(columns, pa.string()),
@@ -55,31 +69,45 @@ def text_batches(
         strings_can_be_null=True,
         quoted_strings_can_be_null=False,
     )
-    for block in islice(_whole_records(stream), share, None, shares):
-        if not header or (len(header) > 1 and _has_blank_line(block)):
-            raise MalformedCsv("a line is blank")
-        reading = arrow_csv.ReadOptions(column_names=header, block_size=len(block) + 1, use_threads=False, skip_rows=1)
-        try:
-            yield from arrow_csv.read_csv(pa.py_buffer(block), reading, parsing, as_text).to_batches()
-        except pa.ArrowInvalid as error:
-            raise MalformedCsv(str(error)) from error
+    try:
+        return arrow_csv.read_csv(pa.py_buffer(block), reading, parsing, as_text).to_batches()
+    except pa.ArrowInvalid as error:
+        raise MalformedCsv(str(error)) from error
+
+
+def refuse_unknown(header: Iterable[str], known: Iterable[str]) -> None:
+    """A column that the table lacks is an error, because its values would be lost."""
+    if unknown := set(header).difference(known):
+        raise MalformedCsv(f"unknown columns: {', '.join(sorted(unknown))}")
 
 
-def _whole_records(stream: io.BufferedIOBase) -> Iterator[bytes]:
-    """Blocks that end at a line break outside quotes.
+def _complete(start: bytes, stream: io.BufferedIOBase) -> bytes:
+    """Read on to the next line break outside quotes.
 
-    Each starts with an extra line break, lest Arrow take the first bytes of a text for a byte order mark.
+    The result starts with an extra line break, lest Arrow take the first bytes of a text for a byte order mark.
     """
-    while start := stream.read(_BLOCK_BYTES):
-        parts, quotes, size = [b"\n", start], start.count(b'"'), 0
-        while (quotes % 2 or not parts[-1].endswith(b"\n")) and (line := stream.readline(_BLOCK_BYTES)):
-            parts.append(line)
-            quotes += line.count(b'"')
-            if (size := size + len(line)) > _MAX_RECORD_BYTES:
-                raise MalformedCsv("a record never ends")
-        if quotes % 2:
-            raise MalformedCsv("a quote is never closed")
-        yield b"".join(parts)
+    parts, quotes, size, last = [b"\n", start], start.count(b'"'), 0, start
+    while (quotes % 2 or not last.endswith(b"\n")) and (last := stream.readline(BLOCK_BYTES)):
+        quotes, size = quotes + last.count(b'"'), size + len(last)
+        if size <= MAX_RECORD_BYTES:
+            parts.append(last)
+    block = b"".join(parts)
+    if quotes and _has_stray_quote(block):
+        raise MalformedCsv("a quote stands inside a field")
+    if quotes % 2:
+        raise MalformedCsv("a quote is never closed")
+    if size > MAX_RECORD_BYTES:
+        raise RecordTooLarge(f"a record has over {size} bytes, and at most {MAX_RECORD_BYTES} can be read")
+    return block
+
+
+def _has_stray_quote(block: bytes) -> bool:
+    """Quotes open and close in turn, at the edges of a field or beside each other. Arrow would take any other as
+    text, while the search for the ends of records would count it."""
+    data = np.frombuffer(block, np.uint8)
+    quotes = np.flatnonzero(data == _QUOTE)
+    outside = np.concatenate([quotes[::2] - 1, quotes[1::2] + 1])
+    return not np.isin(data.take(outside, mode="clip"), _BESIDE_QUOTES).all()
 
 
 def _has_blank_line(block: bytes) -> bool:
@@ -140,7 +168,7 @@ def rebatched(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         held.append(batch)
         size += batch.get_total_buffer_size()
-        if size >= _BLOCK_BYTES:
+        if size >= BLOCK_BYTES:
             yield pa.concat_batches(held)
             held, size = [], 0
     if held:

@@ -4,11 +4,8 @@ Files are UTF-8 and follow RFC 4180. Empty fields and omitted columns are null,
 the schema allows no null. Lists, maps, structs and bytes are JSON within one field.
 """
 
-import gzip
-import io
 import logging
-import zlib
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import partial
 from typing import NamedTuple
 
@@ -18,11 +15,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from quayside.plans.conform import broken_limits, conform, text_sql
+from quayside.operators.lookup import join_dictionary
+from quayside.plans.conform import broken_limits, conform
 from quayside.plans.scratch import Scratch
 from quayside.plans.spec import STRING, Limit, optional, quoted
-from quayside.sources.csv_pieces import split_into_pieces
-from quayside.sources.csv_records import MalformedCsv, read_header, rebatched, text_batches, typed, with_constants
+from quayside.sources.csv_pieces import DAMAGE, blocks_of, split_into_pieces
+from quayside.sources.csv_records import parse_block, rebatched, refuse_unknown, typed, with_constants
 from quayside.sources.raw_files import RawFile, each_row, list_files, metadata_frame, open_file
 
 _log = logging.getLogger(__name__)
@@ -31,16 +29,17 @@ FILE = "_file"
 
 _ERROR = "_error"
 _PROVENANCE = optional(**{FILE: STRING, _ERROR: STRING})
-_DAMAGE = (MalformedCsv, gzip.BadGzipFile, EOFError, zlib.error)
 
 
 class CsvScan(NamedTuple):
     """The ``rows`` of the good files, the number of ``failed`` files, and a ``report`` that gives each ``file``
-    a ``status`` ('loaded' or 'failed'), a ``row_count`` and an ``error``."""
+    a ``status`` ('loaded' or 'failed'), a ``row_count`` and an ``error``. Once the rows have been stored,
+    ``release`` frees their copy in the shared folder; the report stays readable."""
 
     rows: DataFrame
     failed: int
     report: DataFrame
+    release: Callable[[], None]
 
 
 def is_csv(file: RawFile) -> bool:
@@ -63,33 +62,33 @@ def scan_csv(
 ) -> CsvScan:
     """Read files of which some may be bad. A bad file gives no rows at all and does not stop the others.
 
-    A file is bad if its gzip is broken, its header names an unknown column, a record has another number of
-    fields than the header, or a value does not fit its type or the ``limits``. That is known only after its
-    last record, so records are parsed once into the shared folder, and those of bad files are left there.
+    A file is bad if its gzip is broken, its header names an unknown column, a quote stands inside a field, a record
+    has another number of fields than the header, or a value does not fit its type or the ``limits``. That is known
+    only after its last record, so records are parsed once into the shared folder, and bad files' are left there.
     """
     records = conform(_records(spark, files, schema, schema.names), T.StructType([*schema, *_PROVENANCE]))
     records = records.withColumn(_ERROR, F.coalesce(_ERROR, F.nullif(broken_limits(limits), F.lit(""))))
-    bad_files = F.collect_set(F.when(F.isnotnull(_ERROR), F.col(FILE)))
-    parsed = Scratch(spark, "csv").save(records, bad_files=bad_files)
-    failed = parsed.measures["bad_files"]
-    for name in failed:
-        _log.warning("left out %s; see the scan's report for the reason", name)
-    # The names are part of the listing that the caller holds anyway, so a filter does, and no row is shuffled.
-    good = parsed.rows.where(f"{FILE} NOT IN ({', '.join(map(text_sql, failed))})" if failed else "true")
-
+    scratch = Scratch(spark, "csv")
+    parsed = scratch.save(records)
     listed = metadata_frame(spark, ((file.name,) for file in files), optional(**{FILE: STRING}))
     seen = parsed.rows.selectExpr(FILE, _ERROR, "1 AS records").union(listed.selectExpr(FILE, "NULL", "0"))
-    report = seen.groupBy(FILE).agg(F.min(_ERROR).alias("error"), F.sum("records").alias("records"))
-    return CsvScan(
-        conform(good, schema),
-        len(failed),
-        report.selectExpr(
+    per_file = seen.groupBy(FILE).agg(F.min(_ERROR).alias("error"), F.sum("records").alias("records"))
+    is_bad = F.col("status") == "failed"
+    report = scratch.save(
+        per_file.selectExpr(
             f"{FILE} AS file",
             "IF(error IS NULL, 'loaded', 'failed') AS status",
             "IF(error IS NULL, records, 0) AS row_count",
             "coalesce(error, '') AS error",
         ),
+        failed=F.count_if(is_bad),
     )
+    good, failed = parsed.rows, report.measures["failed"]
+    if failed:
+        _log.warning("left out %d of %d files; see the scan's report for the reasons", failed, len(files))
+        bad_files = report.rows.where(is_bad).select(F.col("file").alias(FILE))
+        good = join_dictionary(good, bad_files, FILE, failed, "left_anti")
+    return CsvScan(conform(good, schema), failed, report.rows, partial(scratch.discard, parsed))
 
 
 def read_csv(
@@ -129,20 +128,9 @@ def _parse_pieces(
     columns = pa.schema(list(output)[:-2])
     for piece in each_row(pieces):
         try:
-            for batch in _text_of(piece, known, columns.names):
-                yield with_constants(typed(batch, columns), batch.num_rows, [piece["name"], None], output)
-        except _DAMAGE as error:
+            for header, block in blocks_of(piece):
+                refuse_unknown(header, known)
+                for batch in parse_block(block, header, columns.names):
+                    yield with_constants(typed(batch, columns), batch.num_rows, [piece["name"], None], output)
+        except DAMAGE as error:
             yield with_constants([], 1, [*[None] * len(columns), piece["name"], str(error)], output)
-
-
-def _text_of(piece: dict, known: frozenset[str], wanted: list[str]) -> Iterator[pa.RecordBatch]:
-    with open_file(piece["path"], piece["start"], piece["end"]) as raw:
-        stream: io.BufferedIOBase = gzip.GzipFile(fileobj=raw) if piece["name"].endswith(".gz") else raw
-        if piece["start"]:
-            with open_file(piece["path"], 0, piece["start"]) as head:
-                header = read_header(head)
-        else:
-            header = read_header(stream)
-        if unknown := set(header) - known:
-            raise MalformedCsv(f"unknown columns: {', '.join(sorted(unknown))}")
-        yield from text_batches(stream, header, wanted, piece["share"], piece["shares"])

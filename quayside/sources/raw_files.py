@@ -56,9 +56,11 @@ def arrow_location(path: str) -> tuple[arrow_fs.FileSystem, str]:
     return files, root.rstrip("/") + inner
 
 
-def open_file(path: str, start: int = 0, end: int | None = None) -> io.BufferedReader:
+def open_file(
+    path: str, start: int = 0, end: int | None = None, buffer_bytes: int = _BUFFER_BYTES
+) -> io.BufferedReader:
     """Open a qualified path, or the bytes of it from ``start`` up to ``end``. Failures raise ``StorageError``."""
-    return io.BufferedReader(_ByteRange(path, start, end), _BUFFER_BYTES)
+    return io.BufferedReader(_ByteRange(path, start, end), buffer_bytes)
 
 
 class _ByteRange(io.RawIOBase):

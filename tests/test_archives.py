@@ -129,6 +129,29 @@ def test_a_huge_archive_is_shared_among_tasks(spark, tmp_path, source):
     assert len(parquet_files(tmp_path / "months/year=2001/month=1")) >= 3
 
 
+def test_every_archive_and_column_is_accounted_for(spark, tmp_path):
+    landed = {
+        "2020_2.zip": ("converted", GOOD),
+        "f_2020_3.ZIP": ("converted", archive({"a.csv": "FlightDate,DepDelay\n2020-03-01,7\n"})),
+        "f_1_2020_4.zip": ("converted", GOOD),
+        "f_2020_5.zip": ("bad_csv", archive({"a.csv": "DepDelay,NewColumn\n1,2\n"})),
+        "f_1900_1.zip": ("other_month", GOOD),
+        "latest.zip": ("no_month", GOOD),
+    }
+    (tmp_path / "landed").mkdir()
+    for name, (_, content) in landed.items():
+        (tmp_path / "landed" / name).write_bytes(content)
+
+    conversion = convert.convert_archives(spark, str(tmp_path / "landed"), str(tmp_path / "months"))
+    assert dict(conversion.archives.select("name", "status").collect()) == {n: s for n, (s, _) in landed.items()}
+    assert rows_of(conversion.left_out.select("name")) == [("f_2020_5.zip",), ("latest.zip",)]
+    assert rows_of(conversion.flights.select("month", "depdelay").dropna()) == [(2, 11), (3, 7), (4, 11)]
+
+    own = convert.convert_with_own_columns(spark, str(tmp_path / "landed"), str(tmp_path / "own"))
+    assert rows_of(own.left_out.select("name")) == [("latest.zip",)]
+    assert rows_of(own.flights.select("archive_month", "depdelay", "newcolumn").dropna()) == [(5, 1, 2)]
+
+
 def test_from_archives_to_report(spark, tmp_path, source):
     report = convert.archives_to_delay_report(spark, str(source), str(tmp_path / "months"))
     assert rows_of(report.delays) == sorted([(2001, "", 1, 0, 0), *((y, "A1", 2, 1, 50) for y in (2000, 2001, 2002))])
