@@ -9,7 +9,7 @@ from pyspark.sql import SparkSession
 from quayside.datasets.catalog import Database
 from quayside.datasets.repository import DatasetFolder, database_name
 from quayside.plans.combine import concurrently
-from quayside.sources.csv_export import export_csv
+from quayside.sources.csv_export import stage_csv
 from quayside.sources.filesystem import FileSystem
 
 REPLACED = "_replaced"
@@ -37,9 +37,9 @@ def dump_dataset(
 
     The database is the one named like the dataset unless ``database`` is given. ``dry_run`` only counts rows.
 
-    The dump is built in a hidden folder and then moved into place, so a failed one leaves no trace and a new
-    one holds no stale file. An existing dataset is an error unless ``overwrite`` is set, in which case it is
-    kept under ``<repository>/_replaced``.
+    All tables are written to a hidden folder first, so a failure there leaves no trace. Each file is then moved once,
+    and the definitions come last, so that only a complete dump can be loaded. An existing dataset is an error unless
+    ``overwrite`` is set, in which case it is kept under ``<repository>/_replaced``.
     """
     source = Database(spark, database or database_name(name))
     tables = source.tables(table_pattern)
@@ -53,25 +53,24 @@ def dump_dataset(
         counts = concurrently(spark, (source.read(table).count for table in tables))
         return DumpResult(dataset, dict(zip(tables, counts, strict=True)))
 
+    specs = [source.spec(table) for table in tables]
     with files.staging(repository) as staging:
-        draft = DatasetFolder(spark, staging, name)
-        counts = concurrently(spark, (partial(_dump_table, source, table, draft, compress) for table in tables))
-        draft.write_manifest(
-            {
-                "title": name,
-                "description": f"Tables {', '.join(tables)} of the database {source.name}",
-                "size": f"{sum(counts)} rows",
-                "sources": [f"{source.name}.{table}" for table in tables],
-            }
-        )
+        writes = (partial(stage_csv, source.read(s.name), f"{staging}/{s.name}", s, compress) for s in specs)
+        exports = dict(zip(tables, concurrently(spark, writes), strict=True))
         if overwrite and files.exists(dataset.path):
             files.make_folder(f"{repository}/{REPLACED}")
             files.rename(dataset.path, f"{repository}/{REPLACED}/{name}-{time.time_ns()}")
-        files.rename(draft.path, dataset.path)
-    return DumpResult(dataset, dict(zip(tables, counts, strict=True)))
-
-
-def _dump_table(source: Database, table: str, dataset: DatasetFolder, compress: bool) -> int:
-    spec = source.spec(table)
-    dataset.write_definition(spec)
-    return export_csv(source.read(table), dataset.data_folder(table), spec, compress)
+        for table, export in exports.items():
+            export.publish(files, dataset.data_folder(table))
+    counts = {table: export.rows for table, export in exports.items()}
+    for spec in specs:
+        dataset.write_definition(spec)
+    dataset.write_manifest(
+        {
+            "title": name,
+            "description": f"Tables {', '.join(tables)} of the database {source.name}",
+            "size": f"{sum(counts.values())} rows",
+            "sources": [f"{source.name}.{table}" for table in tables],
+        }
+    )
+    return DumpResult(dataset, counts)

@@ -12,8 +12,8 @@ from quayside.plans.spec import TableSpec, quoted
 
 PARTITION = "partition_id"
 
-# Leaves room in a 255-byte file name for a prefix, a suffix and Spark's own escaping of '%'.
-MAX_TAG_LENGTH = 120
+# The longest name of a file or folder that common file systems take.
+MAX_NAME_BYTES = 255
 
 _TIE = "_tie"
 _TIES_PER_RANGE = 16
@@ -73,4 +73,7 @@ def _partition_id(rows: DataFrame, expression: str) -> Column:
     text = F.expr(expression).cast("string")
     if isinstance(rows.selectExpr(expression).schema[0].dataType, T.IntegralType):
         return text
-    return F.substring(file_tag(text), 1, MAX_TAG_LENGTH)
+    tag, room = file_tag(text), MAX_NAME_BYTES - len(f"{PARTITION}=")
+    # Spark escapes each '%' once more, so that three characters of a tag can take five.
+    fits = F.length(F.replace(tag, F.lit("%"), F.lit("%25"))) <= room
+    return F.when(fits, tag).otherwise(F.substring(tag, 1, room // 5 * 3))

@@ -3,11 +3,17 @@
 import math
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
+
+from quayside.plans.spec import quoted
 
 # Work is measured in uncompressed bytes.
 MIN_TASK_WORK = 1 << 20
 MAX_TASK_WORK = 128 << 20
 _BYTES_PER_VALUE = 8
+_PARQUET_EXPANSION = 6
+# What Spark reports as the size of a table that it has not measured.
+_UNKNOWN_SIZE = (1 << 63) - 1
 
 
 def shuffle_tasks(spark: SparkSession) -> int:
@@ -22,10 +28,35 @@ def task_count(spark: SparkSession, work: int) -> int:
 
 
 def tasks_for_rows(rows: DataFrame) -> int:
-    """How many tasks should sort or write these rows. It counts them, which for a scan reads no column.
+    """How many tasks should sort or write these rows. The number grows with them, which bounds the size of a file.
 
-    Left to itself, Spark sizes tasks by compressed bytes. Identical rows compress to almost nothing, so it would
-    hand any number of them to a single task.
+    A plain read of files is judged by their size; any other rows are measured. Left to itself, Spark would merge
+    ranges by their compressed bytes, and so hand any number of identical rows to a single task.
     """
-    spark = rows.sparkSession
-    return min(shuffle_tasks(spark), task_count(spark, rows.count() * len(rows.columns) * _BYTES_PER_VALUE))
+    stored = _stored_bytes(rows)
+    if stored is not None:
+        return task_count(rows.sparkSession, stored * _PARQUET_EXPANSION)
+    sizes = rows.selectExpr(*(f"sum({_bytes_sql(quoted(column.name), column.dataType)})" for column in rows.schema))
+    return task_count(rows.sparkSession, sum(size or 0 for size in sizes.first()))
+
+
+def _stored_bytes(rows: DataFrame) -> int | None:
+    plan = rows._jdf.queryExecution().optimizedPlan()
+    while plan.nodeName() == "Project":
+        plan = plan.child()
+    size = int(plan.stats().sizeInBytes()) if plan.nodeName() == "LogicalRelation" else _UNKNOWN_SIZE
+    return size if size < _UNKNOWN_SIZE else None
+
+
+def _bytes_sql(value: str, kind: T.DataType) -> str:
+    """SQL for the memory that a value takes, with all that is nested in it."""
+    if isinstance(kind, T.StructType):
+        nested = [_bytes_sql(f"{value}.{quoted(field.name)}", field.dataType) for field in kind]
+    elif isinstance(kind, T.ArrayType):
+        nested = [f"nvl(aggregate({value}, 0L, (total, item) -> total + {_bytes_sql('item', kind.elementType)}), 0)"]
+    elif isinstance(kind, T.MapType):
+        sides = {"map_keys": kind.keyType, "map_values": kind.valueType}
+        nested = [_bytes_sql(f"{side}({value})", T.ArrayType(element)) for side, element in sides.items()]
+    else:
+        nested = [f"nvl(octet_length({value}), 0)"] if isinstance(kind, T.StringType | T.BinaryType) else []
+    return " + ".join([f"{_BYTES_PER_VALUE}L", *nested])

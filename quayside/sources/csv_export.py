@@ -3,15 +3,16 @@
 Null is an empty field and '' is a quoted one, so no text has to be reserved as a mark for null.
 """
 
-from collections.abc import Iterator, Sequence
-from urllib.parse import unquote
+from collections import Counter
+from collections.abc import Iterator, Mapping, Sequence
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quayside.functions.text import file_tag, or_empty
-from quayside.plans.layout import MAX_TAG_LENGTH, spread_by_range
+from quayside.plans.layout import MAX_NAME_BYTES, spread_by_range
 from quayside.plans.sizing import tasks_for_rows
 from quayside.plans.spec import BINARY, TableSpec, quoted
 from quayside.sources.csv_scan import is_csv, is_json_field, read_csv
@@ -19,7 +20,9 @@ from quayside.sources.filesystem import FileSystem
 from quayside.sources.raw_files import RawFile, list_files
 
 _VALUE = "_partition_value"
-_STEM = "file_stem_"
+_DIGEST = "value_digest_"
+# Beside each file, a local file system keeps a checksum under a longer name.
+_MAX_FILE_NAME = MAX_NAME_BYTES - len("..crc")
 
 _TIME_FORMATS = {
     "timeZone": "UTC",
@@ -29,6 +32,18 @@ _TIME_FORMATS = {
 _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
+class StagedExport(NamedTuple):
+    """The number of ``rows`` that were written, and each written file with the name that it is to get."""
+
+    rows: int
+    names: Mapping[str, str]
+
+    def publish(self, files: FileSystem, folder: str) -> None:
+        """Move each file into the folder."""
+        files.make_folder(folder)
+        files.rename_all((path, f"{folder}/{name}") for path, name in self.names.items())
+
+
 def export_csv(rows: DataFrame, folder: str, spec: TableSpec, compress: bool = True) -> int:
     """Write ``data-<tag>-<n>.csv[.gz]`` files into an empty folder, and return the number of rows.
 
@@ -36,24 +51,28 @@ def export_csv(rows: DataFrame, folder: str, spec: TableSpec, compress: bool = T
     mixes values, and the columns behind the value stay in the files. It takes one shuffle for all values. A
     large partition is written by many tasks, as files whose order by name is the sort order.
     """
-    spark = rows.sparkSession
-    files = FileSystem(spark, folder)
+    files = FileSystem(rows.sparkSession, folder)
     if files.names(folder):
         raise FileExistsError(f"{folder} is not empty")
+    with files.staging(folder) as staging:
+        staged = stage_csv(rows, f"{staging}/parts", spec, compress)
+        staged.publish(files, folder)
+    return staged.rows
 
+
+def stage_csv(rows: DataFrame, staging: str, spec: TableSpec, compress: bool) -> StagedExport:
+    """Write the files of ``export_csv`` to a new folder, under a hash of their partition value."""
     order = [F.expr(key) for key in spec.sort_by]
     keyed = spec.stored_columns(rows).withColumn(_VALUE, partition_value(spec))
     if spec.partition_by or order:
         keyed = spread_by_range(keyed, [_VALUE, *order], tasks_for_rows(rows))
     written = Observation()
-    named = keyed.observe(written, F.count("*").alias("rows")).withColumn(_STEM, _file_stem(F.col(_VALUE)))
-    records = named.sortWithinPartitions(_STEM, *order).drop(_VALUE).withColumns(_special_fields(spec.schema))
-
-    with files.staging(folder) as staging:
-        writer = records.write.options(**_DIALECT, **_TIME_FORMATS).partitionBy(_STEM)
-        writer.csv(f"{staging}/parts", compression="gzip" if compress else "none")
-        files.rename_all(_final_names(list_files(spark, f"{staging}/parts"), folder))
-    return written.get["rows"]
+    seen = keyed.observe(written, F.count("*").alias("rows"), F.transform(F.collect_set(_VALUE), _naming).alias("tags"))
+    in_order = seen.withColumn(_DIGEST, F.md5(_VALUE)).sortWithinPartitions(_DIGEST, *order)
+    writer = in_order.drop(_VALUE).withColumns(_special_fields(spec.schema)).write.options(**_DIALECT, **_TIME_FORMATS)
+    writer.partitionBy(_DIGEST).csv(staging, compression="gzip" if compress else "none")
+    tags = {naming.digest: naming for naming in written.get["tags"]}
+    return StagedExport(written.get["rows"], dict(_final_names(list_files(rows.sparkSession, staging), tags)))
 
 
 def partition_value(spec: TableSpec) -> Column:
@@ -75,12 +94,9 @@ def measure_export(
     return measured.select("partition_value", file_tag("partition_value").alias("tag"), "row_count", *measures)
 
 
-def _file_stem(value: Column) -> Column:
-    """The tag, with a hash of the value added where another value could have the same one."""
-    tag = file_tag(value)
-    ambiguous = value.contains("/") | (F.length(tag) > MAX_TAG_LENGTH)
-    with_hash = F.concat(F.substring(tag, 1, MAX_TAG_LENGTH), F.lit("@"), F.hex(F.xxhash64(value)))
-    return F.concat(F.lit("data-"), F.when(ambiguous, with_hash).otherwise(tag))
+def _naming(value: Column) -> Column:
+    """A value's digest and tag, and whether another value could have the same tag."""
+    return F.struct(F.md5(value).alias("digest"), file_tag(value).alias("tag"), value.contains("/").alias("ambiguous"))
 
 
 def _special_fields(schema: T.StructType) -> dict[str, Column]:
@@ -101,16 +117,21 @@ def _json_field(column: T.StructField) -> Column:
     return F.when(value.isNotNull(), F.btrim(F.to_json(F.array(value)), F.lit("[]")))
 
 
-def _final_names(parts: Sequence[RawFile], folder: str) -> Iterator[tuple[str, str]]:
-    """Spark wrote ``<column>=<stem>/part-<task>-...``; the tasks' order is the sort order."""
+def _final_names(parts: Sequence[RawFile], tags: Mapping[str, Row]) -> Iterator[tuple[str, str]]:
+    """Spark wrote ``<column>=<digest>/part-<task>-...``; the tasks' order is the sort order.
+
+    A tag is cut only if the name would be too long otherwise. A cut or ambiguous tag gets part of the digest added.
+    """
 
     def task_order(part: RawFile) -> tuple:
-        stem, name = part.name.split("/")
-        return stem, int(name.split("-")[1]), name
+        folder, name = part.name.split("/")
+        return folder, int(name.split("-")[1]), name
 
-    counts: dict[str, int] = {}
+    counts: Counter[str] = Counter()
     for part in sorted(filter(is_csv, parts), key=task_order):
-        stem = unquote(part.name.partition("/")[0].partition("=")[2])
-        counts[stem] = counts.get(stem, -1) + 1
-        suffix = ".csv.gz" if part.name.endswith(".gz") else ".csv"
-        yield part.path, f"{folder}/{stem}-{counts[stem]:06d}{suffix}"
+        digest, tag, ambiguous = tags[part.name.partition("/")[0].partition("=")[2]]
+        stem, ending = f"data-{tag}", f"-{counts[digest]:06d}{'.csv.gz' if part.name.endswith('.gz') else '.csv'}"
+        if ambiguous or len(stem + ending) > _MAX_FILE_NAME:
+            ending = f"@{digest[:16]}{ending}"
+        counts[digest] += 1
+        yield part.path, stem[: _MAX_FILE_NAME - len(ending)] + ending

@@ -50,4 +50,4 @@ def hot_keys(spark):
 @pytest.fixture
 def many_tasks(monkeypatch):
     """Make small inputs be written by several tasks."""
-    monkeypatch.setattr("quayside.plans.sizing.MAX_TASK_WORK", 100)
+    monkeypatch.setattr("quayside.plans.sizing.MIN_TASK_WORK", 100)

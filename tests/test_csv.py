@@ -7,6 +7,8 @@ import io
 import itertools
 import random
 from decimal import Decimal
+from pathlib import Path
+from urllib.parse import quote
 
 import pytest
 from pyspark.sql import functions as F
@@ -15,6 +17,7 @@ from pyspark.sql import types as T
 from quayside.plans.spec import DATE, FLOAT, INT, STRING, TIMESTAMP, TableSpec, optional, required
 from quayside.sources.csv_export import export_csv, measure_export
 from quayside.sources.csv_pieces import PIECE_BYTES_SETTING, split_into_pieces
+from quayside.sources.csv_records import MalformedCsv, RecordTooLarge, read_header, record_blocks
 from quayside.sources.csv_scan import read_csv, scan_csv_folder
 from quayside.sources.raw_files import list_files
 from tests.odd_tables import TEXTS
@@ -116,6 +119,36 @@ def test_a_large_file_is_cut_only_between_records(spark, tmp_path, piece_bytes):
     assert (rows_of(scan.rows.select("name", "n")), scan.failed) == (sorted(rows), 1)
 
 
+@pytest.mark.parametrize("piece_bytes", [1 << 20, 1 << 30])
+def test_stray_quotes_fail_a_file_whatever_its_size_and_their_number(spark, tmp_path, monkeypatch, piece_bytes):
+    monkeypatch.setattr("quayside.sources.csv_pieces.MIN_TASK_WORK", piece_bytes)
+    contents = {
+        f"{rows}-{strays}.csv": b"name,n\n" + (b'"a\n%050d",1\n' % 0 * (rows // strays) + b'5" gauge,2\n') * strays
+        for rows in (20, 110_000)
+        for strays in (1, 2)
+    }
+    with setting(spark, PIECE_BYTES_SETTING, str(piece_bytes)):
+        scan = scan_csv_folder(spark, write_files(tmp_path, contents | {"closed early.csv": b'name\n"a"b\n'}), SCHEMA)
+    assert (scan.failed, scan.rows.count()) == (5, 0)
+
+
+def test_a_limit_of_the_reader_is_not_mistaken_for_damage(monkeypatch):
+    monkeypatch.setattr("quayside.sources.csv_records.BLOCK_BYTES", 8)
+    monkeypatch.setattr("quayside.sources.csv_records.MAX_RECORD_BYTES", 50)
+    assert read_header(io.BytesIO(b'a long name,"with a\nbreak"\n1,2\n')) == ["a long name", "with a\nbreak"]
+    with pytest.raises(RecordTooLarge):
+        list(record_blocks(io.BytesIO(b'"' + b"x" * 99 + b'"\n')))
+    with pytest.raises(MalformedCsv, match="never closed"):
+        list(record_blocks(io.BytesIO(b'"' + b"x" * 99)))
+
+
+def test_the_report_outlives_the_parsed_copy(spark, tmp_path):
+    scan = scan_csv_folder(spark, write_files(tmp_path, {"a.csv": MANY}), SCHEMA)
+    copies = [Path(uri.removeprefix("file://")) for uri in scan.rows.inputFiles()]
+    scan.release()
+    assert copies and not any(map(Path.exists, copies)) and rows_of(scan.report) == [("a.csv", "loaded", 5000, "")]
+
+
 def test_a_huge_gzip_file_is_shared_among_tasks(spark, tmp_path):
     count = 200_000
     text = b"name,n\n" + b"".join(b'"\n%0120d",%d\n' % (n, n) for n in range(count))
@@ -173,6 +206,12 @@ def test_files_are_named_by_tag_sorted_and_never_mixed(spark, tmp_path, many_tas
     assert ("", "", 400) in rows_of(measure_export(spark, str(tmp_path), spec))
 
 
+def test_a_long_tag_names_its_files_in_full(spark, tmp_path):
+    city, spec = "Петропавловск-Камчатский", TableSpec("t", optional(city=STRING, n=INT), partition_by="city")
+    export_csv(spark.createDataFrame([(city, 1)], spec.schema), str(tmp_path), spec)
+    assert (tmp_path / f"data-{quote(city)}-000000.csv.gz").exists()
+
+
 def test_an_export_refuses_to_lose_or_mix_rows(spark, tmp_path):
     spec = TableSpec("t", optional(name=STRING))
     with pytest.raises(Exception, match="cannot hold a null"):
