@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 from quayside.flights.queries import read_flights
 from quayside.flights.reports import carrier, delay_share
 from quayside.flights.schema import AIRPORTS, CARRIERS, FLIGHTS
-from quayside.flights.table import CALENDAR, declared_table, split_by_limits
+from quayside.flights.table import CALENDAR, split_by_limits
 from quayside.functions.aggregates import count_unique, rounded_ratio
 from quayside.functions.dates import day_of_week
 from quayside.functions.text import filled, or_empty
-from quayside.operators.lookup import first_per_key, look_up, value_map
+from quayside.operators.lookup import first_per_key, value_map
 from quayside.operators.selection import limit_by, top_k
 from quayside.sources.tables import read_source
 
@@ -44,8 +44,7 @@ def misfiled_calendars(spark: SparkSession, folder: str) -> DataFrame:
 
 def load_outcomes(spark: SparkSession, folder: str) -> DataFrame:
     """How many flights a load would refuse for each ``reason``; those that it would accept have none."""
-    spec = declared_table(read_source(spark, folder, CARRIERS))
-    accepted, rejected = split_by_limits(read_flights(spark, folder), spec)
+    accepted, rejected = split_by_limits(read_flights(spark, folder), read_source(spark, folder, CARRIERS))
     outcomes = accepted.selectExpr("'' AS reason").union(rejected.select("reason"))
     return outcomes.groupBy("reason").agg(F.expr(_FLIGHT_COUNT))
 
@@ -207,7 +206,7 @@ def arrivals_by_airport_name(spark: SparkSession, folder: str) -> DataFrame:
     """Flights to each destination, under its name in the airport directory or else as 'unlisted <code>'."""
     arrivals = read_flights(spark, folder).groupBy(or_empty("dest").alias("code")).agg(F.expr(_FLIGHT_COUNT))
     names = first_per_key(read_source(spark, folder, AIRPORTS).where("code != ''"), "code", ["airport_id"], ["name"])
-    return look_up(arrivals, names, "code", {"name": F.concat(F.lit("unlisted "), "code")})
+    return arrivals.join(names, "code", "left").withColumn("name", F.expr("coalesce(name, 'unlisted ' || code)"))
 
 
 def _departure_delays(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,6 +1,5 @@
 """The declared flight table: no nulls, checked limits, sorted by day and carrier."""
 
-from collections.abc import Mapping
 from dataclasses import replace
 from functools import partial
 from typing import NamedTuple
@@ -11,9 +10,9 @@ from pyspark.sql import types as T
 
 from quayside.flights.schema import FLIGHTS
 from quayside.functions.text import filled
-from quayside.operators.lookup import small_dictionary
+from quayside.operators.lookup import join_dictionary
 from quayside.plans.combine import concurrently
-from quayside.plans.conform import breaks_a_limit, broken_limits, conform, count_violations, text_sql
+from quayside.plans.conform import breaks_a_limit, broken_limits, conform, count_violations
 from quayside.plans.sizing import tasks_for_rows
 from quayside.plans.spec import BIGINT, Limit, TableSpec, optional, required
 from quayside.sources.tables import COMPRESSION, read_table, write_table
@@ -54,8 +53,23 @@ _SIGNED = {
 # Copies that keep their nulls, and the columns that they copy.
 _NULLABLE_COPIES = {"div2airportnull": "div2airport", "div2airportidnull": "div2airportid"}
 
-_MAX_CARRIERS = 1_000
 _KEPT = {column.name: column.dataType for column in FLIGHTS.schema if column.name not in CALENDAR}
+_UNSIGNED = [column for column, kind in _KEPT.items() if kind == BIGINT and column not in _SIGNED]
+_COPIES = optional(**{copy: _KEPT[original] for copy, original in _NULLABLE_COPIES.items()})
+
+DECLARED = replace(
+    FLIGHTS,
+    schema=T.StructType([*required(**_KEPT), *_COPIES]),
+    aliases=CALENDAR,
+    limits=(
+        *(Limit(column, "too_long", f"octet_length({column}) > {width}") for column, width in _WIDTHS.items()),
+        *(Limit(column, "negative", f"{column} < 0") for column in _UNSIGNED),
+    ),
+)
+
+# The allowed airlines are a table of their own, so this limit is checked after ``with_enum_value``.
+_UNKNOWN_CARRIER = Limit("reporting_airline", "unknown_code", "reporting_airline IS NOT NULL AND enum_value IS NULL")
+_LIMITS = (*DECLARED.limits, _UNKNOWN_CARRIER)
 
 
 class LoadedFlights(NamedTuple):
@@ -65,51 +79,47 @@ class LoadedFlights(NamedTuple):
     rejected: DataFrame
 
 
-def declared_table(carriers: DataFrame) -> TableSpec:
-    """The table's definition, which allows only the codes of ``carriers`` as the reporting airline."""
-    codes = small_dictionary(carriers, "code", "enum_value", _MAX_CARRIERS)
-    copies = optional(**{copy: _KEPT[original] for copy, original in _NULLABLE_COPIES.items()})
-    numbers = ", ".join(f"{text_sql(code)}, {number}" for code, number in codes.items())
-    return replace(
-        FLIGHTS,
-        schema=T.StructType([*required(**_KEPT), *copies]),
-        aliases={**CALENDAR, "enum_value": f"CAST(map({numbers}) AS map<string, int>)[reporting_airline]"},
-        limits=_limits(codes),
-    )
+def with_enum_value(flights: DataFrame, carriers: DataFrame) -> DataFrame:
+    """Add the number that ``carriers`` gives the reporting airline, or null."""
+    numbers = carriers.select(F.col("code").alias("reporting_airline"), "enum_value")
+    joined = join_dictionary(flights, numbers, "reporting_airline", numbers.count())
+    return joined.select(*flights.columns, "enum_value")
 
 
-def split_by_limits(raw: DataFrame, spec: TableSpec) -> LoadedFlights:
-    """What loading would accept, in its stored form, and what it would reject. Nothing is written."""
+def split_by_limits(raw: DataFrame, carriers: DataFrame) -> LoadedFlights:
+    """What loading would accept, in its stored form, and what it would reject, as it came. Nothing is written."""
     # The only default that can break a limit is that of the carrier.
-    checked = raw.fillna({"reporting_airline": ""})
-    refused = breaks_a_limit(spec.limits)
+    defaulted = raw.withColumn("filed", F.col("reporting_airline")).fillna({"reporting_airline": ""})
+    checked, refused = with_enum_value(defaulted, carriers), breaks_a_limit(_LIMITS)
     with_copies = checked.withColumns({copy: F.col(source) for copy, source in _NULLABLE_COPIES.items()})
+    as_filed = {"reason": broken_limits(_LIMITS), "reporting_airline": F.col("filed")}
     return LoadedFlights(
-        conform(with_copies.where(~refused), spec.schema),
-        checked.where(refused).withColumn("reason", broken_limits(spec.limits)),
+        conform(with_copies.where(~refused), DECLARED.schema),
+        checked.where(refused).withColumns(as_filed).select(*raw.columns, "reason"),
     )
 
 
 def load_flights(raw: DataFrame, carriers: DataFrame, target: str) -> LoadedFlights:
     """Write raw flights to ``<target>/flights``, and those that break a limit to ``<target>/rejected``."""
-    spark, spec = raw.sparkSession, declared_table(carriers)
-    accepted, rejected = split_by_limits(raw, spec)
+    spark = raw.sparkSession
+    accepted, rejected = split_by_limits(raw, carriers)
     concurrently(
         spark,
         [
-            partial(write_table, accepted, f"{target}/flights", spec, tasks=tasks_for_rows(raw)),
+            partial(write_table, accepted, f"{target}/flights", DECLARED, tasks=tasks_for_rows(raw)),
             partial(rejected.hint("rebalance").write.parquet, f"{target}/rejected", compression=COMPRESSION),
         ],
     )
     return LoadedFlights(
-        read_table(spark, f"{target}/flights", spec), spark.read.schema(rejected.schema).parquet(f"{target}/rejected")
+        with_enum_value(read_table(spark, f"{target}/flights", DECLARED), carriers),
+        spark.read.schema(rejected.schema).parquet(f"{target}/rejected"),
     )
 
 
 def schema_violations(raw: DataFrame, carriers: DataFrame) -> DataFrame:
     """Per column and rule, how many raw values are 'missing' or break a limit."""
     missing = [Limit(column, "missing", f"{column} IS NULL") for column in _KEPT]
-    return count_violations(raw, [*missing, *declared_table(carriers).limits])
+    return count_violations(with_enum_value(raw, carriers), [*missing, *_LIMITS])
 
 
 def yearly_contents(flights: DataFrame) -> DataFrame:
@@ -120,13 +130,3 @@ def yearly_contents(flights: DataFrame) -> DataFrame:
         F.max("flightdate").alias("last_date"),
         F.coalesce(F.sum("depdelay"), F.lit(0)).alias("depdelay_sum"),
     )
-
-
-def _limits(codes: Mapping[str, int]) -> tuple[Limit, ...]:
-    unknown = f"NOT IN ({', '.join(map(text_sql, codes))})" if codes else "IS NOT NULL"
-    unsigned = (column for column, kind in _KEPT.items() if kind == BIGINT and column not in _SIGNED)
-    return (
-        Limit("reporting_airline", "unknown_code", f"reporting_airline {unknown}"),
-        *(Limit(column, "too_long", f"octet_length({column}) > {width}") for column, width in _WIDTHS.items()),
-        *(Limit(column, "negative", f"{column} < 0") for column in unsigned),
-    )
