@@ -1,16 +1,15 @@
 """Connected components and distances, by repeated joins that shorten paths as they go."""
 
-import itertools
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quayside.operators.lookup import FEW_ENTRIES, join_dictionary
 from quayside.operators.skew import key_parts, salted_join
 from quayside.plans.combine import union_all
 from quayside.plans.scratch import Saved, Scratch
 
 PASSES_PER_HASH = 4
+# This many tables of found distances are rewritten as one, and as many of those again, to keep plans small.
 PASSES_PER_CLEARING = 12
 
 
@@ -68,62 +67,76 @@ def _follow_merges(merges: list[Saved]) -> DataFrame:
 def distances_to_roots(links: DataFrame, roots: DataFrame) -> DataFrame:
     """The fewest steps along ``links`` ``(node, parent)`` from each ``node`` to one of ``roots`` ``(node)``.
 
-    Nodes that reach no root are left out. The state is a table of routes ``(node, via, steps)``, where a null
-    ``via`` means "to a root". Each pass gives every node its parents' best routes to a root. It also lets
-    routes bypass any node that has only one way on, so that a chain of n links takes log n passes, not n.
-    Now and then the finished nodes are set aside, so that a few deep ones do not keep the whole graph in play.
+    Nodes that reach no root are left out. Chains of nodes with a single parent are cut out first, in log n passes.
+    The links between the remaining junctions are stored once, sorted by parent. From the roots on, each pass then
+    joins only the nodes that the last one has reached, and appends only the distances that are new or shorter.
     """
     scratch = Scratch(links.sparkSession, "distances")
-    to_root = F.when(F.isnull("via"), F.col("steps"))
-    save = partial(scratch.save, reached=F.count(to_root), steps=F.sum(to_root))
-    first = links.dropna().selectExpr("node", "parent AS via", "1L AS steps")
-    routes = save(_shortest(first.union(roots.selectExpr("node", "NULL", "0L"))))
-    longest, finished = routes.size, []
-    for passes in itertools.count(1):
-        # Routes within a cycle would double in length without end; no shortest one outgrows the graph.
-        before, routes = routes, save(_shortest(_extend(routes).where(f"steps <= {longest}")))
+    edges = scratch.save(links.select("node", "parent").where("node != parent").distinct())
+    frontier = scratch.save(roots.selectExpr("node", "0L AS distance").dropna().distinct())
+    parents = edges.rows.groupBy("node").agg(F.min("parent").alias("top"), F.count("*").alias("steps"))
+    chains = _climb_chains(scratch, parents.where("steps = 1").join(frontier.rows, "node", "left_anti"))
+
+    of_junctions = join_dictionary(edges.rows, chains.rows.select("node"), "node", chains.size, "left_anti")
+    bridged = join_dictionary(of_junctions, chains.rows.withColumnRenamed("node", "parent"), "parent", chains.size)
+    weighted = bridged.selectExpr("node", "coalesce(top, parent) AS parent", "1 + coalesce(steps, 0) AS steps")
+    junctions = scratch.save(weighted.repartitionByRange("parent", "node").sortWithinPartitions("parent"))
+    scratch.discard(edges)
+
+    reached = _search(scratch, junctions.rows, frontier)
+    tops = reached.withColumnRenamed("node", "top")
+    below = salted_join(chains.rows, tops, ["top"], key_parts(chains.rows, ["top"], chains.size))
+    return reached.union(below.selectExpr("node", "distance + steps"))
+
+
+def _climb_chains(scratch: Scratch, single: DataFrame) -> Saved:
+    """For each ``node`` with a single parent: the nearest ancestor that is no such node, as ``top``, and the ``steps``
+    to it. Every pass doubles the steps. Nodes that only lead into a circle outgrow the table, and drop out."""
+    chains = scratch.save(single, moved=F.count("*"))
+    while chains.measures["moved"]:
+        onward = chains.rows.selectExpr("node AS top", "top AS next", "steps AS more")
+        longer = join_dictionary(chains.rows, onward, "top", chains.size).selectExpr(
+            "node", "coalesce(next, top) AS top", "steps + coalesce(more, 0) AS steps", "more IS NOT NULL AS moved"
+        )
+        before, chains = chains, scratch.save(longer.where(F.col("steps") <= chains.size), moved=F.count_if("moved"))
         scratch.discard(before)
-        if routes.measures == before.measures or routes.size == routes.measures["reached"]:
-            break
-        if passes % PASSES_PER_CLEARING == 0:
-            marked = scratch.save(_mark_needed(routes, final_up_to=passes + 1)).rows
-            scratch.discard(routes)
-            finished.append(marked.where("NOT needed"))
-            routes = save(marked.where("needed").drop("needed"))
-    return union_all([*finished, routes.rows]).where("via IS NULL").selectExpr("node", "steps AS distance")
-
-
-def _shortest(routes: DataFrame) -> DataFrame:
-    return routes.where("NOT node <=> via").groupBy("node", "via").agg(F.min("steps").alias("steps"))
-
-
-def _extend(routes: Saved) -> DataFrame:
-    """Extend each open route by what is known about the node that it leads to."""
-    onward = routes.rows.groupBy("node").agg(
-        F.expr("min(steps) FILTER (WHERE via IS NULL)").alias("to_root"),
-        F.count("via").alias("ways_on"),
-        F.min("via").alias("next_via"),
-        F.expr("min(steps) FILTER (WHERE via IS NOT NULL)").alias("next_steps"),
-    )
-    open_routes = routes.rows.where("via IS NOT NULL")
-    parts = key_parts(open_routes, ["via"], routes.size)
-    extensions = """
-        explode(array(
-            IF(to_root IS NULL, NULL, struct(NULL AS via, steps + to_root AS steps)),
-            CASE WHEN ways_on = 0 OR to_root <= next_steps THEN NULL
-                 WHEN ways_on = 1 THEN struct(next_via AS via, steps + next_steps AS steps)
-                 ELSE struct(via, steps) END)) AS route
-    """
-    joined = salted_join(open_routes, onward.withColumnRenamed("node", "via"), ["via"], parts)
-    extended = joined.selectExpr("node", extensions).where("route IS NOT NULL").select("node", "route.*")
-    return extended.union(routes.rows.where("via IS NULL"))
-
-
-def _mark_needed(routes: Saved, final_up_to: int) -> DataFrame:
-    """Drop the open routes of nodes whose distance is final, and mark what the other open routes still need."""
-    distances, open_routes = routes.rows.where("via IS NULL"), routes.rows.where("via IS NOT NULL")
-    final = distances.where(F.col("steps") <= final_up_to).select("node")
-    still_open = salted_join(open_routes, final, ["node"], key_parts(open_routes, ["node"], routes.size), "left_anti")
-    touched = still_open.selectExpr("explode(array(node, via)) AS node", "true AS needed").distinct()
-    marked = distances.join(touched, "node", "left").fillna({"needed": False})
-    return marked.unionByName(still_open.withColumn("needed", F.lit(True)))
+    return chains
+
+
+def _search(scratch: Scratch, links: DataFrame, frontier: Saved) -> DataFrame:
+    """The ``distance`` of every ``node`` that weighted links lead to from the first frontier."""
+    found = [(0, frontier)]
+    while frontier.size:
+        parents = frontier.rows.withColumnRenamed("node", "parent")
+        ends = frontier.measures
+        nearby = links.where(F.col("parent").between(ends["lowest"], ends["highest"])) if ends else links
+        children = join_dictionary(nearby, parents, "parent", frontier.size, "inner")
+        offers = children.groupBy("node").agg(F.expr("min(distance + steps) AS distance"))
+        frontier = _improvements(scratch, offers, [table for _, table in found])
+        if frontier.size:
+            found = _cleared(scratch, [*found, (0, frontier)])
+    return _shortest([table for _, table in found])
+
+
+def _improvements(scratch: Scratch, offers: DataFrame, found: list[Saved]) -> Saved:
+    """The offers that beat what is known. A long history is first cut down to the offered nodes, without a shuffle."""
+    known = union_all(table.rows for table in found)
+    if sum(table.size for table in found) > FEW_ENTRIES:
+        offers, count, *_ = scratch.save(offers)
+        known = join_dictionary(known, offers.select("node"), "node", count, "left_semi")
+    as_good = F.expr("node = known_node AND known_distance <= distance")
+    better = offers.join(known.toDF("known_node", "known_distance"), as_good, "left_anti")
+    return scratch.save(better, lowest=F.min("node"), highest=F.max("node"))
+
+
+def _cleared(scratch: Scratch, found: list[tuple[int, Saved]]) -> list[tuple[int, Saved]]:
+    """Merge the last tables while enough of them have been merged equally often."""
+    count = max(2, PASSES_PER_CLEARING)
+    while len(found) >= count and found[-count][0] == found[-1][0]:
+        merged = scratch.save(_shortest([table for _, table in found[-count:]]))
+        found = [*found[:-count], (found[-1][0] + 1, merged)]
+    return found
+
+
+def _shortest(found: list[Saved]) -> DataFrame:
+    return union_all(table.rows for table in found).groupBy("node").agg(F.min("distance").alias("distance"))

@@ -29,26 +29,28 @@ def sum_for_each(rows: DataFrame, values: str, keys: Sequence[str] = ()) -> Data
 def cohort_curves(events: DataFrame, key: str, day: str, days: int) -> DataFrame:
     """For every day, as ``cohort_date``: the ``curve`` of how many of its keys are active 0, 1, ... days later.
 
-    A key's activity is folded into one bit mask per block of days, and blocks overlap by the length of the
-    curve. That takes a single shuffle of a few masks per key, in place of a self-join of its active days.
+    A key's activity is folded into bit masks per block of cohort days: one mask for each span of the curve, which
+    covers that span of all the block's days. That takes a single shuffle of a few masks per key, in place of a
+    self-join of its active days.
     """
-    if not 1 <= days <= _MASK_DAYS // 2:
-        raise ValueError(f"a curve has 1 to {_MASK_DAYS // 2} days, not {days}")
-    block = _MASK_DAYS - (days - 1)
-    bit = f"pmod(_day, {block})"
+    if days < 1:
+        raise ValueError(f"a curve has at least one day, not {days}")
+    span = min(days, (_MASK_DAYS + 1) // 2)
+    block, starts = _MASK_DAYS - (span - 1), range(0, days, span)
+    bit = f"pmod(_day - _start, {block})"
     masks = (
-        events.select(key, F.unix_date(day).alias("_day"))
-        .selectExpr("*", f"explode(IF({bit} < {days - 1}, array({bit}, {bit} + {block}), array({bit}))) AS _bit")
-        .groupBy(key, F.expr("_day - _bit").alias("_first_day"))
-        .agg(F.expr("bit_or(shiftleft(1L, _bit))").alias("_mask"))
+        events.select(key, F.unix_date(day).alias("_day"), F.explode(F.lit(list(starts))).alias("_start"))
+        .selectExpr("*", f"explode(IF({bit} < {span - 1}, array({bit}, {bit} + {block}), array({bit}))) AS _bit")
+        .groupBy(key, F.expr("_day - _start - _bit").alias("_first_day"))
+        .agg(*(F.expr(f"bit_or(IF(_start = {start}, shiftleft(1L, _bit), 0)) AS _mask{start}") for start in starts))
     )
-    # Most keys share their mask with many others, so equal masks are unpacked once.
+    # Most keys share their masks with many others, so equal masks are unpacked once.
     active_days = (
-        masks.groupBy("_first_day", "_mask")
+        masks.groupBy("_first_day", *(f"_mask{start}" for start in starts))
         .agg(F.count("*").alias("_keys"))
         .selectExpr("*", f"explode(sequence(0, {block - 1})) AS _bit")
-        .where("getbit(_mask, _bit) = 1")
+        .where("getbit(_mask0, _bit) = 1")
     )
-    curve = ", ".join(f"sum(_keys * getbit(_mask, _bit + {offset}))" for offset in range(days))
+    curve = ", ".join(f"sum(_keys * getbit(_mask{n - n % span}, _bit + {n % span}))" for n in range(days))
     cohort_date = F.expr("date_from_unix_date(_first_day + _bit)").alias("cohort_date")
     return active_days.groupBy(cohort_date).agg(F.expr(f"array({curve})").alias("curve"))

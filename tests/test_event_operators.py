@@ -142,7 +142,7 @@ def test_sum_for_each_takes_uneven_arrays(spark):
     assert rows_of(sums) == [(None, [4]), ("a", [2, 2, 3]), ("b", [])]
 
 
-@pytest.mark.parametrize("days", [1, 8, 31])
+@pytest.mark.parametrize("days", [1, 8, 31, 32, 33, 90])
 def test_cohort_curves(spark, days):
     dice = random.Random(days)
     visits = [(dice.randrange(12), dt.date(1969, 10, 1) + dt.timedelta(dice.randrange(200))) for _ in range(900)]

@@ -83,6 +83,12 @@ def test_distances(spark, saves, shape):
     assert shape == "ladder" or len(saves) < 20
 
 
+def test_the_rows_written_grow_linearly_with_a_ladder(spark, saves):
+    ladder = [(2 * level + a, 2 * level - 2 + b) for level in range(1, 30) for a in (0, 1) for b in (0, 1)]
+    assert_distances(spark, ladder, [0])
+    assert sum(saves) < 4 * len(ladder)
+
+
 @pytest.mark.parametrize("every", [1, 3])
 def test_finished_nodes_leave_the_search(spark, saves, monkeypatch, every):
     monkeypatch.setattr("quayside.operators.graph.PASSES_PER_CLEARING", every)
