@@ -144,8 +144,10 @@ def daily_peak_times(spark: SparkSession, folder: str) -> DataFrame:
 
 def return_gaps(spark: SparkSession, folder: str) -> DataFrame:
     """For each user's sessions, the seconds until that user starts the next; null for the last."""
-    spans = sessions.session_spans(read_hits(spark, folder), "userid")
-    visits = number_events(spans, ["userid"], ["opened", "sessionid"], key_parts(spans, ["userid"]))
+    hits = read_hits(spark, folder)
+    spans = sessions.session_spans(hits, "userid")
+    # A user with very many sessions has at least as many hits, and those are counted without a shuffle of sessions.
+    visits = number_events(spans, ["userid"], ["opened", "sessionid"], key_parts(hits, ["userid"]))
     return visits.select("userid", "sessionid", "opened", seconds_between("opened", "next_time").alias("seconds"))
 
 

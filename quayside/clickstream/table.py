@@ -1,13 +1,14 @@
-"""The stored table of hits, and a table of sessions that a stream keeps up to date."""
+"""The stored table of hits, and tables of sessions and users that a stream keeps up to date."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from quayside.clickstream.schema import HIT_ORDER, PAGE_HITS, on_page, url
 from quayside.plans.conform import conform
 from quayside.plans.layout import PARTITION
-from quayside.plans.spec import BIGINT, TableSpec, optional, required
+from quayside.plans.spec import BIGINT, UNION, TableSpec, optional, required
 from quayside.sources.batch_store import BatchStore
 from quayside.sources.parquet_files import scan_pattern
 from quayside.sources.tables import read_table, write_table
@@ -23,6 +24,14 @@ SESSIONS = TableSpec(
     merge_with={"first": "min", "last": "max", "hits": "sum", "purchases": "sum"},
 )
 
+USERS = TableSpec(
+    "users",
+    required(userid=BIGINT, hits=BIGINT, categories=T.ArrayType(BIGINT), logins=T.ArrayType(BIGINT)),
+    sort_by=("userid",),
+    merge_by=("userid",),
+    merge_with={"hits": "sum", "categories": UNION, "logins": UNION},
+)
+
 
 def load_hits(spark: SparkSession, pattern: str, target: str) -> DataFrame:
     """Store the Parquet files that match a pattern by month, sorted by user, session and time; read them back."""
@@ -41,6 +50,42 @@ def monthly_contents(stored: DataFrame) -> DataFrame:
     )
 
 
+def daily_contents(hits: DataFrame) -> DataFrame:
+    """Hits, purchases, product lines and time range per shop and day."""
+    return hits.groupBy("counterid", "date").agg(
+        F.count("*").alias("hits"),
+        F.count_if(on_page("purchase")).alias("purchases"),
+        F.sum(F.size("products.quantity")).alias("product_lines"),
+        F.min("timestamp").alias("first_time"),
+        F.max("timestamp").alias("last_time"),
+    )
+
+
+class UserTable:
+    """Each user's number of hits and sets of product categories and logins, stored under ``target``."""
+
+    def __init__(self, spark: SparkSession, target: str):
+        self.store = BatchStore(spark, target, [USERS])
+
+    def follow(self, hits: DataFrame, checkpoint: str, poll_seconds: int | None = None) -> StreamingQuery:
+        """Start merging a stream of hits. A restart from the same checkpoint counts nothing twice."""
+        return fan_out(hits, self.store, {USERS.name: _one_hit_users}, checkpoint, poll_seconds)
+
+    def read(self) -> DataFrame:
+        """Every user with ``hits``, and with both sets in full, as ascending numbers joined by commas."""
+        return self.store.read(USERS.name).selectExpr(
+            "userid",
+            "hits",
+            "array_join(CAST(categories AS array<string>), ',') AS categories",
+            "size(categories) AS category_count",
+            "array_join(CAST(logins AS array<string>), ',') AS logins",
+        )
+
+    def compact(self) -> None:
+        """Merge the stored partial rows into one per user."""
+        self.store.compact(USERS.name)
+
+
 class SessionTable:
     """A summary of every session, stored under ``target``.
 
@@ -73,6 +118,11 @@ class SessionTable:
         self.store.compact(SESSIONS.name)
 
 
+def _one_hit_users(hits: DataFrame) -> DataFrame:
+    logins = "array(nullif(external_userid, 0)) AS logins"
+    return hits.selectExpr("userid", "1 AS hits", "products.category AS categories", logins)
+
+
 def _one_hit_sessions(hits: DataFrame) -> DataFrame:
     hit = F.struct(*HIT_ORDER)
     purchases = on_page("purchase").cast("long").alias("purchases")

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from typing import NamedTuple
 
@@ -22,6 +22,10 @@ SMALLINT = T.ShortType()
 STRING = T.StringType()
 TIMESTAMP = T.TimestampType()
 
+UNION = "union"
+# Only these give the same result when they are applied to their own partial results.
+MERGE_FUNCTIONS = frozenset({"sum", "min", "max", "bool_and", "bool_or", "bit_and", "bit_or", "bit_xor", UNION})
+
 
 def required(**columns: T.DataType) -> T.StructType:
     """A schema whose columns hold their type's default in place of null."""
@@ -53,7 +57,8 @@ class TableSpec:
     ``partition_by`` is an expression whose values get a folder each, and ``sort_by`` the order within it.
     ``aliases`` are columns that are computed on read and never stored. ``limits`` are rules that stored rows
     must keep. A table with ``merge_by`` keys stores partial rows: rows with equal keys stand for one, whose
-    other columns are combined by the aggregate function that ``merge_with`` names for each.
+    other columns are combined by the aggregate function that ``merge_with`` names for each. With 'union', lists
+    are sets: the result has their distinct elements in order, without nulls.
     """
 
     name: str
@@ -65,6 +70,13 @@ class TableSpec:
     merge_by: tuple[str, ...] = ()
     merge_with: Mapping[str, str] = field(default_factory=dict)
 
+    def __post_init__(self) -> None:
+        for name, function in self.merge_with.items():
+            if function not in MERGE_FUNCTIONS:
+                raise ValueError(f"{function} cannot merge its own results; use one of {sorted(MERGE_FUNCTIONS)}")
+            if function == UNION and not isinstance(self.schema[name].dataType, T.ArrayType):
+                raise ValueError(f"{name} must be a list to be merged by union")
+
     def renamed(self, name: str) -> TableSpec:
         """The same definition for a table of another name."""
         return replace(self, name=name)
@@ -83,11 +95,15 @@ class TableSpec:
             return rows
         if not (self.merge_with or also):
             return rows.select(*self.merge_by).distinct()
-        combined = [
-            F.call_function(function, name).cast(self.schema[name].dataType).alias(name)
+        sets = [name for name, function in self.merge_with.items() if function == UNION]
+        if sets:
+            rows = _one_element_per_row(rows, sets, self.merge_by)
+        combined = {
+            name: F.sort_array(F.collect_set(name)) if name in sets else F.call_function(function, name)
             for name, function in self.merge_with.items()
-        ]
-        return rows.groupBy(*self.merge_by).agg(*combined, *also)
+        }
+        typed = (value.cast(self.schema[name].dataType).alias(name) for name, value in combined.items())
+        return rows.groupBy(*self.merge_by).agg(*typed, *also)
 
     def to_json(self) -> str:
         """The definition as JSON text. It names no database and no location."""
@@ -102,3 +118,14 @@ class TableSpec:
         for name in ("sort_by", "merge_by"):
             fields[name] = tuple(fields.get(name, ()))
         return cls(**fields)
+
+
+def _one_element_per_row(rows: DataFrame, sets: Sequence[str], keys: Sequence[str]) -> DataFrame:
+    """Unnest the sets side by side, so that an aggregate holds a key's distinct elements and not all its lists.
+
+    The other values stay on a row's first line only.
+    """
+    zipped = F.arrays_zip(*(F.coalesce(name, F.array()).alias(name) for name in sets))
+    lines = rows.select("*", F.posexplode_outer(zipped).alias("_line", "_elements"))
+    once = {name: F.when(F.expr("nvl(_line, 0) = 0"), F.col(name)) for name in rows.columns if name not in keys}
+    return lines.withColumns(once | {name: F.col("_elements")[name] for name in sets})

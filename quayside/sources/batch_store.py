@@ -73,12 +73,18 @@ class BatchStore:
 
     def last_batch(self) -> int:
         """The number of the newest committed batch; -1 if there is none."""
-        return max(map(_last, self._files.names(f"{self._home()}/commits")), default=-1)
+        return max(self._numbers("commits"), default=-1)
 
     def append(self, tables: Mapping[str, DataFrame], number: int | None = None) -> None:
-        """Add one batch to some tables. A ``number`` that is committed already makes this do nothing."""
-        if number is not None and number <= self.last_batch():
-            return
+        """Add one batch to some tables. A ``number`` that is committed already makes this do nothing.
+
+        Numbers may come in any order, but a new one that a compaction has passed is refused, as no read would see it.
+        """
+        if number is not None:
+            if number in self._numbers("commits"):
+                return
+            if any(number <= last for table in tables for last in self._numbers(f"compactions/{table}")):
+                raise ValueError(f"batch {number} was never stored, and later ones are compacted already")
         batch = self.begin(number)
         concurrently(self.spark, (partial(self.write, batch, table, rows) for table, rows in tables.items()))
         self.commit(batch)
@@ -131,6 +137,9 @@ class BatchStore:
     def _home(self) -> str:
         return f"{self._root}/{_GENERATION}{self.generation()}"
 
+    def _numbers(self, markers: str) -> set[int]:
+        return set(map(_last, self._files.names(f"{self._home()}/{markers}")))
+
     def _live(self, table: str) -> list[Batch]:
         """The table's compactions that no later one includes, and the committed batches after them, in order."""
         home, compacted = self._home(), []

@@ -1,28 +1,44 @@
-"""Parquet files written by others: schemas that grew over time, nanosecond timestamps, damaged files."""
+"""Parquet files written by others: schemas that grew, odd timestamps, columns in folder names, damaged files."""
 
 import datetime as dt
-from collections import defaultdict
+from collections import defaultdict, deque
 from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 
+from quayside.functions.dates import parse_instant
 from quayside.plans.combine import union_all
 from quayside.plans.spec import BIGINT, STRING, TIMESTAMP, optional, quoted
 from quayside.sources.patterns import PathPattern, literally
-from quayside.sources.raw_files import arrow_location, metadata_frame, open_file
+from quayside.sources.raw_files import StorageError, arrow_location, each_row, metadata_frame, open_file
 
 SOURCE_FILE = "source_file"
 
 _FOOTERS_PER_TASK = 64
-_FOOTER = optional(
-    path=STRING, modified=TIMESTAMP, row_count=BIGINT, nanosecond_columns=T.ArrayType(STRING), error=STRING
-)
+_FOOTER_BYTES = 64 << 10
+_VERIFIED_ROWS = 1024
+_NAMES = T.ArrayType(STRING)
+_COLUMNS = optional(names=_NAMES, in_nanoseconds=_NAMES, in_text=_NAMES)
+_FOOTER = optional(path=STRING, modified=TIMESTAMP, row_count=BIGINT, columns=_COLUMNS, error=STRING)
+
+
+class Columns(NamedTuple):
+    """The ``names`` of a file's columns, and which of them it stores as nanosecond times and as text."""
+
+    names: Sequence[str] = ()
+    in_nanoseconds: Sequence[str] = ()
+    in_text: Sequence[str] = ()
+
+    def odd_times(self, schema: T.StructType) -> frozenset[tuple[str, T.DataType]]:
+        """The schema's timestamps that Spark cannot read as such from the file, each with the type that it can."""
+        stored = dict.fromkeys(self.in_nanoseconds, BIGINT) | dict.fromkeys(self.in_text, STRING)
+        return frozenset((c.name, stored[c.name]) for c in schema if c.dataType == TIMESTAMP and c.name in stored)
 
 
 class Footer(NamedTuple):
@@ -31,15 +47,19 @@ class Footer(NamedTuple):
     path: str
     modified: dt.datetime | None = None
     row_count: int | None = None
-    nanosecond_columns: Sequence[str] = ()
+    columns: Columns = Columns()
     error: str = ""
 
 
 def read_footers(spark: SparkSession, paths: Sequence[str]) -> list[Footer]:
-    """The footers of the files, sorted by path. As in Spark's own listing, a few files are not worth a job."""
+    """The footers of a batch of files, sorted by path. As in Spark's own listing, a few are not worth a job.
+
+    A failure of the storage says nothing about a file, so it raises ``StorageError``.
+    """
     if len(paths) <= _FOOTERS_PER_TASK:
         return [_read_footer(path) for path in sorted(paths)]
-    return sorted(Footer(*row) for row in _footer_table(spark, paths).collect())
+    rows = _footer_table(spark, paths).collect()
+    return sorted(Footer(*row)._replace(columns=Columns(*row.columns)) for row in rows)
 
 
 def _footer_table(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
@@ -57,11 +77,42 @@ def _footer_table(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
 def _read_footer(path: str) -> Footer:
     files, inner = arrow_location(path)
     try:
-        footer = pq.read_metadata(inner, filesystem=files)
+        found = files.get_file_info(inner)
+    except OSError as error:
+        raise StorageError(str(error)) from error
+    if not found.is_file:
+        return Footer(path, error="the file is gone")
+    try:
+        with open_file(path, buffer_bytes=_FOOTER_BYTES) as file:
+            footer = pq.read_metadata(file)
     except (OSError, pa.ArrowException) as error:
-        return Footer(path, error=str(error))
-    nanoseconds = [column.path for column in footer.schema if "nanoseconds" in str(column.logical_type)]
-    return Footer(path, files.get_file_info(inner).mtime, footer.num_rows, nanoseconds)
+        return Footer(path, found.mtime, error=str(error))
+    kinds = {column.path: str(column.logical_type) for column in footer.schema}
+    columns = Columns(
+        sorted({name.partition(".")[0] for name in kinds}),
+        [name for name, kind in kinds.items() if "nanoseconds" in kind],
+        [name for name, kind in kinds.items() if kind == "String"],
+    )
+    return Footer(path, found.mtime, footer.num_rows, columns)
+
+
+def verify_content(spark: SparkSession, paths: Sequence[str]) -> dict[str, str]:
+    """Decode the files from end to end, in tasks, and return the damaged ones with their errors.
+
+    A failure of the storage fails the job instead.
+    """
+
+    def damage(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for path in (row["path"] for row in each_row(batches)):
+            try:
+                with open_file(path) as file:
+                    content = pq.ParquetFile(file, page_checksum_verification=True)
+                    deque(content.iter_batches(_VERIFIED_ROWS, use_threads=False), maxlen=0)
+            except (OSError, pa.ArrowException) as error:
+                yield pa.record_batch({"path": [path], "error": [str(error)]})
+
+    listed = metadata_frame(spark, zip(paths), optional(path=STRING))
+    return dict(listed.mapInArrow(damage, optional(path=STRING, error=STRING)).collect())
 
 
 def sample_schema(path: str) -> T.StructType:
@@ -73,36 +124,59 @@ def sample_schema(path: str) -> T.StructType:
 def read_files(spark: SparkSession, footers: Sequence[Footer], schema: T.StructType) -> DataFrame:
     """Read files with one schema, plus each row's ``source_file`` as a URI.
 
-    Columns and nested fields that a file lacks are null. Spark refuses nanosecond timestamps, so such
-    columns are read as numbers and cut to microseconds.
+    Columns and nested fields that a file lacks are null. Timestamps in nanoseconds are cut to microseconds, and those
+    that a file holds as text are parsed by ``parse_instant``.
     """
-    timestamps = frozenset(column.name for column in schema if column.dataType == TIMESTAMP)
     groups = defaultdict(list)
     for footer in footers:
-        groups[timestamps.intersection(footer.nanosecond_columns)].append(footer.path)
+        groups[footer.columns.odd_times(schema)].append(footer.path)
     if not groups:
         return metadata_frame(spark, [], T.StructType([*schema, T.StructField(SOURCE_FILE, STRING)]))
-    return union_all(_read_alike(spark, paths, schema, nanoseconds) for nanoseconds, paths in groups.items())
+    return union_all(_read_alike(spark, paths, schema, dict(odd)) for odd, paths in groups.items())
 
 
-def _read_alike(
-    spark: SparkSession, paths: list[str], schema: T.StructType, nanoseconds: frozenset[str]
-) -> DataFrame:
-    physical = T.StructType([T.StructField(c.name, BIGINT) if c.name in nanoseconds else c for c in schema])
-    rows = spark.read.schema(physical).parquet(*map(literally, paths))
-    cut = {name: F.expr(f"timestamp_micros({quoted(name)} DIV 1000)") for name in nanoseconds}
-    return rows.withColumns({**cut, SOURCE_FILE: F.col("_metadata.file_path")})
+def _read_alike(spark: SparkSession, paths: list[str], schema: T.StructType, odd: dict, **options) -> DataFrame:
+    physical = T.StructType([T.StructField(c.name, odd[c.name]) if c.name in odd else c for c in schema])
+    rows = spark.read.schema(physical).options(**options).parquet(*map(literally, paths))
+    times = {
+        name: parse_instant(quoted(name)) if kind == STRING else F.expr(f"timestamp_micros({quoted(name)} DIV 1000)")
+        for name, kind in odd.items()
+    }
+    return rows.withColumns({**times, SOURCE_FILE: F.col("_metadata.file_path")})
 
 
-def scan_pattern(spark: SparkSession, pattern: str, schema: T.StructType | None = None) -> DataFrame:
+def scan_pattern(
+    spark: SparkSession, pattern: str, schema: T.StructType | None = None, where: Column | str = "true"
+) -> DataFrame:
     """Read all files that match a ``PathPattern``, as ``read_files`` does. No match is an error.
 
-    Without a schema, that of the last path is used, which in a layout by date is the newest file.
+    Folders named ``<column>=<value>`` give columns, unless the files have all of those themselves. A filter on such
+    columns, as ``where`` or on the result, skips the other folders' data. Without a schema, that of the last path is
+    used, which in a layout by date is the newest file.
     """
-    paths = PathPattern(spark, pattern).files()
+    wanted = PathPattern(spark, pattern)
+    paths = wanted.files()
     if not paths:
         raise FileNotFoundError(f"no file matches {pattern}")
-    return read_files(spark, read_footers(spark, paths), sample_schema(paths[-1]) if schema is None else schema)
+    schema = sample_schema(paths[-1]) if schema is None else schema
+    kinds = _kinds_of_file(spark, paths)
+    keys = {folder.partition("=")[0] for folder in paths[-1][len(wanted.base) :].split("/")[:-1] if "=" in folder}
+    from_folders = any(not keys.issubset(kind.names) for kind in kinds if kind.names)
+    options = {"basePath": wanted.base} if from_folders else {"recursiveFileLookup": True}
+
+    groups = {kind.odd_times(schema): [wanted.literal] if wanted.literal else paths for kind in kinds}
+    if len(groups) > 1:
+        footers = read_footers(spark, paths)
+        groups = {odd: [file.path for file in footers if file.columns.odd_times(schema) == odd] for odd in groups}
+    reads = (_read_alike(spark, some, schema, dict(odd), **options) for odd, some in groups.items())
+    return union_all(reads).where(where)
+
+
+def _kinds_of_file(spark: SparkSession, paths: Sequence[str]) -> list[Columns]:
+    """The different sets of columns among the files. However many files there are, those are few."""
+    if len(paths) <= _FOOTERS_PER_TASK:
+        return [footer.columns for footer in read_footers(spark, paths)]
+    return [Columns(*row) for row in _footer_table(spark, paths).select("columns.*").distinct().collect()]
 
 
 def file_inventory(spark: SparkSession, pattern: str) -> DataFrame:

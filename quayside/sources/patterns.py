@@ -4,9 +4,11 @@ import re
 from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+from quayside.plans.spec import STRING, optional
 from quayside.sources.filesystem import FileSystem
+from quayside.sources.raw_files import metadata_frame
 
 _NUMBER_RANGE = re.compile(r"\{([0-9]+)\.\.([0-9]+)\}")
 _WILDCARD = re.compile(r"(\*\*/|\*\*|\*|\?|\{[^{}]*\})")
@@ -17,7 +19,8 @@ class PathPattern:
     """A pattern, split into the glob that Spark lists and the test that each listed file must pass.
 
     Folders that the part before the first ``**`` rules out are never listed. A path without wildcards names
-    one file or everything in one folder.
+    one file or everything in one folder, and is kept as ``literal``. ``base`` is the table's own folder: the last
+    before any wildcard that is not named like ``<column>=<value>``.
     """
 
     def __init__(self, spark: SparkSession, pattern: str):
@@ -25,7 +28,10 @@ class PathPattern:
         pattern = _NUMBER_RANGE.sub(_spell_out, FileSystem(spark, pattern).qualify(pattern))
         before, crosses_folders, _ = pattern.partition("**")
         self.glob = re.sub(r"[\[\]\\]", r"\\\g<0>", before) + ("*" if crosses_folders else "")
-        below = "" if _WILDCARD.search(pattern) else "(?:/.*)?"
+        fixed, *wild = _WILDCARD.split(pattern)
+        self.literal = None if wild else pattern
+        self.base = re.sub(r"(?:/[^/]*=[^/]*)+\Z", "", fixed.rpartition("/")[0] if wild else fixed)
+        below = "" if wild else "(?:/.*)?"
         self._regex = re.compile("".join(map(_as_regex, _WILDCARD.split(pattern))) + below, re.DOTALL)
 
     def matches(self, path: str) -> bool:
@@ -34,13 +40,25 @@ class PathPattern:
 
     def files(self) -> list[str]:
         """The sorted, qualified paths of the matching files. Spark lists large trees in parallel."""
+        listing = self._listing()
+        return [] if listing is None else sorted(filter(self.matches, map(path_of_uri, listing.inputFiles())))
+
+    def empty_files(self) -> list[str]:
+        """The matching files without a byte, which Spark lists but gives no row for."""
+        listing = self._listing()
+        if listing is None:
+            return []
+        paths = filter(self.matches, map(path_of_uri, listing.inputFiles()))
+        matching = metadata_frame(self._spark, zip(paths), optional(path=STRING))
+        return sorted(row.path for row in matching.join(listing.select("path"), "path", "left_anti").collect())
+
+    def _listing(self) -> DataFrame | None:
         try:
-            listed = self._spark.read.load(self.glob, format="binaryFile", recursiveFileLookup=True)
+            return self._spark.read.load(self.glob, format="binaryFile", recursiveFileLookup=True)
         except AnalysisException as error:
             if error.getCondition() == "PATH_NOT_FOUND":
-                return []
+                return None
             raise
-        return sorted(filter(self.matches, map(path_of_uri, listed.inputFiles())))
 
 
 def path_of_uri(uri: str) -> str:

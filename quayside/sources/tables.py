@@ -13,6 +13,9 @@ from quayside.plans.spec import STRING, TableSpec
 
 COMPRESSION = "zstd"
 
+# Under this key, the column ``partition_id`` of a stored table tells what it stands for.
+_EXPRESSION = "partition_by"
+
 
 def read_source(spark: SparkSession, folder: str, spec: TableSpec) -> DataFrame:
     """Read the raw table ``<folder>/<name>.parquet`` with its declared schema."""
@@ -39,18 +42,22 @@ def stored_schema(spec: TableSpec) -> T.StructType:
 
 def read_table(spark: SparkSession, path: str, spec: TableSpec) -> DataFrame:
     """Read a stored table, with its computed columns."""
-    return spec.with_aliases(spark.read.schema(stored_schema(spec)).parquet(path))
+    rows = spark.read.schema(stored_schema(spec)).parquet(path)
+    if spec.partition_by:
+        rows = rows.withMetadata(PARTITION, {_EXPRESSION: spec.partition_by})
+    return spec.with_aliases(rows)
 
 
 def between_days(rows: DataFrame, day: str, first: dt.date, last: dt.date | None = None) -> DataFrame:
     """Rows from ``first`` to ``last``, inclusive, or without end.
 
-    Spark cannot tell that a filter on days implies one on months, so for a table that is stored by the
-    month of ``day`` that filter is added, and the other months' folders are not opened.
+    Spark cannot tell that a filter on days implies one on months, so if the rows come from ``read_table`` and
+    are stored by the month of ``day``, that filter is added, and the other months' folders are not opened.
     """
     last = last or dt.date.max
     rows = rows.where(F.col(day).between(date_literal(first), date_literal(last)))
-    if PARTITION in rows.columns:
+    stored_by = rows.schema[PARTITION].metadata.get(_EXPRESSION) if PARTITION in rows.columns else None
+    if stored_by == f"year({day}) * 100 + month({day})":
         months = [end.year * 100 + end.month for end in (first, last)]
         rows = rows.where(F.col(PARTITION).try_cast("int").between(*months))
     return rows

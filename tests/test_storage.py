@@ -8,6 +8,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from quayside.chain.ingest import store_transactions
 from quayside.chain.queries import read_transactions
@@ -16,14 +17,15 @@ from quayside.clickstream.schema import PAGE_HITS
 from quayside.clickstream.table import load_hits
 from quayside.flights.queries import read_flights
 from quayside.flights.schema import CARRIERS
-from quayside.flights.table import CALENDAR, load_flights
+from quayside.flights.table import CALENDAR, load_flights, split_by_limits
 from quayside.plans.scratch import scratch_folder, shared_folder
-from quayside.plans.spec import BIGINT, STRING, TableSpec, optional
+from quayside.plans.sizing import tasks_for_rows
+from quayside.plans.spec import BIGINT, DATE, STRING, UNION, TableSpec, optional
 from quayside.sources.batch_store import BatchStore
 from quayside.sources.filesystem import FileSystem
 from quayside.sources.parquet_files import SOURCE_FILE, file_inventory, scan_pattern
 from quayside.sources.patterns import PathPattern
-from quayside.sources.tables import between_days, storage_stats
+from quayside.sources.tables import between_days, read_table, storage_stats, write_table
 from tests.support import parquet_files, plan_of, rows_of, stored_values
 
 EVENTS = TableSpec("events", optional(key=STRING, n=BIGINT), partition_by="n % 2", sort_by=("n",))
@@ -57,6 +59,40 @@ def test_hits_are_stored_whole_by_month_and_in_order(spark, tmp_path, odd_tables
     assert "201701" in next(line for line in plan_of(january).splitlines() if line.startswith("PartitionFilters"))
 
 
+def test_columns_in_folder_names_are_read_and_prune_the_scan(spark, tmp_path, odd_tables):
+    hits = read_hits(spark, odd_tables)
+    hits.coalesce(1).write.parquet(str(tmp_path / "hits"), partitionBy=["counterid", "date"])
+    stored = load_hits(spark, str(tmp_path / "hits"), str(tmp_path / "stored"))
+    assert rows_of(PAGE_HITS.stored_columns(stored)) == rows_of(hits)
+
+    one_day = F.col("date") == hits.first().date
+    found = scan_pattern(spark, f"{tmp_path}/hits/counterid=1/date=*/*.parquet", PAGE_HITS.schema, one_day)
+    assert rows_of(PAGE_HITS.stored_columns(found)) == rows_of(hits.where(one_day).where("counterid = 1"))
+    assert "date#" in next(line for line in plan_of(found).splitlines() if line.startswith("PartitionFilters"))
+
+
+def test_days_are_found_in_a_table_that_is_not_stored_by_month(spark, tmp_path):
+    spec, day = TableSpec("t", optional(day=DATE), partition_by="year(day)"), dt.date(2016, 3, 5)
+    write_table(spark.createDataFrame([(day,)], spec.schema), str(tmp_path / "t"), spec)
+    assert between_days(read_table(spark, str(tmp_path / "t"), spec), "day", day, day).count() == 1
+
+
+def test_write_tasks_grow_with_the_number_and_width_of_rows(spark, monkeypatch):
+    monkeypatch.setattr("quayside.plans.sizing.MAX_TASK_WORK", 800)
+    assert tasks_for_rows(spark.range(100_000)) == 1000
+    assert tasks_for_rows(spark.range(100).selectExpr("array(struct(repeat('x', 7976) AS text)) AS nested")) == 1000
+
+
+@pytest.mark.parametrize("few", [0, 100_000])
+def test_any_number_of_carriers_and_rejected_rows_as_they_came(spark, odd_tables, monkeypatch, few):
+    monkeypatch.setattr("quayside.operators.lookup.FEW_ENTRIES", few)
+    raw = read_flights(spark, odd_tables)
+    carriers = spark.range(1001).selectExpr("concat('A', id) AS code", "int(id) AS enum_value")
+    accepted, rejected = split_by_limits(raw, carriers)
+    assert rows_of(accepted.select("reporting_airline").distinct()) == [("A1",)]
+    assert rejected.where("reporting_airline IS NULL").count() == raw.where("reporting_airline IS NULL").count() > 0
+
+
 def test_loaded_flights_are_sorted_and_none_is_lost(spark, tmp_path, odd_tables, many_tasks):
     raw = read_flights(spark, odd_tables)
     loaded = load_flights(raw, spark.read.parquet(f"{odd_tables}/{CARRIERS.name}.parquet"), str(tmp_path))
@@ -94,6 +130,28 @@ def test_a_batch_counts_only_once_it_is_committed(spark, store):
     assert len(store.unused_folders()) == 1
 
 
+def test_a_lower_batch_number_is_stored_or_refused_but_never_dropped(spark, store):
+    for number in (3, 0, 3, 0):
+        store.append(batch(spark, ("a", 1 + number)), number)
+    store.compact("sums")
+    store.append(batch(spark, ("a", 1)), 0)
+    assert rows_of(store.read("sums")) == [("a", 5)]
+    with pytest.raises(ValueError, match="never stored"):
+        store.append(batch(spark, ("a", 1)), 1)
+
+
+def test_sets_are_united_across_batches_and_compactions(spark, tmp_path):
+    schema = optional(key=STRING, n=BIGINT, tags=T.ArrayType(STRING), ids=T.ArrayType(BIGINT))
+    spec = TableSpec("t", schema, merge_by=("key",), merge_with={"n": "sum", "tags": UNION, "ids": UNION})
+    store = BatchStore(spark, str(tmp_path), [spec])
+    store.append({"t": spark.createDataFrame([("k", 1, ["b", "a", None], None), ("none", 1, None, [])], schema)})
+    store.compact("t")
+    store.append({"t": spark.createDataFrame([("k", 2, ["b", "c"], [10, 9, 9])], schema)})
+    assert rows_of(store.read("t")) == [("k", 3, ["a", "b", "c"], [9, 10]), ("none", 1, [], [])]
+    with pytest.raises(ValueError, match="cannot merge"):
+        TableSpec("t", schema, merge_by=("key",), merge_with={"tags": "collect_set"})
+
+
 def test_compaction_neither_loses_nor_doubles_rows(spark, store, monkeypatch):
     for n in (3, 1, 5):
         store.append(batch(spark, ("a", n), ("b", n), ("b", n)))
