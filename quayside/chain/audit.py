@@ -12,6 +12,7 @@ from quayside.chain.wallets import by_id
 from quayside.functions.binary import to_hex
 from quayside.functions.text import readable_quantity
 from quayside.plans.combine import union_all
+from quayside.plans.layout import PARTITION
 from quayside.sources.batch_store import BatchStore
 from quayside.streaming.file_ingest import FileIngest
 from quayside.streaming.ingest_log import PROCESSED
@@ -59,6 +60,19 @@ def daily_reconciliation(store: BatchStore) -> DataFrame:
     return days.select("day", "transactions", "inputs", "outputs", wallet_legs.alias("wallet_legs"))
 
 
+def daily_origins(ingest: FileIngest) -> DataFrame:
+    """``daily_reconciliation``, with whether the log shows each day as ``loaded_by`` a backfill or the stream."""
+    processed = ingest.log().where(F.col("status") == PROCESSED)
+    origins = processed.groupBy(day_of_file().alias("day")).agg(F.min("loaded_by").alias("loaded_by"))
+    return origins.join(daily_reconciliation(ingest.store), "day", "right")
+
+
+def stored_times(store: BatchStore) -> DataFrame:
+    """How many ``transactions`` have each ``block_timestamp``, and the ``month`` of the partition that they lie in."""
+    times = store.read(TRANSACTIONS.name).groupBy("block_timestamp", F.col(PARTITION).cast("int").alias("month"))
+    return times.agg(F.count("*").alias("transactions"))
+
+
 def daily_outcomes(ingest: FileIngest) -> DataFrame:
     """Each daily file's ``day``, ``status`` and ``error``, with the ``transactions`` stored for that day."""
     files = ingest.file_status().withColumn("day", day_of_file())

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from quayside.chain.legs import block_day
 from quayside.chain.normalize import script_rows, transaction_rows, wallet_rows, witness_rows
-from quayside.chain.schema import CHAIN_TXS, SCRIPTS, TRANSACTIONS, WALLETS, WITNESSES
+from quayside.chain.schema import SCRIPTS, TRANSACTIONS, USED_FIELDS, WALLETS, WITNESSES
 from quayside.operators.skew import spread_by_key
 from quayside.sources.batch_store import BatchStore
 from quayside.streaming.file_ingest import Feed, FileIngest
@@ -40,7 +40,7 @@ def day_of_file(path: str = "path") -> Column:
 
 def chain_ingest(spark: SparkSession, target: str, tables: Sequence[str] = tuple(FEEDS), **retrying) -> FileIngest:
     """The ingest of these ``tables`` under ``target``. It also reads them, compacts them and shows its log."""
-    return FileIngest(spark, target, CHAIN_TXS.schema, [FEEDS[table] for table in tables], **retrying)
+    return FileIngest(spark, target, USED_FIELDS.schema, [FEEDS[table] for table in tables], **retrying)
 
 
 def stream_transactions(
@@ -51,8 +51,11 @@ def stream_transactions(
     files_per_batch: int = 64,
     poll_seconds: int | None = 600,
 ) -> StreamingQuery:
-    """Start one stream that feeds all four tables. Without ``poll_seconds`` it ends once it has caught up."""
-    return chain_ingest(spark, target).start(pattern, checkpoint, files_per_batch, poll_seconds)
+    """Start one stream that feeds all four tables. Without ``poll_seconds`` it ends once it has caught up.
+
+    A failed write is repeated a few times before it stops the stream.
+    """
+    return chain_ingest(spark, target, write_retries=3).start(pattern, checkpoint, files_per_batch, poll_seconds)
 
 
 def backfill_transactions(spark: SparkSession, pattern: str, target: str) -> BatchStore:

@@ -28,7 +28,7 @@ _LEG_FIELDS = {
 }
 
 
-def transaction_rows(raw: DataFrame) -> DataFrame:
+def transaction_rows(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Defaults for nulls, hashes as bytes, and ids in place of addresses, scripts and witness items."""
     stored = {
         "hash": digest_from_hex("hash"),
@@ -36,29 +36,23 @@ def transaction_rows(raw: DataFrame) -> DataFrame:
         "inputs": F.transform("inputs", lambda leg: _stored_leg(leg, STORED_INPUT)),
         "outputs": F.transform("outputs", lambda leg: _stored_leg(leg, STORED_OUTPUT)),
     }
-    return conform(raw.withColumns(stored), TRANSACTIONS.schema)
+    return conform(raw.withColumns(stored), T.StructType([*TRANSACTIONS.schema, *(raw.schema[name] for name in keep)]))
 
 
 def wallet_rows(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """One row of partial totals per leg. Legs without an address pool under '', with id 0."""
-
-    def side_rows(side: str, other: str) -> DataFrame:
-        return legs(raw, f"{side}s", "address", "value", keep=keep).select(
-            *keep,
-            hash_id("address").alias("id"),
-            filled("address"),
-            units().alias(f"{side}_units"),
-            F.expr(f"1 AS {side}_count"),
-            F.expr(f"0 AS {other}_units"),
-            F.expr(f"0 AS {other}_count"),
-        )
-
-    return union_all([side_rows("input", "output"), side_rows("output", "input")])
+    inputs = F.coalesce(F.array_size("inputs.value"), F.lit(0)).alias("inputs")
+    zipped = raw.select(*keep, inputs, F.arrays_zip(_of_both_sides("address"), _of_both_sides("value")).alias("legs"))
+    flat = zipped.select("*", F.posexplode("legs").alias("place", "leg")).select(*keep, "inputs", "place", "leg.*")
+    totals = {}
+    for side, is_own in {"input": F.expr("place < inputs"), "output": F.expr("place >= inputs")}.items():
+        totals |= {f"{side}_units": F.when(is_own, units()).otherwise(0), f"{side}_count": is_own.cast("int")}
+    return flat.withColumns(totals).select(*keep, hash_id("address").alias("id"), filled("address"), *totals)
 
 
 def script_rows(raw: DataFrame) -> DataFrame:
     """The ``id`` and bytes of every leg's script."""
-    return _dictionary_rows(union_all(raw.select(F.explode(f"{side}.script_hex").alias("hex")) for side in SIDES))
+    return _dictionary_rows(raw.select(F.explode(_of_both_sides("script_hex")).alias("hex")))
 
 
 def witness_rows(raw: DataFrame) -> DataFrame:
@@ -96,6 +90,11 @@ def resolve_legs(transactions: DataFrame, wallets: DataFrame, scripts: DataFrame
     )
 
 
+def _of_both_sides(field: str) -> Column:
+    """One field of a transaction's inputs and then its outputs, so that a single scan unnests both."""
+    return F.concat(*(F.coalesce(f"{side}.{field}", F.array()) for side in SIDES)).alias(field)
+
+
 def _stored_leg(leg: Column, fields: T.StructType) -> Column:
     def value(name: str) -> Column:
         return _LEG_FIELDS[name](leg) if name in _LEG_FIELDS else leg[name]

@@ -6,9 +6,9 @@ Jobs that write do so in the cluster's shared scratch folder and return what the
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.chain import audit, normalize, scripts, spending, wallets
+from quayside.chain import audit, lookups, normalize, scripts, spending, wallets
 from quayside.chain.ingest import FEEDS, store_transactions
-from quayside.chain.schema import CHAIN_TXS, OPCODES, SCRIPTS, TRANSACTIONS, WALLETS, WITNESSES
+from quayside.chain.schema import BALANCE_HISTORY, OPCODES, SCRIPTS, TRANSACTIONS, USED_FIELDS, WALLETS, WITNESSES
 from quayside.functions.dates import parse_instant
 from quayside.functions.text import or_empty
 from quayside.plans.scratch import scratch_folder
@@ -18,7 +18,7 @@ from quayside.sources.tables import read_source, read_table, write_table
 
 def read_transactions(spark: SparkSession, folder: str) -> DataFrame:
     """The raw transactions of a folder of tables."""
-    return read_source(spark, folder, CHAIN_TXS)
+    return read_source(spark, folder, USED_FIELDS)
 
 
 def _merged(spark: SparkSession, folder: str, spec: TableSpec) -> DataFrame:
@@ -47,6 +47,21 @@ def wallet_totals(spark: SparkSession, folder: str) -> DataFrame:
     return wallets.in_coins(_stored(spark, folder, WALLETS))
 
 
+def wallet_balance_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Build the table of what each address received, spent and held at the close of each day on which it was used."""
+    path = f"{scratch_folder(spark, 'chain')}/{BALANCE_HISTORY.name}"
+    write_table(wallets.balance_history(read_transactions(spark, folder)), path, BALANCE_HISTORY, shuffle=False)
+    return read_table(spark, path, BALANCE_HISTORY)
+
+
+def outputs_looked_up(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the transactions, and find the outputs of every pair of address and script in them from SQL."""
+    raw = read_transactions(spark, folder)
+    stored = store_transactions(raw, scratch_folder(spark, "chain"), [TRANSACTIONS.name]).read(TRANSACTIONS.name)
+    lookups.register_functions(spark, read_opcode_names(spark, folder))
+    return lookups.count_outputs(stored, lookups.paid_pairs(raw))
+
+
 def script_dictionary(spark: SparkSession, folder: str) -> DataFrame:
     """Build the table of distinct scripts."""
     return audit.readable_dictionary(_stored(spark, folder, SCRIPTS))

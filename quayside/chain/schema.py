@@ -2,7 +2,7 @@
 
 from pyspark.sql import types as T
 
-from quayside.plans.spec import BIGINT, BINARY, BOOLEAN, DOUBLE, STRING, TIMESTAMP, TableSpec, optional, required
+from quayside.plans.spec import BIGINT, BINARY, BOOLEAN, DATE, DOUBLE, STRING, TIMESTAMP, TableSpec, optional, required
 
 # Amounts are added as whole numbers of the smallest unit, so that sums do not depend on the order of rows.
 UNITS_PER_COIN = 100_000_000
@@ -46,6 +46,18 @@ CHAIN_TXS = TableSpec(
     ),
 )
 
+
+def _without_assembly(column: T.StructField) -> T.StructField:
+    if not isinstance(column.dataType, T.ArrayType):
+        return column
+    used = [field for field in column.dataType.elementType if field.name != "script_asm"]
+    return T.StructField(column.name, T.ArrayType(T.StructType(used)))
+
+
+# What the jobs read of an export. ``script_asm`` repeats every script as text, and Spark cannot prune a field from a
+# list that a lambda function goes through.
+USED_FIELDS = TableSpec(CHAIN_TXS.name, T.StructType(list(map(_without_assembly, CHAIN_TXS.schema))))
+
 OPCODES = TableSpec("opcodes", optional(hex=STRING, code=STRING))
 
 _STORED_LEG = {"address_id": BIGINT, "index": BIGINT, "required_signatures": BIGINT, "script_id": BIGINT}
@@ -104,5 +116,11 @@ WALLETS = TableSpec(
     merge_with=dict.fromkeys(("input_units", "input_count", "output_units", "output_count"), "sum"),
 )
 
+BALANCE_HISTORY = TableSpec(
+    "balance_history",
+    required(address=STRING, day=DATE, legs=BIGINT, received_units=BIGINT, spent_units=BIGINT, balance=BIGINT),
+    sort_by=("address", "day"),
+)
+
 SCRIPTS = TableSpec("scripts", required(id=BIGINT, bin=BINARY), sort_by=("id",), merge_by=("id", "bin"))
 WITNESSES = SCRIPTS.renamed("witnesses")

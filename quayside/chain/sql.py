@@ -210,3 +210,21 @@ DATE_SPELLINGS = r"""
         END AS parsed, epoch(parsed)::BIGINT AS epoch_seconds, transactions
     FROM texts
 """
+
+WALLET_BALANCE_HISTORY = f"""
+    WITH {LEGS}
+    SELECT *, (sum(received_units - spent_units) OVER (PARTITION BY address ORDER BY day))::BIGINT AS balance
+    FROM (
+        SELECT address, day, count(*) AS legs, sum(IF(side = 'o', units, 0))::BIGINT AS received_units,
+            sum(IF(side = 'i', units, 0))::BIGINT AS spent_units
+        FROM legs GROUP BY ALL)
+"""
+
+OUTPUTS_PER_PAIR = f"""
+    WITH {LEGS}
+    SELECT address, script_hex, outputs, {OPCODE_NAME} AS first_op
+    FROM (
+        SELECT address, script_hex, count(*) AS outputs, try_cast('0x' || nullif(script_hex[:2], '') AS INT) AS opcode
+        FROM legs WHERE side = 'o' GROUP BY ALL)
+    {WITH_NAMES}
+"""

@@ -24,6 +24,22 @@ def daily_totals(raw: DataFrame) -> DataFrame:
     return per_day.merged(wallet_rows(raw.withColumn("day", block_day()), keep=("day",)))
 
 
+def balance_history(raw: DataFrame) -> DataFrame:
+    """Per address and ``day`` with legs: their number, the units received and spent, and the closing ``balance``.
+
+    The running sum goes over daily totals, so even an exchange's address has only one row per day in it.
+    """
+    so_far = Window.partitionBy("address").orderBy("day")
+    return daily_totals(raw).select(
+        "address",
+        "day",
+        F.expr("input_count + output_count AS legs"),
+        F.expr("bigint(output_units) AS received_units"),
+        F.expr("bigint(input_units) AS spent_units"),
+        F.sum(F.expr("output_units - input_units")).over(so_far).cast("long").alias("balance"),
+    )
+
+
 def fragmentation(stored: DataFrame) -> DataFrame:
     """Each address's totals, and over how many ``stored_rows`` they are spread; compaction brings that to one."""
     return in_coins(WALLETS.merged(stored, F.count("*").alias("stored_rows")), "stored_rows").drop("id")

@@ -1,6 +1,7 @@
 """Ingest Parquet files into several tables exactly once, with retries and a log of every attempt."""
 
 import datetime as dt
+import itertools
 import time
 from collections.abc import Sequence
 from functools import partial
@@ -14,13 +15,19 @@ from pyspark.sql.streaming import StreamingQuery
 from quayside.plans.combine import concurrently
 from quayside.plans.spec import BIGINT, BINARY, STRING, TIMESTAMP, TableSpec, optional
 from quayside.sources.batch_store import Batch, BatchStore
-from quayside.sources.parquet_files import SOURCE_FILE, Footer, read_files, read_footers
+from quayside.sources.parquet_files import SOURCE_FILE, Footer, read_files, read_footers, verify_content
 from quayside.sources.patterns import PathPattern, path_of_uri
+from quayside.sources.raw_files import metadata_frame
 from quayside.streaming.fan_out import Transform, start_batches
-from quayside.streaming.ingest_log import FAILED, INGEST_LOG, PROCESSED, RETRYING, BatchLog
+from quayside.streaming.ingest_log import FAILED, INGEST_LOG, PROCESSED, RETRYING, BatchLog, message_of
 
 # Every batch reads the log, which must therefore not grow by a file for each.
 BATCHES_PER_LOG_COMPACTION = 30
+# Spark marks a file that is still empty as seen, and never names it. So now and then the whole source is looked at.
+BATCHES_PER_SWEEP = 100
+
+STREAM = "stream"
+BACKFILL = "backfill"
 
 _ARRIVALS = optional(path=STRING, modificationTime=TIMESTAMP, length=BIGINT, content=BINARY)
 
@@ -42,8 +49,11 @@ class FileIngest:
 
     The log is committed together with the data, and a file that it shows as processed is never taken again.
     So a replayed batch, a repeated backfill, and a stream that follows a backfill all add nothing twice.
-    An unreadable file is tried ``retries`` more times, ``retry_seconds`` apart, and then marked as failed.
-    The stream leaves it at that; a backfill tries it again.
+
+    The readable files of a batch are committed first. Each of the others is then tried ``retries`` more times,
+    ``retry_seconds`` apart if it may still be arriving, and marked as failed. The stream leaves it at that; a backfill
+    tries it again. A write that fails through no file's fault is repeated ``write_retries`` times. After that, and on
+    any failure to reach the source, the error is raised and no file is given up, so that a restart takes them all.
     """
 
     def __init__(
@@ -54,6 +64,7 @@ class FileIngest:
         feeds: Sequence[Feed],
         retries: int = 60,
         retry_seconds: float = 1.0,
+        write_retries: int = 0,
     ):
         self.store = BatchStore(spark, target, [*(feed.spec for feed in feeds), INGEST_LOG])
         self._spark = spark
@@ -61,6 +72,7 @@ class FileIngest:
         self._feeds = {feed.spec.name: feed for feed in feeds}
         self._retries = retries
         self._retry_seconds = retry_seconds
+        self._write_retries = write_retries
 
     def start(
         self, pattern: str, checkpoint: str, files_per_batch: int = 64, poll_seconds: int | None = None
@@ -79,19 +91,21 @@ class FileIngest:
             maxFilesPerTrigger=files_per_batch,
             maxFileAge="36500d",
         )
+        turns = itertools.count()
 
-        def take(batch: DataFrame, _: int) -> None:
-            paths = [row.path for row in batch.collect()]
-            if len(paths) < files_per_batch:
-                # Spark marks a file that is still empty as seen without naming it, so a short batch may hide one.
-                paths = wanted.files()
-            self._take_new(list(filter(wanted.matches, paths)), files_per_batch, settled=(PROCESSED, FAILED))
+        def take(batch: DataFrame, number: int) -> None:
+            named = [row.path for row in batch.collect()]
+            self._take_new(list(filter(wanted.matches, named)), files_per_batch, STREAM)
+            if (number + 1) % BATCHES_PER_SWEEP == 0:
+                self._take_new(wanted.files(), files_per_batch, STREAM)
+            elif next(turns) == 0 or not named:
+                self._take_new(wanted.empty_files(), files_per_batch, STREAM)
 
         return start_batches(arrivals.select("path"), self.store, take, checkpoint, poll_seconds)
 
     def backfill(self, pattern: str, files_per_batch: int = 1_000) -> None:
         """Take the files that match a ``PathPattern`` now, without a stream."""
-        self._take_new(PathPattern(self._spark, pattern).files(), files_per_batch, settled=(PROCESSED,))
+        self._take_new(PathPattern(self._spark, pattern).files(), files_per_batch, BACKFILL)
 
     def log(self, since: dt.datetime | None = None) -> DataFrame:
         """One row per attempt and target, newest first, optionally from a given time on."""
@@ -112,92 +126,99 @@ class FileIngest:
         failures = F.count_if(F.col("status") != PROCESSED).alias("failed_attempts")
         return self.log(since).groupBy("target").agg(*sums, failures)
 
+    def target_health(self, since: dt.datetime | None = None) -> DataFrame:
+        """Per ``target``: ``produced_rows``, its own ``failed_writes`` with the last ``error``, and their time."""
+        writes = self.log(since).groupBy("target", "written_as", "write_error", "duration_ms").sum("produced_rows")
+        failed = F.col("write_error") != ""
+        return writes.groupBy("target").agg(
+            F.sum("sum(produced_rows)").alias("produced_rows"),
+            F.count_if(failed).alias("failed_writes"),
+            F.max_by("write_error", F.struct(failed, "written_as")).alias("error"),
+            F.sum("duration_ms").alias("duration_ms"),
+        )
+
     def reset(self) -> None:
         """Start again with empty tables, an empty log and no progress. Stop the stream first."""
         self.store.reset()
 
-    def _take_new(self, paths: list[str], files_per_batch: int, settled: tuple[str, ...]) -> None:
-        """Take those of the files that have none of the ``settled`` statuses in the log."""
+    def _take_new(self, paths: list[str], files_per_batch: int, loaded_by: str) -> None:
+        """Take those of the files that the log does not show as settled."""
         if paths and self.store.last_batch() >= 0:
-            log = self.store.stored_rows(INGEST_LOG.name)
-            entries = log.where(F.col("status").isin(*settled) & F.col("path").between(min(paths), max(paths)))
-            paths = sorted(set(paths) - {row.path for row in entries.select("path").collect()})
-        for first in range(0, len(paths), files_per_batch):
-            self._take_batch(paths[first : first + files_per_batch])
-            if (self.store.last_batch() + 1) % BATCHES_PER_LOG_COMPACTION == 0:
-                self.store.compact(INGEST_LOG.name)
-
-    def _take_batch(self, paths: Sequence[str]) -> None:
-        """Footers are checked first, which finds cut files cheaply. Only if writing still fails is every file
-        read through on its own. If none of them is to blame, the failure is logged and raised."""
-        log = BatchLog(list(self._feeds))
-        files = self._readable(paths, log, thorough=False)
-        while True:
-            batch = self.store.begin()
-            try:
-                self._write_tables(batch, files, log)
-                break
-            except Exception as error:
-                sound = self._readable([file.path for file in files], log, thorough=True)
-                if len(sound) == len(files):
-                    for file in files:
-                        log.add(file.path, RETRYING, _without_stack(error))
-                    self._commit(self.store.begin(), log)
-                    raise
-                files = sound
-        self._commit(batch, log)
-
-    def _readable(self, paths: Sequence[str], log: BatchLog, thorough: bool) -> list[Footer]:
-        """The files that can be read, at once or on a retry."""
-        readable = []
+            settled = F.col("status").isin([PROCESSED, FAILED] if loaded_by == STREAM else [PROCESSED])
+            log = self.store.stored_rows(INGEST_LOG.name).where(settled & F.col("path").between(min(paths), max(paths)))
+            offered = metadata_frame(self._spark, zip(paths), optional(path=STRING))
+            paths = [row.path for row in offered.join(log, "path", "left_anti").collect()]
+        for some in itertools.batched(sorted(paths), files_per_batch):
+            self._take_batch(some, BatchLog(list(self._feeds), loaded_by))
+
+    def _take_batch(self, paths: Sequence[str], log: BatchLog) -> None:
+        """Footers are checked first, which finds cut files cheaply."""
         for tries_left in range(self._retries, -1, -1):
-            log.start_attempt()
             files = read_footers(self._spark, paths)
-            if thorough:
-                files = concurrently(self._spark, (partial(self._read_through, file) for file in files))
-            readable += [file for file in files if not file.error]
             errors = {file.path: file.error for file in files if file.error}
+            errors |= self._store([file for file in files if not file.error], log)
             for path, error in errors.items():
                 log.add(path, RETRYING if tries_left else FAILED, error)
             paths = list(errors)
             if not (paths and tries_left):
                 break
-            time.sleep(self._retry_seconds)
-        return readable
-
-    def _read_through(self, file: Footer) -> Footer:
-        if file.error:
-            return file
-        try:
-            read_files(self._spark, [file], self._schema).write.save(format="noop", mode="append")
-        except Exception as error:
-            if "FAILED_READ_FILE" not in str(error):
-                raise
-            return file._replace(error=_without_stack(error))
-        return file
+            if any(self._may_be_arriving(file) for file in files if file.path in errors):
+                time.sleep(self._retry_seconds)
+        if log.has_entries():
+            self._commit(self.store.begin(), log)
+
+    def _may_be_arriving(self, file: Footer) -> bool:
+        """Waiting cannot help a file that has not changed for longer than all the waits would take."""
+        patience = dt.timedelta(seconds=self._retries * self._retry_seconds)
+        return file.modified is None or dt.datetime.now(dt.UTC) - file.modified < patience
+
+    def _store(self, files: list[Footer], log: BatchLog) -> dict[str, str]:
+        """Commit the files, less those that turn out to be damaged, which are returned with their errors."""
+        damaged, retries_left = {}, self._write_retries
+        while files:
+            batch = self.store.begin()
+            try:
+                self._write_tables(batch, files, log)
+            except Exception as error:
+                found = self._damaged_among(files, error)
+                damaged, files = damaged | found, [file for file in files if file.path not in found]
+                if not found:
+                    for file in files:
+                        log.add(file.path, RETRYING, message_of(error), batch.name)
+                    self._commit(self.store.begin(), log)
+                    if (retries_left := retries_left - 1) < 0:
+                        raise
+                    time.sleep(self._retry_seconds)
+            else:
+                self._commit(batch, log)
+                break
+        return damaged
+
+    def _damaged_among(self, files: list[Footer], error: Exception) -> dict[str, str]:
+        """Spark reports damage and a failing storage alike, so each file is read again in a way that tells them apart.
+        A file whose columns have other types is intact, and only Spark's own message can name it."""
+        message = message_of(error)
+        if "PARQUET_COLUMN_DATA_TYPE_MISMATCH" in message:
+            return {file.path: message for file in files if file.path in path_of_uri(message)}
+        return verify_content(self._spark, [file.path for file in files]) if "FAILED_READ_FILE" in str(error) else {}
 
     def _write_tables(self, batch: Batch, files: Sequence[Footer], log: BatchLog) -> None:
         """Write all tables side by side, and count what each file yields for each of them."""
-        if not files:
-            return
-        log.start_attempt()
         rows = read_files(self._spark, files, self._schema)
 
         def write(table: str) -> None:
-            self.store.write(batch, table, self._feeds[table].rows(rows))
+            with log.timing(batch.name, table):
+                self.store.write(batch, table, self._feeds[table].rows(rows))
 
         sums = (F.expr(f"sum({feed.yields})").alias(table) for table, feed in self._feeds.items())
         count = rows.groupBy(SOURCE_FILE).agg(*sums).collect
         *_, counts = concurrently(self._spark, [*(partial(write, table) for table in self._feeds), count])
         produced = {path_of_uri(row[SOURCE_FILE]): row.asDict() for row in counts}
         for file in files:
-            log.add(file.path, PROCESSED, read_rows=file.row_count, produced=produced.get(file.path))
+            log.add(file.path, PROCESSED, "", batch.name, file.row_count, produced.get(file.path))
 
     def _commit(self, batch: Batch, log: BatchLog) -> None:
-        self.store.write(batch, INGEST_LOG.name, log.rows(self._spark))
+        self.store.write(batch, INGEST_LOG.name, log.drain(self._spark))
         self.store.commit(batch)
-
-
-def _without_stack(error: Exception) -> str:
-    """An error's message, less the JVM stack trace that Spark appends."""
-    return str(error).partition("\n\tat ")[0] or type(error).__name__
+        if (self.store.last_batch() + 1) % BATCHES_PER_LOG_COMPACTION == 0:
+            self.store.compact(INGEST_LOG.name)

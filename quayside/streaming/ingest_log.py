@@ -3,7 +3,8 @@
 import datetime as dt
 import time
 from collections import Counter
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,6 +15,8 @@ PROCESSED = "processed"
 RETRYING = "retrying"
 FAILED = "failed"
 
+# ``error`` is why the attempt failed. ``write_error`` and ``duration_ms`` are those of the target's own write, which
+# all files with the same ``written_as`` have shared.
 INGEST_LOG = TableSpec(
     "ingest_log",
     required(
@@ -26,35 +29,63 @@ INGEST_LOG = TableSpec(
         error=STRING,
         logged_at=TIMESTAMP,
         duration_ms=BIGINT,
+        write_error=STRING,
+        written_as=STRING,
+        loaded_by=STRING,
     ),
     sort_by=("path", "attempt", "target"),
 )
 
 
 class BatchLog:
-    """The entries of one batch, one per attempt and target, until they are committed with it."""
+    """The entries on one batch of files, one per attempt and target, until they are committed."""
 
-    def __init__(self, targets: Sequence[str]):
+    def __init__(self, targets: Sequence[str], loaded_by: str):
         self._targets = targets
+        self._loaded_by = loaded_by
         self._attempts: Counter[str] = Counter()
+        self._writes: dict[tuple[str, str], tuple[int, str]] = {}
         self._entries: list[tuple] = []
-        self._started = time.monotonic()
 
-    def start_attempt(self) -> None:
-        """Durations count from here. Files that are attempted together share theirs."""
-        self._started = time.monotonic()
+    @contextmanager
+    def timing(self, written_as: str, target: str) -> Iterator[None]:
+        """Note how long one table's write takes, and why it fails if it does."""
+        started, error = time.monotonic(), ""
+        try:
+            yield
+        except Exception as failure:
+            error = message_of(failure)
+            raise
+        finally:
+            self._writes[written_as, target] = int((time.monotonic() - started) * 1_000), error
 
     def add(
-        self, path: str, status: str, error: str = "", read_rows: int = 0, produced: Mapping[str, int] | None = None
+        self,
+        path: str,
+        status: str,
+        error: str = "",
+        written_as: str = "",
+        read_rows: int = 0,
+        produced: Mapping[str, int] | None = None,
     ) -> None:
-        """Record how the current attempt on a file has ended."""
+        """Record how an attempt on a file has ended."""
         self._attempts[path] += 1
-        ending = (error, dt.datetime.now(dt.UTC), int((time.monotonic() - self._started) * 1_000))
-        self._entries += [
-            (path, target, status, self._attempts[path], read_rows, (produced or {}).get(target, 0), *ending)
-            for target in self._targets
-        ]
-
-    def rows(self, spark: SparkSession) -> DataFrame:
-        """The entries as rows of the log table."""
-        return metadata_frame(spark, self._entries, INGEST_LOG.schema).coalesce(1)
+        now = dt.datetime.now(dt.UTC)
+        for target in self._targets:
+            outcome = (status, self._attempts[path], read_rows, (produced or {}).get(target, 0), error, now)
+            write = self._writes.get((written_as, target), (0, ""))
+            self._entries.append((path, target, *outcome, *write, written_as, self._loaded_by))
+
+    def has_entries(self) -> bool:
+        """Whether anything waits to be committed."""
+        return bool(self._entries)
+
+    def drain(self, spark: SparkSession) -> DataFrame:
+        """Hand the waiting entries over, as rows of the log table."""
+        entries, self._entries = self._entries, []
+        return metadata_frame(spark, entries, INGEST_LOG.schema).coalesce(1)
+
+
+def message_of(error: Exception) -> str:
+    """An error's message, less the JVM stack trace that Spark appends."""
+    return str(error).partition("\n\tat ")[0] or type(error).__name__

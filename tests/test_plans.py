@@ -72,3 +72,8 @@ def test_scripts_are_split_once_and_only_after_repeats_are_gone(spark, sample_ta
 
 def test_normalising_needs_no_shuffle(spark, sample_tables):
     assert "Exchange" not in nodes(plan_of(transaction_rows(chain.read_transactions(spark, sample_tables))))
+
+
+def test_scripts_as_text_are_never_read(spark, sample_tables):
+    plan = plan_of(transaction_rows(chain.read_transactions(spark, sample_tables)))
+    assert "script_hex" in details(plan, "ReadSchema") and "script_asm" not in plan

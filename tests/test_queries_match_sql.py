@@ -180,3 +180,9 @@ def test_sampled_users_are_whole(spark, tables):
     sample = {tuple(row) for row in clickstream.sampled_users(spark, tables).collect()}
     assert sample <= everyone
     assert abs(len(sample) - 0.1 * len(everyone)) <= 1.5 * len(everyone) ** 0.5
+
+
+def test_outputs_are_found_by_the_ids_that_sql_computes(spark, tables):
+    result = chain.outputs_looked_up(spark, tables)
+    assert_matches_sql(result, chain_sql.OUTPUTS_PER_PAIR, tables, ignored=["address_id", "script_id"])
+    assert result.where("(address = '') != (address_id = 0) OR (script_hex = '') != (script_id = 0)").count() == 0

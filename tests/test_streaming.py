@@ -5,6 +5,7 @@ The transactions and the damage to files are made up for the tests.
 
 import datetime as dt
 import random
+import re
 import threading
 import time
 from pathlib import Path
@@ -17,15 +18,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from quayside.chain.ingest import FEEDS, backfill_transactions, chain_ingest, compact, daily_files, stream_transactions
+from quayside.chain.intraday import INTRADAY_OF, CurrentTables
 from quayside.chain.schema import CHAIN_TXS
 from quayside.chain.wallets import by_id
 from quayside.clickstream.schema import PAGE_HITS
 from quayside.clickstream.table import SessionTable
 from quayside.sources.batch_store import BatchStore
+from quayside.sources.patterns import PathPattern
+from quayside.sources.raw_files import StorageError
 from quayside.streaming.fan_out import fan_out
 from quayside.streaming.file_ingest import FileIngest
 from tests.odd_tables import hit, transaction
-from tests.support import parquet_files, rows_of, stored_values
+from tests.support import parquet_files, plan_of, rows_of, stored_values
 
 DAYS = ["2009-01-01", "2015-01-01", "2023-12-31", "2024-01-01"]
 
@@ -124,6 +128,82 @@ def test_a_file_that_is_still_arriving_is_taken_on_a_retry(export, monkeypatch):
     assert outcomes(ingest) == [("processed", 2, False)]
 
 
+def test_good_files_are_committed_before_a_bad_one_is_waited_for(export, monkeypatch):
+    bad, _ = export.deliver(DAYS[0]), export.deliver(DAYS[1])
+    bad.write_bytes(b"cut")
+    ingest, sleep, stored = chain_ingest(export.spark, export.target, retries=2, retry_seconds=777), time.sleep, []
+
+    def look(seconds: float) -> None:
+        stored.append(ingest.store.read("transactions").count()) if seconds == 777 else sleep(seconds)
+
+    monkeypatch.setattr(time, "sleep", look)
+    ingest.backfill(export.pattern)
+    assert stored == [14, 14]
+
+
+def test_an_outage_of_the_storage_gives_up_no_file(export, monkeypatch):
+    def unreachable(*_, **__):
+        raise StorageError("unreachable")
+
+    paths = [export.deliver(day) for day in DAYS[:2]]
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="unreachable"):
+        patch.setattr("quayside.sources.parquet_files.open_file", unreachable)
+        export.stream()
+    export.stream()
+    export.assert_stored(paths)
+
+
+def test_a_file_with_other_types_is_left_out(export):
+    odd, good = export.deliver(DAYS[0]), export.deliver(DAYS[1])
+    pq.write_table(pa.table({"size": ["large"]}), odd)
+    ingest = export.stream(chain_ingest(export.spark, export.target, retries=0))
+    export.assert_stored([good])
+    assert outcomes(ingest) == [("failed", 1, True), ("processed", 1, False)]
+
+
+def test_a_short_batch_takes_only_its_own_files_and_scans_them_once_per_table(export, monkeypatch):
+    plans, write = {}, BatchStore.write
+    monkeypatch.setattr(BatchStore, "write", lambda *args: plans.update({args[2]: plan_of(args[3])}) or write(*args))
+    monkeypatch.setattr(PathPattern, "files", lambda _: pytest.fail("the whole source was taken"))
+    export.deliver(DAYS[0])
+    export.stream()
+    for table in FEEDS:
+        (read,) = re.findall("ReadSchema: .*", plans[table])
+        assert "script_asm" not in read
+
+
+def test_daily_files_replace_intraday_ones_in_a_single_step(spark, export, monkeypatch):
+    tables = CurrentTables(spark, export.target)
+
+    def state() -> list[tuple]:
+        days = tables.read("transactions").groupBy(F.col(INTRADAY_OF).cast("string")).count()
+        legs = (tables.read(name).selectExpr("sum(input_count + output_count)") for name in ("transactions", "wallets"))
+        assert len({total.first()[0] for total in legs}) == 1
+        return rows_of(days)
+
+    def follow() -> None:
+        tables.follow(str(export.source), export.checkpoint).awaitTermination()
+
+    for day, block in [(DAYS[0], 1), (DAYS[0], 2), (DAYS[1], 3)]:
+        export.deliver(day, f"{block}.snappy.parquet")
+    follow()
+    export.deliver(DAYS[0])
+    fail_after(monkeypatch, "write", 2)
+    with pytest.raises(StreamingQueryException, match="stop"):
+        follow()
+    assert state() == [(DAYS[0], 28), (DAYS[1], 14)]
+    follow()
+    assert state() == [(None, 14), (DAYS[1], 14)]
+
+
+def test_a_failed_write_is_repeated_and_logged_for_its_own_table(export, monkeypatch):
+    path = export.deliver(DAYS[0])
+    fail_after(monkeypatch, "write", 1)
+    ingest = export.stream(chain_ingest(export.spark, export.target, retry_seconds=0, write_retries=1))
+    export.assert_stored([path])
+    assert set(rows_of(ingest.target_health().select("failed_writes", "error"))) - {(0, "")} == {(1, "stop")}
+
+
 def test_backfills_and_the_stream_share_their_progress(spark, export, monkeypatch):
     monkeypatch.setattr("quayside.streaming.file_ingest.BATCHES_PER_LOG_COMPACTION", 2)
     paths = [export.deliver(day) for day in DAYS]
