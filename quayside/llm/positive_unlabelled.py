@@ -14,7 +14,7 @@ _MOMENTUM, _SCALE_MEMORY = 0.9, 0.999
 
 
 class Examples(NamedTuple):
-    """Binary features: row ``rows[i]`` has feature ``features[i]``. A row may be ``positive`` and ``unlabelled``."""
+    """Row ``rows[i]`` has one occurrence of ``features[i]``. A row may be both ``positive`` and ``unlabelled``."""
 
     rows: np.ndarray
     features: np.ndarray

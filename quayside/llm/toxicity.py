@@ -1,8 +1,8 @@
 """Learn to recognise toxic documents from confirmed examples alone, and score a corpus.
 
 Reports tell which documents are toxic, but nobody vouches for the rest. So the classifier is fitted on confirmed
-documents and a sample of the whole corpus (see ``positive_unlabelled``). Its features are the presence of words and
-of their beginnings, which carries over to inflections. Spark counts them and keeps those that are clearly more
+documents and a sample of the whole corpus (see ``positive_unlabelled``). Its features are a text's distinct words
+and their beginnings, which carry over to inflections. Spark counts them and keeps those that are clearly more
 common among the confirmed documents. Scoring is one scan, without a shuffle.
 """
 
@@ -18,14 +18,16 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quayside.llm.batches import distinct_within, list_array, slices, sums_within, tally
+from quayside.llm.batches import list_array, offsets_of, owners_of, slices, sums_within, tally
 from quayside.llm.corpus import texts, whole_text
 from quayside.llm.positive_unlabelled import Examples, fit_weights, sigmoid
-from quayside.llm.words import is_punctuation, lower_words
+from quayside.llm.words import Words, is_punctuation, lower_words, mix
 from quayside.llm.workspace import Workspace
 
-# The leading bytes of a word that make a feature. None is the whole word.
-STEMS = (4, 5, None)
+# Besides the whole word, this many of its leading bytes make a feature.
+STEMS = (4, 5, 6)
+# A stem weighs once for each word that has it, but no more often than this, so that mere length does not add up.
+SATURATION = 3
 # The log-likelihood ratio that a feature needs. By chance, about one in 30,000 reaches it.
 MIN_EVIDENCE = 8.0
 # The estimated share of a feature's occurrences that must be in toxic documents.
@@ -139,21 +141,27 @@ def _examples(sample: DataFrame, features: np.ndarray) -> Examples:
 
 
 def _all_features(text: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The features of every word, with repeats, and the offsets between the texts."""
+    """The features of each text's distinct words end to end, and the offsets between the texts."""
     words = lower_words(text, is_punctuation)
-    return np.column_stack([words.hashes(stem) for stem in STEMS]).ravel().view(np.int64), words.offsets * len(STEMS)
+    whole = words.hashes()
+    first = np.flatnonzero(~pd.Index(whole + mix(owners_of(np.diff(words.offsets)).view(np.uint64))).duplicated())
+    words = Words(words.data, words.starts[first], words.sizes[first], np.searchsorted(first, words.offsets))
+    features = np.column_stack([whole[first], *map(words.hashes, STEMS)]).view(np.int64)
+    proper = words.sizes[:, None] > (0, *STEMS)
+    return features[proper], offsets_of(proper.sum(axis=1))[words.offsets]
 
 
 def _known_features(text: pa.Array, known: pd.Index) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers of the known features, each as often as it weighs, and the offsets between the texts."""
     features, offsets = _all_features(text)
     numbers = known.get_indexer(features)
-    found = np.flatnonzero(numbers >= 0)
-    return distinct_within(numbers[found].astype(np.int32), np.diff(np.searchsorted(found, offsets)))
+    found = np.sort((owners_of(np.diff(offsets)) << 32 | numbers)[numbers >= 0])
+    found = np.delete(found, np.flatnonzero(found[:-SATURATION] == found[SATURATION:]))
+    return (found & 0xFFFFFFFF).astype(np.int32), np.searchsorted(found >> 32, np.arange(len(offsets)))
 
 
 def _count_features(batches) -> Iterator[pa.RecordBatch]:
-    found = (_all_features(batch["text"]) for batch in slices(batches, "text"))
-    return tally((distinct_within(features, np.diff(offsets))[0] for features, offsets in found), "feature")
+    return tally((_all_features(batch["text"])[0] for batch in slices(batches, "text")), "feature")
 
 
 def _list_features(batches, features: np.ndarray) -> Iterator[pa.RecordBatch]:
