@@ -22,6 +22,8 @@ from quayside.llm.workspace import Shared, Workspace
 
 _PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 _IMPOSSIBLE = np.iinfo(np.int64).max
+_REPACKINGS = 40
+_BINS_REPACKED = 32
 
 
 def pack_by_squares(
@@ -47,7 +49,7 @@ def pack_by_squares(
 
     def place(rows: pa.Table) -> pa.Table:
         rows = rows.sort_by([("length", "descending"), ("doc_id", "ascending"), ("piece", "ascending")])
-        sequences, offsets = sum_of_squares(rows["length"].to_pylist(), capacity)
+        sequences, offsets = fewest_bins(rows["length"].to_numpy(), capacity)
         numbered = rows.append_column("sequence_id", pa.array(sequences * shards + rows["shard"][0].as_py()))
         return numbered.append_column("offset", pa.array(offsets)).drop_columns("shard")
 
@@ -55,6 +57,29 @@ def pack_by_squares(
     return dealt.groupBy("shard").applyInArrow(place, f"{_PIECES}, sequence_id long, offset long")
 
 
+def fewest_bins(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
+    """``sum_of_squares``, then again on a few bins at a time, until no packing could need fewer or patience ends.
+
+    The gaps that the rule keeps in stock are waste once the items run out. So the emptiest bins are packed anew, with
+    as many others for variety, whenever that gathers their free room in fewer places.
+    """
+    bins, offsets = sum_of_squares(lengths.tolist(), capacity)
+    chance = np.random.default_rng(0)
+    for _ in range(_REPACKINGS):
+        fills, mixed = np.bincount(bins, lengths), np.flatnonzero(np.bincount(bins) > 1)
+        used = np.flatnonzero(fills)
+        if (len(used) - 1) * capacity < lengths.sum() or not len(mixed):
+            break
+        emptiest = used[np.argsort(fills[used], kind="stable")[:_BINS_REPACKED]]
+        chosen = np.union1d(emptiest, chance.choice(mixed, _BINS_REPACKED))
+        items = np.flatnonzero(np.isin(bins, chosen))
+        new_bins, new_offsets = sum_of_squares(lengths[items].tolist(), capacity)
+        new_fills = np.bincount(new_bins, lengths[items])
+        if len(new_fills) <= len(chosen) and new_fills @ new_fills >= fills[chosen] @ fills[chosen]:
+            bins[items], offsets[items] = chosen[new_bins], new_offsets
+    return bins, offsets
+
+
 def sum_of_squares(lengths: Sequence[int], capacity: int) -> tuple[np.ndarray, np.ndarray]:
     """Place items in the given order. Returns each one's bin and offset. A tie goes to the tightest fit."""
     bins_with_gap: list[list[int]] = [[] for _ in range(capacity)]

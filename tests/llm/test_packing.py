@@ -13,7 +13,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from quayside.llm import queries
-from quayside.llm.square_packing import pack_by_squares, sum_of_squares
+from quayside.llm.square_packing import fewest_bins, pack_by_squares, sum_of_squares
 from quayside.llm.token_matrices import Layout, as_matrix, best_fit, pack_matrices, write_matrices
 from quayside.llm.tokens import Encoder, tokenizer_file
 from tests.llm.support import ODD_ROWS, documents, prose, usable
@@ -95,9 +95,16 @@ def test_the_plan_places_every_piece_once_and_leaves_no_gap(spark):
     assert rows_of(pack_by_squares(documents(spark, ROWS, 5), WORD_LEVEL, **options)) == plan
 
 
-def test_the_job_needs_hardly_more_sequences_than_its_tokens_fill(spark, sample_tables):
+def test_repacking_saves_bins_and_overfills_none():
+    lengths = np.sort(np.random.default_rng(1).lognormal(6.4, 1, 1500).astype(int) % 4096 + 1)[::-1]
+    bins, offsets = fewest_bins(lengths, 4096)
+    assert len(set(bins)) < len(set(sum_of_squares(lengths.tolist(), 4096)[0]))
+    assert (offsets + lengths).max() <= 4096 and len(set(zip(bins, offsets))) == len(lengths)
+
+
+def test_the_job_needs_no_more_sequences_than_its_tokens_fill(spark, sample_tables):
     plan = queries.sequence_plan(spark, sample_tables).toPandas()
-    assert plan.sequence_id.nunique() <= 1.01 * plan.length.sum() / 4096 + 1
+    assert plan.sequence_id.nunique() < plan.length.sum() / 4096 + 1
 
 
 def test_written_matrices_give_back_every_document(spark, tmp_path):
