@@ -207,7 +207,8 @@ def test_files_are_named_by_tag_sorted_and_never_mixed(spark, tmp_path, many_tas
 
 
 def test_a_long_tag_names_its_files_in_full(spark, tmp_path):
-    city, spec = "Петропавловск-Камчатский", TableSpec("t", optional(city=STRING, n=INT), partition_by="city")
+    city = "Петропавловск-Камчатский"
+    spec = TableSpec("t", optional(city=STRING, n=INT), partition_by="city")
     export_csv(spark.createDataFrame([(city, 1)], spec.schema), str(tmp_path), spec)
     assert (tmp_path / f"data-{quote(city)}-000000.csv.gz").exists()
 
