@@ -22,8 +22,8 @@ from quayside.llm.workspace import Shared, Workspace
 
 _PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 _IMPOSSIBLE = np.iinfo(np.int64).max
-_REPACKINGS = 40
-_BINS_REPACKED = 32
+_REPACKINGS = 300
+_BINS_REPACKED = 8
 
 
 def pack_by_squares(

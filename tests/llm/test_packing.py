@@ -95,11 +95,15 @@ def test_the_plan_places_every_piece_once_and_leaves_no_gap(spark):
     assert rows_of(pack_by_squares(documents(spark, ROWS, 5), WORD_LEVEL, **options)) == plan
 
 
-def test_repacking_saves_bins_and_overfills_none():
-    lengths = np.sort(np.random.default_rng(1).lognormal(6.4, 1, 1500).astype(int) % 4096 + 1)[::-1]
-    bins, offsets = fewest_bins(lengths, 4096)
-    assert len(set(bins)) < len(set(sum_of_squares(lengths.tolist(), 4096)[0]))
-    assert (offsets + lengths).max() <= 4096 and len(set(zip(bins, offsets))) == len(lengths)
+def test_repacking_is_as_good_as_best_fit_and_overfills_no_bin():
+    saved = 0
+    for seed in range(8):
+        lengths = np.sort(np.random.default_rng(seed).lognormal(6.4, 1, 1500).astype(int) % 4096 + 1)[::-1]
+        bins, offsets = fewest_bins(lengths, 4096)
+        assert len(set(bins)) <= len(set(best_fit(lengths.tolist(), 4096)[0]))
+        assert (offsets + lengths).max() <= 4096 and len(set(zip(bins, offsets))) == len(lengths)
+        saved += len(set(sum_of_squares(lengths.tolist(), 4096)[0])) - len(set(bins))
+    assert saved > 0
 
 
 def test_the_job_needs_no_more_sequences_than_its_tokens_fill(spark, sample_tables):
