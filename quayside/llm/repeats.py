@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from quayside.llm.anchors import MAX_WINDOW, SEGMENT_COLUMNS, find_segments
 from quayside.llm.batches import run_starts
 from quayside.llm.corpus import texts
+from quayside.llm.extension import extended
 from quayside.llm.suffix_array import maximal_repeats
 from quayside.llm.words import mix
 from quayside.llm.workspace import Workspace
@@ -26,18 +27,22 @@ from quayside.plans.scratch import Saved
 
 # A text is known by its owner, which is a document's id or a segment's anchor, and by a hash of its bytes.
 _TEXT = ["owner", "version"]
+# Segments overlap, in the worst case in all bytes but one. So those of a long text are cut out a stretch at a time.
+_STRETCH_BYTES = 1 << 17
 _OCCURRENCES = "anchor long, segment long, offset long, length long, repeat_id long"
 
 
 def repeat_groups(docs: DataFrame, shortest: int = 200, crowd: int = 2000) -> DataFrame:
-    """All occurrences of the maximal repeats of at least ``shortest`` bytes: ``repeat_id``, ``length``, ``doc_id``
-    and ``start``, in bytes of UTF-8 from 0.
+    """Maximal repeats of at least ``shortest`` bytes, each with all its occurrences: ``repeat_id``, ``length``,
+    ``doc_id`` and ``start``, in bytes of UTF-8 from 0.
 
-    A repeat is extended only within a segment, which is at most one and a half times ``shortest``. So a long passage
-    comes as a chain of overlapping groups. Odd rows are treated as in ``remove_repeats``.
+    Together they cover exactly what ``remove_repeats`` removes, and odd rows are treated as there. A maximal repeat is
+    listed if some segment's worth of it occurs nowhere else. The others merely string listed ones together, and among
+    near copies there are quadratically many of them.
     """
-    found = _Search(Workspace(docs.sparkSession, "repeats"), shortest, crowd, merge=False).run(_documents(docs))
-    return found.select("repeat_id", "length", F.col("owner").alias("doc_id"), "start")
+    space, documents = Workspace(docs.sparkSession, "repeats"), _documents(docs)
+    found = _Search(space, shortest, crowd, merge=False).run(documents)
+    return extended(space, found, documents).withColumnRenamed("owner", "doc_id")
 
 
 def remove_repeats(docs: DataFrame, shortest: int = 200, crowd: int = 2000) -> DataFrame:
@@ -117,7 +122,7 @@ class _Search:
         shared = self.space.save(counted.where("copies > 1").select("anchor"))
         wanted = self.space.save(
             segments.rows.join(shared.rows.hint("shuffle_hash"), "anchor", "left_semi")
-            .groupBy(*_TEXT)
+            .groupBy(*_TEXT, F.floor(F.col("start") / _STRETCH_BYTES).alias("stretch"))
             .agg(F.collect_set(F.struct("start", "length", "lead", "anchor")).alias("segments"))
         )
         self.space.discard(segments)

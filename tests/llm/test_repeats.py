@@ -47,6 +47,7 @@ def test_passages_are_removed_wherever_they_repeat(spark):
         (201, f"[{exact[:200]}] [{exact[200:399]}]"),
         (202, f"{prose(4, 50)} and again {prose(4, 50)}"),
         (202, f"the same id with another text, {notice}"),
+        (203, prose(9009, 50_000) + "!"),
         *ODD_ROWS,
     ]
     assert removed(documents(spark, rows)) == by_counting(rows, 200)
@@ -65,17 +66,32 @@ def test_a_match_does_not_cross_documents(spark):
     assert [spans for _, _, spans, _ in removed(documents(spark, rows).orderBy("doc_id").coalesce(1), 120)] == [[]] * 3
 
 
-def test_a_group_lists_every_occurrence_of_its_string(spark):
-    texts = {doc_id: text.encode() for doc_id, text in few_letters(120)}
+def groups_of(spark, rows, shortest: int) -> list[tuple[int, list]]:
     groups = defaultdict(list)
-    for row in repeat_groups(documents(spark, few_letters(120)), 10).collect():
+    for row in repeat_groups(documents(spark, rows), shortest).collect():
         groups[row.repeat_id, row.length].append((row.doc_id, row.start))
+    return sorted((length, sorted(places)) for (_, length), places in groups.items())
 
-    assert max(map(len, groups.values())) > 3
-    for (_, length), places in groups.items():
+
+def test_each_group_is_maximal_and_lists_every_occurrence_of_its_string(spark):
+    rows = [*few_letters(120), (200, "x" + "cde" * 40 + "y"), (201, "f" * 50)]
+    texts, groups = {doc_id: text.encode() for doc_id, text in rows}, groups_of(spark, rows, 10)
+    for length, places in groups:
         string = texts[places[0][0]][places[0][1] :][:length]
-        everywhere = [(i, at) for i, text in texts.items() for at in range(len(text)) if text.startswith(string, at)]
-        assert sorted(places) == everywhere and len(places) > 1
+        assert places == [(i, at) for i in texts for at in range(len(texts[i])) if texts[i].startswith(string, at)]
+        assert len({texts[i][:at][-1:] or i for i, at in places}) > 1
+        assert len({texts[i][at + length :][:1] or i for i, at in places}) > 1
+    covered = {(i, byte) for length, places in groups for i, at in places for byte in range(at, at + length)}
+    assert covered == {(i, byte) for i, _, spans, _ in by_counting(rows, 10) for span in spans for byte in range(*span)}
+
+
+def test_a_long_repeat_is_one_group_even_around_a_more_common_one(spark):
+    start, notice, end = (prose(seed, 300).encode("ascii", "ignore").decode() for seed in range(3))
+    text = f"{start}<{notice}>{end}"
+    assert groups_of(spark, [(1, text), (2, f"({text})"), (3, notice)], 200) == [
+        (len(notice), [(1, len(start) + 1), (2, len(start) + 2), (3, 0)]),
+        (len(text), [(1, 0), (2, 1)]),
+    ]
 
 
 @settings(deadline=None)
@@ -95,4 +111,4 @@ def test_the_stack_scan_finds_exactly_the_maximal_repeats(text, shortest):
 
 
 def test_no_rows(spark):
-    assert removed(documents(spark, [])) == []
+    assert removed(documents(spark, [])) == groups_of(spark, [], 200) == []
