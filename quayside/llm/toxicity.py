@@ -23,6 +23,7 @@ from quayside.llm.corpus import texts, whole_text
 from quayside.llm.positive_unlabelled import Examples, fit_weights, sigmoid
 from quayside.llm.words import Words, is_punctuation, lower_words, mix
 from quayside.llm.workspace import Workspace
+from quayside.operators.selection import sample_by_key
 
 # Besides the whole word, this many of its leading bytes make a feature.
 STEMS = (4, 5, 6)
@@ -99,7 +100,9 @@ def fit_toxicity(
 
 def _draw(docs: DataFrame, confirmed: DataFrame, max_confirmed: int, max_unlabelled: int) -> DataFrame:
     def first(ids: DataFrame, count: int, positive: bool) -> DataFrame:
-        return ids.orderBy(F.xxhash64("doc_id"), "doc_id").limit(count).withColumn("positive", F.lit(positive))
+        # A limit alone would gather that many ids from every partition in one task.
+        about = sample_by_key(ids, "doc_id", count / max(ids.count(), count))
+        return about.orderBy(F.xxhash64("doc_id")).limit(count).withColumn("positive", F.lit(positive))
 
     ids = docs.select("doc_id")
     positives = first(ids.join(confirmed.select("doc_id"), "doc_id", "left_semi"), max_confirmed, True)
