@@ -16,6 +16,7 @@ from string import ascii_lowercase, digits
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from quayside.llm.batches import slices
 from quayside.llm.corpus import texts
@@ -37,8 +38,8 @@ def pseudonymise(docs: DataFrame, key: bytes, *, reverse: bool = False) -> DataF
     digits are valid again. What fails validation, such as February 30, is left alone. With ``reverse``, the same
     key restores the text.
 
-    Null text is empty, and a repeated row gets the same result again. Rows without an id are left out, other
-    columns are ignored, and no rows give no rows.
+    Null text is empty, bytes that are no UTF-8 become U+FFFD, and a repeated row gets the same result again. Rows
+    without an id are left out, other columns are ignored, and no rows give no rows.
     """
     if not key:
         raise ValueError("pseudonyms need a key")
@@ -50,7 +51,7 @@ def pseudonymise(docs: DataFrame, key: bytes, *, reverse: bool = False) -> DataF
             found = pa.array(findings, pa.list_(_FINDING))
             yield pa.record_batch({"doc_id": batch["doc_id"], "text": pa.array(new), "findings": found})
 
-    return texts(docs).mapInArrow(replace, _ROWS)
+    return texts(docs).withColumn("text", F.make_valid_utf8("text")).mapInArrow(replace, _ROWS)
 
 
 def feistel(number: int, size: int, key: bytes, tweak: str = "", reverse: bool = False) -> int:

@@ -76,6 +76,7 @@ def test_the_key_restores_any_jumble_of_values(spark):
 def test_odd_rows_and_no_rows(spark):
     assert rows_of(pseudonymise(documents(spark, ODD_ROWS), KEY).drop("findings")) == sorted(usable(ODD_ROWS))
     assert replaced(spark, []) == []
+    assert pseudonymise(spark.sql("SELECT 1 AS doc_id, string(X'61FF') AS text"), KEY).first().text == "a\ufffd"
 
 
 def test_the_job_uses_the_configured_key(spark, sample_tables):
