@@ -7,6 +7,7 @@ from collections import defaultdict
 import pytest
 
 from quayside.llm import queries, sql
+from quayside.llm.__main__ import main
 from quayside.llm.exact_dedup import exact_duplicates
 from quayside.llm.workspace import Workspace
 from tests.llm.support import ODD_ROWS, documents, prose, usable
@@ -48,5 +49,10 @@ def test_the_job_matches_its_sql(spark, sample_tables):
     assert_matches_sql(queries.exact_copies(spark, sample_tables), sql.EXACT_COPIES, sample_tables)
 
 
+def test_the_job_runs_from_the_command_line(spark, sample_tables, tmp_path):
+    main(["exact_copies", sample_tables, str(tmp_path / "out")], spark)
+    assert_matches_sql(spark.read.parquet(str(tmp_path / "out")), sql.EXACT_COPIES, sample_tables)
+
+
 def test_no_rows(spark):
     assert exact_duplicates(documents(spark, [])).count() == 0
