@@ -4,6 +4,8 @@ Each stage takes all that the one before has kept. All but the last return the r
 all their columns. In every stage, null text counts as empty, a row without an id goes, and no rows give no rows.
 """
 
+import sys
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -12,6 +14,7 @@ from quayside.llm.exact_dedup import exact_duplicates, normalised
 from quayside.llm.jaccard_join import JaccardJoin
 from quayside.llm.queries import balanced, planned, toxicity_model
 from quayside.llm.workspace import Workspace
+from quayside.session import build_session
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -72,3 +75,8 @@ def _one_row_each(packed: DataFrame, keys: DataFrame) -> DataFrame:
     place = F.row_number().over(Window.partitionBy(*keys.columns).orderBy("row.text"))
     matching = packed.join(keys.hint("shuffle_hash"), keys.columns, "left_semi")
     return matching.withColumn("place", place).where("place = 1").select("row.*")
+
+
+if __name__ == "__main__":
+    folder, output = sys.argv[1:]
+    run(build_session("corpus-pipeline"), folder).write.parquet(output)
