@@ -14,7 +14,7 @@ from quayside.operators.lookup import join_dictionary
 from quayside.plans.combine import concurrently
 from quayside.plans.conform import breaks_a_limit, broken_limits, conform, count_violations
 from quayside.plans.sizing import tasks_for_rows
-from quayside.plans.spec import BIGINT, Limit, TableSpec, optional, required
+from quayside.plans.spec import BIGINT, Limit, optional, required
 from quayside.sources.tables import COMPRESSION, read_table, write_table
 
 # The filed calendar columns are now and then wrong, and cost nothing to derive.
