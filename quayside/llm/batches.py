@@ -1,5 +1,6 @@
 """NumPy views of Arrow batches, and the array idioms that the tasks of several operators need."""
 
+import ctypes
 from collections.abc import Iterable, Iterator
 from itertools import pairwise
 
@@ -21,6 +22,15 @@ def slices(batches: Iterable[pa.RecordBatch], column: str, limit: int = SLICE_BY
     for batch in batches:
         for first, end in bounded_ranges(pc.binary_length(batch[column]).to_numpy(), limit):
             yield batch.slice(first, end - first)
+    release_free_memory()
+
+
+def release_free_memory() -> None:
+    """Hand freed memory back to the system. A worker outlives its tasks, and would otherwise keep the peak of the
+    hungriest one while later stages need the executor's memory for the JVM."""
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.pythonapi, "malloc_trim", None):
+        trim(0)
 
 
 def flat_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quayside.llm.batches import offsets_of
+from quayside.llm.batches import offsets_of, release_free_memory
 from quayside.llm.corpus import texts
 from quayside.llm.tokens import Encoder, cut_pieces
 from quayside.llm.workspace import Shared, Workspace
@@ -48,6 +48,7 @@ def pack_by_squares(
     shard = F.pmod(F.xxhash64("doc_id", "piece"), F.lit(shards)).cast("int")
 
     def place(rows: pa.Table) -> pa.Table:
+        release_free_memory()
         rows = rows.sort_by([("length", "descending"), ("doc_id", "ascending"), ("piece", "ascending")])
         sequences, offsets = fewest_bins(rows["length"].to_numpy(), capacity)
         numbered = rows.append_column("sequence_id", pa.array(sequences * shards + rows["shard"][0].as_py()))
