@@ -133,14 +133,19 @@ def _ssn(text: str, permute: Permute) -> str:
 
 
 def _phone(text: str, permute: Permute) -> str:
-    """North American area and exchange codes start with 2 to 9. Elsewhere, the first two digits stay."""
-    number = _digits_of(text)
-    if text.startswith("+") and not text.startswith("+1"):
+    """North American area and exchange codes start with 2 to 9. Elsewhere, the first two digits stay.
+
+    After "+1", ten digits are a phone number even if a code starts with 0 or 1, and one slip of the finger must not
+    leave the other nine readable. Such a code becomes another that starts with 0 or 1.
+    """
+    number, international = _digits_of(text), text.startswith("+")
+    if international and not text.startswith("+1"):
         kept, choices, region = 2, [digits] * (len(number) - 2), number[:2]
-    elif len(number) != 10 + text.startswith("+"):
+    elif len(number) != 10 + international:
         raise ValueError("wrong length")
     else:
-        kept, choices, region = len(number) - 10, [digits[2:], digits, digits] * 2 + [digits] * 4, "1"
+        area, exchange = (digits[:2] if international and number[at] < "2" else digits[2:] for at in (-10, -7))
+        kept, choices, region = len(number) - 10, [area, digits, digits, exchange, *[digits] * 6], "1"
     return _with_digits(text, [*number[:kept], *permute(f"phone {region}", number[kept:], choices)])
 
 
@@ -153,12 +158,19 @@ def _ipv4(text: str, permute: Permute) -> str:
     return ".".join(map(str, permute("ipv4", [int(octet) for octet in octets], choices)))
 
 
-_DATE_FORMATS = {"-": "%Y-%m-%d", ".": "%d.%m.%Y", "/": "%m/%d/%Y"}
+# The spellings of a day. Each has a fixed width, so that any other day fits in its place.
+_DATE_FORMATS = {
+    r"\d{4}-\d\d-\d\d": "%Y-%m-%d",
+    r"\d{4}/\d\d/\d\d": "%Y/%m/%d",
+    r"\d\d\.\d\d\.\d{4}": "%d.%m.%Y",
+    r"\d\d/\d\d/\d{4}": "%m/%d/%Y",
+    r"\d\d (?:Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec) \d{4}": "%d %b %Y",
+}
 
 
 def _date(text: str, permute: Permute) -> str:
     """A day gets the same pseudonym in every spelling."""
-    spelling = _DATE_FORMATS[text.strip(digits)[0]]
+    spelling = next(spelling for pattern, spelling in _DATE_FORMATS.items() if re.fullmatch(pattern, text))
     days = range(FIRST_DAY.toordinal(), LAST_DAY.toordinal() + 1)
     (day,) = permute("date", [dt.datetime.strptime(text, spelling).toordinal()], [days])
     return dt.date.fromordinal(day).strftime(spelling)
@@ -180,7 +192,7 @@ _KINDS = {
     "email": (r"[\w.%+-]{1,64}@[A-Za-z\d-]{1,63}(?:\.[A-Za-z\d-]{1,63}){1,8}", _email),
     "iban": (r"[A-Z]{2}\d\d(?:[A-Z\d]{11,30}|(?: [A-Z\d]{4}){2,7}(?: \d{1,3})?)", _iban),
     "ipv4": (r"\d{1,3}(?:\.\d{1,3}){3}", _ipv4),
-    "date": (r"\d{4}-\d\d-\d\d|\d\d\.\d\d\.\d{4}|\d\d/\d\d/\d{4}", _date),
+    "date": ("|".join(_DATE_FORMATS), _date),
     "ssn": (r"\d{3}-\d\d-\d{4}", _ssn),
     "phone": (r"(?:\+1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}|\+\d(?:[ -]?\d){7,14}", _phone),
     "card": (r"\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5}", _card),

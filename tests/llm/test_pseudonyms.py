@@ -20,12 +20,15 @@ VALID = {
     "DE89370400440532013000": "iban",
     "123-45-6789": "ssn",
     "+1 (212) 555-0100": "phone",
+    "+1 (012) 155-0100": "phone",
     "212.555.0100": "phone",
     "+44 20 7946 0958": "phone",
     "192.0.2.17": "ipv4",
     "1984-02-29": "date",
     "29.02.1984": "date",
     "02/29/1984": "date",
+    "1984/02/29": "date",
+    "29 Feb 1984": "date",
     "Some.One42@mail.example.com": "email",
 }
 INVALID = "4111111111111112 1983-02-29 300.1.1.1 1.2.3.4.5 666-45-6789 (112) 555-0100 f4111111111111111e 3.14 me@home"
@@ -59,6 +62,7 @@ def test_equal_values_stay_linked_in_any_spelling_but_only_under_one_key(spark):
     assert new["4111 1111 1111 1111"] == new["4111111111111111"]
     assert new["+1 (212) 555-0100"] == "1" + new["212.555.0100"]
     assert new["29.02.1984"] == new["1984-02-29"][6:] + new["1984-02-29"][4:6] + new["1984-02-29"][:4]
+    assert new["1984/02/29"] == new["1984-02-29"] and new["29 Feb 1984"][2:] == new["1984-02-29"][:4]
     assert replaced(spark, ["4111111111111111"], b"another key")[0].text != new["4111111111111111"]
 
 
