@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quayside.llm.corpus import WORD, whole_text
-from quayside.llm.workspace import Workspace
+from quayside.llm.workspace import Workspace, look_up
 from quayside.plans.combine import union_all
 from quayside.plans.scratch import Saved
 
@@ -36,6 +36,8 @@ FEW_CELLS = 100_000
 _SWEEPS_PER_JOB = 5
 # A rate that cannot meet its target would grow without end.
 _MAX_RATE = 1e9
+# Sums of doubles differ from run to run by less than this share.
+_ROUNDING = 1e-12
 _CELL = "_mixture_cell"
 
 
@@ -106,14 +108,18 @@ def fit_mixture(
     columns = list(targets)
     tokens = F.coalesce((word_count() if tokens is None else tokens).cast("long"), F.lit(0))
     space = Workspace(docs.sparkSession, "mixture")
-    cells = space.save(_identified(docs).groupBy(_cell(columns).alias("cell")).agg(F.sum(tokens).alias("tokens")))
-    state = _gathered(cells).withColumn("rate", F.lit(float(keep)))
+    summed = _identified(docs).groupBy(_cell(columns).alias("cell")).agg(F.sum(tokens).alias("tokens"))
+    cells = space.save(summed, tokens=F.sum("tokens"))
+    budget, margins = keep * (cells.measures["tokens"] or 0), _Margins(space, cells.size)
+    state = margins.read(cells).withColumn("rate", F.lit(float(keep)))
     for index, target in enumerate(targets.values()):
-        state = _with_target(state, index, target, keep)
+        level = _level(margins.read(cells), index, target, budget)
+        wanted = F.least("total", level * _weight(_value(index), target))
+        state = margins.add(state, index, F.col("tokens"), {f"target{index}": wanted})
     for _ in range(0, max(max_sweeps, 1), _SWEEPS_PER_JOB):
-        before, cells = cells, space.save(_rake(state, len(columns)), error=F.max("error"))
+        before, cells = cells, space.save(_rake(state, len(columns), margins), error=F.max("error"))
         space.discard(before)
-        state, error = _gathered(cells), cells.measures["error"] or 0.0
+        state, error = margins.read(cells), cells.measures["error"] or 0.0
         if error <= tolerance:
             break
     return Mixture(columns, tokens, cells, error)
@@ -128,50 +134,78 @@ def _cell(columns: Sequence[str]) -> Column:
     return F.struct(*(F.col(name).cast("string").alias(f"v{index}") for index, name in enumerate(columns)))
 
 
-def _gathered(cells: Saved) -> DataFrame:
-    return cells.rows.coalesce(1) if cells.size <= FEW_CELLS else cells.rows
+def _value(index: int) -> Column:
+    return F.col(f"cell.v{index}")
 
 
 def _expected() -> Column:
     return F.col("tokens") * F.least("rate", F.lit(1.0))
 
 
-def _with_target(cells: DataFrame, index: int, target: Target, keep: float) -> DataFrame:
-    """Add the tokens wanted of each cell's value in one column: min(available, level x weight).
+class _Margins:
+    """Sums over the cells that share a value.
 
-    The level makes the targets add up to the budget. Taking any set of values whole and sharing the rest by weight
-    gives at most that level, and the set of the scarcest values gives it exactly.
+    A counted few are summed by windows within one task. Where there are more, as when every host is a source, a
+    single language may have most of them. They are then summed before the shuffle and joined back with salt.
     """
-    value = F.col(f"cell.v{index}")
-    same_value = Window.partitionBy(value)
+
+    def __init__(self, space: Workspace, cells: int):
+        self._space, self._few = space, cells <= FEW_CELLS
+        self._written: Saved | None = None
+
+    def read(self, cells: Saved) -> DataFrame:
+        return cells.rows.coalesce(1) if self._few else cells.rows
+
+    def add(self, cells: DataFrame, index: int, amount: Column, derived: dict[str, Column]) -> DataFrame:
+        """Add or replace columns that are ``derived`` from the ``total`` of the amount over each cell's value.
+
+        The result takes the place of the one before, which can no longer be read.
+        """
+        if self._few:
+            totalled = cells.withColumn("total", F.sum(amount).over(Window.partitionBy(_value(index))))
+        else:
+            before, self._written = self._written, self._space.save(cells.withColumn("value", F.struct(_value(index))))
+            if before:
+                self._space.discard(before)
+            totals = self._written.rows.groupBy("value").agg(F.sum(amount).alias("total"))
+            totalled = look_up(self._written, totals, ["value"])
+        return totalled.withColumns(derived).drop("value", "total")
+
+
+def _weight(value: Column, target: Target) -> Column:
+    """The weight of a value that has ``total`` tokens."""
     if isinstance(target, Mapping):
         given = (F.when(value.eqNullSafe(name), float(weight)) for name, weight in target.items())
         weight = F.coalesce(*given, F.lit(0.0))
     else:
-        weight = F.pow("available", F.lit(float(target)))
-    weighted = cells.withColumn("available", F.sum("tokens").over(same_value)).withColumn(
-        "weight", F.when(F.col("available") > 0, weight).otherwise(0.0)
-    )
-    plentiful_first = Window.orderBy(F.try_divide("available", "weight").desc_nulls_first())
-    own_weight = F.col("weight") * F.try_divide("tokens", "available")
-    everything = Window.partitionBy()
-    budget_left = F.sum("tokens").over(plentiful_first) - (1 - keep) * F.sum("tokens").over(everything)
-    levelled = weighted.withColumn("level", F.try_divide(budget_left, F.sum(own_weight).over(plentiful_first)))
-    wanted = F.least("available", F.coalesce(F.max("level").over(everything), F.lit(0.0)) * F.col("weight"))
-    return levelled.select(*cells.columns, wanted.alias(f"target{index}"))
-
-
-def _rake(cells: DataFrame, columns: int) -> DataFrame:
-    """A few sweeps over all columns, and the ``error`` that is left after them."""
+        weight = F.pow("total", F.lit(float(target)))
+    return F.when(F.col("total") > 0, weight).otherwise(0.0)
+
 
-    def correction(index: int) -> Column:
-        expected = F.sum(_expected()).over(Window.partitionBy(f"cell.v{index}"))
-        return F.coalesce(F.try_divide(f"target{index}", expected), F.lit(1.0))
+def _level(cells: DataFrame, index: int, target: Target, budget: float) -> float:
+    """The level at which the targets of one column's values, min(tokens, level x weight), add up to the budget.
 
+    Taking the values that fall short of a level whole, and sharing the rest by weight, gives a higher level that is
+    still not too high. So it rises until no further value falls short, which takes a few steps.
+    """
+    values = cells.groupBy(_value(index).alias("value")).agg(F.sum("tokens").alias("total"))
+    weight, level = _weight(F.col("value"), target), 0.0
+    while True:
+        short = F.col("total") <= level * weight
+        taken, weights = values.agg(F.sum(F.when(short, F.col("total"))), F.sum(F.when(~short, weight))).first()
+        higher = (budget - (taken or 0)) / weights if weights else level
+        if higher <= level * (1 + _ROUNDING):
+            return level
+        level = higher
+
+
+def _rake(cells: DataFrame, columns: int, margins: _Margins) -> DataFrame:
+    """A few sweeps over all columns, and the ``error`` that is left after them."""
     for index in list(range(columns)) * _SWEEPS_PER_JOB:
-        cells = cells.withColumn("rate", F.least(F.col("rate") * correction(index), F.lit(_MAX_RATE)))
-    misses = (
-        F.abs(F.try_divide(F.sum(_expected()).over(Window.partitionBy(f"cell.v{index}")), f"target{index}") - 1)
-        for index in range(columns)
-    )
-    return cells.withColumn("error", F.greatest(F.lit(0.0), *misses))
+        correction = F.coalesce(F.try_divide(f"target{index}", "total"), F.lit(1.0))
+        cells = margins.add(cells, index, _expected(), {"rate": F.least(F.col("rate") * correction, F.lit(_MAX_RATE))})
+    cells = cells.withColumn("error", F.lit(0.0))
+    for index in range(columns):
+        miss = F.abs(F.try_divide("total", f"target{index}") - 1)
+        cells = margins.add(cells, index, _expected(), {"error": F.greatest("error", miss)})
+    return cells

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from quayside.llm import queries
 from quayside.llm.mixing import fit_mixture, marked_topic
+from quayside.llm.workspace import Workspace
 from tests.llm.support import ODD_ROWS, documents, lower_words, usable
 from tests.support import plan_of, rows_of
 
@@ -52,6 +53,26 @@ def test_a_scarce_value_is_taken_whole_and_one_without_weight_not_at_all(corpus)
     assert drawn == pytest.approx({"hot": 12_000, "b": 8000}, rel=0.02)
 
 
+def test_many_cells_never_meet_in_one_task(corpus, hot_keys, monkeypatch):
+    plans, save = [], Workspace.save
+
+    def watched(space, rows, **measures):
+        plans.append(plan_of(rows))
+        return save(space, rows, **measures)
+
+    monkeypatch.setattr(Workspace, "save", watched)
+    monkeypatch.setattr("quayside.llm.mixing.FEW_CELLS", 1000)
+    monkeypatch.setattr("quayside.llm.mixing._SWEEPS_PER_JOB", 2)
+    hosts = corpus.withColumn("source", F.expr("IF(doc_id % 3 = 0, NULL, doc_id % 5000)"))
+
+    mixture = fit_mixture(hosts, {"source": 0.5, "topic": 1.0}, keep=0.3)
+
+    assert mixture.cells.size > 1000 and mixture.error < 1e-3
+    expected = mixture.marginals().groupBy("dimension").agg(F.sum("expected") / F.sum("available"))
+    assert dict(expected.collect()) == pytest.approx({"source": 0.3, "topic": 0.3})
+    assert not re.search(r"Window|SinglePartition|Coalesce", "".join(plans)) and "_salt" in "".join(plans)
+
+
 def test_odd_rows_keep_their_columns(spark):
     docs = documents(spark, ODD_ROWS).withColumn("source", F.when(F.col("doc_id") > 9003, "web"))
     sample = fit_mixture(docs, {"source": 1.0}, keep=1).sample(docs)
