@@ -4,8 +4,6 @@ Long values are replaced by hash ids. An id depends on the value alone, so the t
 joined, and none of the four transformations needs a shuffle.
 """
 
-from functools import partial
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -15,8 +13,8 @@ from quayside.chain.schema import STORED_INPUT, STORED_OUTPUT, TRANSACTIONS
 from quayside.functions.binary import digest_from_hex, from_hex, hash_id, to_hex
 from quayside.functions.text import filled
 from quayside.operators.lookup import look_up
-from quayside.operators.skew import key_parts, salted_join
-from quayside.plans.combine import concurrently, union_all
+from quayside.operators.skew import parts_of_keys, salted_join
+from quayside.plans.combine import union_all
 from quayside.plans.conform import conform, or_default
 
 # The stored fields of a leg that are not simply the raw field of the same name.
@@ -73,7 +71,7 @@ def resolve_legs(transactions: DataFrame, wallets: DataFrame, scripts: DataFrame
         "script_id": _by_id(scripts, "bin").toDF("script_id", "script"),
         "witness_key": _witness_texts(transactions, _by_id(witnesses, "bin")),
     }
-    hot = concurrently(flat.sparkSession, (partial(key_parts, flat, [key]) for key in dictionaries))
+    hot = parts_of_keys(flat, [[key] for key in dictionaries])
     resolved = flat
     for (key, dictionary), parts in zip(dictionaries.items(), hot, strict=True):
         resolved = salted_join(resolved, dictionary, [key], parts, "left")

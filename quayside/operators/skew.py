@@ -27,24 +27,37 @@ def key_parts(rows: DataFrame, keys: Sequence[str], size: int | None = None) ->
     shuffles only counts. Only if a bucket is too full are its keys counted one by one. A known ``size`` of
     the input saves both passes when it is too small to matter.
     """
+    return parts_of_keys(rows, [keys], size)[0]
+
+
+def parts_of_keys(rows: DataFrame, keys: Sequence[Sequence[str]], size: int | None = None) -> list[Column | None]:
+    """``key_parts`` for each of several keys of the same rows, from no more passes than one key takes."""
     spark = rows.sparkSession
     min_rows = int(spark.conf.get(MIN_ROWS_SETTING, str(_DEFAULT_MIN_ROWS)))
     if size is not None and size <= min_rows:
-        return None
+        return [None] * len(keys)
     tasks = shuffle_tasks(spark)
-    key = F.xxhash64(*keys)
-    bucket = F.pmod(key, F.lit(max(_MIN_BUCKETS, _BUCKETS_PER_TASK * tasks)))
-    buckets = rows.groupBy(bucket.alias("index")).count()
+    hashes = [F.xxhash64(*columns) for columns in keys]
+    hashed = rows.select(F.posexplode(F.array(*hashes)).alias("key", "hash"))
+    width = max(_MIN_BUCKETS, _BUCKETS_PER_TASK * tasks)
+    bucket = F.col("key") * width + F.pmod("hash", F.lit(width))
+    buckets = hashed.groupBy(bucket.alias("index")).count()
     threshold, too_full = buckets.selectExpr(
-        f"greatest({min_rows}, sum(count) / {2 * tasks}) AS threshold",
+        f"greatest({min_rows}, sum(count) / {2 * tasks * len(keys)}) AS threshold",
         "filter(collect_list(struct(index, count)), bucket -> bucket.count > threshold).index",
     ).first()
     if not too_full:
-        return None
+        return [None] * len(keys)
+
+    hot = hashed.where(bucket.isin(too_full)).groupBy("key", "hash").count().where(F.col("count") > threshold)
+    parts = [{} for _ in keys]
+    for key, value, count in hot.collect():
+        parts[key][value] = math.ceil(_PARTS_PER_THRESHOLD * count / threshold)
+    return list(map(_parts_by_hash, hashes, parts))
+
 
-    hot = rows.where(bucket.isin(too_full)).groupBy(key).count().where(F.col("count") > threshold).collect()
+def _parts_by_hash(key: Column, parts: dict[int, int]) -> Column | None:
     # The map is searched from the front, so the hottest keys go first.
-    parts = {hashed: math.ceil(_PARTS_PER_THRESHOLD * count / threshold) for hashed, count in hot}
     entries = ", ".join(f"{hashed}L, {parts[hashed]}" for hashed in sorted(parts, key=parts.get, reverse=True))
     return F.when(key.isin(list(parts)), F.expr(f"map({entries})")[key]).otherwise(1) if parts else None
 

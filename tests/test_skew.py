@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from quayside.operators.lookup import look_up, small_dictionary, value_map
 from quayside.operators.ordering import number_events
 from quayside.operators.selection import limit_by, sample_by_key
-from quayside.operators.skew import key_parts, salted_join, spread_by_key
+from quayside.operators.skew import key_parts, parts_of_keys, salted_join, spread_by_key
 from quayside.plans.layout import arrange, spread_by_range
 from quayside.plans.spec import TableSpec
 from tests.support import plan_of, rows_of, setting
@@ -36,6 +36,14 @@ def test_only_hot_keys_are_cut(skewed):
     assert key_parts(skewed.limit(0), ["key"]) is None
 
 
+def test_several_keys_are_judged_each_by_itself(skewed):
+    rows = skewed.selectExpr("key", "IF(key = 0, 1, -key) AS hash", "monotonically_increasing_id() AS id")
+    by_key, by_hash, by_id = parts_of_keys(rows, [["key"], ["hash"], ["id"]])
+    assert rows_of(rows.where(by_key > 1).select("key").distinct()) == [(0,)]
+    assert rows_of(rows.where(by_hash > 1).select("hash").distinct()) == [(1,)]
+    assert by_id is None and rows.where(by_key != key_parts(rows, ["key"])).isEmpty()
+
+
 def test_spreading_by_key(skewed):
     assert_whole_and_even(spread_by_key(skewed, ["key"]))
 
