@@ -79,11 +79,11 @@ class Mixture:
         together. Rows without an id, and those of cells that the fit has not seen, are left out.
         """
         rates = self.cells.rows.select(F.col("cell").alias(_CELL), F.least("rate", F.lit(1.0)).alias("probability"))
-        keyed = _identified(docs).withColumns({"n_tokens": self.tokens, _CELL: _cell(self.columns)})
+        keyed = _identified(docs).withColumn(_CELL, _cell(self.columns))
         rated = keyed.drop("probability").join(F.broadcast(rates) if self.cells.size <= FEW_CELLS else rates, _CELL)
         # The top 53 bits of the hash, which a double holds exactly.
         draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col("doc_id").cast("long")), 11) / float(2**53)
-        return rated.where(draw < F.col("probability")).drop(_CELL)
+        return rated.where(draw < F.col("probability")).withColumn("n_tokens", self.tokens).drop(_CELL)
 
 
 def fit_mixture(

@@ -1,5 +1,6 @@
 """Raking against a plain NumPy version, and the sample against its targets."""
 
+import itertools
 import re
 
 import numpy as np
@@ -7,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quayside.llm import queries
-from quayside.llm.mixing import fit_mixture, marked_topic
+from quayside.llm.mixing import fit_mixture, marked_topic, word_count
 from quayside.llm.workspace import Workspace
 from tests.llm.support import ODD_ROWS, documents, lower_words, usable
 from tests.support import plan_of, rows_of
@@ -82,6 +83,12 @@ def test_odd_rows_keep_their_columns(spark):
     )
 
 
+def test_words_are_counted_between_any_white_space(spark):
+    rows = list(enumerate(map("".join, itertools.product(["", "é", "\x1c", *" \t\n\v\f\r"], repeat=4))))
+    counted = documents(spark, rows).select("doc_id", word_count())
+    assert rows_of(counted) == [(doc_id, len(lower_words(text))) for doc_id, text in rows]
+
+
 def test_the_first_matching_topic_is_taken(spark):
     docs = documents(spark, [(1, "x = 1. All rights reserved."), (2, "x = 1"), (3, "plain"), (4, None)])
     assert rows_of(docs.select("doc_id", marked_topic())) == [(1, "legal"), (2, "code"), (3, "prose"), (4, "prose")]
