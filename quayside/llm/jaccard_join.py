@@ -24,6 +24,8 @@ from quayside.plans.scratch import Saved
 _SCREEN_MARGIN = 1.5
 # A token is a shingle's hash, cut to this many bits, below a number that grows with the shingle's frequency.
 _HASH_BITS = 57
+# More connected sets than this are a crowd, which is first tested as a whole. It does not affect any result.
+_CROWD = 64
 
 
 class JaccardJoin:
@@ -158,29 +160,48 @@ class JaccardJoin:
         spread = groups.select("*", F.posexplode("prefix").alias("place", "token"))
         return spread.select("token", "group", "leader", "size", F.expr("n_tokens - place AS rest"))
 
+    def _meetings(self, some: DataFrame, others: DataFrame, wanted: Column) -> DataFrame:
+        return some.join(_other(others), (F.col("token") == F.col("other_token")) & self._may_link() & wanted)
+
     def _group_pairs(self, some: DataFrame, others: DataFrame, wanted: Column) -> DataFrame:
-        met = some.join(_other(others), (F.col("token") == F.col("other_token")) & self._may_link() & wanted)
-        return met.select("group", "other_group").distinct()
+        return self._meetings(some, others, wanted).select("group", "other_group").distinct()
 
     def _central_pairs(self, labels: Saved) -> DataFrame:
         """Pair each group's members with, for each token of its prefix, the set that has the fewest rarer shingles."""
         prefixes = self._prefixes.rows
         central = F.min(F.struct(F.col("size") - F.col("rest"), "leader", "size", "rest")).alias("best")
         centres = prefixes.groupBy("token").agg(central).select("token", "best.leader", "best.size", "best.rest")
-        centres = _other(self._space.save(centres).rows)
-        met = prefixes.join(centres, (F.col("token") == F.col("other_token")) & self._may_link())
+        met = self._meetings(prefixes, self._space.save(centres).rows, F.lit(True))
         groups = met.select("group", F.col("other_leader").alias("other_set")).distinct()
         return groups.join(labels.rows, "group").where("set != other_set").withColumn("other_label", F.col("other_set"))
 
     def _unsettled_pairs(self, labels: Saved) -> DataFrame:
         """All pairs that pass the filters and have different labels.
 
-        Under each token, the groups that wholly carry its commonest label never meet each other. Groups are expanded
-        by label before they are expanded by member, so two large ones cost only what their odd members cost.
+        A crowd within a group becomes a group of its own. Groups are expanded by label before they are expanded by
+        member, so two large ones cost only what their odd members cost.
         """
-        cells = self._space.save(labels.rows.select("group", "label").distinct()).rows
-        agreed = cells.groupBy("group").agg(F.when(F.count("*") == 1, F.min("label")).alias("label"))
-        prefixes = self._space.save(self._prefixes.rows.join(agreed, "group")).rows
+        cells = self._space.save(
+            labels.rows.groupBy(F.col("group").alias("whole_group"), "label")
+            .agg(F.count("*").alias("members"))
+            .withColumn("group", F.xxhash64("whole_group", F.when(F.col("members") > _CROWD, F.col("label"))))
+        ).rows
+        regrouped = labels.rows.withColumnRenamed("group", "whole_group").join(cells, ["whole_group", "label"])
+        members = self._space.save(regrouped.select("set", "group", "label")).rows
+        groups = self._rival_pairs(self._rivals(cells), members)
+        groups = groups.selectExpr("least(group, other_group) AS group", "greatest(group, other_group) AS other_group")
+        apart = F.expr("label < other_label OR (label > other_label AND group != other_group)")
+        cell_pairs = groups.distinct().join(cells, "group").join(_other(cells), "other_group").where(apart)
+        return cell_pairs.join(members, ["group", "label"]).join(_other(members), ["other_group", "other_label"])
+
+    def _rivals(self, cells: DataFrame) -> DataFrame:
+        """The groups' prefixes, under those tokens where different labels meet. Each has its group's ``label``, which
+        is null unless all ``members`` agree on it, and the ``leading`` one, which is the commonest under its token."""
+        agreed = cells.groupBy("whole_group", "group").agg(
+            F.when(F.count("*") == 1, F.min("label")).alias("label"), F.sum("members").alias("members")
+        )
+        labelled = self._prefixes.rows.withColumnRenamed("group", "whole_group").join(agreed, "whole_group")
+        prefixes = self._space.save(labelled.drop("whole_group", "leader")).rows
         contested = (
             prefixes.groupBy("token", "label")
             .count()
@@ -188,14 +209,52 @@ class JaccardJoin:
             .agg(F.max_by("label", "count").alias("leading"), F.count("*").alias("labels"))
             .where("labels > 1 OR leading IS NULL")
         )
-        rivals = self._space.save(prefixes.join(self._space.save(contested).rows, "token")).rows
-        odd = rivals.where("(label = leading) IS NOT TRUE")
-        groups = self._group_pairs(odd, rivals, F.expr("(label = other_label) IS NOT TRUE"))
-        groups = groups.selectExpr("least(group, other_group) AS group", "greatest(group, other_group) AS other_group")
-        apart = F.expr("label < other_label OR (label > other_label AND group != other_group)")
-        cell_pairs = groups.distinct().join(cells, "group").join(_other(cells), "other_group").where(apart)
-        one_side = cell_pairs.join(labels.rows, ["group", "label"])
-        return one_side.join(_other(labels.rows), ["other_group", "other_label"])
+        return self._space.save(prefixes.join(self._space.save(contested).rows, "token")).rows
+
+    def _rival_pairs(self, rivals: DataFrame, members: DataFrame) -> DataFrame:
+        """The pairs of groups that may hold a new link.
+
+        Under each token, the groups that wholly carry the leading label never meet each other. Those of a crowd meet
+        only the groups that are within its reach.
+        """
+        key, apart = ["token", "label"], F.expr("(label = other_label) IS NOT TRUE")
+        odd = "(label = leading) IS NOT TRUE"
+        crowds = self._space.save(
+            rivals.groupBy(*key)
+            .agg(F.sum("members").alias("members"), F.min("size").alias("size"), F.max("rest").alias("rest"))
+            .where(F.col("label").isNotNull() & (F.col("members") > _CROWD))
+        )
+        if not crowds.size:
+            return self._group_pairs(rivals.where(odd), rivals, apart)
+        crowded = self._space.save(rivals.join(crowds.rows, key, "left_semi")).rows
+        loose = self._space.save(rivals.join(crowds.rows, key, "left_anti")).rows
+        met = self._space.save(self._meetings(rivals, crowds.rows, apart)).rows
+        near = met.join(self._within_reach(met, crowded, members), ["group", "other_label"], "left_semi")
+        near = self._space.save(near.select("group", "size", "rest", "other_token", "other_label")).rows
+        with_crowds = near.join(_other(crowded), ["other_token", "other_label"]).where(self._may_link())
+        return self._group_pairs(loose.where(odd), loose, apart).union(with_crowds.select("group", "other_group"))
+
+    def _within_reach(self, met: DataFrame, crowded: DataFrame, members: DataFrame) -> DataFrame:
+        """Of the groups that ``met`` a crowd, each ``group`` that may link with it, and the crowd's ``other_label``.
+
+        A set has no more in common with one member of a crowd than with all of them pooled. That bound takes linear
+        work, and it keeps apart two large families that nearly link, such as one article inside two sites' templates.
+        """
+        tried = self._space.save(met.groupBy("group", "other_label").agg(F.min("other_size").alias("other_size"))).rows
+        sets, token = self._members.rows.drop("group"), F.explode("tokens").alias("token")
+        asked = crowded.join(tried, F.expr("label = other_label"), "left_semi").select("group").distinct()
+        pooled = members.join(asked, "group").join(sets, "set").select(F.col("label").alias("other_label"), token)
+        return (
+            tried.join(members, "group")
+            .join(sets, "set")
+            .select(*tried.columns, "set", "size", token)
+            .join(self._space.save(pooled.distinct()).rows, ["other_label", "token"], "left_semi")
+            .groupBy(*tried.columns, "set", "size")
+            .count()
+            .where(self._enough(F.col("count")))
+            .select("group", "other_label")
+            .distinct()
+        )
 
     def _verified(self, pairs: DataFrame) -> DataFrame:
         sets = self._members.rows.select("set", "size", "tokens")

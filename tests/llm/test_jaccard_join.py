@@ -42,9 +42,15 @@ def test_a_similarity_equal_to_the_threshold_links(spark, hot_keys):
     assert rows_of(JaccardJoin(documents(spark, rows), 1, 0.85).components()) == [(1, 20, 1), (2, 17, 1), (3, 16, 3)]
 
 
-def test_a_large_cluster_is_not_compared_pair_by_pair(spark, monkeypatch):
-    compared, verify = [], JaccardJoin._verified
-    monkeypatch.setattr(JaccardJoin, "_verified", lambda j, pairs: compared.append(pairs.count()) or verify(j, pairs))
+@pytest.fixture
+def compared(monkeypatch) -> list[int]:
+    """The number of pairs in each verification."""
+    counts, verify = [], JaccardJoin._verified
+    monkeypatch.setattr(JaccardJoin, "_verified", lambda j, pairs: counts.append(pairs.count()) or verify(j, pairs))
+    return counts
+
+
+def test_a_large_cluster_is_not_compared_pair_by_pair(spark, compared):
     rows = [(seed, edited(prose(1, 200), seed, seed % 4)) for seed in range(2000)]
 
     components = JaccardJoin(documents(spark, rows), 4, 0.85).components()
@@ -53,6 +59,26 @@ def test_a_large_cluster_is_not_compared_pair_by_pair(spark, monkeypatch):
     assert sum(compared) < 10 * len(rows)
 
 
+def test_two_families_that_nearly_link_are_not_compared_pair_by_pair(spark, compared):
+    footers = [prose(2, 18), prose(3, 18)]
+    families = [f"{edited(prose(1, 160), seed, 1)} {footers[seed % 2]}" for seed in range(800)]
+    others = [f"{footers[0]} {prose(100 + seed, 60)} {footers[1]}" for seed in range(1500)]
+
+    components = JaccardJoin(documents(spark, list(enumerate(families + others))), 4, 0.85).components()
+
+    assert rows_of(components.drop("n_shingles")) == [(i, i % 2 if i < 800 else i) for i in range(2300)]
+    assert sum(compared) < 10 * len(families)
+
+
+def test_crowds_lose_no_link(spark, hot_keys, monkeypatch):
+    monkeypatch.setattr("quayside.llm.jaccard_join._CROWD", 1)
+    sets = {doc_id: shingle_set(text, 4) for doc_id, text in usable(corpus())}
+
+    components = JaccardJoin(documents(spark, corpus()), 4, 0.85).components()
+
+    assert dict(rows_of(components.drop("n_shingles"))) == smallest_reachable(sets, all_links(sets, 85))
+
+
 def test_no_rows(spark):
     join = JaccardJoin(documents(spark, []))
     assert join.components().count() == join.links().count() == 0
