@@ -31,7 +31,7 @@ TOPIC_MARKERS = {
     "contacts": ("@", "+1 ("),
 }
 
-# Up to this many cells are raked without a shuffle, and broadcast.
+# Up to this many cells are raked without a shuffle, and no more are ever broadcast.
 FEW_CELLS = 100_000
 _SWEEPS_PER_JOB = 5
 # A rate that cannot meet its target would grow without end.
@@ -78,13 +78,23 @@ class Mixture:
         The draw is a hash of ``doc_id`` and ``seed``. So it survives a lost task, and repeated rows are chosen
         together. Rows without an id, and those of cells that the fit has not seen, are left out.
         """
-        rates = self.cells.rows.select(F.col("cell").alias(_CELL), F.least("rate", F.lit(1.0)).alias("probability"))
-        keyed = _identified(docs).withColumn(_CELL, _cell(self.columns))
-        rated = keyed.drop("probability").join(F.broadcast(rates) if self.cells.size <= FEW_CELLS else rates, _CELL)
+        rated = self._rated(_identified(docs).drop("probability").withColumn(_CELL, _cell(self.columns)))
         # The top 53 bits of the hash, which a double holds exactly.
         draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col("doc_id").cast("long")), 11) / float(2**53)
         return rated.where(draw < F.col("probability")).withColumn("n_tokens", self.tokens).drop(_CELL)
 
+    def _rated(self, keyed: DataFrame) -> DataFrame:
+        """Add each row's ``probability``. Of many cells, only the ``large`` ones are broadcast. The rows of the others
+        are shuffled, and none of those cells can overload a task."""
+
+        def rates(cells: DataFrame) -> DataFrame:
+            return cells.select(F.col("cell").alias(_CELL), F.least("rate", F.lit(1.0)).alias("probability"))
+
+        if self.cells.size <= FEW_CELLS:
+            return keyed.join(F.broadcast(rates(self.cells.rows)), _CELL)
+        large, small = F.broadcast(rates(self.cells.rows.where("large"))), rates(self.cells.rows.where("NOT large"))
+        return keyed.join(large, _CELL).union(keyed.join(large, _CELL, "left_anti").join(small, _CELL))
+
 
 def fit_mixture(
     docs: DataFrame,
@@ -108,10 +118,13 @@ def fit_mixture(
     columns = list(targets)
     tokens = F.coalesce((word_count() if tokens is None else tokens).cast("long"), F.lit(0))
     space = Workspace(docs.sparkSession, "mixture")
-    summed = _identified(docs).groupBy(_cell(columns).alias("cell")).agg(F.sum(tokens).alias("tokens"))
-    cells = space.save(summed, tokens=F.sum("tokens"))
+    by_cell = _identified(docs).groupBy(_cell(columns).alias("cell"))
+    summed = by_cell.agg(F.sum(tokens).alias("tokens"), F.count("*").alias("documents"))
+    cells = space.save(summed, tokens=F.sum("tokens"), documents=F.sum("documents"))
     budget, margins = keep * (cells.measures["tokens"] or 0), _Margins(space, cells.size)
-    state = margins.read(cells).withColumn("rate", F.lit(float(keep)))
+    # Fewer than FEW_CELLS cells can each have more than that part of all documents.
+    large = F.col("documents") * FEW_CELLS > (cells.measures["documents"] or 0)
+    state = margins.read(cells).withColumns({"rate": F.lit(float(keep)), "large": large})
     for index, target in enumerate(targets.values()):
         level = _level(margins.read(cells), index, target, budget)
         wanted = F.least("total", level * _weight(_value(index), target))

@@ -74,6 +74,20 @@ def test_many_cells_never_meet_in_one_task(corpus, hot_keys, monkeypatch):
     assert not re.search(r"Window|SinglePartition|Coalesce", "".join(plans)) and "_salt" in "".join(plans)
 
 
+def test_a_hot_cell_among_many_is_not_shuffled(corpus, hot_keys, monkeypatch):
+    monkeypatch.setattr("quayside.llm.mixing.FEW_CELLS", 100)
+    monkeypatch.setattr("quayside.llm.mixing._SWEEPS_PER_JOB", 1)
+    hosts = corpus.withColumn("source", F.expr("IF(doc_id % 3 = 0, NULL, doc_id % 5000)"))
+
+    mixture = fit_mixture(hosts, {"source": 0.5}, keep=0.3)
+    sample = mixture.sample(hosts)
+
+    assert rows_of(mixture.cells.rows.where("large").select("cell.*")) == [(None,)]
+    assert re.search(r"- Exchange .*\n.*Project .*\n.*BroadcastHashJoin LeftAnti", plan_of(sample))
+    monkeypatch.setattr("quayside.llm.mixing.FEW_CELLS", 100_000)
+    assert rows_of(sample) == rows_of(mixture.sample(hosts))
+
+
 def test_odd_rows_keep_their_columns(spark):
     docs = documents(spark, ODD_ROWS).withColumn("source", F.when(F.col("doc_id") > 9003, "web"))
     sample = fit_mixture(docs, {"source": 1.0}, keep=1).sample(docs)
