@@ -164,16 +164,29 @@ _DATE_FORMATS = {
     r"\d{4}/\d\d/\d\d": "%Y/%m/%d",
     r"\d\d\.\d\d\.\d{4}": "%d.%m.%Y",
     r"\d\d/\d\d/\d{4}": "%m/%d/%Y",
+    r"\d\d-\d\d-\d{4}": "%m-%d-%Y",
     r"\d\d (?:Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec) \d{4}": "%d %b %Y",
 }
+_OTHER_ORDER = str.maketrans("dm", "md")
+_MONTHS = 12
 
 
 def _date(text: str, permute: Permute) -> str:
-    """A day gets the same pseudonym in every spelling."""
+    """A day gets the same pseudonym in every spelling.
+
+    Before the year, day and month may come in either order, which only a day after the twelfth shows. So such days
+    are permuted among themselves, and a pseudonym is always read in the same order as its value.
+    """
     spelling = next(spelling for pattern, spelling in _DATE_FORMATS.items() if re.fullmatch(pattern, text))
+    fields = dict(zip(re.findall(r"%(\w)", spelling), re.findall(r"\w+", text), strict=True))
+    if spelling.endswith("%Y") and int(fields.get("m", 0)) > _MONTHS:
+        spelling = spelling.translate(_OTHER_ORDER)
     days = range(FIRST_DAY.toordinal(), LAST_DAY.toordinal() + 1)
-    (day,) = permute("date", [dt.datetime.strptime(text, spelling).toordinal()], [days])
-    return dt.date.fromordinal(day).strftime(spelling)
+    old = new = dt.datetime.strptime(text, spelling)
+    while True:
+        new = dt.date.fromordinal(*permute("date", [new.toordinal()], [days]))
+        if (new.day > _MONTHS) == (old.day > _MONTHS):
+            return new.strftime(spelling)
 
 
 def _email(text: str, permute: Permute) -> str:

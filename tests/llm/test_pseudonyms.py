@@ -1,5 +1,6 @@
 """Pseudonyms keep the format, link equal values, and can be reversed. Every value and key here is made up."""
 
+import datetime as dt
 import random
 import re
 
@@ -27,6 +28,8 @@ VALID = {
     "1984-02-29": "date",
     "29.02.1984": "date",
     "02/29/1984": "date",
+    "29/02/1984": "date",
+    "29-02-1984": "date",
     "1984/02/29": "date",
     "29 Feb 1984": "date",
     "Some.One42@mail.example.com": "email",
@@ -66,6 +69,13 @@ def test_equal_values_stay_linked_in_any_spelling_but_only_under_one_key(spark):
     assert replaced(spark, ["4111111111111111"], b"another key")[0].text != new["4111111111111111"]
 
 
+def test_a_day_before_its_month_is_linked_with_the_other_spellings(spark):
+    days = [dt.date(1984, month, day) for month in range(1, 13) for day in range(13, 30)]
+    for row in replaced(spark, [f"{day} {day:%d/%m/%Y %m/%d/%Y %m.%d.%Y}" for day in days]):
+        new = dt.date.fromisoformat(row.text[:10])
+        assert row.text == f"{new} {new:%d/%m/%Y %m/%d/%Y %m.%d.%Y}" and len(row.findings) == 4
+
+
 def test_what_fails_validation_is_left_alone(spark):
     assert replaced(spark, [INVALID]) == [(0, INVALID, [])]
 
