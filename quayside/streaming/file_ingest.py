@@ -50,7 +50,7 @@ class FileIngest:
     The log is committed together with the data, and a file that it shows as processed is never taken again.
     So a replayed batch, a repeated backfill, and a stream that follows a backfill all add nothing twice.
 
-    The readable files of a batch are committed first. Each of the others is then tried ``retries`` more times,
+    The readable files of a trigger or backfill are committed first. Each other one is tried ``retries`` more times,
     ``retry_seconds`` apart if it may still be arriving, and marked as failed. The stream leaves it at that; a backfill
     tries it again. A write that fails through no file's fault is repeated ``write_retries`` times. After that, and on
     any failure to reach the source, the error is raised and no file is given up, so that a restart takes them all.
@@ -148,25 +148,30 @@ class FileIngest:
             log = self.store.stored_rows(INGEST_LOG.name).where(settled & F.col("path").between(min(paths), max(paths)))
             offered = metadata_frame(self._spark, zip(paths), optional(path=STRING))
             paths = [row.path for row in offered.join(log, "path", "left_anti").collect()]
-        for some in itertools.batched(sorted(paths), files_per_batch):
-            self._take_batch(some, BatchLog(list(self._feeds), loaded_by))
+        self._take(sorted(paths), files_per_batch, BatchLog(list(self._feeds), loaded_by))
 
-    def _take_batch(self, paths: Sequence[str], log: BatchLog) -> None:
-        """Footers are checked first, which finds cut files cheaply."""
+    def _take(self, paths: Sequence[str], files_per_batch: int, log: BatchLog) -> None:
+        """Every batch has its first attempt before any file has its second, and all bad files share each wait."""
         for tries_left in range(self._retries, -1, -1):
-            files = read_footers(self._spark, paths)
-            errors = {file.path: file.error for file in files if file.error}
-            errors |= self._store([file for file in files if not file.error], log)
-            for path, error in errors.items():
-                log.add(path, RETRYING if tries_left else FAILED, error)
-            paths = list(errors)
-            if not (paths and tries_left):
+            batches, status = itertools.batched(paths, files_per_batch), RETRYING if tries_left else FAILED
+            bad = [file for some in batches for file in self._attempt(some, log, status)]
+            if not (bad and tries_left):
                 break
-            if any(self._may_be_arriving(file) for file in files if file.path in errors):
+            if any(map(self._may_be_arriving, bad)):
                 time.sleep(self._retry_seconds)
+            paths = [file.path for file in bad]
         if log.has_entries():
             self._commit(self.store.begin(), log)
 
+    def _attempt(self, paths: Sequence[str], log: BatchLog, status: str) -> list[Footer]:
+        """Commit the readable files, and log and return the others. The footers show cut files cheaply."""
+        files = read_footers(self._spark, paths)
+        errors = {file.path: file.error for file in files if file.error}
+        errors |= self._store([file for file in files if not file.error], log)
+        for path, error in errors.items():
+            log.add(path, status, error)
+        return [file for file in files if file.path in errors]
+
     def _may_be_arriving(self, file: Footer) -> bool:
         """Waiting cannot help a file that has not changed for longer than all the waits would take."""
         patience = dt.timedelta(seconds=self._retries * self._retry_seconds)

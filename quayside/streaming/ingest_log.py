@@ -38,7 +38,7 @@ INGEST_LOG = TableSpec(
 
 
 class BatchLog:
-    """The entries on one batch of files, one per attempt and target, until they are committed."""
+    """The entries on files that are taken together, one per attempt and target, until they are committed."""
 
     def __init__(self, targets: Sequence[str], loaded_by: str):
         self._targets = targets

@@ -128,16 +128,17 @@ def test_a_file_that_is_still_arriving_is_taken_on_a_retry(export, monkeypatch):
     assert outcomes(ingest) == [("processed", 2, False)]
 
 
-def test_good_files_are_committed_before_a_bad_one_is_waited_for(export, monkeypatch):
-    bad, _ = export.deliver(DAYS[0]), export.deliver(DAYS[1])
-    bad.write_bytes(b"cut")
+@pytest.mark.parametrize("files_per_batch", [1_000, 1])
+def test_good_files_are_committed_before_a_bad_one_is_waited_for(export, monkeypatch, files_per_batch):
+    for bad in [export.deliver(day) for day in DAYS[:3]][::2]:
+        bad.write_bytes(b"cut")
     ingest, sleep, stored = chain_ingest(export.spark, export.target, retries=2, retry_seconds=777), time.sleep, []
 
     def look(seconds: float) -> None:
         stored.append(ingest.store.read("transactions").count()) if seconds == 777 else sleep(seconds)
 
     monkeypatch.setattr(time, "sleep", look)
-    ingest.backfill(export.pattern)
+    ingest.backfill(export.pattern, files_per_batch)
     assert stored == [14, 14]
 
 
