@@ -1,84 +1,60 @@
 """Learn a variable-order model of words from a corpus, and score documents by it.
 
-Every word of the corpus is counted, in a table that stays distributed. A suffix tree predicts the frequent words, and
-one further symbol that stands for all others; these share its probability by their exact counts. The tree grows a
-level at a time: Spark counts what follows each candidate context in all documents, and a context is kept if that
-differs enough from what its suffix predicts. All thresholds are shares of the corpus, which bounds what is broadcast
-at any size.
+Every word of the corpus is counted, and is a symbol of a suffix tree. The tree grows a level at a time: Spark counts
+what follows each candidate context in all documents, and a context is kept if that differs enough from what its suffix
+predicts. The word counts and the tree both grow with the corpus and stay distributed. Their most used rows are
+broadcast, and the others are found by joins.
 """
 
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import pairwise
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quayside.llm.batches import binary_array, flat_bytes, list_array, run_starts, slices, sums_within, tally
+from quayside.llm.batches import list_array, slices, sums_within, tally
 from quayside.llm.corpus import texts
-from quayside.llm.suffix_tree import END, LIKE_PARENT, Context, SuffixTree, smoothed
+from quayside.llm.hashed_tables import HotRows
+from quayside.llm.suffix_tree import END, Growth, grams_ending
 from quayside.llm.words import lower_words
 from quayside.llm.workspace import Shared, Workspace
 from quayside.plans.scratch import Saved
 
-_END_HASH = 0
-_PARTIAL_SCORES = "doc_id long, n_tokens long, n_known long, log_counts double, gain double, others array<long>"
+_PARTIAL_SCORES = (
+    "doc_id long, n_tokens long, n_known long, log_counts double, gain double, words array<long>, grams array<long>"
+)
 
 
 @dataclass(frozen=True)
 class TreeSettings:
-    """A word is a symbol, a context is tested, and a symbol is listed after a context, if it makes up its share of
-    the training tokens and occurs ``min_count`` times. So there are at most 1 / share of each, per level."""
+    """A context is tested, and a word is listed after it, if it occurs ``min_count`` times, in a corpus of any size."""
 
     depth: int = 4
-    symbol_share: float = 1e-5
-    context_share: float = 5e-5
-    listed_share: float = 1e-6
     min_count: int = 4
     # The largest weight of the suffix's prediction in a context's own, in observations.
     prior_strength: float = 200.0
     # A context is kept if its divergence times its count is above this, in nats per listed symbol.
     penalty: float = 2.0
-    # At most this many of the most frequent words are looked up within the tasks. It does not affect any score.
+    # At most so many of the most frequent words, and grams of the tree, are looked up within the tasks.
+    # Neither affects any score.
     broadcast_words: int = 1 << 21
-
-
-class Lexicon:
-    """The frequent words by falling count, after the end token. The first ``symbols`` of them are the tree's symbols,
-    and that number itself is the symbol for every other word."""
-
-    def __init__(self, frequent: pa.Table, symbol_count: float):
-        words, counts = frequent["word"].to_numpy(), frequent["count"].to_numpy()
-        order = np.lexsort((words, -counts))
-        order = order[words[order] != _END_HASH]
-        self.counts = np.append(counts[words == _END_HASH].sum(), counts[order])
-        self.symbols = 1 + np.count_nonzero(counts[order] >= symbol_count)
-        self._words = pd.Index(np.append(_END_HASH, words[order]))
-
-    def look_up(self, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each token's rank, or -1, and its symbol."""
-        ranks = self._words.get_indexer(tokens)
-        return ranks, np.where(ranks < 0, self.symbols, np.minimum(ranks, self.symbols))
-
-    def root(self, denominator: int) -> np.ndarray:
-        """The log10 probability of each symbol without context, with one added to every count."""
-        weights = self.counts[: self.symbols] + 1
-        return np.log10(np.append(weights, max(denominator - weights.sum(), 1)) / denominator)
+    broadcast_grams: int = 1 << 19
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The count of every ``word`` (a 64-bit hash) among the ``train_tokens``, and the tree over the frequent ones."""
+    """The count of every ``word`` (a 64-bit hash) among the ``train_tokens``, and the tree over the words."""
 
     vocabulary: Saved
     train_tokens: int
-    lexicon: Shared
-    tree: Shared
+    tree: Saved
+    depth: int
+    hot_words: Shared
+    hot_grams: Shared
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Each row's ``doc_id``, ``n_tokens`` (its words and one end), ``n_known`` (those seen in training),
@@ -87,23 +63,30 @@ class LanguageModel:
         Null and empty text are the end token alone. A repeated row gets its scores again. Rows without an id are left
         out, other columns are ignored, and no rows give no rows.
         """
-        scoring = partial(_score_frequent, lexicon=self.lexicon, tree=self.tree)
+        scoring = partial(_score_frequent, hot_words=self.hot_words, hot_grams=self.hot_grams, depth=self.depth)
         numbered = texts(docs).mapInArrow(scoring, _PARTIAL_SCORES).withColumn("row", F.monotonically_increasing_id())
         rows = Workspace(docs.sparkSession, "scores").save(numbered).rows
-        others = (
-            rows.select("row", F.explode("others").alias("word"))
+        words = (
+            rows.select("row", F.explode("words").alias("word"))
             .join(self.vocabulary.rows, "word")
             .groupBy("row")
             .agg(F.count("*").alias("more_known"), F.sum(F.log10(F.col("count") + 1)).alias("more_logs"))
         )
+        grams = (
+            rows.select("row", F.explode("grams").alias("gram"))
+            .join(self.tree.rows, "gram")
+            .groupBy("row")
+            .agg(F.sum("weight").alias("more_gain"))
+        )
         log_denominator = math.log10(self.train_tokens + self.vocabulary.size + 1)
         base = F.col("log_counts") + F.coalesce("more_logs", F.lit(0.0)) - F.col("n_tokens") * log_denominator
-        return rows.join(others, "row", "left").select(
+        completed = rows.join(words, "row", "left").join(grams, "row", "left")
+        return completed.select(
             "doc_id",
             "n_tokens",
             (F.col("n_known") + F.coalesce("more_known", F.lit(0))).alias("n_known"),
             base.alias("base_score"),
-            (base + F.col("gain")).alias("score"),
+            (base + F.col("gain") + F.coalesce("more_gain", F.lit(0.0))).alias("score"),
         )
 
 
@@ -115,91 +98,50 @@ def fit_language_model(docs: DataFrame, settings: TreeSettings = TreeSettings())
     """
     spark, docs = docs.sparkSession, texts(docs).select("text")
     space = Workspace(spark, "language-model")
-    vocabulary = space.save(_summed(docs.mapInArrow(_count_words, "word long, count long")), tokens=F.sum("count"))
+    counts = docs.mapInArrow(_count_words, "word long, count long").groupBy("word").agg(F.sum("count").alias("count"))
+    vocabulary = space.save(counts, tokens=F.sum("count"))
     tokens = vocabulary.measures["tokens"] or 0
-    symbol_count = max(settings.min_count, settings.symbol_share * tokens)
-    frequent = F.col("count") >= min(symbol_count, tokens / settings.broadcast_words)
-    lexicon = Lexicon(vocabulary.rows.where(frequent | (F.col("word") == _END_HASH)).toArrow(), symbol_count)
-    shared_lexicon = Shared(spark, lexicon)
-    encoded = space.save(docs.mapInArrow(partial(_encode, lexicon=shared_lexicon), "symbols binary"))
-    tree = _grow(encoded.rows, lexicon, lexicon.root(tokens + vocabulary.size + 1), tokens, settings)
-    space.discard(encoded)
-    return LanguageModel(vocabulary, tokens, shared_lexicon, Shared(spark, tree))
-
-
-def _grow(encoded: DataFrame, lexicon: Lexicon, root: np.ndarray, tokens: int, settings: TreeSettings) -> SuffixTree:
-    """A context and a symbol that often follow each other are a candidate of the next level, whether or not the
-    context itself is kept."""
-    context_count = max(settings.min_count, settings.context_share * tokens)
-    listed_count = max(settings.min_count, settings.listed_share * tokens)
-    singles = enumerate(lexicon.counts[: lexicon.symbols].tolist())
-    candidates: dict[Context, int] = {(symbol,): count for symbol, count in singles if count >= context_count}
-    kept = {}
-    for depth in range(1, settings.depth + 1):
-        if not candidates:
-            break
-        tree = SuffixTree(root, kept | dict.fromkeys(candidates, LIKE_PARENT))
-        counting = partial(_count_followers, tree=Shared(encoded.sparkSession, tree), depth=depth)
-        followers = _summed(encoded.mapInArrow(counting, "pair long, count long"))
-        listed = followers.where(F.col("count") >= listed_count).toArrow().sort_by("pair")
-        (nodes, symbols), counts = np.divmod(listed["pair"].to_numpy(), len(root)), listed["count"].to_numpy()
-        expected = tree.log_probabilities(nodes, symbols)
-        for first, end in pairwise([*run_starts(nodes), len(nodes)]):
-            context, own = tree.contexts[nodes[first]], slice(first, end)
-            total = candidates[context]
-            state, divergence = smoothed(symbols[own], counts[own], total, expected[own], settings.prior_strength)
-            if total * divergence > settings.penalty * (end - first):
-                kept[context] = state
-        longer = np.flatnonzero((counts >= context_count) & (symbols != END))
-        candidates = {(*tree.contexts[nodes[i]], int(symbols[i])): int(counts[i]) for i in longer}
-    return SuffixTree(root, kept)
-
-
-def _summed(counts: DataFrame) -> DataFrame:
-    return counts.groupBy(counts.columns[0]).agg(F.sum("count").alias("count"))
+    probability = (F.col("count") + 1) / (tokens + vocabulary.size + 1)
+    root = vocabulary.rows.select(F.col("word").alias("gram"), "count", probability.alias("probability"))
+    growth = Growth(space, docs, _read_words, tokens, settings.min_count, settings.prior_strength, settings.penalty)
+    tree = growth.tree(root, settings.depth)
+    hot_words = Shared(spark, HotRows(vocabulary, "word", "count", settings.broadcast_words))
+    hot_grams = Shared(spark, HotRows(tree, "gram", "weight", settings.broadcast_grams))
+    return LanguageModel(vocabulary, tokens, tree, settings.depth, hot_words, hot_grams)
 
 
 def _tokens(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     """The hashes of each text's words and end, and the offsets between the texts."""
     words = lower_words(batch["text"])
-    closed = np.insert(words.hashes().view(np.int64), words.offsets[1:], _END_HASH)
+    closed = np.insert(words.hashes().view(np.int64), words.offsets[1:], END)
     return closed, words.offsets + np.arange(len(words.offsets))
 
 
-def _count_words(batches) -> Iterator[pa.RecordBatch]:
-    return tally((_tokens(batch)[0] for batch in slices(batches, "text")), "word")
-
+def _read_words(batches) -> Iterator[np.ndarray]:
+    return (_tokens(batch)[0] for batch in slices(batches, "text"))
 
-def _encode(batches, lexicon: Shared) -> Iterator[pa.RecordBatch]:
-    for batch in slices(batches, "text"):
-        tokens, offsets = _tokens(batch)
-        yield pa.record_batch({"symbols": binary_array(lexicon.value.look_up(tokens)[1].astype("<i4"), offsets)})
 
-
-def _count_followers(batches, tree: Shared, depth: int) -> Iterator[pa.RecordBatch]:
-    def pairs(batch: pa.RecordBatch) -> np.ndarray:
-        symbols = flat_bytes(batch["symbols"])[0].view("<i4")
-        nodes = tree.value.longest_suffixes(symbols)
-        deep = tree.value.depths[nodes] == depth
-        return tree.value.pair(nodes[deep], symbols[deep])
-
-    return tally(map(pairs, slices(batches, "symbols")), "pair")
+def _count_words(batches) -> Iterator[pa.RecordBatch]:
+    return tally(_read_words(batches), "word")
 
 
-def _score_frequent(batches, lexicon: Shared, tree: Shared) -> Iterator[pa.RecordBatch]:
-    """Everything but the counts of the words that the lexicon lacks, which are listed as ``others``."""
+def _score_frequent(batches, hot_words: Shared, hot_grams: Shared, depth: int) -> Iterator[pa.RecordBatch]:
+    """Everything but the parts of the ``words`` and ``grams`` that were not broadcast, which are listed."""
     for batch in slices(batches, "text"):
         tokens, offsets = _tokens(batch)
-        ranks, symbols = lexicon.value.look_up(tokens)
-        counts, others = np.where(ranks < 0, 0, lexicon.value.counts[ranks]), np.flatnonzero(ranks < 0)
-        in_context = tree.value.log_probabilities(tree.value.longest_suffixes(symbols), symbols)
+        counts, other_words = hot_words.value.look_up(tokens)
+        grams, whole = (np.column_stack(columns).ravel() for columns in zip(*grams_ending(tokens, depth + 1)))
+        places = np.flatnonzero(whole)
+        grams, gram_offsets = grams[places], np.searchsorted(places, offsets * (depth + 1))
+        weights, other_grams = hot_grams.value.look_up(grams)
         yield pa.record_batch(
             {
                 "doc_id": batch["doc_id"],
                 "n_tokens": np.diff(offsets),
                 "n_known": sums_within(np.sign(counts), offsets),
                 "log_counts": sums_within(np.log10(counts + 1), offsets),
-                "gain": sums_within(in_context - tree.value.root[symbols], offsets),
-                "others": list_array(tokens[others], np.searchsorted(others, offsets)),
+                "gain": sums_within(weights, gram_offsets),
+                "words": list_array(tokens[other_words], np.searchsorted(other_words, offsets)),
+                "grams": list_array(grams[other_grams], np.searchsorted(other_grams, gram_offsets)),
             }
         )

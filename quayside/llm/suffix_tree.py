@@ -1,90 +1,196 @@
-"""A probabilistic suffix tree (Ron, Singer and Tishby, "The power of amnesia", 1996), as flat arrays.
+"""A probabilistic suffix tree (Ron, Singer and Tishby, "The power of amnesia", 1996), as a distributed table.
 
 Each node is a context: the last few symbols. Its parent is the same context without the oldest one. A state lists
 probabilities for the symbols that often follow it, and shares the rest as its parent would.
+
+A gram is a run of symbols, known by a 64-bit hash. A state is stored as log10 factors on its parent's probabilities:
+one for the gram that is its context, and a correction for each gram of that context and a listed symbol. Along a path
+from the root they add up to what the longest matching suffix predicts. So the tree adds to a text's log10 probability
+the sum of the weights of its grams, each of which can be looked up by itself.
 """
 
-from collections.abc import Mapping
-from typing import NamedTuple
+from collections.abc import Callable, Iterable, Iterator
+from dataclasses import dataclass
+from functools import partial, reduce
+from itertools import groupby, pairwise
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from quayside.llm.batches import binary_array, flat_bytes, release_free_memory, run_starts
+from quayside.llm.hashed_tables import KeyFilter, slot_of
+from quayside.llm.words import GOLDEN, mix
+from quayside.llm.workspace import Shared, Workspace
+from quayside.operators.skew import parts_of_keys, salted_join
+from quayside.plans.scratch import Saved
+from quayside.plans.sizing import shuffle_tasks
 
 # Closes a text, and so is also the context in which the next one begins.
 END = 0
 
-# The symbols of a context, oldest first.
-Context = tuple[int, ...]
-
 _TINY = 1e-12
-
-
-class State(NamedTuple):
-    """The log10 probabilities of some ``symbols``, and the log10 factor on the parent's for all others."""
-
-    symbols: np.ndarray
-    logs: np.ndarray
-    backoff: float
-
-
-LIKE_PARENT = State(np.empty(0, np.int64), np.empty(0), 0.0)
-
-
-class SuffixTree:
-    """The log10 probabilities of the symbols at the ``root``, and the ``states`` below it."""
-
-    def __init__(self, root: np.ndarray, states: Mapping[Context, State]):
-        self.root, self.states = root, dict(states)
-        suffixes = {context[skipped:] for context in states for skipped in range(len(context))}
-        self.contexts = [(), *sorted(suffixes)]
-        self.depths = np.array([len(context) for context in self.contexts])
-        numbers = {context: number for number, context in enumerate(self.contexts)}
-        self._parents = np.array([numbers[context[1:]] for context in self.contexts])
-        oldest = np.array([context[0] for context in self.contexts[1:]], np.int64)
-        self._children = pd.Index(self.pair(self._parents[1:], oldest))
-        listed = [states.get(context, LIKE_PARENT) for context in self.contexts]
-        self._listed = pd.Index(np.concatenate([self.pair(node, state.symbols) for node, state in enumerate(listed)]))
-        self._logs = np.concatenate([state.logs for state in listed])
-        self._backoffs = np.array([state.backoff for state in listed])
-
-    def pair(self, nodes: np.ndarray | int, symbols: np.ndarray) -> np.ndarray:
-        """One number for a node and a symbol."""
-        return nodes * len(self.root) + symbols
-
-    def longest_suffixes(self, symbols: np.ndarray) -> np.ndarray:
-        """For each position in closed texts that lie end to end, the deepest node that matches what precedes it."""
-        nodes, going = np.zeros(len(symbols), np.int64), np.arange(len(symbols))
-        for depth in range(1, self.depths.max() + 1):
-            # Before the first text the index wraps round to the last END. No context reaches beyond an END.
-            children = self._children.get_indexer(self.pair(nodes[going], symbols.take(going - depth, mode="wrap")))
-            going = going[children >= 0]
-            nodes[going] = children[children >= 0] + 1
-        return nodes
-
-    def log_probabilities(self, nodes: np.ndarray, symbols: np.ndarray) -> np.ndarray:
-        """The log10 probability of each symbol after its node's context."""
-        logs, factors = self.root[symbols], np.zeros(len(symbols))
-        going = np.flatnonzero(nodes)
-        nodes = nodes[going]
-        while len(going):
-            entries = self._listed.get_indexer(self.pair(nodes, symbols[going]))
-            listed = entries >= 0
-            logs[going[listed]] = self._logs[entries[listed]]
-            factors[going[~listed]] += self._backoffs[nodes[~listed]]
-            upward = ~listed & (self._parents[nodes] > 0)
-            going, nodes = going[upward], self._parents[nodes[upward]]
-        return logs + factors
-
-
-def smoothed(symbols, counts, total: int, parent_logs, strength: float) -> tuple[State, float]:
-    """The state of a context seen ``total`` times, and its Kullback-Leibler divergence from its parent, in nats.
-
-    The parent's distribution is the prior. As in Witten-Bell smoothing, it weighs as many observations as there may
-    be different symbols after the context, but at most ``strength``.
-    """
-    strength = min(strength, len(symbols) + total - counts.sum())
-    parent = 10.0**parent_logs
-    own = (counts + strength * parent) / (total + strength)
-    rest, parent_rest = max(1 - own.sum(), _TINY), max(1 - parent.sum(), _TINY)
-    divergence = own @ np.log(own / parent) + rest * np.log(rest / parent_rest)
-    return State(symbols, np.log10(own), np.log10(rest / parent_rest)), divergence
+_GRAMS_AT_ONCE = 1 << 21
+_TOKENS_PER_BUCKET = 1 << 20
+_BUCKETS_PER_TASK = 8
+# A gram's ``context`` lacks its last symbol, and its ``suffix`` its first.
+_PACKED = {"context": np.int64, "suffix": np.int64, "count": np.int32}
+
+
+def grams_ending(symbols: np.ndarray, longest: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each length from 1 on: the gram that ends at each position of closed texts that lie end to end, and whether
+    it is whole, with no END inside it. Before the first text the position wraps round to the last END."""
+    grams, whole = symbols, np.ones(len(symbols), bool)
+    yield grams, whole
+    for length in range(1, longest):
+        grams, whole = _joined(np.roll(grams, 1), grams), _both_parts(whole, symbols, length)
+        yield grams, whole
+
+
+def _joined(contexts: np.ndarray, suffixes: np.ndarray) -> np.ndarray:
+    return mix(~contexts.view(np.uint64) * GOLDEN + suffixes.view(np.uint64)).view(np.int64)
+
+
+def _both_parts(marked: np.ndarray, symbols: np.ndarray, length: int) -> np.ndarray:
+    """Where a gram ends whose context and suffix are both among the marked grams of this length."""
+    return marked & np.roll(marked if length == 1 else marked & (symbols != END), 1)
+
+
+@dataclass(frozen=True)
+class Growth:
+    """Grows a tree, a level at a time, on the ``tokens`` symbols that ``read_symbols`` finds in batches of ``docs``."""
+
+    space: Workspace
+    docs: DataFrame
+    read_symbols: Callable[[Iterable[pa.RecordBatch]], Iterator[np.ndarray]]
+    tokens: int
+    min_count: int
+    prior_strength: float
+    penalty: float
+
+    def tree(self, root: DataFrame, depth: int) -> Saved:
+        """The tree below a ``root`` that has each symbol's ``gram``, ``count`` and ``probability``.
+
+        Its rows are a ``gram`` with its ``length``, ``count`` and ``weight``, and whether it ``is_state``. Every
+        frequent gram is a candidate of the next level, whether or not its own context is kept.
+        """
+        level = self.space.save(root.where(F.col("count") >= self.min_count).selectExpr("*", "double(NULL) AS weight"))
+        levels, states = [level], []
+        while level.size and len(levels) <= depth:
+            kept, level = self._tested(self._followers(level, len(levels)), level)
+            levels.append(level)
+            states.append(kept)
+        parts = [
+            saved.rows.selectExpr("gram", f"{length} AS length", "count", "weight", f"{is_state} AS is_state")
+            for is_state, tables in ((False, levels), (True, states))
+            for length, saved in enumerate(tables, start=1)
+        ]
+        grams = reduce(DataFrame.union, parts).where("weight IS NOT NULL").groupBy("gram", "length", "count")
+        tree = self.space.save(grams.agg(F.sum("weight").alias("weight"), F.bool_or("is_state").alias("is_state")))
+        for saved in (*levels, *states):
+            self.space.discard(saved)
+        return tree
+
+    def _followers(self, level: Saved, length: int) -> Saved:
+        """The frequent grams that are one symbol longer than those of ``level``, with their exact counts.
+
+        Most grams are rare, so their counts are shuffled in packed blocks and only the frequent ones become rows.
+        """
+        spark = self.docs.sparkSession
+        tasks, frequent = shuffle_tasks(spark), Shared(spark, KeyFilter(level, "gram"))
+        buckets = max(_BUCKETS_PER_TASK * tasks, self.tokens // _TOKENS_PER_BUCKET)
+        pack = partial(_pack_counts, read=self.read_symbols, frequent=frequent, length=length, buckets=buckets)
+        blocks = self.docs.mapInArrow(pack, "bucket long, context binary, suffix binary, count binary")
+        dealt = blocks.repartition("bucket").sortWithinPartitions("bucket")
+        add_up = partial(_sum_buckets, min_count=self.min_count)
+        return self.space.save(dealt.mapInArrow(add_up, "gram long, context long, suffix long, count long"))
+
+    def _tested(self, followers: Saved, level: Saved) -> tuple[Saved, Saved]:
+        """The contexts whose Kullback-Leibler divergence from their parent is large enough, and the next level.
+
+        The parent's distribution is the prior. As in Witten-Bell smoothing, it weighs as many observations as there may
+        be different symbols after the context, but at most ``prior_strength``.
+        """
+        strength = F.least(F.lit(float(self.prior_strength)), F.expr("listed + total - seen"))
+        contexts = self.space.save(
+            followers.rows.groupBy("context")
+            .agg(F.count("*").alias("listed"), F.sum("count").alias("seen"))
+            .join(level.rows.selectExpr("gram AS context", "count AS total"), "context")
+            .select("context", "total", strength.alias("strength"))
+        )
+        by_suffix, by_context = parts_of_keys(followers.rows, [["suffix"], ["context"]], followers.size)
+        parents = level.rows.selectExpr("gram AS suffix", "probability AS parent")
+        expected = salted_join(followers.rows, parents, ["suffix"], by_suffix)
+        smoothed = self.space.save(
+            salted_join(expected, contexts.rows, ["context"], by_context).selectExpr(
+                "gram", "context", "count", "total", "parent", "(count + strength * parent) / (total + strength) AS own"
+            )
+        )
+        rest, parent_rest = (F.greatest(1 - F.sum(name), F.lit(_TINY)) for name in ("own", "parent"))
+        divergence = F.expr("sum(own * ln(own / parent))") + rest * F.ln(rest / parent_rest)
+        kept = self.space.save(
+            smoothed.rows.groupBy("context", "total")
+            .agg(divergence.alias("divergence"), F.count("*").alias("listed"), (rest / parent_rest).alias("backoff"))
+            .where(F.col("total") * F.col("divergence") > self.penalty * F.col("listed"))
+            .selectExpr("context AS gram", "total AS count", "log10(backoff) AS weight")
+        )
+        backoffs = kept.rows.selectExpr("gram AS context", "weight AS backoff")
+        longer = self.space.save(
+            salted_join(smoothed.rows, backoffs, ["context"], by_context, "left").selectExpr(
+                "gram", "count", "nvl2(backoff, own, parent) AS probability", "log10(own / parent) - backoff AS weight"
+            )
+        )
+        for saved in (followers, contexts, smoothed):
+            self.space.discard(saved)
+        return kept, longer
+
+
+def _pack_counts(batches, read: Callable, frequent: Shared, length: int, buckets: int) -> Iterator[pa.RecordBatch]:
+    """Count the grams whose context and suffix may both be frequent, as no other can be."""
+
+    def packed(held: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+        contexts, suffixes = map(np.concatenate, zip(*held))
+        held.clear()
+        grams, *columns = _summed(contexts, suffixes, np.ones(len(contexts), _PACKED["count"]))
+        bucket = slot_of(grams, buckets)
+        offsets = np.append(run_starts(bucket), len(bucket))
+        blocks = {name: binary_array(column, offsets) for name, column in zip(_PACKED, columns)}
+        return pa.record_batch({"bucket": bucket[offsets[:-1]], **blocks})
+
+    waiting, size = [], 0
+    for symbols in read(batches):
+        *_, (grams, whole) = grams_ending(symbols, length)
+        ends = np.flatnonzero(_both_parts(whole & frequent.value.passes(grams), symbols, length))
+        waiting.append((grams[ends - 1], grams[ends]))
+        size += len(ends)
+        if size >= _GRAMS_AT_ONCE:
+            yield packed(waiting)
+            size = 0
+    if size:
+        yield packed(waiting)
+    release_free_memory()
+
+
+def _sum_buckets(batches: Iterable[pa.RecordBatch], min_count: int) -> Iterator[pa.RecordBatch]:
+    runs = (
+        batch[first:end]
+        for batch in batches
+        for first, end in pairwise([*run_starts(batch["bucket"].to_numpy()), len(batch)])
+    )
+    for _, bucket in groupby(runs, lambda run: run["bucket"][0].as_py()):
+        blocks = pa.concat_batches(list(bucket))
+        contexts, suffixes, counts = (flat_bytes(blocks[name])[0].view(kind) for name, kind in _PACKED.items())
+        columns = _summed(contexts, suffixes, counts.astype(np.int64))
+        frequent = columns[-1] >= min_count
+        yield pa.record_batch([column[frequent] for column in columns], names=["gram", *_PACKED])
+    release_free_memory()
+
+
+def _summed(contexts: np.ndarray, suffixes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The distinct grams in unsigned order, with their contexts, suffixes and total counts."""
+    grams = _joined(contexts, suffixes)
+    order = np.argsort(grams.view(np.uint64))
+    starts = run_starts(grams[order])
+    firsts = order[starts]
+    return grams[firsts], contexts[firsts], suffixes[firsts], np.add.reduceat(counts[order], starts, dtype=counts.dtype)

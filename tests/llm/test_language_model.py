@@ -2,7 +2,7 @@
 
 import math
 import random
-from collections import Counter
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from quayside.llm import queries
 from quayside.llm.language_model import TreeSettings, fit_language_model
-from quayside.llm.suffix_tree import END, State, SuffixTree
 from tests.llm.support import ODD_ROWS, documents, lower_words, prose, usable
 from tests.support import rows_of
 
@@ -21,7 +20,7 @@ def with_memory(seed: int) -> str:
     return " ".join(random.Random(seed).choices(phrases, k=60))
 
 
-@pytest.mark.parametrize("settings", [TreeSettings(), TreeSettings(symbol_share=0.01, broadcast_words=50)])
+@pytest.mark.parametrize("settings", [TreeSettings(), TreeSettings(broadcast_words=50, broadcast_grams=50)])
 def test_base_scores_come_from_exact_counts(spark, settings):
     training = [*((i, prose(i, 80)) for i in range(100)), *ODD_ROWS]
     scored = [*training, *((500 + i, prose(500 + i, 80) + " Unseen") for i in range(20))]
@@ -38,33 +37,79 @@ def test_base_scores_come_from_exact_counts(spark, settings):
         assert -math.inf < row[4] < 0
 
 
+def steps(text: str) -> list[tuple[tuple, bytes | None]]:
+    """Each token with the four or fewer before it. None opens and closes the text."""
+    tokens = [None, *lower_words(text), None]
+    return [(tuple(tokens[max(0, i - 4) : i]), tokens[i]) for i in range(1, len(tokens))]
+
+
+class PlainTree:
+    """The tree of the default settings, in dictionaries."""
+
+    def __init__(self, rows):
+        self.states, self.followers = {}, defaultdict(Counter)
+        for history, token in (step for _, text in usable(rows) for step in steps(text)):
+            for skipped in range(len(history) + 1):
+                self.followers[history[skipped:]][token] += 1
+        self.denominator = self.followers[()].total() + len(self.followers[()]) + 1
+        for context in sorted(self.followers, key=len)[1:]:
+            listed = {token: count for token, count in self.followers[context].items() if count >= 4}
+            counts, total = np.array(list(listed.values())), self.followers[context].total()
+            strength = min(200, len(listed) + total - counts.sum())
+            parent = np.array([self.probability(context[1:], token) for token in listed])
+            own = (counts + strength * parent) / (total + strength)
+            backoff = max(1 - own.sum(), 1e-12) / max(1 - parent.sum(), 1e-12)
+            if total * (own @ np.log(own / parent) + (1 - own.sum()) * math.log(backoff)) > 2 * len(listed):
+                self.states[context] = dict(zip(listed, own)), backoff
+
+    def probability(self, history: tuple, token) -> float:
+        if not history:
+            return (self.followers[()][token] + 1) / self.denominator
+        listed, backoff = self.states.get(history, ({}, 1.0))
+        return listed.get(token) or backoff * self.probability(history[1:], token)
+
+    def scores(self, rows) -> list[float]:
+        return [sum(math.log10(self.probability(*step)) for step in steps(text)) for _, text in sorted(usable(rows))]
+
+
+def scores_of(spark, model, rows) -> list[float]:
+    return [row.score for row in sorted(model.score(documents(spark, rows)).collect())]
+
+
 def test_contexts_are_as_long_as_they_need_to_be_and_sum_to_one(spark):
-    model = fit_language_model(documents(spark, [(i, with_memory(i)) for i in range(300)]))
-    tree = model.tree.value
-    scores = sorted(model.score(documents(spark, [(1, "p x of the left"), (2, "p x of the right")])).collect())
+    training = [(i, with_memory(i)) for i in range(300)]
+    model, plain = fit_language_model(documents(spark, training)), PlainTree(training)
+    lengths = Counter(row.length for row in model.tree.rows.where("is_state").collect())
+    left, right = scores_of(spark, model, [(1, "p x of the left"), (2, "p x of the right")])
+
+    assert left > right + 1
+    assert lengths[3] >= 2 and lengths.total() < 40 and lengths == Counter(map(len, plain.states))
+    contexts, tokens = [(), *plain.states], [*plain.followers[()], b"unseen"]
+    assert np.allclose([sum(plain.probability(context, token) for token in tokens) for context in contexts], 1)
+    probes = list(enumerate(b" ".join(filter(None, (*c, token))).decode() for c in contexts for token in tokens))
+    assert np.allclose(scores_of(spark, model, probes), plain.scores(probes))
+
+
+@pytest.mark.parametrize(("broadcast", "filter_slots"), [(1 << 19, 1 << 22), (40, 1 << 22), (0, 1)])
+def test_the_longest_matching_suffix_predicts(spark, hot_keys, monkeypatch, broadcast, filter_slots):
+    monkeypatch.setattr("quayside.llm.hashed_tables._MAX_SLOTS", filter_slots)
+    chance = random.Random(1)
+    parts = ["a", "b", "a b c", "c b a d", "d a b c e", "e a b c a"]
+    rows = [(i, " ".join(chance.choices([*parts, prose(i % 150, 2)], k=i % 9))) for i in range(600)]
+    training, scored = [*rows[:500], *ODD_ROWS[:-1]], [*rows, *ODD_ROWS[:-1]]
+    settings, plain = TreeSettings(broadcast_words=broadcast, broadcast_grams=broadcast), PlainTree(training)
 
-    assert scores[0].score > scores[1].score + 1
-    assert Counter(map(len, tree.states))[3] >= 2 and len(tree.states) < 40
-    nodes, symbols = np.divmod(np.arange(len(tree.contexts) * len(tree.root)), len(tree.root))
-    assert np.allclose(np.bincount(nodes, 10 ** tree.log_probabilities(nodes, symbols)), 1)
+    model = fit_language_model(documents(spark, training), settings)
 
+    assert set(map(len, plain.states)) == {1, 2, 3, 4}
+    assert scores_of(spark, model, scored) == pytest.approx(plain.scores(scored), rel=1e-9)
 
-def test_the_longest_matching_suffix_predicts():
-    chance = np.random.default_rng(1)
-    contexts = [(1,), (2, 1), (3, 3, 2), (END,), (END, 2)]
-    states = {c: State(chance.permutation(4)[:2], -chance.random(2), -chance.random()) for c in contexts}
-    tree = SuffixTree(-chance.random(4), states)
 
-    def plainly(history: tuple, symbol: int) -> float:
-        if not history:
-            return tree.root[symbol]
-        state = states.get(history, State([], [], 0.0))
-        return dict(zip(state.symbols, state.logs)).get(symbol) or state.backoff + plainly(history[1:], symbol)
-
-    texts = [[*chance.integers(1, 4, size % 9).tolist(), END] for size in range(200)]
-    symbols = np.concatenate(texts)
-    expected = [plainly((END, *text[:i]), symbol) for text in texts for i, symbol in enumerate(text)]
-    assert np.allclose(tree.log_probabilities(tree.longest_suffixes(symbols), symbols), expected)
+def test_a_rare_phrase_is_learned_however_much_other_text_there_is(spark):
+    phrases = ["x of the left", "y of the right"] * 12
+    model = fit_language_model(documents(spark, list(enumerate([*phrases, *["so on " * 5000] * 150]))))
+    left, right = scores_of(spark, model, [(1, "x of the left"), (2, "x of the right")])
+    assert left > right + 1
 
 
 def test_the_tree_beats_word_counts_on_held_out_documents(spark, sample_tables):
