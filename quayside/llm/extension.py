@@ -1,62 +1,107 @@
-"""Extend repeats that were found within segments for as long as all their occurrences still agree."""
+"""Follow repeats beyond their segments, by a sparse suffix array of the places at which a maximal one can start.
+
+Suffixes that have agreed so far are a node. Each pass reads a further, longer piece of them, collapses equal pieces,
+has Spark sort the rest, and scans their common prefixes. Only suffixes that still agree, and do not all follow the
+same byte, go on to the next pass.
+"""
 
 from collections.abc import Iterable, Iterator
-from itertools import pairwise
+from functools import partial, reduce
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quayside.llm.batches import run_starts
+from quayside.llm.batches import bounded_ranges, slices, spans
+from quayside.llm.suffix_array import NO_BYTE, left_diverse_intervals
 from quayside.llm.workspace import Workspace, look_up
 
 _TEXT = ["owner", "version"]
-_FIRST_TEXT = ["first_owner", "first_version"]
+_FIRST_PIECE_BYTES = 256
+_PIECE_GROWTH = 4
+_ROWS_AT_ONCE = 1 << 18
 
 
-def extended(space: Workspace, occurrences: DataFrame, documents: DataFrame) -> DataFrame:
-    """The occurrences (``repeat_id``, ``length``, ``owner``, ``start``) of each repeat at its full length.
+def extended(
+    space: Workspace, occurrences: DataFrame, covered: DataFrame, documents: DataFrame, shortest: int
+) -> DataFrame:
+    """The occurrences (``repeat_id``, ``length``, ``owner``, ``start``) of every maximal repeat.
 
-    Every occurrence is compared with its repeat's first one. The parts of one long repeat end up equal, and only one
-    of them is kept.
+    Each starts where one of the ``occurrences`` within segments does, and lies in one of the ``covered`` spans.
     """
-    found = space.save(occurrences)
-    first = F.min(F.struct(*(F.col(name).alias(f"first_{name}") for name in [*_TEXT, "start"]))).alias("first")
-    firsts = space.save(found.rows.groupBy("repeat_id", "length").agg(first).select("*", "first.*").drop("first")).rows
-    places = F.sort_array(F.collect_set(F.struct("repeat_id", "start", "first_start", "length"))).alias("places")
-    pairs = look_up(found, firsts.drop("length"), ["repeat_id"]).groupBy(*_TEXT, *_FIRST_TEXT).agg(places)
-    whole = documents.select(*_TEXT, "text").dropDuplicates(_TEXT)
-    compared = pairs.join(whole, _TEXT).join(whole.toDF(*_FIRST_TEXT, "first_text"), _FIRST_TEXT)
-    reaches = compared.mapInArrow(_reaches, "repeat_id long, before long, after long")
-    shared = reaches.groupBy("repeat_id").agg(F.min("before").alias("before"), F.min("after").alias("after"))
-    extents = F.expr("first_start - before AS whole_start"), F.expr("before + length + after AS whole_length")
-    parts = shared.join(firsts, "repeat_id").groupBy(*_FIRST_TEXT, *extents)
-    kept = parts.agg(F.min("repeat_id").alias("repeat_id"), F.min_by("before", "repeat_id").alias("before"))
-    joined = look_up(found, space.save(kept).rows, ["repeat_id"])
-    return joined.selectExpr("repeat_id", "whole_length AS length", "owner", "start - before AS start")
-
-
-def _reaches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in filter(len, batches):
-        yield pa.concat_batches(list(map(_reach, batch["places"], batch["text"], batch["first_text"])))
-
-
-def _reach(places: pa.ListScalar, *texts: pa.BinaryScalar) -> pa.RecordBatch:
-    """How many more bytes two texts have in common before and after each of the places at which they match."""
-    own, other = (np.frombuffer(text.as_buffer(), np.uint8) for text in texts)
-    repeat, start, first_start, length = (column.to_numpy() for column in places.values.flatten())
-    # Within a periodic stretch, the two outermost occurrences decide.
-    steps, inner = np.diff(start), np.zeros(len(start), bool)
-    inner[1:-1] = (repeat[:-2] == repeat[2:]) & (steps[:-1] == steps[1:]) & (steps[1:] <= length[2:])
-    order = np.flatnonzero(~inner)[np.argsort((start - first_start)[~inner])]
-    start, length, shifts = start[order], length[order], (start - first_start)[order]
-    before, after = np.empty((2, len(order)), np.int64)
-    for first, end in pairwise([*run_starts(shifts), len(shifts)]):
-        shift, some = shifts[first], slice(first, end)
-        low, high = max(0, shift), min(len(own), len(other) + shift)
-        breaks = np.hstack([low - 1, low + np.flatnonzero(own[low:high] != other[low - shift : high - shift]), high])
-        following = np.searchsorted(breaks, start[some])
-        before[some] = start[some] - breaks[following - 1] - 1
-        after[some] = breaks[following] - start[some] - length[some]
-    return pa.record_batch({"repeat_id": repeat[order], "before": before, "after": after})
+    places = occurrences.select(*_TEXT, "start", F.expr("0L AS node"))
+    whole = space.save(documents.join(covered, _TEXT))
+    found, agreed, width = [], 0, _FIRST_PIECE_BYTES
+    while True:
+        # A piece starts with the last byte that is known to agree, so that a whole node is an interval too.
+        skipped = max(agreed, shortest) - 1
+        node = "place.node" if agreed else f"xxhash64(substring(text, int(place.start + 1), {shortest}))"
+        pieces = space.save(_pieces(places, whole.rows, node, skipped, width))
+        before = F.expr(f"if(min(before) = max(before), min(before), {NO_BYTE}) AS before")
+        leaves = space.save(pieces.rows.groupBy("node", "leaf", "piece").agg(before, F.count("*").alias("copies")))
+        in_order = leaves.rows.repartition("node").sortWithinPartitions("node", "piece")
+        members = space.save(in_order.mapInArrow(partial(_scan_nodes, width=width), "leaf long, first long, size long"))
+        columns = "xxhash64(first, size) AS repeat_id", f"{skipped} + size AS length", "owner", "start"
+        found.append(pieces.rows.join(members.rows, "leaf").selectExpr(*columns))
+        tied = space.save(leaves.rows.where(f"copies > 1 AND before < 0 AND length(piece) = {width}").select("leaf"))
+        space.discard(leaves)
+        if not tied.size:
+            space.discard(whole)
+            return reduce(DataFrame.union, found)
+        places = look_up(pieces, tied.rows, ["leaf"]).selectExpr(*_TEXT, "start", "leaf AS node")
+        agreed, width = skipped + width, width * _PIECE_GROWTH
+
+
+def _pieces(places: DataFrame, whole: DataFrame, node: str, skipped: int, width: int) -> DataFrame:
+    """For each place, the byte ``before`` it and its next ``piece``, which ends with its span at the latest."""
+    per_text = places.groupBy(*_TEXT).agg(F.collect_set(F.struct("start", "node")).alias("places"))
+    left = f"array_min(filter(spans.end, edge -> edge > place.start)) - place.start - {skipped}"
+    fields = f"""
+        place.start AS start,
+        {node} AS node,
+        if(place.start = 0, {NO_BYTE}, int(conv(hex(substring(text, int(place.start), 1)), 16, 10))) AS before,
+        substring(text, int(place.start + {skipped + 1}), int(least({width}, {left}))) AS piece
+    """
+    cut = whole.join(per_text, _TEXT).selectExpr(*_TEXT, f"inline(transform(places, place -> struct({fields})))")
+    return cut.withColumn("leaf", F.xxhash64("node", "piece"))
+
+
+def _scan_nodes(batches: Iterable[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
+    """The leaves of each repeat, which is known by its ``first`` leaf and its ``size`` within the pieces."""
+    rows = (row for batch in slices(batches, "piece") for row in batch.to_pylist())
+    waiting, size = [], 0
+    for _, node in groupby(rows, itemgetter("node")):
+        for members in _members(node, width):
+            waiting.append(members)
+            size += members.shape[1]
+            if size >= _ROWS_AT_ONCE:
+                yield pa.record_batch(list(np.hstack(waiting)), names=["leaf", "first", "size"])
+                waiting, size = [], 0
+    if size:
+        yield pa.record_batch(list(np.hstack(waiting)), names=["leaf", "first", "size"])
+
+
+def _members(node: Iterable[dict], width: int) -> Iterator[np.ndarray]:
+    leaf, before, copies, sizes, common = np.fromiter(_compared(node), (np.int64, 5)).T
+    common = np.append(common, 0)
+    inner = np.array(list(left_diverse_intervals(common, before, 1)), np.int64).reshape(-1, 3).T
+    # Equal suffixes that end within their piece are an interval by themselves.
+    ended = (sizes < width) & (sizes > np.maximum(common[:-1], common[1:]))
+    alone = np.flatnonzero(ended & (copies > 1) & (before == NO_BYTE))
+    first, end, size = np.hstack([inner, [alone, alone + 1, sizes[alone]]])
+    for low, high in bounded_ranges(end - first, _ROWS_AT_ONCE):
+        firsts, counts = first[low:high], end[low:high] - first[low:high]
+        yield np.stack([leaf[spans(firsts, counts)], leaf[firsts].repeat(counts), size[low:high].repeat(counts)])
+
+
+def _compared(node: Iterable[dict]) -> Iterator[tuple[int, ...]]:
+    """The sorted leaves, with each piece replaced by its size and how much of it the piece before has too."""
+    previous = np.empty(0, np.uint8)
+    for row in node:
+        piece = np.frombuffer(row["piece"], np.uint8)
+        common = np.append(piece[: len(previous)] != previous[: len(piece)], True).argmax()
+        yield row["leaf"], row["before"], row["copies"], len(piece), common
+        previous = piece

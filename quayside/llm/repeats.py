@@ -36,13 +36,12 @@ def repeat_groups(docs: DataFrame, shortest: int = 200, crowd: int = 2000) -> Da
     """Maximal repeats of at least ``shortest`` bytes, each with all its occurrences: ``repeat_id``, ``length``,
     ``doc_id`` and ``start``, in bytes of UTF-8 from 0.
 
-    Together they cover exactly what ``remove_repeats`` removes, and odd rows are treated as there. A maximal repeat is
-    listed if some segment's worth of it occurs nowhere else. The others merely string listed ones together, and among
-    near copies there are quadratically many of them.
+    Together they cover exactly what ``remove_repeats`` removes, and odd rows are treated as there. Every maximal repeat
+    is listed, and among near copies there are quadratically many of them.
     """
     space, documents = Workspace(docs.sparkSession, "repeats"), _documents(docs)
-    found = _Search(space, shortest, crowd, merge=False).run(documents)
-    return extended(space, found, documents).withColumnRenamed("owner", "doc_id")
+    found = space.save(_Search(space, shortest, crowd, merge=False).run(documents)).rows
+    return extended(space, found, _merged_spans(found), documents, shortest).withColumnRenamed("owner", "doc_id")
 
 
 def remove_repeats(docs: DataFrame, shortest: int = 200, crowd: int = 2000) -> DataFrame:

@@ -18,7 +18,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from quayside.llm.batches import bounded_ranges, flat_bytes, offsets_of, owners_of, run_starts, spans
 
 _BYTES_PER_SORT = 4 << 20
-_NO_BYTE = -1
+NO_BYTE = -1
 
 
 class Occurrences(NamedTuple):
@@ -46,7 +46,7 @@ def maximal_repeats(segments: pa.RecordBatch, shortest: int) -> Iterator[Occurre
         kind, segment, offset = kind[possible], segment[possible], offset[possible]
         order, common = sort_strings(data, offsets[segment] + offset, sizes[segment] - offset, kind)
         segment, offset = segment[order], offset[order]
-        before = np.where(offset > 0, data[offsets[segment] + offset - 1].astype(np.int16), _NO_BYTE)
+        before = np.where(offset > 0, data[offsets[segment] + offset - 1].astype(np.int16), NO_BYTE)
         found = list(left_diverse_intervals(common, before, shortest))
         # A segment with copies stands for several equal suffixes, which are an interval by themselves.
         alone = (offset == 0) & (copies[segment] > 1) & (sizes[segment] > np.maximum(common[:-1], common[1:]))
@@ -78,7 +78,7 @@ def sort_strings(data: np.ndarray, starts, sizes, kinds) -> tuple[np.ndarray, np
 def left_diverse_intervals(common: np.ndarray, before: np.ndarray, shortest: int) -> Iterator[tuple[int, int, int]]:
     """Each interval ``[first, end)`` whose suffixes share ``length >= shortest`` bytes but not the byte before them."""
     common = np.where(common >= shortest, common, 0)
-    changes_so_far = offsets_of((before[1:] != before[:-1]) | (before[1:] == _NO_BYTE)).tolist()
+    changes_so_far = offsets_of((before[1:] != before[:-1]) | (before[1:] == NO_BYTE)).tolist()
     steps = np.flatnonzero(np.diff(common)) + 1
     stack = [(0, 0)]
     for end, depth in zip(steps.tolist(), common[steps].tolist()):

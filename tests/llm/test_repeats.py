@@ -66,9 +66,9 @@ def test_a_match_does_not_cross_documents(spark):
     assert [spans for _, _, spans, _ in removed(documents(spark, rows).orderBy("doc_id").coalesce(1), 120)] == [[]] * 3
 
 
-def groups_of(spark, rows, shortest: int) -> list[tuple[int, list]]:
+def groups_of(spark, rows, *options) -> list[tuple[int, list]]:
     groups = defaultdict(list)
-    for row in repeat_groups(documents(spark, rows), shortest).collect():
+    for row in repeat_groups(documents(spark, rows), *options).collect():
         groups[row.repeat_id, row.length].append((row.doc_id, row.start))
     return sorted((length, sorted(places)) for (_, length), places in groups.items())
 
@@ -94,6 +94,34 @@ def test_a_long_repeat_is_one_group_even_around_a_more_common_one(spark):
     ]
 
 
+def test_a_repeat_is_listed_although_each_part_of_it_also_occurs_elsewhere(spark):
+    text = prose(1, 900).encode("ascii", "ignore").decode()[:3000]
+    assert groups_of(spark, [(1, text), (2, text), (3, text[:2000]), (4, text[1000:])], 200) == [
+        (1000, [(1, 1000), (2, 1000), (3, 1000), (4, 0)]),
+        (2000, [(1, 0), (2, 0), (3, 0)]),
+        (2000, [(1, 1000), (2, 1000), (4, 0)]),
+        (3000, [(1, 0), (2, 0)]),
+    ]
+
+
+@pytest.mark.parametrize(("shortest", "crowd", "piece_bytes"), [(10, 2000, 256), (12, 3, 2), (1, 2000, 8)])
+def test_every_maximal_repeat_is_listed(spark, monkeypatch, shortest, crowd, piece_bytes):
+    monkeypatch.setattr("quayside.llm.extension._FIRST_PIECE_BYTES", piece_bytes)
+    near_copies = [(100 + i, edited(prose(3, 20), i, i % 3)) for i in range(15)]
+    rows = [*few_letters(60), *near_copies, (200, "x" + "cde" * 40 + "y"), (201, "f" * 50), *ODD_ROWS[:9]]
+    strings = defaultdict(list)
+    for row, (doc_id, text) in enumerate((doc_id, text.encode()) for doc_id, text in usable(rows)):
+        for i in range(len(text)):
+            for j in range(i + shortest, len(text) + 1):
+                strings[text[i:j]].append(((doc_id, i), text[:i][-1:] or row, text[j : j + 1] or row))
+    expected = []
+    for string, found in strings.items():
+        places, before, after = zip(*found)
+        if len(set(before)) > 1 and len(set(after)) > 1:
+            expected.append((len(string), sorted(places)))
+    assert groups_of(spark, rows, shortest, crowd) == sorted(expected)
+
+
 @settings(deadline=None)
 @given(st.lists(st.integers(0, 2), min_size=1, max_size=25).map(bytes), st.integers(1, 3))
 def test_the_stack_scan_finds_exactly_the_maximal_repeats(text, shortest):
