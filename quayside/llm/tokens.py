@@ -1,5 +1,6 @@
 """Token ids from a ``tokenizers`` JSON file, and the pieces into which overlong documents are cut."""
 
+import json
 import os
 from collections.abc import Iterable, Iterator
 from itertools import chain
@@ -11,6 +12,7 @@ import pyarrow as pa
 from tokenizers import Tokenizer
 
 from quayside.llm.batches import flat_bytes, offsets_of, owners_of, slices, spans
+from quayside.llm.byte_pairs import BytePairs, is_plain_byte_level
 from quayside.llm.words import Words, is_space
 
 # The memory of one worker's cache is 16 bytes per slot and 4 per id.
@@ -32,7 +34,8 @@ class Encoder:
     """Gives the ids that the tokenizer gives, but asks it about each word only once.
 
     Texts are cut before the last white space ahead of each word. Word-level and byte-level BPE never merge across
-    such a cut. A tokenizer that does, as a probe shows, is given whole texts instead.
+    such a cut. A tokenizer that does, as a probe shows, is given whole texts instead. With plain byte-level BPE, most
+    new words are merged together by ``BytePairs``.
     """
 
     def __init__(self, path: str):
@@ -56,6 +59,8 @@ class Encoder:
         added = [token.content.encode()[0] for token in self._tokenizer.get_added_tokens_decoder().values()]
         self._opens_word = ~is_space(np.arange(256, dtype=np.uint8))
         self._opens_word[[*_WIDE_SPACE_STARTS, *added]] = False
+        definition = json.loads(self._tokenizer.to_str())
+        self._pairs = BytePairs(definition) if is_plain_byte_level(definition) else None
         self._keys = np.zeros(CACHE_SLOTS, np.uint64)
         self._places = np.zeros((CACHE_SLOTS, 2), np.int32)
         self._ids, self._used = np.empty(CACHE_IDS, np.uint32), 0
@@ -72,7 +77,7 @@ class Encoder:
             self._keys[:], self._ids, self._used = 0, np.empty(CACHE_IDS, np.uint32), 0
         hashes = words.hashes()
         slots = (hashes % CACHE_SLOTS).view(np.int64)
-        places = self._places[slots]
+        places = self._places.take(slots, axis=0)
         missed = np.flatnonzero(self._keys[slots] != hashes)
         if len(missed):
             _, first, which = np.unique(hashes[missed], return_index=True, return_inverse=True)
@@ -85,14 +90,22 @@ class Encoder:
 
     def _learn(self, words: Words, chosen: np.ndarray) -> np.ndarray:
         """Encode the chosen words and store their ids. Returns where each one's ids start and how many they are."""
-        data, starts = words.data.tobytes(), words.starts[chosen]
-        bounds = zip(starts.tolist(), (starts + words.sizes[chosen]).tolist())
-        ids, offsets = self._encode_each([data[start:end].decode(errors="replace") for start, end in bounds])
+        sizes, places = words.sizes[chosen], np.zeros((len(chosen), 2), np.int32)
+        data, offsets = words.data[spans(words.starts[chosen], sizes)], offsets_of(sizes)
+        if self._pairs:
+            places[:] = self._store(*self._pairs.encode(data, offsets))
+        left, text = np.flatnonzero(places[:, 1] == 0), data.tobytes()
+        bounds = zip(offsets[left].tolist(), offsets[left + 1].tolist())
+        ids, between = self._encode_each([text[start:end].decode(errors="replace") for start, end in bounds])
+        places[left] = self._store(ids, np.diff(between))
+        return places
+
+    def _store(self, ids: np.ndarray, counts: np.ndarray) -> np.ndarray:
         first, self._used = self._used, self._used + len(ids)
         if self._used > len(self._ids):
             self._ids = np.resize(self._ids, self._used)
         self._ids[first : self._used] = ids
-        return np.column_stack([first + offsets[:-1], np.diff(offsets)])
+        return np.column_stack([first + offsets_of(counts)[:-1], counts])
 
 
 def _spaced_words(texts: pa.Array, opens_word: np.ndarray) -> Words:

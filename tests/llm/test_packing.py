@@ -50,6 +50,16 @@ def test_encoding_word_by_word_changes_no_id_even_when_the_cache_overflows(path,
     assert [ids for i in range(0, 6000, 100) for ids in encoded(encoder, texts[i : i + 100])] == ids_of(path, texts)
 
 
+def test_new_words_get_their_ids_without_a_call_to_the_tokenizer_each(monkeypatch):
+    texts = [f"{prose(i, 40)},\n({i * 7919}) {'a' * (i % 50 + 1)}{'!' * (i % 9)} 日本語{i}😀" for i in range(200)]
+    encoder, asked = Encoder(BYTE_LEVEL), []
+    encoded(encoder, ["start"])
+    one_by_one = encoder._encode_each
+    monkeypatch.setattr(encoder, "_encode_each", lambda words: asked.extend(words) or one_by_one(words))
+    assert encoded(encoder, texts) == ids_of(BYTE_LEVEL, texts)
+    assert not asked
+
+
 def test_a_tokenizer_that_looks_across_words_gets_whole_texts(tmp_path):
     definition = json.loads(Tokenizer.from_file(BYTE_LEVEL).to_str())
     definition["pre_tokenizer"]["add_prefix_space"] = True
