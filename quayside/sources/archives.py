@@ -15,7 +15,7 @@ import struct
 import zipfile
 import zlib
 from collections import deque
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -69,19 +69,27 @@ def unpack(archives: DataFrame) -> DataFrame:
 
     An archive is unpacked by one task, as a stream. The blocks of a large one are then spread over all tasks.
     """
+    small, blocks_of_large = _spread_large(archives)
+    return _blocks(small).union(blocks_of_large)
+
+
+def _spread_large(archives: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Number the archives. Returns the small ones as they are, and the blocks of the others, dealt to all tasks."""
     numbered = archives.withColumn("archive", F.monotonically_increasing_id())
+    size = F.length("content") if "content" in archives.columns else F.col("size")
+    large = size > piece_bytes(archives.sparkSession)
+    of_large = _blocks(numbered.where(large).withColumn("archive", -1 - F.col("archive")))
+    return numbered.where(~large), of_large.repartition(shuffle_tasks(archives.sparkSession))
+
+
+def _blocks(numbered: DataFrame) -> DataFrame:
     output = T.StructType([*numbered.drop("content", "path", "size").schema, *_BLOCK])
     arrow_output = to_arrow_schema(output)
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = (archive | part for archive in each_row(batches) for part in _parts(archive))
-        return rebatched(pa.RecordBatch.from_pylist([part], arrow_output) for part in parts)
+        return rebatched(pa.RecordBatch.from_pylist([part], arrow_output) for part in _all_parts(batches))
 
-    size = F.length("content") if "content" in archives.columns else F.col("size")
-    large = size > piece_bytes(archives.sparkSession)
-    of_large = numbered.where(large).withColumn("archive", -1 - F.col("archive")).mapInArrow(blocks, output)
-    spread = of_large.repartition(shuffle_tasks(archives.sparkSession))
-    return numbered.where(~large).mapInArrow(blocks, output).union(spread)
+    return numbered.mapInArrow(blocks, output)
 
 
 def parse_blocks(blocks: DataFrame, schema: T.StructType) -> DataFrame:
@@ -131,8 +139,14 @@ def check_archives(archives: DataFrame, schema: T.StructType) -> DataFrame:
 
 
 def infer_schema(archives: DataFrame) -> DataFrame:
-    """``infer_columns`` of the archives."""
-    return infer_columns(unpack(archives))
+    """``infer_columns`` of the archives.
+
+    The worker that unpacks a small archive also counts its values, a block at a time. A second worker would be sent
+    the unpacked text of thousands of archives at once.
+    """
+    small, blocks_of_large = _spread_large(archives)
+    of_small = small.mapInArrow(lambda batches: _count_values(_all_parts(batches)), _VALUE_COUNTS)
+    return _column_types(of_small.union(_value_counts(blocks_of_large)))
 
 
 def infer_columns(blocks: DataFrame) -> DataFrame:
@@ -141,7 +155,15 @@ def infer_columns(blocks: DataFrame) -> DataFrame:
     The type is the first of bigint, double, date and string that fits every non-empty value; none is sampled.
     Numbers with a leading zero are codes, such as clock times, and stay text.
     """
-    values = blocks.select("archive", *_BLOCK.names).mapInArrow(_count_values, _VALUE_COUNTS)
+    return _column_types(_value_counts(blocks))
+
+
+def _value_counts(blocks: DataFrame) -> DataFrame:
+    parts = blocks.select("archive", *_BLOCK.names)
+    return parts.mapInArrow(lambda batches: _count_values(each_row(batches)), _VALUE_COUNTS)
+
+
+def _column_types(values: DataFrame) -> DataFrame:
     value = F.col("value")
     is_filled = F.coalesce(value != "", F.lit(False))
     is_date = value.rlike(r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z")
@@ -170,6 +192,11 @@ def _objection(status: str, reason: Exception | str) -> dict:
     return {"status": status, "detail": str(reason) or type(reason).__name__}
 
 
+def _all_parts(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
+    unset = dict.fromkeys(_BLOCK.names)
+    return (archive | unset | part for archive in each_row(batches) for part in _parts(archive))
+
+
 def _parts(archive: dict) -> Iterator[dict]:
     """An archive's blocks and objections. A member's checksum is compared at its end, so each is read through."""
     try:
@@ -196,9 +223,9 @@ def _csv_parts(stream: io.BufferedIOBase) -> Iterator[dict]:
         yield {"objection": _objection(BAD_CSV, error)}
 
 
-def _count_values(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count_values(parts: Iterable[dict]) -> Iterator[pa.RecordBatch]:
     """Reduce records to distinct values with counts; most columns have few, so little is left to classify."""
-    for batch in rebatched(map(_cells, each_row(batches))):
+    for batch in rebatched(map(_cells, parts)):
         counted = pa.table(batch).group_by(_VALUE_COUNTS.names[:-1], use_threads=False).aggregate([("times", "sum")])
         yield from counted.rename_columns(_VALUE_COUNTS.names).to_batches()
 

@@ -7,11 +7,12 @@ import zipfile
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from quayside.flights import convert
 from quayside.flights.queries import flights_schema_inference
 from quayside.flights.schema import FLIGHTS
-from quayside.sources.archives import check_archives, infer_schema
+from quayside.sources.archives import _blocks, check_archives, infer_schema
 from quayside.sources.csv_pieces import PIECE_BYTES_SETTING
 from quayside.sources.filesystem import FileSystem
 from tests.plain_readers import unpack_archives
@@ -189,6 +190,13 @@ def test_schema_inference_looks_at_every_value(spark):
     assert rows_of(found) == sorted([*expected, ("unused", "string", 0, 0)])
 
 
+def test_the_text_of_small_archives_is_not_sent_to_a_second_worker(spark, monkeypatch):
+    refused = F.raise_error("unpacked text has left its worker").cast("binary")
+    monkeypatch.setattr("quayside.sources.archives._blocks", lambda rows: _blocks(rows).withColumn("block", refused))
+    landed = spark.createDataFrame([(archive({"a.csv": "a,b\n1,\n"}),)] * 20 + [(b"junk",)], "content binary")
+    assert rows_of(infer_schema(landed)) == [("a", "bigint", 20, 0), ("b", "string", 0, 20)]
+
+
 def test_schema_of_the_sample_archives(spark, sample_tables):
     values = defaultdict(list)
     for _, _, header, records in unpack_archives(sample_tables):
