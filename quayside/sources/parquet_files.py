@@ -15,7 +15,7 @@ from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 from quayside.functions.dates import parse_instant
 from quayside.plans.combine import union_all
 from quayside.plans.spec import BIGINT, STRING, TIMESTAMP, optional, quoted
-from quayside.sources.patterns import PathPattern, literally
+from quayside.sources.patterns import PathPattern, listing_per_core, literally
 from quayside.sources.raw_files import StorageError, arrow_location, each_row, metadata_frame, open_file
 
 SOURCE_FILE = "source_file"
@@ -137,7 +137,8 @@ def read_files(spark: SparkSession, footers: Sequence[Footer], schema: T.StructT
 
 def _read_alike(spark: SparkSession, paths: list[str], schema: T.StructType, odd: dict, **options) -> DataFrame:
     physical = T.StructType([T.StructField(c.name, odd[c.name]) if c.name in odd else c for c in schema])
-    rows = spark.read.schema(physical).options(**options).parquet(*map(literally, paths))
+    with listing_per_core(spark):
+        rows = spark.read.schema(physical).options(**options).parquet(*map(literally, paths))
     times = {
         name: parse_instant(quoted(name)) if kind == STRING else F.expr(f"timestamp_micros({quoted(name)} DIV 1000)")
         for name, kind in odd.items()

@@ -1,18 +1,23 @@
 """Path patterns: ``*`` and ``?`` within a name, ``**`` across folders, ``{a,b}`` and ``{2009..2023}``."""
 
 import re
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from quayside.plans.spec import STRING, optional
+from quayside.plans.spec import BIGINT, BINARY, STRING, TIMESTAMP, optional
 from quayside.sources.filesystem import FileSystem
 from quayside.sources.raw_files import metadata_frame
 
 _NUMBER_RANGE = re.compile(r"\{([0-9]+)\.\.([0-9]+)\}")
 _WILDCARD = re.compile(r"(\*\*/|\*\*|\*|\?|\{[^{}]*\})")
 _WILDCARD_REGEX = {"**/": "(?:.*/)?", "**": ".*", "*": "[^/]*", "?": "[^/]"}
+_ARRIVALS = optional(path=STRING, modificationTime=TIMESTAMP, length=BIGINT, content=BINARY)
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 class PathPattern:
@@ -52,15 +57,53 @@ class PathPattern:
         matching = metadata_frame(self._spark, zip(paths), optional(path=STRING))
         return sorted(row.path for row in matching.join(listing.select("path"), "path", "left_anti").collect())
 
+    def arrivals(self, files_per_batch: int) -> DataFrame:
+        """A stream with the ``path`` of each file that the glob finds, however late it comes.
+
+        Every batch is listed anew, by the settings of the session that made the source. So that is a copy of the
+        caller's session, which lists in a task per core, and a view hands the stream back.
+        """
+        lister, view = self._spark.newSession(), f"arrivals_{uuid.uuid4().hex}"
+        with listing_per_core(self._spark):
+            for key, value in self._spark.conf.getAll.items() - lister.conf.getAll.items():
+                lister.conf.set(key, value)
+        lister.readStream.load(
+            self.glob,
+            format="binaryFile",
+            schema=_ARRIVALS,
+            recursiveFileLookup=True,
+            maxFilesPerTrigger=files_per_batch,
+            maxFileAge="36500d",
+        ).createGlobalTempView(view)
+        try:
+            return self._spark.table(f"{lister.conf.get('spark.sql.globalTempDatabase')}.{view}").select("path")
+        finally:
+            lister.catalog.dropGlobalTempView(view)
+
     def _listing(self) -> DataFrame | None:
         try:
-            return self._spark.read.load(self.glob, format="binaryFile", recursiveFileLookup=True)
+            with listing_per_core(self._spark):
+                return self._spark.read.load(self.glob, format="binaryFile", recursiveFileLookup=True)
         except AnalysisException as error:
             if error.getCondition() == "PATH_NOT_FOUND":
                 return None
             raise
 
 
+@contextmanager
+def listing_per_core(spark: SparkSession) -> Iterator[None]:
+    """Have the readers that are made within list their paths in a task per core. Spark would start one per path."""
+    before, cores = spark.conf.get(_LISTING_TASKS), spark.sparkContext.defaultParallelism
+    if int(before) <= cores:
+        yield
+        return
+    spark.conf.set(_LISTING_TASKS, cores)
+    try:
+        yield
+    finally:
+        spark.conf.set(_LISTING_TASKS, before)
+
+
 def path_of_uri(uri: str) -> str:
     """The qualified path behind one of the encoded URIs that Spark reports for its input files."""
     return unquote(uri).replace(":///", ":/", 1)

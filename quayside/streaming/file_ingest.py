@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from quayside.plans.combine import concurrently
-from quayside.plans.spec import BIGINT, BINARY, STRING, TIMESTAMP, TableSpec, optional
+from quayside.plans.spec import STRING, TableSpec, optional
 from quayside.sources.batch_store import Batch, BatchStore
 from quayside.sources.parquet_files import SOURCE_FILE, Footer, read_files, read_footers, verify_content
 from quayside.sources.patterns import PathPattern, path_of_uri
@@ -29,7 +29,9 @@ BATCHES_PER_SWEEP = 100
 STREAM = "stream"
 BACKFILL = "backfill"
 
-_ARRIVALS = optional(path=STRING, modificationTime=TIMESTAMP, length=BIGINT, content=BINARY)
+# Opening so many files with so few rows each costs more than keeping their rows for all tables.
+_MANY_FILES = 64
+_FEW_ROWS = 1_000
 
 
 class Feed(NamedTuple):
@@ -83,14 +85,6 @@ class FileIngest:
         files itself: that way a bad file can be left out, and every table reads only the columns it needs.
         """
         wanted = PathPattern(self._spark, pattern)
-        arrivals = self._spark.readStream.load(
-            wanted.glob,
-            format="binaryFile",
-            schema=_ARRIVALS,
-            recursiveFileLookup=True,
-            maxFilesPerTrigger=files_per_batch,
-            maxFileAge="36500d",
-        )
         turns = itertools.count()
 
         def take(batch: DataFrame, number: int) -> None:
@@ -101,7 +95,7 @@ class FileIngest:
             elif next(turns) == 0 or not named:
                 self._take_new(wanted.empty_files(), files_per_batch, STREAM)
 
-        return start_batches(arrivals.select("path"), self.store, take, checkpoint, poll_seconds)
+        return start_batches(wanted.arrivals(files_per_batch), self.store, take, checkpoint, poll_seconds)
 
     def backfill(self, pattern: str, files_per_batch: int = 1_000) -> None:
         """Take the files that match a ``PathPattern`` now, without a stream."""
@@ -210,6 +204,9 @@ class FileIngest:
     def _write_tables(self, batch: Batch, files: Sequence[Footer], log: BatchLog) -> None:
         """Write all tables side by side, and count what each file yields for each of them."""
         rows = read_files(self._spark, files, self._schema)
+        read_once = len(files) > _MANY_FILES and sum(file.row_count for file in files) < _FEW_ROWS * len(files)
+        if read_once:
+            rows = rows.coalesce(self._spark.sparkContext.defaultParallelism).persist()
 
         def write(table: str) -> None:
             with log.timing(batch.name, table):
@@ -217,7 +214,15 @@ class FileIngest:
 
         sums = (F.expr(f"sum({feed.yields})").alias(table) for table, feed in self._feeds.items())
         count = rows.groupBy(SOURCE_FILE).agg(*sums).collect
-        *_, counts = concurrently(self._spark, [*(partial(write, table) for table in self._feeds), count])
+        writes = [partial(write, table) for table in self._feeds]
+        if read_once:
+            try:
+                counts = count()
+                concurrently(self._spark, writes)
+            finally:
+                rows.unpersist()
+        else:
+            *_, counts = concurrently(self._spark, [*writes, count])
         produced = {path_of_uri(row[SOURCE_FILE]): row.asDict() for row in counts}
         for file in files:
             log.add(file.path, PROCESSED, "", batch.name, file.row_count, produced.get(file.path))

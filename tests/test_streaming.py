@@ -305,3 +305,21 @@ def test_sessions_take_late_hits_and_survive_a_replay(spark, tmp_path, monkeypat
     follow()
     summary = sessions.read().withColumns({name: F.unix_seconds(name) % 1000 for name in ("first_time", "last_time")})
     assert rows_of(summary) == [(1, 800, 850, 4, 2, "search/x", "purchase/"), (2, 809, 809, 1, 0, "home/", "home/")]
+
+
+def test_many_small_files_take_fewer_tasks_than_files_and_are_scanned_once(spark, export):
+    paths = [export.deliver(DAYS[0], f"part-00000-{number}.parquet") for number in range(130)]
+    plans, tracker = [], spark.sparkContext.statusTracker()
+
+    def watched(feed):
+        return feed._replace(transform=lambda raw: plans.append(plan_of(raw.select("*"))) or feed.transform(raw))
+
+    ingest = FileIngest(spark, export.target, CHAIN_TXS.schema, list(map(watched, FEEDS.values())))
+    stream = ingest.start(export.pattern, export.checkpoint, files_per_batch=len(paths))
+    stream.awaitTermination()
+
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(stream.runId))
+    stages = filter(None, (tracker.getStageInfo(stage) for job in jobs for stage in job.stageIds))
+    assert max(stage.numTasks for stage in stages) < len(paths)
+    assert len(plans) == len(FEEDS) and all("InMemoryRelation" in plan for plan in plans)
+    export.assert_stored(paths)
