@@ -3,7 +3,7 @@
 Every word of the corpus is counted, and is a symbol of a suffix tree. The tree grows a level at a time: Spark counts
 what follows each candidate context in all documents, and a context is kept if that differs enough from what its suffix
 predicts. The word counts and the tree both grow with the corpus and stay distributed. Their most used rows are
-broadcast, and the others are found by joins.
+broadcast, and the others are sought in the distributed tables.
 """
 
 import math
@@ -16,16 +16,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quayside.llm.batches import list_array, slices, sums_within, tally
+from quayside.llm.batches import binary_array, list_array, slices, sums_within, tally
 from quayside.llm.corpus import texts
 from quayside.llm.hashed_tables import HotRows
+from quayside.llm.packed_sums import packed_sums
 from quayside.llm.suffix_tree import END, Growth, grams_ending
 from quayside.llm.words import lower_words
 from quayside.llm.workspace import Shared, Workspace
 from quayside.plans.scratch import Saved
 
 _PARTIAL_SCORES = (
-    "doc_id long, n_tokens long, n_known long, log_counts double, gain double, words array<long>, grams array<long>"
+    "doc_id long, n_tokens long, n_known long, log_counts double, gain double, words array<long>, grams binary"
 )
 
 
@@ -65,19 +66,18 @@ class LanguageModel:
         """
         scoring = partial(_score_frequent, hot_words=self.hot_words, hot_grams=self.hot_grams, depth=self.depth)
         numbered = texts(docs).mapInArrow(scoring, _PARTIAL_SCORES).withColumn("row", F.monotonically_increasing_id())
-        rows = Workspace(docs.sparkSession, "scores").save(numbered).rows
+        space = Workspace(docs.sparkSession, "scores")
+        saved = space.save(numbered, grams=F.expr("nvl(sum(length(grams) DIV 8), 0)"))
+        rows = saved.rows
         words = (
             rows.select("row", F.explode("words").alias("word"))
             .join(self.vocabulary.rows, "word")
             .groupBy("row")
             .agg(F.count("*").alias("more_known"), F.sum(F.log10(F.col("count") + 1)).alias("more_logs"))
         )
-        grams = (
-            rows.select("row", F.explode("grams").alias("gram"))
-            .join(self.tree.rows, "gram")
-            .groupBy("row")
-            .agg(F.sum("weight").alias("more_gain"))
-        )
+        lists = rows.selectExpr("row", "grams AS keys")
+        weights = self.tree.rows.selectExpr("gram AS key", "weight AS value")
+        grams = packed_sums(space, lists, weights, saved.measures["grams"] + self.tree.size).toDF("row", "more_gain")
         log_denominator = math.log10(self.train_tokens + self.vocabulary.size + 1)
         base = F.col("log_counts") + F.coalesce("more_logs", F.lit(0.0)) - F.col("n_tokens") * log_denominator
         completed = rows.join(words, "row", "left").join(grams, "row", "left")
@@ -142,6 +142,6 @@ def _score_frequent(batches, hot_words: Shared, hot_grams: Shared, depth: int) -
                 "log_counts": sums_within(np.log10(counts + 1), offsets),
                 "gain": sums_within(weights, gram_offsets),
                 "words": list_array(tokens[other_words], np.searchsorted(other_words, offsets)),
-                "grams": list_array(grams[other_grams], np.searchsorted(other_grams, gram_offsets)),
+                "grams": binary_array(grams[other_grams], np.searchsorted(other_grams, gram_offsets)),
             }
         )

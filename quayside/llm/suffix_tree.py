@@ -34,6 +34,7 @@ _TINY = 1e-12
 _GRAMS_AT_ONCE = 1 << 21
 _TOKENS_PER_BUCKET = 1 << 20
 _BUCKETS_PER_TASK = 8
+_PAIR_WAVES = 2
 # A gram's ``context`` lacks its last symbol, and its ``suffix`` its first.
 _PACKED = {"context": np.int64, "suffix": np.int64, "count": np.int32}
 
@@ -96,11 +97,22 @@ class Growth:
         """The frequent grams that are one symbol longer than those of ``level``, with their exact counts.
 
         Most grams are rare, so their counts are shuffled in packed blocks and only the frequent ones become rows.
+        Nearly every pair of symbols is a candidate, so pairs are counted in waves, of which one is on disk at a time.
         """
         spark = self.docs.sparkSession
         tasks, frequent = shuffle_tasks(spark), Shared(spark, KeyFilter(level, "gram"))
         buckets = max(_BUCKETS_PER_TASK * tasks, self.tokens // _TOKENS_PER_BUCKET)
         pack = partial(_pack_counts, read=self.read_symbols, frequent=frequent, length=length, buckets=buckets)
+        waves = _PAIR_WAVES if length == 1 and self.tokens > _TOKENS_PER_BUCKET else 1
+        parts = [self._frequent(partial(pack, wave=wave, waves=waves)) for wave in range(waves)]
+        if waves == 1:
+            return parts[0]
+        followers = self.space.save(reduce(DataFrame.union, (part.rows for part in parts)))
+        for part in parts:
+            self.space.discard(part)
+        return followers
+
+    def _frequent(self, pack: Callable) -> Saved:
         blocks = self.docs.mapInArrow(pack, "bucket long, context binary, suffix binary, count binary")
         dealt = blocks.repartition("bucket").sortWithinPartitions("bucket")
         add_up = partial(_sum_buckets, min_count=self.min_count)
@@ -146,8 +158,10 @@ class Growth:
         return kept, longer
 
 
-def _pack_counts(batches, read: Callable, frequent: Shared, length: int, buckets: int) -> Iterator[pa.RecordBatch]:
-    """Count the grams whose context and suffix may both be frequent, as no other can be."""
+def _pack_counts(
+    batches, read: Callable, frequent: Shared, length: int, buckets: int, wave: int, waves: int
+) -> Iterator[pa.RecordBatch]:
+    """Count the grams of one wave whose context and suffix may both be frequent, as no other can be."""
 
     def packed(held: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
         contexts, suffixes = map(np.concatenate, zip(*held))
@@ -162,6 +176,8 @@ def _pack_counts(batches, read: Callable, frequent: Shared, length: int, buckets
     for symbols in read(batches):
         *_, (grams, whole) = grams_ending(symbols, length)
         ends = np.flatnonzero(_both_parts(whole & frequent.value.passes(grams), symbols, length))
+        if waves > 1:
+            ends = ends[(grams[ends - 1] ^ grams[ends]) % waves == wave]
         waiting.append((grams[ends - 1], grams[ends]))
         size += len(ends)
         if size >= _GRAMS_AT_ONCE:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from quayside.llm import queries
 from quayside.llm.language_model import TreeSettings, fit_language_model
 from tests.llm.support import ODD_ROWS, documents, lower_words, prose, usable
-from tests.support import rows_of
+from tests.support import plan_of, rows_of
 
 
 def with_memory(seed: int) -> str:
@@ -105,6 +105,19 @@ def test_the_longest_matching_suffix_predicts(spark, hot_keys, monkeypatch, broa
     assert scores_of(spark, model, scored) == pytest.approx(plain.scores(scored), rel=1e-9)
 
 
+def test_waves_change_no_score_and_no_row_is_made_per_gram(spark, monkeypatch):
+    monkeypatch.setattr("quayside.llm.suffix_tree._TOKENS_PER_BUCKET", 1000)
+    monkeypatch.setattr("quayside.llm.packed_sums._KEYS_PER_BUCKET", 1000)
+    monkeypatch.setattr("quayside.llm.packed_sums._KEYS_AT_ONCE", 10)
+    rows = [*((i, with_memory(i)) for i in range(200)), *ODD_ROWS[:-1]]
+
+    model = fit_language_model(documents(spark, rows), TreeSettings(broadcast_grams=0))
+    scores = model.score(documents(spark, rows))
+
+    assert [row.score for row in sorted(scores.collect())] == pytest.approx(PlainTree(rows).scores(rows), rel=1e-9)
+    assert "explode(grams" not in plan_of(scores)
+
+
 def test_a_rare_phrase_is_learned_however_much_other_text_there_is(spark):
     phrases = ["x of the left", "y of the right"] * 12
     model = fit_language_model(documents(spark, list(enumerate([*phrases, *["so on " * 5000] * 150]))))
