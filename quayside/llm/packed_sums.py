@@ -1,7 +1,6 @@
 """Add up a distributed table's values over long lists of 64-bit hashes, without making a row of each element."""
 
-import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial
 
 import numpy as np
@@ -10,87 +9,82 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quayside.llm.batches import binary_array, flat_bytes, release_free_memory, run_starts
-from quayside.llm.hashed_tables import slot_of
+from quayside.llm.batches import flat_bytes, release_free_memory, run_starts
+from quayside.llm.packed_blocks import Chunk, Packing, bucket_count, bucket_runs, by_bucket, gathered
+from quayside.llm.words import mix
 from quayside.llm.workspace import Workspace
 from quayside.plans.combine import union_all
 
 _WAVES = 4
 _KEYS_PER_BUCKET = 1 << 20
 _KEYS_AT_ONCE = 1 << 20
-_BLOCKS = "bucket long, keys binary, values binary"
 
 
 def packed_sums(space: Workspace, lists: DataFrame, table: DataFrame, size: int) -> DataFrame:
     """Per ``row`` of ``lists``, the ``sum`` of the table's ``value`` over the row's ``keys``, eight bytes each.
 
     A ``key`` that the table lacks adds nothing. ``size`` is the number of keys on both sides.
-    They meet in buckets of bounded size, in waves that follow each other, so that only one wave's shuffle is on disk.
+    They meet in buckets of bounded size, in waves that follow each other, so that only one wave's shuffles are on disk.
+    A list has its keys in the more buckets the more there are, so the answers travel back in blocks too, and become
+    one row per list and wave.
     """
     waves = max(1, min(_WAVES, size // _KEYS_PER_BUCKET))
-    buckets = max(lists.sparkSession.sparkContext.defaultParallelism, math.ceil(size / waves / _KEYS_PER_BUCKET))
+    buckets = bucket_count(lists.sparkSession, size // waves, _KEYS_PER_BUCKET)
+    by_key = Packing({"keys": np.int64, "values": np.int64}, lambda keys, _: keys, buckets, _KEYS_AT_ONCE)
+    by_row = Packing({"rows": np.int64, "sums": np.float64}, _row_hashes, buckets, _KEYS_AT_ONCE)
     parts = []
     for wave in range(waves):
-        deal = partial(_deal, wave=wave, waves=waves, buckets=buckets)
-        held = table.mapInArrow(partial(deal, read=_table_entries), _BLOCKS).withColumn("asks", F.lit(0))
-        asked = lists.mapInArrow(partial(deal, read=_list_entries), _BLOCKS).withColumn("asks", F.lit(1))
-        met = held.union(asked).repartition("bucket").sortWithinPartitions("bucket", "asks")
-        parts.append(space.save(_per_row(met.mapInArrow(_answer, "row long, sum double"))).rows)
-    return _per_row(union_all(parts))
+        chosen = partial(_of_wave, wave=wave, waves=waves)
+        held = by_key.blocks(table, partial(chosen, read=_table_entries)).withColumn("asks", F.lit(0))
+        asked = by_key.blocks(lists, partial(chosen, read=_list_entries)).withColumn("asks", F.lit(1))
+        met = by_bucket(held.union(asked), "asks")
+        answers = by_row.blocks(met, lambda batches: gathered(_answer(batches, by_key), _KEYS_AT_ONCE))
+        sums = by_bucket(answers).mapInArrow(partial(_add_up, packing=by_row), "row long, sum double")
+        parts.append(space.save(sums).rows)
+    return union_all(parts).groupBy("row").agg(F.sum("sum").alias("sum"))
 
 
-def _per_row(sums: DataFrame) -> DataFrame:
-    return sums.groupBy("row").agg(F.sum("sum").alias("sum"))
+def _row_hashes(rows: np.ndarray, _sums: np.ndarray) -> np.ndarray:
+    return mix(rows.view(np.uint64))
 
 
-def _table_entries(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+def _table_entries(batch: pa.RecordBatch) -> Chunk:
     return batch["key"].to_numpy(), batch["value"].to_numpy()
 
 
-def _list_entries(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+def _list_entries(batch: pa.RecordBatch) -> Chunk:
     data, offsets = flat_bytes(batch["keys"])
     return data.view(np.int64), np.repeat(batch["row"].to_numpy(), np.diff(offsets) // 8)
 
 
-def _deal(batches, read, wave: int, waves: int, buckets: int) -> Iterator[pa.RecordBatch]:
-    """A block per bucket with the keys of this wave and what goes with each, in the order in which they came."""
-
-    def packed(held: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
-        keys, values = map(np.concatenate, zip(*held))
-        held.clear()
-        bucket = slot_of(keys, buckets)
-        order = np.argsort(bucket.astype(np.min_scalar_type(buckets)), kind="stable")
-        offsets = np.append(run_starts(bucket[order]), len(order))
-        blocks = {"keys": binary_array(keys[order], offsets), "values": binary_array(values[order], offsets)}
-        return pa.record_batch({"bucket": bucket[order[offsets[:-1]]], **blocks})
-
-    waiting, size = [], 0
-    for keys, values in map(read, batches):
-        chosen = np.flatnonzero(keys % waves == wave)
-        waiting.append((keys[chosen], values[chosen]))
-        size += len(chosen)
-        if size >= _KEYS_AT_ONCE:
-            yield packed(waiting)
-            size = 0
-    if size:
-        yield packed(waiting)
-    release_free_memory()
+def _of_wave(batches: Iterable[pa.RecordBatch], read: Callable, wave: int, waves: int) -> Iterator[Chunk]:
+    """The keys of this wave and what goes with each, in the order in which they came."""
+
+    def chosen(batch: pa.RecordBatch) -> Chunk:
+        keys, values = read(batch)
+        places = np.flatnonzero(keys % waves == wave)
+        return keys[places], values[places]
+
+    return gathered(map(chosen, batches), _KEYS_AT_ONCE)
 
 
-def _answer(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _answer(batches: Iterable[pa.RecordBatch], packing: Packing) -> Iterator[Chunk]:
     """Hold one bucket of the table at a time, and stream the blocks that ask past it."""
-    current, held, table = None, [], None
-    for batch in batches:
-        starts = run_starts(batch["bucket"].to_numpy(), batch["asks"].to_numpy()).tolist()
-        for run in (batch[first:end] for first, end in zip(starts, [*starts[1:], len(batch)])):
-            if current != (current := run["bucket"][0].as_py()):
-                held, table = [], None
-            keys, values = (flat_bytes(run[name])[0].view(np.int64) for name in ("keys", "values"))
+    for runs in bucket_runs(batches, "asks"):
+        held, table = [], None
+        for run in runs:
+            keys, values = packing.unpack(run)
             if not run["asks"][0].as_py():
                 held.append(pd.Series(values.view(np.float64), keys))
             elif held:
                 table = pd.concat(held).groupby(level=0, sort=False).sum() if table is None else table
                 places, rows = table.index.get_indexer(keys), run_starts(values)
                 found = np.where(places >= 0, table.to_numpy()[places], 0)
-                yield pa.record_batch({"row": values[rows], "sum": np.add.reduceat(found, rows)})
+                yield values[rows], np.add.reduceat(found, rows)
+
+
+def _add_up(batches: Iterable[pa.RecordBatch], packing: Packing) -> Iterator[pa.RecordBatch]:
+    for rows, sums in packing.whole_buckets(batches):
+        places, distinct = pd.factorize(rows)
+        yield pa.record_batch({"row": distinct, "sum": np.bincount(places, sums)})
     release_free_memory()

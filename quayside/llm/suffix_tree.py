@@ -12,20 +12,20 @@ the sum of the weights of its grams, each of which can be looked up by itself.
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
-from itertools import groupby, pairwise
+from itertools import starmap
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quayside.llm.batches import binary_array, flat_bytes, release_free_memory, run_starts
-from quayside.llm.hashed_tables import KeyFilter, slot_of
+from quayside.llm.batches import release_free_memory, run_starts
+from quayside.llm.hashed_tables import KeyFilter
+from quayside.llm.packed_blocks import Chunk, Packing, bucket_count, by_bucket, gathered
 from quayside.llm.words import GOLDEN, mix
 from quayside.llm.workspace import Shared, Workspace
 from quayside.operators.skew import parts_of_keys, salted_join
 from quayside.plans.scratch import Saved
-from quayside.plans.sizing import shuffle_tasks
 
 # Closes a text, and so is also the context in which the next one begins.
 END = 0
@@ -33,7 +33,6 @@ END = 0
 _TINY = 1e-12
 _GRAMS_AT_ONCE = 1 << 21
 _TOKENS_PER_BUCKET = 1 << 20
-_BUCKETS_PER_TASK = 8
 _PAIR_WAVES = 2
 # A gram's ``context`` lacks its last symbol, and its ``suffix`` its first.
 _PACKED = {"context": np.int64, "suffix": np.int64, "count": np.int32}
@@ -100,11 +99,10 @@ class Growth:
         Nearly every pair of symbols is a candidate, so pairs are counted in waves, of which one is on disk at a time.
         """
         spark = self.docs.sparkSession
-        tasks, frequent = shuffle_tasks(spark), Shared(spark, KeyFilter(level, "gram"))
-        buckets = max(_BUCKETS_PER_TASK * tasks, self.tokens // _TOKENS_PER_BUCKET)
-        pack = partial(_pack_counts, read=self.read_symbols, frequent=frequent, length=length, buckets=buckets)
+        frequent = Shared(spark, KeyFilter(level, "gram"))
+        count = partial(_count_grams, read=self.read_symbols, frequent=frequent, length=length)
         waves = _PAIR_WAVES if length == 1 and self.tokens > _TOKENS_PER_BUCKET else 1
-        parts = [self._frequent(partial(pack, wave=wave, waves=waves)) for wave in range(waves)]
+        parts = [self._frequent(partial(count, wave=wave, waves=waves)) for wave in range(waves)]
         if waves == 1:
             return parts[0]
         followers = self.space.save(reduce(DataFrame.union, (part.rows for part in parts)))
@@ -112,10 +110,11 @@ class Growth:
             self.space.discard(part)
         return followers
 
-    def _frequent(self, pack: Callable) -> Saved:
-        blocks = self.docs.mapInArrow(pack, "bucket long, context binary, suffix binary, count binary")
-        dealt = blocks.repartition("bucket").sortWithinPartitions("bucket")
-        add_up = partial(_sum_buckets, min_count=self.min_count)
+    def _frequent(self, count: Callable) -> Saved:
+        buckets = bucket_count(self.docs.sparkSession, self.tokens, _TOKENS_PER_BUCKET)
+        packing = Packing(_PACKED, lambda contexts, suffixes, _: _joined(contexts, suffixes), buckets, _GRAMS_AT_ONCE)
+        dealt = by_bucket(packing.blocks(self.docs, count))
+        add_up = partial(_sum_buckets, packing=packing, min_count=self.min_count)
         return self.space.save(dealt.mapInArrow(add_up, "gram long, context long, suffix long, count long"))
 
     def _tested(self, followers: Saved, level: Saved) -> tuple[Saved, Saved]:
@@ -158,45 +157,24 @@ class Growth:
         return kept, longer
 
 
-def _pack_counts(
-    batches, read: Callable, frequent: Shared, length: int, buckets: int, wave: int, waves: int
-) -> Iterator[pa.RecordBatch]:
+def _count_grams(batches, read: Callable, frequent: Shared, length: int, wave: int, waves: int) -> Iterator[Chunk]:
     """Count the grams of one wave whose context and suffix may both be frequent, as no other can be."""
 
-    def packed(held: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
-        contexts, suffixes = map(np.concatenate, zip(*held))
-        held.clear()
-        grams, *columns = _summed(contexts, suffixes, np.ones(len(contexts), _PACKED["count"]))
-        bucket = slot_of(grams, buckets)
-        offsets = np.append(run_starts(bucket), len(bucket))
-        blocks = {name: binary_array(column, offsets) for name, column in zip(_PACKED, columns)}
-        return pa.record_batch({"bucket": bucket[offsets[:-1]], **blocks})
-
-    waiting, size = [], 0
-    for symbols in read(batches):
+    def candidates(symbols: np.ndarray) -> Chunk:
         *_, (grams, whole) = grams_ending(symbols, length)
         ends = np.flatnonzero(_both_parts(whole & frequent.value.passes(grams), symbols, length))
         if waves > 1:
             ends = ends[(grams[ends - 1] ^ grams[ends]) % waves == wave]
-        waiting.append((grams[ends - 1], grams[ends]))
-        size += len(ends)
-        if size >= _GRAMS_AT_ONCE:
-            yield packed(waiting)
-            size = 0
-    if size:
-        yield packed(waiting)
-    release_free_memory()
+        return grams[ends - 1], grams[ends]
+
+    def counted(contexts: np.ndarray, suffixes: np.ndarray) -> Chunk:
+        return _summed(contexts, suffixes, np.ones(len(contexts), _PACKED["count"]))[1:]
+
+    return starmap(counted, gathered(map(candidates, read(batches)), _GRAMS_AT_ONCE))
 
 
-def _sum_buckets(batches: Iterable[pa.RecordBatch], min_count: int) -> Iterator[pa.RecordBatch]:
-    runs = (
-        batch[first:end]
-        for batch in batches
-        for first, end in pairwise([*run_starts(batch["bucket"].to_numpy()), len(batch)])
-    )
-    for _, bucket in groupby(runs, lambda run: run["bucket"][0].as_py()):
-        blocks = pa.concat_batches(list(bucket))
-        contexts, suffixes, counts = (flat_bytes(blocks[name])[0].view(kind) for name, kind in _PACKED.items())
+def _sum_buckets(batches: Iterable[pa.RecordBatch], packing: Packing, min_count: int) -> Iterator[pa.RecordBatch]:
+    for contexts, suffixes, counts in packing.whole_buckets(batches):
         columns = _summed(contexts, suffixes, counts.astype(np.int64))
         frequent = columns[-1] >= min_count
         yield pa.record_batch([column[frequent] for column in columns], names=["gram", *_PACKED])

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from quayside.llm import queries
 from quayside.llm.language_model import TreeSettings, fit_language_model
 from tests.llm.support import ODD_ROWS, documents, lower_words, prose, usable
-from tests.support import plan_of, rows_of
+from tests.support import plan_of, rows_of, setting
 
 
 def with_memory(seed: int) -> str:
@@ -118,6 +118,56 @@ def test_waves_change_no_score_and_no_row_is_made_per_gram(spark, monkeypatch):
     assert "explode(grams" not in plan_of(scores)
 
 
+@pytest.fixture
+def rows_made(spark, monkeypatch):
+    """Accumulators of the rows that Arrow functions return, by the schema of those rows."""
+    made, frame = defaultdict(lambda: spark.sparkContext.accumulator(0)), type(spark.range(0))
+    map_in_arrow = frame.mapInArrow
+
+    def counting(rows, function, schema):
+        total = made[schema]
+
+        def counted(batches):
+            for batch in function(batches):
+                total.add(len(batch))
+                yield batch
+
+        return map_in_arrow(rows, counted, schema)
+
+    monkeypatch.setattr(frame, "mapInArrow", counting)
+    return made
+
+
+def test_more_shuffle_partitions_make_no_more_blocks_of_counts(spark, rows_made):
+    docs, blocks = documents(spark, [(i, prose(i % 20, 80)) for i in range(100)]), []
+    for partitions in ("4", "200"):
+        with setting(spark, "spark.sql.shuffle.partitions", partitions):
+            fit_language_model(docs, TreeSettings(depth=1))
+        blocks.append(rows_made.pop("bucket long, context binary, suffix binary, count binary").value)
+    assert blocks[0] == blocks[1] > 0
+
+
+def test_a_document_gets_a_sum_per_wave_however_many_buckets_there_are(spark, monkeypatch, rows_made):
+    monkeypatch.setattr("quayside.llm.packed_sums._KEYS_PER_BUCKET", 100)
+    docs = documents(spark, [(i, prose(i % 10, 80)) for i in range(100)])
+
+    found = fit_language_model(docs, TreeSettings(depth=1, broadcast_grams=0)).score(docs).collect()
+
+    assert len(found) == 100 <= rows_made["row long, sum double"].value <= 4 * 100
+
+
+def test_reaching_the_buckets_in_steps_changes_no_score(spark, monkeypatch):
+    monkeypatch.setattr("quayside.llm.packed_blocks._MAX_BLOCKS_PER_CHUNK", 5)
+    monkeypatch.setattr("quayside.llm.suffix_tree._TOKENS_PER_BUCKET", 1000)
+    monkeypatch.setattr("quayside.llm.suffix_tree._GRAMS_AT_ONCE", 50)
+    monkeypatch.setattr("quayside.llm.packed_sums._KEYS_PER_BUCKET", 500)
+    rows = [*((i, with_memory(i)) for i in range(100)), *ODD_ROWS[:-1]]
+
+    model = fit_language_model(documents(spark, rows), TreeSettings(broadcast_grams=0))
+
+    assert scores_of(spark, model, rows) == pytest.approx(PlainTree(rows).scores(rows), rel=1e-9)
+
+
 def test_a_rare_phrase_is_learned_however_much_other_text_there_is(spark):
     phrases = ["x of the left", "y of the right"] * 12
     model = fit_language_model(documents(spark, list(enumerate([*phrases, *["so on " * 5000] * 150]))))
